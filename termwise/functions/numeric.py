@@ -17,13 +17,11 @@ def ratio_or_zero(numerator: str, denominator: str) -> str:
 
 
 def rounded(value: str, decimals: int) -> str:
-    """Round a double half away from zero.
+    """Round a double in floating point, halves to even and without negative zero.
 
-    The built-in ``round`` makes a BigDecimal of every value, which is felt on full-table columns. Values too large
-    to scale have no such decimals and pass through.
+    The built-in ``round`` makes a BigDecimal of every value, which is felt on full-table columns.
     """
-    scale = f"1e{decimals}"
-    return f"coalesce(try_cast(({value}) * {scale} + signum({value}) * 0.5D AS bigint) / {scale}, {value})"
+    return f"(rint(({value}) * 1e{decimals}) / 1e{decimals} + 0D)"
 
 
 def sigmoid(log_odds: str) -> str:

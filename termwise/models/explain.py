@@ -106,7 +106,8 @@ def _owners(columns: Sequence[InputColumn]) -> np.ndarray:
 
 def per_input(explained: DataFrame) -> DataFrame:
     """One row per explained row and input, with its ``feature`` and ``contribution``."""
-    exploded = explained.selectExpr("*", "posexplode(contributions) AS (pos, contribution)")
+    # The array is never empty. The outer form only spares Spark computing it again to test that.
+    exploded = explained.selectExpr("*", "posexplode_outer(contributions) AS (pos, contribution)")
     return exploded.selectExpr("*", f"{array_of(MODEL_INPUTS)}[pos] AS feature").drop("pos", "contributions")
 
 

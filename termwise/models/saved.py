@@ -52,9 +52,15 @@ class Weight(NamedTuple):
         """The column that is encoded."""
         return InputColumn(self.feature, self.category)
 
-    def effect(self, x: float) -> float:
-        """What the value ``x`` adds to the log-odds of an average background row."""
-        return self.weight * ((x - self.center) / self.spread - self.background_mean)
+    @property
+    def slope(self) -> float:
+        """Log-odds per unit of the unscaled column."""
+        return self.weight / self.spread
+
+    @property
+    def effect_of_zero(self) -> float:
+        """What a value of 0 adds to the log-odds of an average background row."""
+        return -self.slope * (self.center + self.background_mean * self.spread)
 
 
 @dataclass(frozen=True)
@@ -74,24 +80,28 @@ class LogisticMember:
         """The mean log-odds of the background rows."""
         return self.intercept + sum(weight.weight * weight.background_mean for weight in self.weights)
 
-    def contribution(self, feature: str) -> str:
-        """SQL: what an input adds to the base value. A categorical input's indicators fold into one lookup."""
-        own = [weight for weight in self.weights if weight.feature == feature]
-        if not own:
-            return "0D"
-        if feature in CATEGORICAL_INPUTS:
-            unseen = sum(weight.effect(0.0) for weight in own)
-            branches = (f"WHEN {literal(w.category)} THEN {literal(unseen - w.effect(0.0) + w.effect(1.0))}" for w in own)
-            return f"CASE {feature} {' '.join(branches)} ELSE {literal(unseen)} END"
-        (only,) = own
-        typical = only.center + only.background_mean * only.spread
-        return f"{literal(only.weight / only.spread)} * ({only.column.sql} - {literal(typical)})"
+    @property
+    def at_origin(self) -> float:
+        """The log-odds of a row whose columns are all 0."""
+        return self.base_value + sum(weight.effect_of_zero for weight in self.weights)
 
     @property
     def log_odds(self) -> str:
         """SQL: the log-odds of persisting."""
-        features = dict.fromkeys([*MODEL_INPUTS, *sorted(weight.feature for weight in self.weights)])
-        return " + ".join([literal(self.base_value), *map(self.contribution, features)])
+        features = sorted({weight.feature for weight in self.weights})
+        return " + ".join([literal(self.at_origin), *map(self._from_origin, features)])
+
+    def contribution(self, feature: str) -> str:
+        """SQL: what an input adds to the base value, over all of its indicators if it is categorical."""
+        effects = [weight.effect_of_zero for weight in self.weights if weight.feature == feature]
+        return f"{self._from_origin(feature)} + {literal(sum(effects))}" if effects else "0D"
+
+    def _from_origin(self, feature: str) -> str:
+        own = [weight for weight in self.weights if weight.feature == feature]
+        if feature not in CATEGORICAL_INPUTS:
+            return f"{literal(own[0].slope)} * {own[0].column.sql}"
+        branches = " ".join(f"WHEN {literal(weight.category)} THEN {literal(weight.slope)}" for weight in own)
+        return f"CASE {feature} {branches} ELSE 0D END"
 
 
 @dataclass(frozen=True, eq=False)
@@ -187,8 +197,8 @@ class Predictor:
         """The members over a matrix of :attr:`columns`."""
         columns, intercept, slopes = self.columns, 0.0, None
         if logistic := self.members.get(LOGISTIC):
-            slope_of = {weight.column: weight.weight / weight.spread for weight in logistic.weights}
-            intercept = logistic.base_value + sum(weight.effect(0.0) for weight in logistic.weights)
+            slope_of = {weight.column: weight.slope for weight in logistic.weights}
+            intercept = logistic.at_origin
             slopes = np.array([slope_of.get(column, 0.0) for column in columns])
         trees = [self.members[kind].as_arrays(columns) if kind in self.members else None for kind in (FOREST, BOOSTED)]
         return Members(intercept, slopes, *trees)

@@ -41,30 +41,26 @@ def running_totals(counts: DataFrame, groups: Sequence[str], value: str, weights
     """
     resolution = min(max(_RANGES_PER_PARTITION * shuffle_partitions(counts.sparkSession), _MIN_RANGES), _MAX_RANGES)
     value_range = f"floor(signum({value}) * log1p(abs({value})) * {resolution})"
-    # A struct is never null and compares null fields as equal, so null groups survive the join below.
-    placed = counts.selectExpr("*", f"struct({', '.join(groups)}, {value_range} AS value_range) AS cell")
-
-    in_group = f"PARTITION BY {', '.join(f'cell.{name}' for name in groups)} ORDER BY cell.value_range"
-    whole = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
-    cells = placed.groupBy("cell").agg(*named(**{w: f"sum({w})" for w in weights}))
-    offsets = cells.selectExpr(
-        "cell",
-        *(f"sum({w}) OVER ({in_group} ROWS UNBOUNDED PRECEDING) - {w} AS {w}_offset" for w in weights),
-        *(f"sum({w}) OVER ({in_group} {whole}) AS {w}_total" for w in weights),
+    placed = counts.selectExpr("*", f"{value_range} AS value_range")
+
+    in_group = f"PARTITION BY {', '.join(groups)} ORDER BY value_range ROWS BETWEEN UNBOUNDED PRECEDING AND"
+    ranges = placed.groupBy(*groups, "value_range").agg(*named(**{w: f"sum({w})" for w in weights}))
+    openers = ranges.selectExpr(
+        *groups,
+        "value_range",
+        *(f"sum({w}) OVER ({in_group} CURRENT ROW) - {w} AS {w}" for w in weights),
+        *(f"sum({w}) OVER ({in_group} UNBOUNDED FOLLOWING) AS {w}_in_group" for w in weights),
     )
 
-    in_cell = f"PARTITION BY cell ORDER BY {value}"
-    local = placed.selectExpr(
-        "*",
-        *(f"sum({w}) OVER ({in_cell} RANGE UNBOUNDED PRECEDING) AS {w}_local" for w in weights),
-        *(f"sum({w}) OVER ({in_cell} RANGE CURRENT ROW) AS {w}_tied" for w in weights),
-    )
-    return local.join(offsets, "cell").selectExpr(
+    # Each range is opened by a row without a value, which sorts first and carries the weight of all lower ranges.
+    in_range = f"PARTITION BY value_range, {', '.join(groups)} ORDER BY {value} RANGE"
+    totals = placed.unionByName(openers, allowMissingColumns=True).selectExpr(
         *counts.columns,
-        *(f"{w}_offset + {w}_local - {w}_tied AS {w}_below" for w in weights),
-        *(f"{w}_offset + {w}_local AS {w}_upto" for w in weights),
-        *(f"{w}_total" for w in weights),
+        *(f"sum({w}) OVER ({in_range} UNBOUNDED PRECEDING) AS {w}_upto" for w in weights),
+        *(f"max({w}_in_group) OVER ({in_range} UNBOUNDED PRECEDING) AS {w}_total" for w in weights),
+        *(f"sum({w}) OVER ({in_range} CURRENT ROW) AS {w}_tied" for w in weights),
     )
+    return totals.where(f"{value} IS NOT NULL").selectExpr("*", *(f"{w}_upto - {w}_tied AS {w}_below" for w in weights))
 
 
 def with_centered_rank(counts: DataFrame, groups: Sequence[str], value: str, name: str) -> DataFrame:

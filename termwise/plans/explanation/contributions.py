@@ -54,7 +54,7 @@ def top_factors(spark: SparkSession, source: Folders) -> DataFrame:
     """The five inputs that weigh most in the serving model's prediction for each student-term, with their direction."""
     campus = Campus(spark, source)
     ranked = explain.with_top_factors(campus.explainer(campus.serving).explain(campus.features))
-    return ranked.selectExpr(*ENROLLMENT_KEY, "posexplode(factors)").selectExpr(
+    return ranked.selectExpr(*ENROLLMENT_KEY, "posexplode_outer(factors)").selectExpr(
         *ENROLLMENT_KEY, "pos + 1 AS factor_rank", "col.*"
     )
 
