@@ -12,15 +12,7 @@ from termwise.functions.bands import risk_category
 from termwise.functions.expressions import literal
 from termwise.functions.numeric import sigmoid
 from termwise.models import kernels
-from termwise.models.saved import (
-    FOREST,
-    LOGISTIC,
-    MEMBER_COLUMNS,
-    Predictor,
-    RiskCutoffs,
-    SavedModel,
-    columns_of,
-)
+from termwise.models.saved import FOREST, LOGISTIC, MEMBER_COLUMNS, Predictor, SavedModel, TreeMember, columns_of
 
 
 def require_inputs(rows: DataFrame, *predictors: Predictor) -> None:
@@ -38,35 +30,40 @@ def with_raw_scores(rows: DataFrame, predictors: dict[str, Predictor]) -> DataFr
     require_inputs(rows, *predictors.values())
     kept = rows.columns
     members = {
-        f"{prefix}{kind}": member
+        f"{prefix}{kind}_output": member
         for prefix, predictor in predictors.items()
         for kind, member in predictor.members.items()
     }
-    trees = {name: member for name, member in members.items() if not name.endswith(LOGISTIC)}
-    outputs = {name: member.log_odds for name, member in members.items() if name not in trees}
+    trees = {name: member for name, member in members.items() if isinstance(member, TreeMember)}
+    outputs = [f"{member.log_odds} AS {name}" for name, member in members.items() if name not in trees]
     if trees:
         columns = columns_of(list(trees.values()))
         arrays = [member.as_arrays(columns) for member in trees.values()]
         sums = kernels.over_columns(kernels.leaf_sums, [column.sql for column in columns], members=arrays)
         rows = rows.withColumn("leaf_sums", sums)
-        outputs |= {name: f"leaf_sums[{no}]" for no, name in enumerate(trees)}
+        outputs += [f"leaf_sums[{no}] AS {name}" for no, name in enumerate(trees)]
+    scores = [item for prefix, predictor in predictors.items() for item in _raw_columns(predictor, prefix)]
+    return rows.selectExpr(*kept, *outputs).selectExpr(*kept, *scores)
 
-    scores = []
-    for prefix, predictor in predictors.items():
-        parts = {kind: f"{prefix}{kind}" if kind == FOREST else sigmoid(f"{prefix}{kind}") for kind in predictor.members}
-        mean = f"({' + '.join(parts.values())}) / {len(parts)}" if len(parts) > 1 else parts[predictor.model_type]
-        decision = f"{prefix}{LOGISTIC}" if predictor.model_type == LOGISTIC else mean
-        scores += [f"{probability} AS {prefix}{MEMBER_COLUMNS[kind]}" for kind, probability in parts.items()]
-        scores += [f"{mean} AS {prefix}raw_probability", f"{decision} AS {prefix}decision_score"]
-    return rows.selectExpr(*kept, *(f"{sql} AS {name}" for name, sql in outputs.items())).selectExpr(*kept, *scores)
+
+def _raw_columns(predictor: Predictor, prefix: str) -> list[str]:
+    """Select items over the members' outputs. A forest's is a probability, and the others are log-odds."""
+    outputs = {kind: f"{prefix}{kind}_output" for kind in predictor.members}
+    probabilities = {kind: output if kind == FOREST else sigmoid(output) for kind, output in outputs.items()}
+    mean = f"({' + '.join(probabilities.values())}) / {len(probabilities)}"
+    return [
+        *(f"{probability} AS {prefix}{MEMBER_COLUMNS[kind]}" for kind, probability in probabilities.items()),
+        f"{mean} AS {prefix}raw_probability",
+        f"{outputs[LOGISTIC] if predictor.model_type == LOGISTIC else mean} AS {prefix}decision_score",
+    ]
 
 
-def risk_columns(cutoffs: RiskCutoffs, prefix: str = "") -> list[str]:
-    """Select items that derive ``risk_probability`` and ``risk_category`` from ``persistence_probability``."""
+def _risk_columns(model: SavedModel, prefix: str) -> list[str]:
     risk = f"(1 - {prefix}persistence_probability)"
     return [
         f"{risk} AS {prefix}risk_probability",
-        f"{risk_category(risk, *map(literal, cutoffs))} AS {prefix}risk_category",
+        f"{risk_category(risk, *map(literal, model.cutoffs))} AS {prefix}risk_category",
+        f"{literal(model.version)} AS {prefix}model_version",
     ]
 
 
@@ -77,9 +74,8 @@ def with_scores_of_each(rows: DataFrame, models: dict[str, SavedModel]) -> DataF
         f"{model.calibration.apply(f'{prefix}decision_score')} AS {prefix}persistence_probability"
         for prefix, model in models.items()
     ]
-    banded = [item for prefix, model in models.items() for item in risk_columns(model.cutoffs, prefix)]
-    versions = [f"{literal(model.version)} AS {prefix}model_version" for prefix, model in models.items()]
-    return raw.selectExpr("*", *calibrated).selectExpr("*", *banded, *versions)
+    banded = [item for prefix, model in models.items() for item in _risk_columns(model, prefix)]
+    return raw.selectExpr("*", *calibrated).selectExpr("*", *banded)
 
 
 def with_scores(rows: DataFrame, model: SavedModel) -> DataFrame:
