@@ -19,7 +19,10 @@ from pyspark.sql import functions as F
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Records per step of the permutation explainer: keeps its mixed records within the processor's cache.
-_WALK_CHUNK = 512
+_WALK_CHUNK = 1024
+
+# Tree levels that are swept rather than walked; their nodes are numbered in one byte.
+_SWEPT_LEVELS = 6
 
 
 class Trees(NamedTuple):
@@ -57,16 +60,33 @@ def over_columns(kernel: Callable[..., np.ndarray], expressions: Sequence[str],
     return run_kernel.asNondeterministic()(F.expr(f"array({', '.join(expressions)})"))
 
 
+def _sweep(matrix: np.ndarray, trees: Trees, node: int, levels: int, reached: list[int]) -> np.ndarray:
+    """Send all records down ``levels`` levels. The nodes there are added to ``reached``, which the result indexes."""
+    left, right = trees.children[node]
+    if left == node or levels == 0:
+        reached.append(node)
+        return np.uint8(len(reached) - 1)
+    on_left, on_right = (_sweep(matrix, trees, child, levels - 1, reached) for child in (left, right))
+    goes_right = matrix[trees.column[node]] > trees.threshold[node]
+    return on_left + goes_right.view(np.uint8) * (on_right - on_left)
+
+
 def leaf_sum(matrix: np.ndarray, trees: Trees) -> np.ndarray:
-    """For each record, the sum of the values of the leaves that it reaches."""
-    count = matrix.shape[1]
-    cells, records, total = matrix.ravel(), np.arange(count), np.zeros(count)
-    starts, children = trees.column * count, trees.children.ravel()
+    """For each record, the sum of the values of the leaves that it reaches.
+
+    Near the root it is fastest to test every split on all records. Below that, each record follows its own path.
+    """
+    records, total = np.arange(matrix.shape[1]), np.zeros(matrix.shape[1])
     for root in trees.roots:
-        previous, nodes = None, np.full(count, root)
+        reached = []
+        places = _sweep(matrix, trees, root, _SWEPT_LEVELS, reached)
+        if np.array_equal(trees.children[reached, 0], reached):
+            total += trees.value[reached].take(places)
+            continue
+        previous, nodes = None, np.take(reached, places)
         while not np.array_equal(nodes, previous):
-            goes_right = cells[starts[nodes] + records] > trees.threshold[nodes]
-            previous, nodes = nodes, children[2 * nodes + goes_right]
+            goes_right = matrix[trees.column[nodes], records] > trees.threshold[nodes]
+            previous, nodes = nodes, trees.children.take(2 * nodes + goes_right)
         total += trees.value[nodes]
     return total
 

@@ -1,5 +1,6 @@
 """The saved form of a model: plain weights and tree nodes over the unscaled inputs, readable without Spark ML."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -78,12 +79,12 @@ class LogisticMember:
     @property
     def base_value(self) -> float:
         """The mean log-odds of the background rows."""
-        return self.intercept + sum(weight.weight * weight.background_mean for weight in self.weights)
+        return self.intercept + math.fsum(weight.weight * weight.background_mean for weight in self.weights)
 
     @property
     def at_origin(self) -> float:
         """The log-odds of a row whose columns are all 0."""
-        return self.base_value + sum(weight.effect_of_zero for weight in self.weights)
+        return self.base_value + math.fsum(weight.effect_of_zero for weight in self.weights)
 
     @property
     def log_odds(self) -> str:
@@ -94,7 +95,7 @@ class LogisticMember:
     def contribution(self, feature: str) -> str:
         """SQL: what an input adds to the base value, over all of its indicators if it is categorical."""
         effects = [weight.effect_of_zero for weight in self.weights if weight.feature == feature]
-        return f"{self._from_origin(feature)} + {literal(sum(effects))}" if effects else "0D"
+        return f"{self._from_origin(feature)} + {literal(math.fsum(effects))}" if effects else "0D"
 
     def _from_origin(self, feature: str) -> str:
         own = [weight for weight in self.weights if weight.feature == feature]
@@ -176,6 +177,11 @@ class RiskCutoffs(NamedTuple):
     low_max: float
     medium_max: float
 
+    @property
+    def is_high(self) -> str:
+        """SQL: whether a scored row is in the high category. As a filter it computes the score only once."""
+        return f"risk_probability >= {literal(max(self))}"
+
 
 @dataclass(frozen=True, eq=False)
 class Predictor:

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from termwise.functions.bits import pack, unpack
 from termwise.functions.expressions import columns, literal, named, names_where, one_of, stack
 from termwise.operators.keys import latest_per_key, salted_join
 from termwise.schema import ENROLLMENT_FIELDS, ENROLLMENT_KEY, ENTRY_TYPES, INTENSITIES, LABEL, STUDENT_FIELDS
@@ -33,6 +34,22 @@ _DOMAINS = {
 }
 _TERM_REFERENCES = ("term_id", "entry_term_id")
 
+# How a valid enrollment's small values share three words while lines are deduplicated, as bits per column. This
+# halves the largest shuffle of most jobs, and leaves no text in the aggregate, which can then hash instead of sort.
+_WORDS = {
+    "credits": {"credits_attempted": 31, "credits_completed": 31},
+    "courses": {"courses_withdrawn": 31, "courses_repeated": 31},
+    "standing": {
+        "term_number": 31,
+        "enrollment_intensity": 1,
+        "advising_contact_flag": 1,
+        "financial_aid_flag": 1,
+        "is_graduating_term": 1,
+        "censored_flag": 1,
+        LABEL: 2,
+    },
+}
+
 
 @dataclass(frozen=True)
 class ColumnRule:
@@ -93,10 +110,18 @@ def latest_enrollments(lines: DataFrame, calendar: Calendar) -> DataFrame:
     and windows by student are balanced.
     """
     valid = lines.where(_all_hold(column_rules(ENROLLMENT_FIELDS, calendar)))
-    # With its only text value held as a boolean, the aggregate is hashed instead of sorted.
-    fixed_width = valid.withColumns(columns(enrollment_intensity="enrollment_intensity = 'full_time'"))
-    latest = latest_per_key(fixed_width, ENROLLMENT_KEY)
-    return latest.withColumns(columns(enrollment_intensity="if(enrollment_intensity, 'full_time', 'part_time')"))
+    coded = valid.withColumns(
+        columns(enrollment_intensity="enrollment_intensity = 'full_time'", persisted_next_term=f"coalesce({LABEL}, 2)")
+    )
+    restored = {name: value for word, widths in _WORDS.items() for name, value in unpack(word, widths).items()}
+    restored["enrollment_intensity"] = f"if({restored['enrollment_intensity']} = 1, 'full_time', 'part_time')"
+    restored[LABEL] = f"nullif({restored[LABEL]}, 2)"
+    narrow = coded.selectExpr(
+        *(name for name in lines.columns if name not in restored),
+        *(f"{pack(widths)} AS {word}" for word, widths in _WORDS.items()),
+    )
+    latest = latest_per_key(narrow, ENROLLMENT_KEY)
+    return latest.selectExpr(*(f"{restored[name]} AS {name}" if name in restored else name for name in lines.columns))
 
 
 def load_enrollments(lines: DataFrame, students: DataFrame, calendar: Calendar) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from termwise.functions.expressions import literal, named, stack
 from termwise.functions.numeric import kolmogorov_tail, ratio, rounded
-from termwise.operators.keys import top_rows
+from termwise.operators.keys import top_rows, with_figures
 from termwise.operators.ranks import as_measures, running_totals
 from termwise.session import local_table, materialized
 
@@ -24,6 +24,7 @@ def histograms(
     """
     flags = {f"in_series_{no}": condition for no, condition in enumerate(series.values())}
     values = as_measures(materialized(rows.select(*measures, *named(**flags))), measures, keep=list(flags))
+    # One row per measure.
     ranges = values.groupBy("measure").agg(*named(low="min(value)", high="max(value)"))
 
     # Rounding first keeps a value that lies on an edge from slipping a bin by floating-point error.
@@ -68,7 +69,7 @@ def kolmogorov_smirnov(rows: DataFrame, measures: Sequence[str], in_first: str)
     wanted = local_table(rows.sparkSession, [(name,) for name in measures], "measure string")
     effective_size = ratio("double(n_first) * n_second", "n_first + n_second")
     return (
-        wanted.join(distances, "measure", "left")
+        with_figures(wanted, distances, "measure")
         .selectExpr("*", f"ks_statistic * sqrt({effective_size}) AS scaled")
         .selectExpr("measure", "ks_statistic", f"{kolmogorov_tail('scaled')} AS p_value", "n_first", "n_second")
         .fillna(0, ["n_first", "n_second"])

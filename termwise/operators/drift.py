@@ -8,7 +8,7 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
-from itertools import pairwise
+from itertools import pairwise, starmap
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +18,7 @@ from termwise.functions.bands import DRIFT_SEVERITY, drift_status
 from termwise.functions.expressions import code_of, literal, lookup, named, stack
 from termwise.functions.numeric import ratio, rounded
 from termwise.operators.history import FEATURE_DECIMALS
+from termwise.operators.keys import with_figures
 from termwise.operators.ranks import exact_quantiles
 from termwise.schema import CATEGORICAL_INPUTS, MODEL_INPUTS, NUMERIC_INPUTS
 from termwise.session import cached, collect_at_most, local_table
@@ -27,6 +28,9 @@ MIN_SAMPLES = 30
 SHARE_FLOOR = 1e-4
 MAX_CATEGORIES = 10_000
 
+# The first slot of a version without a baseline; adding a feature number never reaches a real one.
+_NO_SLOT = -1_000_000
+
 BIN_SCHEMA = (
     "feature string, bin_no int, feature_type string, bin_low double, bin_high double, category string, "
     "proportion double"
@@ -86,36 +90,92 @@ class Baseline:
 
 
 def _feature_values(rows: DataFrame, feature_types: Mapping[str, str], keep: Sequence[str] = ()) -> DataFrame:
-    """One row per row and feature, with a ``value`` or a ``category``. An absent column gives neither."""
+    """One row per row and ``feature_no``, with a ``value`` or a ``category``. An absent column gives neither."""
     available = set(rows.columns)
 
-    def cells(feature: str, feature_type: str) -> tuple[str, str, str]:
+    def cells(feature_no: int, feature: str) -> tuple[str, str, str]:
         column = f"`{feature}`" if feature in available else "NULL"
-        value, category = (column, "NULL") if feature_type == "numeric" else ("NULL", column)
-        return literal(feature), f"double({value})", f"string({category})"
+        value, category = (column, "NULL") if feature_types[feature] == "numeric" else ("NULL", column)
+        return str(feature_no), f"double({value})", f"string({category})"
 
-    long_form = stack([cells(*typed) for typed in feature_types.items()], ["feature", "value", "category"])
+    long_form = stack(starmap(cells, enumerate(feature_types)), ["feature_no", "value", "category"])
     return rows.selectExpr(*keep, long_form)
 
 
-def _bins_table(spark: SparkSession, baselines: Mapping[str, Baseline]) -> DataFrame:
-    rows = [(version, baseline.n_rows, *one) for version, baseline in baselines.items() for one in baseline.bins]
-    return local_table(spark, rows, f"model_version string, n_reference_rows bigint, {BIN_SCHEMA}")
+class Binning:
+    """The bins of the baselines of one or more model versions.
 
+    Each version and feature is a numbered ``slot``, so that the long form of the rows is joined and counted by small
+    integers. The tables of slots and bins are as small as the baselines, and are broadcast.
+    """
 
-def _with_bin(values: DataFrame, baselines: Mapping[str, Baseline]) -> DataFrame:
-    """Add ``bin_no``, which is null for a missing value or an unseen category."""
-    bins = _bins_table(values.sparkSession, baselines).selectExpr(
-        "model_version AS bin_version",
-        "feature AS bin_feature",
-        "category AS bin_category",
-        "bin_low",
-        "bin_high",
-        "bin_no",
-    )
-    fits = """model_version = bin_version AND feature = bin_feature AND (category = bin_category
-        OR (value IS NOT NULL AND (value < bin_low) IS NOT TRUE AND (value >= bin_high) IS NOT TRUE))"""
-    return values.join(F.broadcast(bins), F.expr(fits), "left").selectExpr(*values.columns, "bin_no")
+    def __init__(self, spark: SparkSession, baselines: Mapping[str, Baseline]):
+        self._types = {one.feature: one.feature_type for baseline in baselines.values() for one in baseline.bins}
+        self._first_slots = {version: no * len(self._types) for no, version in enumerate(baselines)}
+        slots, bins = [], []
+        for version, baseline in baselines.items():
+            for slot, feature in enumerate(self._types, start=self._first_slots[version]):
+                if own := [one for one in baseline.bins if one.feature == feature]:
+                    edges = [one.bin_high for one in own if one.bin_high is not None]
+                    slots.append((slot, version, feature, edges, [one.category for one in own]))
+                    bins += [(slot, version, baseline.n_rows, *one) for one in own]
+        self._most_edges = max(len(edges) for *_, edges, _ in slots)
+        self._slots = local_table(
+            spark, slots, "slot int, model_version string, feature string, edges array<double>, names array<string>"
+        )
+        self._bins = local_table(spark, bins, f"slot int, model_version string, n_reference_rows bigint, {BIN_SCHEMA}")
+
+    def place(self, values: DataFrame) -> DataFrame:
+        """Add the ``bin_no`` of a slot's value or category, which is null if that is missing or unseen."""
+        ranges = " ".join(f"WHEN value < get(edges, {no}) THEN {no}" for no in range(self._most_edges))
+        bin_no = f"""CASE WHEN value IS NULL THEN nullif(int(array_position(names, category)), 0) - 1
+            {ranges} ELSE size(edges) END"""
+        return values.join(F.broadcast(self._slots), "slot").selectExpr("*", f"{bin_no} AS bin_no")
+
+    def binned(self, rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+        """One row per row and feature, placed in the bins of the baseline that the row's ``model_version`` names."""
+        versioned = rows.selectExpr("*", f"coalesce({lookup('model_version', self._first_slots)}, {_NO_SLOT}) AS slot")
+        values = _feature_values(versioned, self._types, keep=[*keep, "slot"])
+        return self.place(values.selectExpr(*keep, "slot + feature_no AS slot", "value", "category"))
+
+    def count(self, rows: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
+        """Count the rows of each group in each bin. Also works on a stream."""
+        return (
+            self.binned(rows, groups)
+            .groupBy(*groups, "slot", "bin_no")
+            .agg(*named(n_rows="count(*)", n_values="count_if(value IS NOT NULL OR category IS NOT NULL)"))
+        )
+
+    def shares(self, counts: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
+        """From :meth:`count`, every bin with its ``n_in_bin``, ``actual_share`` and ``psi_term``.
+
+        Unseen categories enlarge a feature's ``n_values`` but have no term. Without groups, a baseline that has no
+        rows is still listed.
+        """
+        per_slot = counts.groupBy(*groups, "slot").agg(
+            *named(
+                n_current_rows="sum(n_rows)",
+                n_values="sum(n_values)",
+                per_bin="map_from_entries(collect_list(struct(coalesce(bin_no, -1), n_values)))",
+            )
+        )
+        bins = per_slot.join(F.broadcast(self._bins), "slot") if groups else with_figures(self._bins, per_slot, "slot")
+        shares = bins.fillna(0, ["n_current_rows", "n_values"]).selectExpr(
+            "*", "coalesce(per_bin[bin_no], 0L) AS n_in_bin", f"{ratio('n_in_bin', 'n_values')} AS actual_share"
+        )
+        floor = literal(SHARE_FLOOR)
+        actual, expected = (f"if({share} < {floor}, {floor}, {share})" for share in ("actual_share", "proportion"))
+        return shares.selectExpr("*", f"({actual} - {expected}) * ln({actual} / {expected}) AS psi_term")
+
+    def stability(self, counts: DataFrame, groups: Sequence[str] = (), min_samples: int = MIN_SAMPLES) -> DataFrame:
+        """From :meth:`count`, every feature's ``psi`` and ``status``. Too few rows or no values give no PSI."""
+        described = ["model_version", "feature", "feature_type", "n_reference_rows", "n_current_rows", "n_values"]
+        indexed = (
+            self.shares(counts, groups)
+            .groupBy(*groups, *described)
+            .agg(*named(psi=f"if(n_current_rows < {min_samples}, NULL, sum(psi_term))"))
+        )
+        return indexed.selectExpr("*", f"{drift_status('psi')} AS status")
 
 
 def build_baseline(
@@ -130,11 +190,12 @@ def build_baseline(
     under ``categorical`` to watch it.
     """
     feature_types = {**dict.fromkeys(numeric, "numeric"), **dict.fromkeys(categorical, "categorical")}
-    tally = _feature_values(rows, feature_types).groupBy("feature", "value", "category").agg(*named(n="count(*)"))
-    with cached(tally) as counts:
+    values = _feature_values(rows, feature_types).withColumnRenamed("feature_no", "slot")
+    with cached(values.groupBy("slot", "value", "category").agg(*named(n="count(*)"))) as counts:
         ranges = _quantile_ranges(counts, numeric, n_bins)
-        binned = _with_bin(counts.selectExpr("*", "'' AS model_version"), {"": Baseline(tuple(ranges), None)})
-        per_bin = binned.groupBy("feature", "bin_no", "category").agg(*named(n="sum(n)"))
+        placeholders = [one for feature in categorical for one in _categories(feature, [(None, None)])]
+        binning = Binning(rows.sparkSession, {"": Baseline((*ranges, *placeholders), None)})
+        per_bin = binning.place(counts).groupBy("feature", "bin_no", "category").agg(*named(n="sum(n)"))
         found = collect_at_most(per_bin, len(ranges) + len(feature_types) + MAX_CATEGORIES, "bins and categories")
 
     bins = []
@@ -152,73 +213,26 @@ def build_baseline(
 
 
 def _quantile_ranges(counts: DataFrame, numeric: Sequence[str], n_bins: int) -> list[Bin]:
-    values = counts.where("value IS NOT NULL").selectExpr("feature AS measure", "value", "n")
+    values = counts.where("value IS NOT NULL").selectExpr("slot AS measure", "value", "n")
     quantiles = exact_quantiles(values, [Fraction(k, n_bins) for k in range(n_bins + 1)])
     distinct = f"array_distinct(transform(quantiles, q -> {rounded('q', FEATURE_DECIMALS)}))"
     edges = dict(collect_at_most(quantiles.selectExpr("measure", distinct), len(numeric), "numeric features"))
-    return [one for feature in numeric for one in _ranges(feature, edges.get(feature, [])[1:-1])]
-
-
-def count_in_bins(rows: DataFrame, baselines: Mapping[str, Baseline], groups: Sequence[str] = ()) -> DataFrame:
-    """Count rows in the bins of the baseline that their ``model_version`` names. Also works on a stream."""
-    feature_types = {one.feature: one.feature_type for baseline in baselines.values() for one in baseline.bins}
-    values = _feature_values(rows, feature_types, keep=["model_version", *groups])
-    return (
-        _with_bin(values, baselines)
-        .groupBy("model_version", *groups, "feature", "bin_no")
-        .agg(*named(n_rows="count(*)", n_values="count_if(value IS NOT NULL OR category IS NOT NULL)"))
-    )
-
-
-def bin_shares(counts: DataFrame, baselines: Mapping[str, Baseline], groups: Sequence[str] = ()) -> DataFrame:
-    """From :func:`count_in_bins`, every bin with its ``n_in_bin``, ``actual_share`` and ``psi_term``.
-
-    Unseen categories enlarge a feature's ``n_values`` but have no term. Without groups, a baseline that has no rows
-    is still listed.
-    """
-    per_feature = counts.groupBy("model_version", *groups, "feature").agg(
-        *named(
-            n_current_rows="sum(n_rows)",
-            n_values="sum(n_values)",
-            per_bin="map_from_entries(collect_list(struct(coalesce(bin_no, -1), n_values)))",
-        )
-    )
-    bins, key = _bins_table(counts.sparkSession, baselines), ["model_version", "feature"]
-    joined = per_feature.join(F.broadcast(bins), key) if groups else bins.join(per_feature, key, "left")
-    shares = joined.fillna(0, ["n_current_rows", "n_values"]).selectExpr(
-        "*", "coalesce(per_bin[bin_no], 0L) AS n_in_bin", f"{ratio('n_in_bin', 'n_values')} AS actual_share"
-    )
-    floor = literal(SHARE_FLOOR)
-    actual, expected = (f"if({share} < {floor}, {floor}, {share})" for share in ("actual_share", "proportion"))
-    return shares.selectExpr("*", f"({actual} - {expected}) * ln({actual} / {expected}) AS psi_term").drop("per_bin")
-
-
-def stability(
-    counts: DataFrame, baselines: Mapping[str, Baseline], groups: Sequence[str] = (), min_samples: int = MIN_SAMPLES
-) -> DataFrame:
-    """From :func:`count_in_bins`, every feature's ``psi`` and ``status``. Too few rows or no values give no PSI."""
-    described = ["model_version", *groups, "feature", "feature_type", "n_reference_rows", "n_current_rows", "n_values"]
-    indexed = (
-        bin_shares(counts, baselines, groups)
-        .groupBy(*described)
-        .agg(*named(psi=f"if(n_current_rows < {min_samples}, NULL, sum(psi_term))"))
-    )
-    return indexed.selectExpr("*", f"{drift_status('psi')} AS status")
+    return [one for slot, feature in enumerate(numeric) for one in _ranges(feature, edges.get(slot, [])[1:-1])]
 
 
 def stability_against(
     rows: DataFrame, baseline: Baseline, groups: Sequence[str] = (), min_samples: int = MIN_SAMPLES
 ) -> DataFrame:
-    """:func:`stability` of all rows against one baseline, with the ``report_rank`` and the ``overall_status``.
+    """:meth:`Binning.stability` of all rows against one baseline, with ``report_rank`` and ``overall_status``.
 
     The overall status is the most severe one; among equals, that of the first model input.
     """
-    baselines = {"": baseline}
-    counts = count_in_bins(rows.withColumn("model_version", F.lit("")), baselines, groups)
+    binning = Binning(rows.sparkSession, {"": baseline})
+    counts = binning.count(rows.withColumn("model_version", F.lit("")), groups)
     severity = lookup("status", DRIFT_SEVERITY)
     worst_first = f"PARTITION BY {', '.join(['model_version', *groups])} ORDER BY {severity} DESC"
     input_order = f"{code_of('feature', MODEL_INPUTS)} NULLS LAST, feature"
-    report = stability(counts, baselines, groups, min_samples).selectExpr(
+    report = binning.stability(counts, groups, min_samples).selectExpr(
         "*",
         f"row_number() OVER ({worst_first}, feature) AS report_rank",
         f"first_value(status) OVER ({worst_first}, {input_order}) AS overall_status",
@@ -231,18 +245,9 @@ def unseen_category_counts(log: DataFrame, baselines: Mapping[str, Baseline]) ->
 
     The known categories are counted together under a null ``category``, so that shares can be taken.
     """
-    watched = {
-        (version, one.feature)
-        for version, baseline in baselines.items()
-        for one in baseline.bins
-        if one.feature_type == "categorical"
-    }
-    features = {feature for _, feature in watched} | set(CATEGORICAL_INPUTS)
-    values = _feature_values(log, dict.fromkeys(sorted(features), "categorical"), keep=["id", "model_version"])
-    pairs = local_table(log.sparkSession, sorted(watched), "model_version string, feature string")
-    present = values.where("category IS NOT NULL").join(F.broadcast(pairs), ["model_version", "feature"])
+    binned = Binning(log.sparkSession, baselines).binned(log.select("id", "model_version", *CATEGORICAL_INPUTS), ["id"])
     return (
-        _with_bin(present, baselines)
+        binned.where("category IS NOT NULL")
         .selectExpr("id", "model_version", "feature", "if(bin_no IS NULL, category, NULL) AS category")
         .groupBy("model_version", "feature", "category")
         .agg(*named(n_rows="count(*)", first_id="min(id)"))

@@ -48,6 +48,16 @@ def salted_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str
     return spread.join(repeated, [*key, "salt"], how).drop("salt")
 
 
+def with_figures(listed: DataFrame, figures: DataFrame, key: str) -> DataFrame:
+    """Each row of a short list with its ``figures``, or with nulls if it has none.
+
+    ``figures`` is broadcast, so it must be an aggregate by a key with a fixed set of values. The join is null-safe
+    because a plain one would push a null test of the key, with all that computes it, below that aggregate.
+    """
+    keyed = F.broadcast(figures.withColumnRenamed(key, "figures_key"))
+    return listed.join(keyed, F.expr(f"{key} <=> figures_key"), "left").drop("figures_key")
+
+
 def top_per_group(rows: DataFrame, groups: Sequence[str], order: str, count: int, rank: str) -> DataFrame:
     """The first ``count`` rows of each group by ``order``, numbered from 1 in the column ``rank``.
 
@@ -66,7 +76,7 @@ def top_per_group(rows: DataFrame, groups: Sequence[str], order: str, count: int
 
 def top_rows(rows: DataFrame, by: str, count: int, rank: str, descending: bool = False) -> DataFrame:
     """The ``count`` rows that come first by the expression ``by``, numbered from 1 in the column ``rank``."""
-    keyed = rows.selectExpr(f"{by} AS sort_key", "struct(*) AS entry")
-    kept = keyed.orderBy("sort_key", ascending=not descending).limit(count)
-    listed = kept.selectExpr(f"sort_array(collect_list(struct(sort_key, entry)), {not descending}) AS entries")
+    kept = rows.selectExpr("*", f"{by} AS sort_key").orderBy("sort_key", ascending=not descending).limit(count)
+    entry = f"struct(sort_key, struct({', '.join(rows.columns)}) AS entry)"
+    listed = kept.selectExpr(f"sort_array(collect_list({entry}), {not descending}) AS entries")
     return listed.selectExpr("posexplode(entries)").selectExpr(f"pos + 1 AS {rank}", "col.entry.*")

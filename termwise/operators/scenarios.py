@@ -4,9 +4,9 @@ This is expected-value arithmetic on observed attrition. The effect of outreach
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from termwise.functions.expressions import named
+from termwise.operators.keys import with_figures
 from termwise.schema import LABEL
 
 GRID_STEP_PCT = 5
@@ -26,8 +26,7 @@ def _targets(scenarios: DataFrame, cohort: DataFrame) -> DataFrame:
                       WHEN (relative_risk_reduction BETWEEN 0 AND 1) IS NOT TRUE THEN 'bad_risk_reduction'
                       WHEN {has_unknown} THEN 'unknown_category'
                       ELSE 'ok' END"""
-    # There are three risk categories, so at most three bands.
-    return listed.join(F.broadcast(bands), "risk_category", "left").selectExpr("*", f"{status} AS status")
+    return with_figures(listed, bands, "risk_category").selectExpr("*", f"{status} AS status")
 
 
 def scenario_impact(scenarios: DataFrame, cohort: DataFrame) -> DataFrame:

@@ -1,11 +1,13 @@
 """Descriptive figures of the feature table and of a scored cohort."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from termwise.functions.expressions import code_of, literal, named, stack
 from termwise.functions.numeric import ratio
 from termwise.operators.distributions import histograms
 from termwise.operators.history import with_continuity
+from termwise.operators.keys import with_figures
 from termwise.schema import ENTRY_TYPES, LABEL, PROGRAMS, RISK_CATEGORIES
 from termwise.session import local_table
 from termwise.sources.calendar import Calendar
@@ -89,10 +91,15 @@ def category_shares(labelled: DataFrame) -> DataFrame:
         .groupBy("scope", "category")
         .agg(*named(n_rows="count(*)"))
     )
+    # Three splits times two inputs: at most six rows.
     sizes = counts.groupBy("scope").agg(*named(split_rows="sum(n_rows)"))
     codes = " ".join(f"WHEN {literal(name)} THEN {code_of('category', known)}" for name, known in vocabularies.items())
-    return counts.join(sizes, "scope").selectExpr(
-        "scope.*", "category", f"CASE scope.feature {codes} END AS category_code", "n_rows", "n_rows / split_rows AS proportion"
+    return counts.join(F.broadcast(sizes), "scope").selectExpr(
+        "scope.*",
+        "category",
+        f"CASE scope.feature {codes} END AS category_code",
+        "n_rows",
+        "n_rows / split_rows AS proportion",
     )
 
 
@@ -116,11 +123,12 @@ def class_balance(labelled: DataFrame) -> DataFrame:
 
 def band_attrition(cohort: DataFrame) -> DataFrame:
     """Rows, observed attrition and mean risk per risk category. A category without rows has nulls."""
-    bands = local_table(cohort.sparkSession, enumerate(RISK_CATEGORIES, start=1), "band_no int, risk_category string")
+    numbered = [(name, no) for no, name in enumerate(RISK_CATEGORIES, start=1)]
+    bands = local_table(cohort.sparkSession, numbered, "risk_category string, band_no int")
     observed = cohort.groupBy("risk_category").agg(
         *named(n_rows="count(*)", attrition_rate=f"1 - avg({LABEL})", mean_risk="avg(risk_probability)")
     )
-    return bands.join(observed, "risk_category", "left")
+    return with_figures(bands, observed, "risk_category")
 
 
 def risk_distribution(cohort: DataFrame) -> DataFrame:

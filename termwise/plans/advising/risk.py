@@ -45,4 +45,5 @@ def intervention_by_band(spark: SparkSession, source: Folders) -> DataFrame:
 
 def intervention_sensitivity(spark: SparkSession, source: Folders) -> DataFrame:
     """Students retained in each program by outreach to the high-risk group, over the whole grid of assumptions."""
-    return scenarios.sensitivity_grid(Campus(spark, source).cohort().where("risk_category = 'high'"), "program")
+    campus = Campus(spark, source)
+    return scenarios.sensitivity_grid(campus.cohort().where(campus.serving.cutoffs.is_high), "program")

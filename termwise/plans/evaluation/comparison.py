@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from termwise.functions.expressions import literal, named, names_where, stack
 from termwise.functions.numeric import TIE_DECIMALS, ratio, rounded
 from termwise.models.scoring import by_prefix, with_scores_of_each
-from termwise.operators.keys import salted_join
+from termwise.operators.keys import salted_join, with_figures
 from termwise.operators.metrics import overall_metrics
 from termwise.operators.ranks import value_counts, with_centered_rank
 from termwise.plans.campus import Campus
@@ -25,9 +25,8 @@ def model_comparison(spark: SparkSession, source: Folders) -> DataFrame:
     models = by_prefix(campus.models.every_model())
     entrants = [(f"{prefix}raw_probability", one.version, one.predictor.model_type) for prefix, one in models.items()]
     scored = with_scores_of_each(campus.labelled("validation"), models)
-    results = local_table(spark, entrants, "measure string, model_version string, model_type string").join(
-        overall_metrics(scored, [measure for measure, *_ in entrants]), "measure"
-    )
+    listed = local_table(spark, entrants, "measure string, model_version string, model_type string")
+    results = with_figures(listed, overall_metrics(scored, [measure for measure, *_ in entrants]), "measure")
 
     tied = {name: rounded(name, TIE_DECIMALS) for name in _COMPARED}
     field = results.agg(
@@ -97,4 +96,4 @@ def model_rank_agreement(spark: SparkSession, source: Folders) -> DataFrame:
         )
     )
     versions = local_table(spark, [(one.version,) for one in models.values()], "model_version string")
-    return versions.join(agreement, "model_version", "left").fillna(0, ["n_samples"])
+    return with_figures(versions, agreement, "model_version").fillna(0, ["n_samples"])

@@ -44,7 +44,7 @@ def explain_ensemble(spark: SparkSession, source: Folders) -> DataFrame:
     model = campus.models.newest(ENSEMBLE)
     campus.hold_features()
     explainer = campus.explainer(model)
-    flagged = with_scores(campus.features.where(campus.is_current), model).where("risk_category = 'high'")
+    flagged = with_scores(campus.features.where(campus.is_current), model).where(model.cutoffs.is_high)
     # Each row costs thousands of model evaluations, so the rows are spread by count rather than by bytes.
     spread = flagged.repartition(shuffle_partitions(spark), "student_id")
     return explain.per_input(explainer.explain(spread)).select(*_CONTRIBUTION, "base_value", "raw_probability")

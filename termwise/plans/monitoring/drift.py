@@ -87,7 +87,8 @@ def drift_bin_detail(spark: SparkSession, source: Folders) -> DataFrame:
     campus = Campus(spark, source)
     baselines = campus.models.baselines()
     log = campus.inputs.table("prediction_log").where(one_of("model_version", baselines))
-    return drift.bin_shares(drift.count_in_bins(payloads.expand_payloads(log), baselines), baselines).selectExpr(
+    binning = drift.Binning(spark, baselines)
+    return binning.shares(binning.count(payloads.expand_payloads(log))).selectExpr(
         "model_version",
         "feature",
         "bin_no",
@@ -145,7 +146,8 @@ def monitoring_report(spark: SparkSession, source: Folders) -> DataFrame:
     baselines = campus.models.baselines()
     log = campus.inputs.table("prediction_log").where(one_of("model_version", baselines))
     recent = top_per_group(log.select("id", "model_version", "features"), ["model_version"], "id DESC", payloads.RECENT_ROWS, "age")
-    indexed = drift.stability(drift.count_in_bins(payloads.expand_payloads(recent), baselines), baselines).selectExpr(
+    binning = drift.Binning(spark, baselines)
+    indexed = binning.stability(binning.count(payloads.expand_payloads(recent))).selectExpr(
         "model_version", "feature", "'psi' AS measure", "coalesce(psi, 0D) AS statistic", "status", "n_current_rows AS n_recent"
     )
     rows = collect_at_most(indexed, sum(len(baseline.bins) for baseline in baselines.values()), "baseline features")

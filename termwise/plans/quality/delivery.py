@@ -4,9 +4,9 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from termwise.functions.expressions import named, stack
+from termwise.functions.expressions import named, one_of, stack
 from termwise.operators import checks, constraints
-from termwise.operators.keys import top_per_group
+from termwise.operators.keys import top_per_group, with_figures
 from termwise.plans.campus import Campus
 from termwise.schema import ENROLLMENT_FIELDS, ENROLLMENT_KEY, LABEL, STUDENT_FIELDS, TERM_FIELDS, ddl
 from termwise.session import collect_at_most, in_parallel, local_table
@@ -122,13 +122,12 @@ def calendar_coverage(spark: SparkSession, source: Folders) -> DataFrame:
     campus = Campus(spark, source)
     terms = [(*term, False) for term in campus.calendar.terms]
     terms += [(*term, True) for term in campus.calendar.upcoming(len(SEASONS))]
+    extended = local_table(spark, terms, f"{ddl(TERM_FIELDS)}, is_added boolean")
+    lines = campus.inputs.table("enrollments").where(one_of("term_id", [term_id for term_id, *_ in terms]))
     # Copies of a line agree on the student, so distinct lines can be counted per student and added up.
-    per_student = (
-        campus.inputs.table("enrollments").groupBy("term_id", "student_id").agg(*named(n="count(DISTINCT line_id)"))
-    )
+    per_student = lines.groupBy("term_id", "student_id").agg(*named(n="count(DISTINCT line_id)"))
     counts = per_student.groupBy("term_id").agg(*named(n_lines="sum(n)", n_students="count(student_id)"))
-    extended = local_table(spark, terms, f"{ddl(TERM_FIELDS)}, is_added boolean")
-    return extended.join(counts, "term_id", "left").fillna(0, ["n_lines", "n_students"])
+    return with_figures(extended, counts, "term_id").fillna(0, ["n_lines", "n_students"])
 
 
 def approx_distinct_students(spark: SparkSession, source: Folders) -> DataFrame:

@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from termwise.models.learners import TrainingSet
+from termwise.models.encoding import Encoder
 from termwise.operators import summaries
 from termwise.plans.campus import Campus
-from termwise.schema import ENROLLMENT_KEY, LABEL
+from termwise.schema import ENROLLMENT_KEY, LABEL, MODEL_INPUTS
+from termwise.session import materialized
 from termwise.sources.inputs import Folders
 
 
@@ -21,5 +22,7 @@ def category_frequencies(spark: SparkSession, source: Folders) -> DataFrame:
 
 def design_matrix(spark: SparkSession, source: Folders) -> DataFrame:
     """Standardize the numeric inputs and one-hot encode the categories, with statistics from the train terms only."""
-    training = TrainingSet.of(Campus(spark, source).labelled())
-    return training.rows.selectExpr(*ENROLLMENT_KEY, "data_split", LABEL, f"{training.encoder.standardized} AS encoded")
+    kept = (*ENROLLMENT_KEY, "data_split", LABEL)
+    rows = materialized(Campus(spark, source).labelled().selectExpr(*kept, *MODEL_INPUTS))
+    encoder = Encoder.fit(rows.where("data_split = 'train'"))
+    return rows.selectExpr(*kept, f"{encoder.standardized} AS encoded")

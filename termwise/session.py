@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 from typing import Any
 
 import pyarrow as pa
@@ -32,7 +33,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new folder that every executor can reach. It is removed when the application ends."""
-    folder = f"{_shared_folder(spark).rstrip('/')}/termwise-{uuid.uuid4().hex}"
+    return _new_folder(spark, _shared_folder(spark))
+
+
+def _new_folder(spark: SparkSession, parent: str) -> str:
+    folder = f"{parent.rstrip('/')}/termwise-{uuid.uuid4().hex}"
     files.make_temporary_folder(spark, folder)
     return folder
 
@@ -44,7 +49,7 @@ def _shared_folder(spark: SparkSession) -> str:
         return configured
     if not context.master.startswith("local"):
         raise TermwiseError("Set spark.checkpoint.dir to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="termwise-"))
+    context.setCheckpointDir(_new_folder(spark, Path(tempfile.gettempdir()).as_uri()))
     return context.getCheckpointDir()
 
 
@@ -59,6 +64,14 @@ def materialized(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialized`, but the partitions and the order of rows in them are kept exactly."""
+    context = rows.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(scratch_folder(rows.sparkSession))
+    return rows.checkpoint()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the length of a block; lost parts are recomputed."""

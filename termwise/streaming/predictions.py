@@ -47,16 +47,16 @@ def stream_daily_drift(
     """
     inputs, store = Inputs(spark, source), Warehouse(spark, warehouse)
     version, baseline = Registry(inputs).serving_baseline()
-    baselines = {version: baseline}
+    binning = drift.Binning(spark, {version: baseline})
     log = inputs.stream("prediction_log", pace.files_per_batch).selectExpr(
         f"{literal(version)} AS model_version", f"{utc_date('logged_at_utc')} AS log_date", "features"
     )
 
     def present(counts: DataFrame) -> DataFrame:
-        indexed = drift.stability(counts, baselines, ["log_date"])
+        indexed = binning.stability(counts, ["log_date"])
         return indexed.select("log_date", "feature", "n_current_rows", "n_values", "psi", "status")
 
-    counts = drift.count_in_bins(payloads.expand_payloads(log), baselines, ["log_date"])
+    counts = binning.count(payloads.expand_payloads(log), ["log_date"])
     return keep_totals(counts, store, f"daily_drift/{version}", pace, present)
 
 

@@ -4,6 +4,7 @@ A retry may come at any time, so seen requests are remembered in stored tables,
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from termwise.functions.expressions import named
 from termwise.functions.numeric import utc_date
@@ -23,10 +24,8 @@ def _not_yet_in(ledger: Table, requests: DataFrame) -> DataFrame:
     if not ledger.exists():
         return requests
     low, high = requests.selectExpr("min(request_id)", "max(request_id)").first()
-    seen = ledger.read()
-    return requests.dropDuplicates(["request_id"]).join(
-        seen.where(seen.request_id.between(low, high)), "request_id", "left_anti"
-    )
+    seen = ledger.read().where(F.col("request_id").between(low, high))
+    return requests.dropDuplicates(["request_id"]).join(seen, "request_id", "left_anti")
 
 
 def stream_score_log(
@@ -72,13 +71,14 @@ def stream_rejected_fields(
     ledger, daily = store.table("invalid_fields"), store.table("rejected_fields", group)
 
     def count(requests: DataFrame, batch: Batch) -> None:
-        request_date = f"{utc_date('received_at')} AS request_date"
+        request_date = utc_date("received_at")
         faults = checked_records(_not_yet_in(ledger, requests)).selectExpr(
-            "request_id", request_date, "caller", "explode_outer(bad_fields) AS field_name"
+            "request_id", f"{request_date} AS request_date", "caller", "explode_outer(bad_fields) AS field_name"
         )
-        per_request = faults.where("field_name IS NOT NULL").groupBy("request_id", *group).agg(*named(n_records="count(*)"))
-        ledger.append(per_request, batch)
-        touched = ledger.read().join(requests.selectExpr(request_date).distinct(), "request_date", "left_semi")
+        per_request = faults.where("field_name IS NOT NULL").groupBy("request_id", *group)
+        ledger.append(per_request.agg(*named(n_records="count(*)")), batch)
+        first_day, last_day = requests.selectExpr(f"min({request_date})", f"max({request_date})").first()
+        touched = ledger.read().where(F.col("request_date").between(first_day, last_day))
         daily.upsert(touched.groupBy(*group).agg(*named(n_records="sum(n_records)", n_requests="count(*)")))
 
     requests = Inputs(spark, source).stream("score_requests", pace.files_per_batch)
