@@ -40,7 +40,7 @@ def build_parser() -> argparse.ArgumentParser:
     for name, job in JOBS.items():
         description, parameters = inspect.getdoc(job), inspect.signature(job).parameters
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
-        command.add_argument("--source", nargs="+", required=True, help="folders of input tables, searched in order")
+        command.add_argument("--source", nargs="+", required=True, help="folders or JDBC URLs, searched in order")
         for parameter in filter(parameters.__contains__, _JOB_OPTIONS):
             command.add_argument(f"--{parameter.replace('_', '-')}", **_JOB_OPTIONS[parameter])
         if "pace" in parameters:

@@ -51,8 +51,10 @@ AREAS: dict[str, list[Job]] = {
         persistence.entry_cohort_persistence,
         persistence.bottleneck_report,
         risk.risk_band_attrition,
+        risk.risk_bands_by_split,
         risk.risk_histogram,
         risk.outreach_list,
+        risk.outreach_reasons,
         risk.intervention_impact,
         risk.intervention_by_band,
         risk.intervention_sensitivity,
@@ -102,6 +104,7 @@ AREAS: dict[str, list[Job]] = {
     ],
     "monitoring": [
         drift.drift_report,
+        drift.flag_drift_report,
         drift.drift_reference,
         drift.approx_feature_deciles,
         drift.drift_bin_detail,
@@ -112,6 +115,7 @@ AREAS: dict[str, list[Job]] = {
         drift.train_test_histograms,
         traffic.log_payload_expand,
         traffic.log_recent,
+        traffic.model_usage,
         traffic.log_payload_keys,
         traffic.log_rescore_bands,
         traffic.unseen_categories,

@@ -20,7 +20,7 @@ from termwise.functions.numeric import ratio, rounded
 from termwise.operators.history import FEATURE_DECIMALS
 from termwise.operators.keys import with_figures
 from termwise.operators.ranks import exact_quantiles
-from termwise.schema import CATEGORICAL_INPUTS, MODEL_INPUTS, NUMERIC_INPUTS
+from termwise.schema import CATEGORICAL_INPUTS, FLAG_INPUTS, MODEL_INPUTS, NUMERIC_INPUTS
 from termwise.session import cached, collect_at_most, local_table
 
 BASELINE_BINS = 10
@@ -186,8 +186,8 @@ def build_baseline(
 ) -> Baseline:
     """Exact quantile bins of the numeric columns and the shares of the categories.
 
-    Repeated quantiles are merged, so a 0/1 column usually ends up as one bin that cannot drift. List such a column
-    under ``categorical`` to watch it.
+    Repeated quantiles are merged, so a 0/1 column usually ends up as one bin that cannot drift; see
+    :func:`build_flag_baseline`.
     """
     feature_types = {**dict.fromkeys(numeric, "numeric"), **dict.fromkeys(categorical, "categorical")}
     values = _feature_values(rows, feature_types).withColumnRenamed("feature_no", "slot")
@@ -212,6 +212,17 @@ def build_baseline(
     return Baseline(tuple(bins), sum(row.n for row in found) // len(feature_types))
 
 
+def build_flag_baseline(rows: DataFrame, flags: Sequence[str] = FLAG_INPUTS) -> Baseline:
+    """A baseline of 0/1 columns with one bin for each of the two values."""
+    n_rows, *means = rows.selectExpr("count(*)", *(f"avg({flag})" for flag in flags)).first()
+    bins = [
+        one._replace(proportion=share)
+        for flag, mean in zip(flags, means)
+        for one, share in zip(_ranges(flag, [0.5]), (None, None) if mean is None else (1 - mean, mean))
+    ]
+    return Baseline(tuple(bins), n_rows)
+
+
 def _quantile_ranges(counts: DataFrame, numeric: Sequence[str], n_bins: int) -> list[Bin]:
     values = counts.where("value IS NOT NULL").selectExpr("slot AS measure", "value", "n")
     quantiles = exact_quantiles(values, [Fraction(k, n_bins) for k in range(n_bins + 1)])

@@ -131,6 +131,19 @@ def band_attrition(cohort: DataFrame) -> DataFrame:
     return with_figures(bands, observed, "risk_category")
 
 
+def band_attrition_by(cohort: DataFrame, group: str) -> DataFrame:
+    """Within each group, every risk category's attrition and its shares of the rows and of those who left."""
+    counts = cohort.groupBy(group, "risk_category").agg(*named(n_rows="count(*)", n_left=f"count_if({LABEL} = 0)"))
+    return counts.selectExpr(
+        group,
+        "risk_category",
+        "n_rows",
+        f"n_rows / sum(n_rows) OVER (PARTITION BY {group}) AS row_share",
+        "n_left / n_rows AS attrition_rate",
+        f"{ratio('n_left', f'sum(n_left) OVER (PARTITION BY {group})')} AS share_of_leavers",
+    )
+
+
 def risk_distribution(cohort: DataFrame) -> DataFrame:
     """Histogram of the predicted risk."""
     return histograms(cohort, ["risk_probability"], {"all": "true"}).drop("measure", "series")

@@ -4,30 +4,30 @@ from pyspark.sql import DataFrame, SparkSession
 
 from termwise.operators import summaries
 from termwise.plans.campus import Campus
-from termwise.sources.inputs import Folders
+from termwise.sources.inputs import Source
 
 
-def overview_kpis(spark: SparkSession, source: Folders) -> DataFrame:
+def overview_kpis(spark: SparkSession, source: Source) -> DataFrame:
     """Headline figures: students, student-terms, labelled rows and the persistence rate."""
     return summaries.headline_figures(Campus(spark, source).features)
 
 
-def persistence_by_term_number(spark: SparkSession, source: Folders) -> DataFrame:
+def persistence_by_term_number(spark: SparkSession, source: Source) -> DataFrame:
     """Term-over-term persistence by the student's own term count, for counts with at least 20 labelled rows."""
     return summaries.rate_by_term_number(Campus(spark, source).labelled())
 
 
-def persistence_by_continuity(spark: SparkSession, source: Folders) -> DataFrame:
+def persistence_by_continuity(spark: SparkSession, source: Source) -> DataFrame:
     """Compare persistence in first terms, after a gap and under consecutive enrollment."""
     return summaries.rate_by_continuity(Campus(spark, source).features)
 
 
-def entry_cohort_persistence(spark: SparkSession, source: Folders) -> DataFrame:
+def entry_cohort_persistence(spark: SparkSession, source: Source) -> DataFrame:
     """Follow each entry cohort, those who never enroll included, through the calendar."""
     campus = Campus(spark, source)
     return summaries.cohort_progress(campus.students, campus.enrollments, campus.calendar)
 
 
-def bottleneck_report(spark: SparkSession, source: Folders) -> DataFrame:
+def bottleneck_report(spark: SparkSession, source: Source) -> DataFrame:
     """Show where course withdrawals and repeats concentrate, by term number and by program."""
     return summaries.setback_means(Campus(spark, source).labelled())

@@ -2,48 +2,77 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from termwise.functions.expressions import literal
 from termwise.functions.numeric import TIE_DECIMALS, rounded
+from termwise.models.explain import with_top_factors
 from termwise.models.scoring import with_scores
 from termwise.operators import scenarios, summaries
 from termwise.operators.keys import top_per_group
 from termwise.plans.campus import Campus
-from termwise.sources.inputs import Folders
+from termwise.schema import CATEGORICAL_INPUTS, NUMERIC_INPUTS
+from termwise.sources.inputs import Source
 
 CASELOAD = 25
 
 
-def risk_band_attrition(spark: SparkSession, source: Folders) -> DataFrame:
+def risk_band_attrition(spark: SparkSession, source: Source) -> DataFrame:
     """Student-terms per risk category, and the attrition actually observed in each."""
     return summaries.band_attrition(Campus(spark, source).cohort())
 
 
-def risk_histogram(spark: SparkSession, source: Folders) -> DataFrame:
+def risk_bands_by_split(spark: SparkSession, source: Source) -> DataFrame:
+    """Check that the risk categories keep their size and their meaning on terms the cut-offs were not set on."""
+    return summaries.band_attrition_by(Campus(spark, source).cohort(), "data_split")
+
+
+def risk_histogram(spark: SparkSession, source: Source) -> DataFrame:
     """Distribution of predicted risk over all labelled student-terms, in thirty equal bins."""
     return summaries.risk_distribution(Campus(spark, source).cohort())
 
 
-def outreach_list(spark: SparkSession, source: Folders, caseload: int = CASELOAD) -> DataFrame:
+def _caseloads(campus: Campus, caseload: int) -> DataFrame:
+    scored = with_scores(campus.features.where(campus.is_current), campus.serving)
+    riskiest_first = f"{rounded('risk_probability', TIE_DECIMALS)} DESC, student_id"
+    return top_per_group(scored, ["program"], riskiest_first, caseload, "risk_rank")
+
+
+def outreach_list(spark: SparkSession, source: Source, caseload: int = CASELOAD) -> DataFrame:
     """Give advisors the ``caseload`` riskiest students of the latest term in each program."""
+    return _caseloads(Campus(spark, source), caseload).select(
+        "program", "risk_rank", "student_id", "risk_probability", "risk_category", "term_gpa", "advising_contact_flag"
+    )
+
+
+def outreach_reasons(spark: SparkSession, source: Source, caseload: int = CASELOAD) -> DataFrame:
+    """For each student on the outreach list, the five inputs that weigh most, with the student's own values."""
     campus = Campus(spark, source)
-    shown = ["student_id", "risk_probability", "risk_category", "term_gpa", "advising_contact_flag"]
-    scored = with_scores(campus.features.where(campus.is_current), campus.serving).select("program", *shown)
-    riskiest_first = f"{rounded('risk_probability', TIE_DECIMALS)} DESC, student_id"
-    return top_per_group(scored, ["program"], riskiest_first, caseload, "risk_rank").select("program", "risk_rank", *shown)
+    explained = with_top_factors(campus.explainer(campus.serving).explain(_caseloads(campus, caseload)))
+    own_values = ", ".join(f"{literal(name)}, double({name})" for name in NUMERIC_INPUTS)
+    own_categories = ", ".join(f"{literal(name)}, {name}" for name in CATEGORICAL_INPUTS)
+    return explained.selectExpr("*", "posexplode_outer(factors) AS (pos, factor)").selectExpr(
+        "program",
+        "risk_rank",
+        "student_id",
+        "pos + 1 AS factor_rank",
+        "factor.*",
+        f"map({own_values})[factor.feature] AS input_value",
+        f"map({own_categories})[factor.feature] AS input_category",
+    )
 
 
-def intervention_impact(spark: SparkSession, source: Folders) -> DataFrame:
+def intervention_impact(spark: SparkSession, source: Source) -> DataFrame:
     """Estimate how many more students each planner's scenario would retain, and reject impossible assumptions."""
     campus = Campus(spark, source)
     return scenarios.scenario_impact(campus.inputs.table("outreach_scenarios"), campus.cohort())
 
 
-def intervention_by_band(spark: SparkSession, source: Folders) -> DataFrame:
+def intervention_by_band(spark: SparkSession, source: Source) -> DataFrame:
     """Break each possible outreach scenario down by the risk categories it targets."""
     campus = Campus(spark, source)
     return scenarios.scenario_bands(campus.inputs.table("outreach_scenarios"), campus.cohort())
 
 
-def intervention_sensitivity(spark: SparkSession, source: Folders) -> DataFrame:
+def intervention_sensitivity(spark: SparkSession, source: Source) -> DataFrame:
     """Students retained in each program by outreach to the high-risk group, over the whole grid of assumptions."""
     campus = Campus(spark, source)
     return scenarios.sensitivity_grid(campus.cohort().where(campus.serving.cutoffs.is_high), "program")

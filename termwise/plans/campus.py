@@ -13,7 +13,7 @@ from termwise.operators.history import build_features
 from termwise.schema import LABEL
 from termwise.session import materialized
 from termwise.sources.calendar import Calendar
-from termwise.sources.inputs import Folders, Inputs
+from termwise.sources.inputs import Inputs, Source
 from termwise.sources.registry import Registry
 
 
@@ -30,7 +30,7 @@ class Campus:
     extract as part of the job's own plan, so a job computes only the columns it uses.
     """
 
-    def __init__(self, spark: SparkSession, source: Folders):
+    def __init__(self, spark: SparkSession, source: Source):
         self.spark = spark
         self.inputs = Inputs(spark, source)
         self.models = Registry(self.inputs)

@@ -10,13 +10,13 @@ from termwise.operators.metrics import overall_metrics
 from termwise.operators.ranks import value_counts, with_centered_rank
 from termwise.plans.campus import Campus
 from termwise.session import local_table, materialized
-from termwise.sources.inputs import Folders
+from termwise.sources.inputs import Source
 
 # The metrics that models are compared by, and which end is best.
 _COMPARED = {"roc_auc": "max", "f1_score": "max", "precision_score": "max", "recall_score": "max", "brier_score": "min"}
 
 
-def model_comparison(spark: SparkSession, source: Folders) -> DataFrame:
+def model_comparison(spark: SparkSession, source: Source) -> DataFrame:
     """Compare the saved models' raw probabilities on the validation terms, mark the best per metric and select one.
 
     The highest ROC-AUC is selected; among equals, the oldest version.
@@ -42,7 +42,7 @@ def model_comparison(spark: SparkSession, source: Folders) -> DataFrame:
     )
 
 
-def model_rank_agreement(spark: SparkSession, source: Folders) -> DataFrame:
+def model_rank_agreement(spark: SparkSession, source: Source) -> DataFrame:
     """Measure how closely each saved model ranks and bands the test terms like the serving model.
 
     Correlations are Spearman's, with mean ranks for ties. That between a model's raw and calibrated probability

@@ -8,7 +8,7 @@ from termwise.models.scoring import with_scores
 from termwise.plans.campus import Campus
 from termwise.schema import ENROLLMENT_KEY
 from termwise.session import shuffle_partitions
-from termwise.sources.inputs import Folders
+from termwise.sources.inputs import Source
 
 _CONTRIBUTION = (*ENROLLMENT_KEY, "feature", "contribution")
 
@@ -17,7 +17,7 @@ def _explain_test_terms(campus: Campus, model: SavedModel) -> DataFrame:
     return campus.explainer(model).explain(campus.labelled("test"))
 
 
-def explain_linear(spark: SparkSession, source: Folders) -> DataFrame:
+def explain_linear(spark: SparkSession, source: Source) -> DataFrame:
     """Split each test-term prediction of the newest logistic model into exact contributions, in log-odds."""
     campus = Campus(spark, source)
     return explain.per_input(_explain_test_terms(campus, campus.models.newest(LOGISTIC))).select(*_CONTRIBUTION)
@@ -28,17 +28,17 @@ def _explain_trees(campus: Campus, model_type: str, version: str | None) -> Data
     return explain.per_input(_explain_test_terms(campus, model)).select(*_CONTRIBUTION, "base_value")
 
 
-def explain_forest(spark: SparkSession, source: Folders, version: str | None = None) -> DataFrame:
+def explain_forest(spark: SparkSession, source: Source, version: str | None = None) -> DataFrame:
     """Exact Shapley values of a saved forest, by default the oldest, on the test terms and the probability scale."""
     return _explain_trees(Campus(spark, source), FOREST, version)
 
 
-def explain_boosted(spark: SparkSession, source: Folders, version: str | None = None) -> DataFrame:
+def explain_boosted(spark: SparkSession, source: Source, version: str | None = None) -> DataFrame:
     """Exact Shapley values of saved boosted trees, by default the oldest, on the test terms and in log-odds."""
     return _explain_trees(Campus(spark, source), BOOSTED, version)
 
 
-def explain_ensemble(spark: SparkSession, source: Folders) -> DataFrame:
+def explain_ensemble(spark: SparkSession, source: Source) -> DataFrame:
     """Explain why the newest ensemble puts current students at high risk, against a background of training rows."""
     campus = Campus(spark, source)
     model = campus.models.newest(ENSEMBLE)
@@ -50,7 +50,7 @@ def explain_ensemble(spark: SparkSession, source: Folders) -> DataFrame:
     return explain.per_input(explainer.explain(spread)).select(*_CONTRIBUTION, "base_value", "raw_probability")
 
 
-def top_factors(spark: SparkSession, source: Folders) -> DataFrame:
+def top_factors(spark: SparkSession, source: Source) -> DataFrame:
     """The five inputs that weigh most in the serving model's prediction for each student-term, with their direction."""
     campus = Campus(spark, source)
     ranked = explain.with_top_factors(campus.explainer(campus.serving).explain(campus.features))
@@ -59,7 +59,7 @@ def top_factors(spark: SparkSession, source: Folders) -> DataFrame:
     )
 
 
-def explanation_additivity(spark: SparkSession, source: Folders) -> DataFrame:
+def explanation_additivity(spark: SparkSession, source: Source) -> DataFrame:
     """Verify on the test terms that base value and contributions add up to the model's score, and on which scale."""
     campus = Campus(spark, source)
     return explain.with_additivity(campus.explainer(campus.serving).explain(campus.cohort("test"))).select(
@@ -73,13 +73,13 @@ def explanation_additivity(spark: SparkSession, source: Folders) -> DataFrame:
     )
 
 
-def global_importance(spark: SparkSession, source: Folders, version: str | None = None) -> DataFrame:
+def global_importance(spark: SparkSession, source: Source, version: str | None = None) -> DataFrame:
     """Rank the inputs of a model, by default the serving one, by mean absolute contribution over all test rows."""
     campus = Campus(spark, source)
     return explain.importance(_explain_test_terms(campus, campus.models.version(version) if version else campus.serving))
 
 
-def background_sample(spark: SparkSession, source: Folders) -> DataFrame:
+def background_sample(spark: SparkSession, source: Source) -> DataFrame:
     """Draw the repeatable random sample of training rows that explanations are measured against."""
     train_rows = Campus(spark, source).labelled("train")
     return explain.draw_background(train_rows.select(*ENROLLMENT_KEY, "program", "term_gpa", "cumulative_gpa"))

@@ -10,7 +10,7 @@ from termwise.plans.loading.extract import EXTRACT_TABLES, store_loaded, stored_
 from termwise.schema import ENROLLMENT_FIELDS, TABLES
 from termwise.session import in_parallel, materialized
 from termwise.sources import csv_files, files
-from termwise.sources.inputs import Folders, Inputs
+from termwise.sources.inputs import Inputs, Source
 from termwise.sources.warehouse import Warehouse
 
 _RAW_LINE = ("line_id", "file_name", "received_at", "line_text")
@@ -34,7 +34,7 @@ def read_corrections(inputs: Inputs, warehouse: Warehouse, csv_folder: str | Non
 
 
 def ingest_correction_csv(
-    spark: SparkSession, source: Folders, warehouse: str | None = None, csv_folder: str | None = None
+    spark: SparkSession, source: Source, warehouse: str | None = None, csv_folder: str | None = None
 ) -> DataFrame:
     """Read raw correction lines into typed rows, and set malformed lines aside.
 
@@ -84,7 +84,7 @@ def apply_corrections(parsed: DataFrame, stored: Campus, warehouse: Warehouse) -
 
 
 def merge_corrections(
-    spark: SparkSession, source: Folders, warehouse: str | None = None, csv_folder: str | None = None
+    spark: SparkSession, source: Source, warehouse: str | None = None, csv_folder: str | None = None
 ) -> DataFrame:
     """Upsert corrections into the stored enrollments, and return the merged table with each row's ``origin``.
 

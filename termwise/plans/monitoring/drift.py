@@ -14,14 +14,14 @@ from termwise.operators.ranks import approximate_quantiles
 from termwise.plans.campus import Campus
 from termwise.schema import NUMERIC_INPUTS
 from termwise.session import collect_at_most, local_table
-from termwise.sources.inputs import Folders
+from termwise.sources.inputs import Source
 from termwise.sources.warehouse import Document, Warehouse
 
 # The inputs that are compared between the train and test terms when there is no traffic to look at.
 WATCHED_INPUTS = ("term_gpa", "credit_completion_rate")
 
 
-def drift_reference(spark: SparkSession, source: Folders, warehouse: str | None = None) -> DataFrame:
+def drift_reference(spark: SparkSession, source: Source, warehouse: str | None = None) -> DataFrame:
     """Build the drift baseline of the train terms: decile bins of the numeric inputs and shares of the categories.
 
     It is written as JSON to ``drift_baseline``, and returned as read back from there.
@@ -33,7 +33,7 @@ def drift_reference(spark: SparkSession, source: Folders, warehouse: str | None
     return local_table(spark, rows, f"{drift.BIN_SCHEMA}, n_reference_rows bigint")
 
 
-def approx_feature_deciles(spark: SparkSession, source: Folders) -> DataFrame:
+def approx_feature_deciles(spark: SparkSession, source: Source) -> DataFrame:
     """Estimate the deciles of every numeric input on the train terms from sketches, as cheap bin edges."""
     deciles = [Fraction(k, 10) for k in range(1, 10)]
     sketched = approximate_quantiles(Campus(spark, source).labelled("train"), NUMERIC_INPUTS, deciles)
@@ -67,7 +67,7 @@ def file_report(report: DataFrame, baseline: Baseline, document: Document, min_s
 
 def drift_report(
     spark: SparkSession,
-    source: Folders,
+    source: Source,
     warehouse: str | None = None,
     recent: int = payloads.RECENT_ROWS,
     min_samples: int = drift.MIN_SAMPLES,
@@ -82,7 +82,14 @@ def drift_report(
     return file_report(report, baseline, Warehouse(spark, warehouse).document("reports/drift"), min_samples)
 
 
-def drift_bin_detail(spark: SparkSession, source: Folders) -> DataFrame:
+def flag_drift_report(spark: SparkSession, source: Source, recent: int = payloads.RECENT_ROWS) -> DataFrame:
+    """PSI of the 0/1 inputs of the newest logged requests against the train terms, which decile bins cannot show."""
+    campus = Campus(spark, source)
+    baseline = drift.build_flag_baseline(campus.labelled("train"))
+    return recent_drift(campus.inputs.table("prediction_log"), baseline, recent).drop("feature_type")
+
+
+def drift_bin_detail(spark: SparkSession, source: Source) -> DataFrame:
     """Show which bins and categories cause drift, for each saved version's whole traffic against its own baseline."""
     campus = Campus(spark, source)
     baselines = campus.models.baselines()
@@ -100,7 +107,7 @@ def drift_bin_detail(spark: SparkSession, source: Folders) -> DataFrame:
     )
 
 
-def drift_by_term(spark: SparkSession, source: Folders) -> DataFrame:
+def drift_by_term(spark: SparkSession, source: Source) -> DataFrame:
     """Measure, input by input, how far each term after the train terms has moved from the training population."""
     campus = Campus(spark, source)
     campus.hold_features()
@@ -115,12 +122,12 @@ def _train_against_test(campus: Campus) -> DataFrame:
     return kolmogorov_smirnov(campus.labelled("train", "test"), WATCHED_INPUTS, in_first=SPLITS["train"])
 
 
-def ks_train_test(spark: SparkSession, source: Folders) -> DataFrame:
+def ks_train_test(spark: SparkSession, source: Source) -> DataFrame:
     """Two-sample Kolmogorov-Smirnov test of GPA and completion rate between the train and the test terms."""
     return _train_against_test(Campus(spark, source)).toDF("feature", "ks_statistic", "p_value", "n_train", "n_test")
 
 
-def ks_log_vs_training(spark: SparkSession, source: Folders) -> DataFrame:
+def ks_log_vs_training(spark: SparkSession, source: Source) -> DataFrame:
     """Drift of all logged traffic against the train terms without bins, which also sees shifts in 0/1 inputs."""
     campus = Campus(spark, source)
     trained_on = campus.labelled("train").selectExpr(*NUMERIC_INPUTS, "true AS is_train")
@@ -130,14 +137,14 @@ def ks_log_vs_training(spark: SparkSession, source: Folders) -> DataFrame:
     )
 
 
-def train_test_histograms(spark: SparkSession, source: Folders) -> DataFrame:
+def train_test_histograms(spark: SparkSession, source: Source) -> DataFrame:
     """Histograms of GPA and completion rate for the train and the test terms, on shared bins."""
     splits = {name: SPLITS[name] for name in ("train", "test")}
     overlaid = histograms(Campus(spark, source).labelled(*splits), WATCHED_INPUTS, splits)
     return overlaid.withColumnsRenamed({"measure": "feature", "series": "data_split"})
 
 
-def monitoring_report(spark: SparkSession, source: Folders) -> DataFrame:
+def monitoring_report(spark: SparkSession, source: Source) -> DataFrame:
     """Per saved version, the PSI of its recent traffic, or the train-test distance if that traffic is too thin.
 
     A feature without values is shown with a statistic of 0 and the status ``insufficient_data``.

@@ -11,16 +11,16 @@ from termwise.operators.keys import top_rows
 from termwise.plans.campus import Campus
 from termwise.schema import MODEL_INPUTS
 from termwise.session import materialized
-from termwise.sources.inputs import Folders, Inputs
+from termwise.sources.inputs import Inputs, Source
 
 
-def log_payload_expand(spark: SparkSession, source: Folders) -> DataFrame:
+def log_payload_expand(spark: SparkSession, source: Source) -> DataFrame:
     """Turn the JSON payloads of the whole log into one typed column per model input."""
     log = Inputs(spark, source).table("prediction_log")
     return payloads.expand_payloads(log.select("id", "model_version", "features"))
 
 
-def log_recent(spark: SparkSession, source: Folders, recent: int = payloads.RECENT_ROWS) -> DataFrame:
+def log_recent(spark: SparkSession, source: Source, recent: int = payloads.RECENT_ROWS) -> DataFrame:
     """The ``recent`` newest predictions, ranked, with the size of the whole log."""
     log = Inputs(spark, source).table("prediction_log")
     return payloads.expand_payloads(top_rows(log, "id", recent, "recency_rank", descending=True)).select(
@@ -36,12 +36,32 @@ def log_recent(spark: SparkSession, source: Folders, recent: int = payloads.RECE
     )
 
 
-def log_payload_keys(spark: SparkSession, source: Folders) -> DataFrame:
+def model_usage(spark: SparkSession, source: Source) -> DataFrame:
+    """List every model version, saved or only logged, with its cut-offs and with when and how much it has served."""
+    inputs = Inputs(spark, source)
+    saved = inputs.table("model_versions").select("model_version", "model_type", "trained_at_utc", "low_max", "medium_max")
+    traffic = (
+        inputs.table("prediction_log")
+        .groupBy("model_version")
+        .agg(
+            *named(
+                n_logged="count(*)",
+                first_logged_at_utc="min(logged_at_utc)",
+                last_logged_at_utc="max(logged_at_utc)",
+                high_risk_share="avg(int(risk_category = 'high'))",
+            )
+        )
+    )
+    is_serving = F.col("model_version").eqNullSafe(saved.selectExpr("max(model_version)").scalar())
+    return saved.join(traffic, "model_version", "full").fillna(0, ["n_logged"]).withColumn("is_serving", is_serving)
+
+
+def log_payload_keys(spark: SparkSession, source: Source) -> DataFrame:
     """Show how the payload's schema changes between model versions: missing, null and extra keys."""
     return payloads.payload_key_counts(Inputs(spark, source).table("prediction_log"))
 
 
-def log_rescore_bands(spark: SparkSession, source: Folders) -> DataFrame:
+def log_rescore_bands(spark: SparkSession, source: Source) -> DataFrame:
     """Score all logged requests again with the serving model, and show how their risk categories would move.
 
     A payload that lacks an input is ``unscorable``; nothing is imputed.
@@ -66,7 +86,7 @@ def log_rescore_bands(spark: SparkSession, source: Folders) -> DataFrame:
     )
 
 
-def unseen_categories(spark: SparkSession, source: Folders) -> DataFrame:
+def unseen_categories(spark: SparkSession, source: Source) -> DataFrame:
     """Find logged programs and entry types outside the baseline of the model that scored them. PSI misses these."""
     campus = Campus(spark, source)
     log = payloads.expand_payloads(campus.inputs.table("prediction_log"))

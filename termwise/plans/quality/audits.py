@@ -5,24 +5,24 @@ from pyspark.sql import DataFrame, SparkSession
 from termwise.operators import history
 from termwise.plans.campus import Campus
 from termwise.schema import ENROLLMENT_KEY, LABEL
-from termwise.sources.inputs import Folders
+from termwise.sources.inputs import Source
 
 
-def persistence_labels(spark: SparkSession, source: Folders) -> DataFrame:
+def persistence_labels(spark: SparkSession, source: Source) -> DataFrame:
     """Derive each label from the calendar and compare it with the delivered one. Returning after a gap is not 1."""
     return history.with_derived_label(Campus(spark, source).features).selectExpr(
         *ENROLLMENT_KEY, "term_order", "derived_label", f"{LABEL} AS delivered_label", f"derived_label <=> {LABEL} AS agrees"
     )
 
 
-def stopout_gaps(spark: SparkSession, source: Folders) -> DataFrame:
+def stopout_gaps(spark: SparkSession, source: Source) -> DataFrame:
     """List returns after one or more skipped terms, and check that the row before each gap is labelled 0."""
     return history.returns_after_gap(Campus(spark, source).features).selectExpr(
         *ENROLLMENT_KEY, "previous_term_id", "gap", "previous_label", "previous_label <=> 0 AS label_ok"
     )
 
 
-def missing_next_term_number(spark: SparkSession, source: Folders) -> DataFrame:
+def missing_next_term_number(spark: SparkSession, source: Source) -> DataFrame:
     """Find rows labelled as persisting after which the student's own term count does not go on.
 
     If the student is enrolled next term all the same, the numbering is wrong; otherwise a row is missing.
@@ -32,7 +32,7 @@ def missing_next_term_number(spark: SparkSession, source: Folders) -> DataFrame:
     )
 
 
-def leakage_audit(spark: SparkSession, source: Folders) -> DataFrame:
+def leakage_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Find feature rows whose running values differ from what could be known in their calendar term."""
     return history.leaking_rows(Campus(spark, source).features).select(
         *ENROLLMENT_KEY,

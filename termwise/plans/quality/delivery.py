@@ -11,7 +11,7 @@ from termwise.plans.campus import Campus
 from termwise.schema import ENROLLMENT_FIELDS, ENROLLMENT_KEY, LABEL, STUDENT_FIELDS, TERM_FIELDS, ddl
 from termwise.session import collect_at_most, in_parallel, local_table
 from termwise.sources.calendar import SEASONS
-from termwise.sources.inputs import Folders, Inputs
+from termwise.sources.inputs import Inputs, Source
 from termwise.sources.warehouse import Warehouse
 
 EXAMPLES_PER_CHECK = 5
@@ -47,7 +47,7 @@ def summarize_findings(findings: DataFrame) -> list[dict]:
     ]
 
 
-def validate_tables(spark: SparkSession, source: Folders, warehouse: str | None = None) -> DataFrame:
+def validate_tables(spark: SparkSession, source: Source, warehouse: str | None = None) -> DataFrame:
     """Run the eleven data-quality and label checks, and tell which of them ``passed``.
 
     All findings are stored in ``quality/findings``, and a report with examples in ``reports/validation``. The
@@ -61,14 +61,14 @@ def validate_tables(spark: SparkSession, source: Folders, warehouse: str | None
     return local_table(spark, verdicts, "check_name string, failing_rows bigint, passed boolean")
 
 
-def quarantined_enrollments(spark: SparkSession, source: Folders) -> DataFrame:
+def quarantined_enrollments(spark: SparkSession, source: Source) -> DataFrame:
     """List the enrollment lines that the schema rejects, with all columns at fault, for the registrar to fix."""
     campus = Campus(spark, source)
     rejected = constraints.rejected_enrollments(campus.inputs.table("enrollments"), campus.students, campus.calendar)
     return rejected.select("line_id", *ENROLLMENT_KEY, "broken_columns", "n_copies")
 
 
-def schema_rule_counts(spark: SparkSession, source: Folders) -> DataFrame:
+def schema_rule_counts(spark: SparkSession, source: Source) -> DataFrame:
     """Count the student and enrollment lines that break each not-null, domain, reference and key rule."""
     campus = Campus(spark, source)
     students, enrollments = campus.inputs.table("students"), campus.inputs.table("enrollments")
@@ -87,7 +87,7 @@ def schema_rule_counts(spark: SparkSession, source: Folders) -> DataFrame:
     return reduce(DataFrame.unionByName, tagged).where("failing_rows > 0")
 
 
-def duplicate_keys(spark: SparkSession, source: Folders) -> DataFrame:
+def duplicate_keys(spark: SparkSession, source: Source) -> DataFrame:
     """List repeated student-term keys and term numbers. One distinct line means redelivery, more mean rivals."""
     lines = Inputs(spark, source).table("enrollments")
     by_term = checks.repeated_groups(lines, "term_id", "duplicate_enrollment_rows")
@@ -97,19 +97,19 @@ def duplicate_keys(spark: SparkSession, source: Folders) -> DataFrame:
     )
 
 
-def orphan_references(spark: SparkSession, source: Folders) -> DataFrame:
+def orphan_references(spark: SparkSession, source: Source) -> DataFrame:
     """List the student and term ids that enrollment lines use but that were never delivered."""
     campus = Campus(spark, source)
     return checks.orphans(campus.inputs.table("enrollments"), campus.inputs.table("students"), campus.calendar)
 
 
-def row_check_violations(spark: SparkSession, source: Folders) -> DataFrame:
+def row_check_violations(spark: SparkSession, source: Source) -> DataFrame:
     """List the lines with impossible values, missing fields, or a label that contradicts their own flags."""
     failures = checks.row_failures(Inputs(spark, source).table("enrollments"))
     return failures.select("line_id", "check_name", *ENROLLMENT_KEY).distinct()
 
 
-def label_adjacency_violations(spark: SparkSession, source: Folders) -> DataFrame:
+def label_adjacency_violations(spark: SparkSession, source: Source) -> DataFrame:
     """List the lines whose label contradicts, either way, whether the student has a line in the next term."""
     campus = Campus(spark, source)
     contradicted = checks.contradicted_labels(campus.inputs.table("enrollments"), campus.calendar)
@@ -117,7 +117,7 @@ def label_adjacency_violations(spark: SparkSession, source: Folders) -> DataFram
     return contradicted.selectExpr("line_id", *ENROLLMENT_KEY, "term_order", LABEL, fault).distinct()
 
 
-def calendar_coverage(spark: SparkSession, source: Folders) -> DataFrame:
+def calendar_coverage(spark: SparkSession, source: Source) -> DataFrame:
     """Extend the calendar by a year and count the delivered lines and students in each term, to spot missing files."""
     campus = Campus(spark, source)
     terms = [(*term, False) for term in campus.calendar.terms]
@@ -130,7 +130,7 @@ def calendar_coverage(spark: SparkSession, source: Folders) -> DataFrame:
     return with_figures(extended, counts, "term_id").fillna(0, ["n_lines", "n_students"])
 
 
-def approx_distinct_students(spark: SparkSession, source: Folders) -> DataFrame:
+def approx_distinct_students(spark: SparkSession, source: Source) -> DataFrame:
     """Estimate headcounts per term, per year and overall, from one sketch per term and without shuffling lines."""
     campus = Campus(spark, source)
     lines = campus.inputs.table("enrollments").where(f"student_id IS NOT NULL AND {campus.calendar.contains('term_id')}")

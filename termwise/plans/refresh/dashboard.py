@@ -14,7 +14,7 @@ from termwise.plans.loading.extract import EXTRACT_TABLES
 from termwise.plans.monitoring.drift import recent_drift
 from termwise.plans.serving.cohorts import COHORT_COLUMNS
 from termwise.session import in_parallel, local_table
-from termwise.sources.inputs import Folders
+from termwise.sources.inputs import Source
 from termwise.sources.warehouse import Warehouse
 
 DESCRIPTIVE_DATASETS: dict[str, Callable[[Campus], DataFrame]] = {
@@ -47,7 +47,7 @@ def _scored_cohort(campus: Campus, warehouse: Warehouse) -> DataFrame:
     return table.replace(campus.cohort().selectExpr(*COHORT_COLUMNS), notes={"scored_from": data})
 
 
-def dashboard_refresh(spark: SparkSession, source: Folders, warehouse: str | None = None) -> DataFrame:
+def dashboard_refresh(spark: SparkSession, source: Source, warehouse: str | None = None) -> DataFrame:
     """Store the nine dashboard datasets under ``dashboard/``, from one model version and one scoring of the cohort.
 
     Without a saved model, the three datasets that need none are still stored, and the others count 0 rows.

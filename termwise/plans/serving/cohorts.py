@@ -6,7 +6,7 @@ from termwise.models.saved import ENSEMBLE, MEMBER_COLUMNS
 from termwise.models.scoring import with_scores
 from termwise.plans.campus import Campus
 from termwise.schema import ENROLLMENT_KEY, LABEL
-from termwise.sources.inputs import Folders
+from termwise.sources.inputs import Source
 
 COHORT_COLUMNS = (
     *ENROLLMENT_KEY,
@@ -20,12 +20,12 @@ COHORT_COLUMNS = (
 )
 
 
-def score_cohort(spark: SparkSession, source: Folders) -> DataFrame:
+def score_cohort(spark: SparkSession, source: Source) -> DataFrame:
     """Score every labelled student-term with the serving model and give it a risk category."""
     return Campus(spark, source).cohort().selectExpr(*COHORT_COLUMNS)
 
 
-def score_saved_ensemble(spark: SparkSession, source: Folders) -> DataFrame:
+def score_saved_ensemble(spark: SparkSession, source: Source) -> DataFrame:
     """Score every student-term with the newest ensemble, and show what each of its members said."""
     campus = Campus(spark, source)
     model = campus.models.newest(ENSEMBLE)

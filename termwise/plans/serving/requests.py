@@ -10,7 +10,7 @@ from termwise.models.scoring import with_scores
 from termwise.operators.requests import accepted_records, checked_records, outcomes
 from termwise.plans.campus import Campus
 from termwise.session import in_parallel, materialized
-from termwise.sources.inputs import Folders, Inputs
+from termwise.sources.inputs import Inputs, Source
 from termwise.sources.prediction_log import append_predictions
 from termwise.sources.warehouse import Warehouse
 
@@ -19,19 +19,19 @@ logger = logging.getLogger(__name__)
 CONTRIBUTION_DECIMALS = 4
 
 
-def request_outcomes(spark: SparkSession, source: Folders) -> DataFrame:
+def request_outcomes(spark: SparkSession, source: Source) -> DataFrame:
     """Decide for each distinct request whether it is accepted, and if not, why."""
     judged = outcomes(checked_records(Inputs(spark, source).table("score_requests")))
     return judged.select("request_id", "endpoint", "status", "n_records", "n_invalid")
 
 
-def record_validation(spark: SparkSession, source: Folders) -> DataFrame:
+def record_validation(spark: SparkSession, source: Source) -> DataFrame:
     """Check every submitted record against the declared types, ranges and lists, and name all its bad fields."""
     records = checked_records(Inputs(spark, source).table("score_requests")).where("record_no IS NOT NULL")
     return records.selectExpr("request_id", "record_no", "record_id", "size(bad_fields) = 0 AS is_valid", "bad_fields")
 
 
-def score_and_log_requests(spark: SparkSession, source: Folders, warehouse: str | None = None) -> DataFrame:
+def score_and_log_requests(spark: SparkSession, source: Source, warehouse: str | None = None) -> DataFrame:
     """Score and explain the records of all accepted requests with the serving model.
 
     They are appended to the warehouse's ``prediction_log``, and the other requests are kept with their reasons in

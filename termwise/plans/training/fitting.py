@@ -10,33 +10,33 @@ from termwise.models.saved import BOOSTED, FOREST, LOGISTIC, MEMBER_COLUMNS
 from termwise.plans.campus import Campus
 from termwise.schema import ENROLLMENT_KEY, LABEL
 from termwise.session import in_parallel
-from termwise.sources.inputs import Folders
+from termwise.sources.inputs import Source
 
 _ROW = (*ENROLLMENT_KEY, "data_split", LABEL)
 
 
-def _fit_and_score(spark: SparkSession, source: Folders, model_type: str, params: Params | None) -> DataFrame:
+def _fit_and_score(spark: SparkSession, source: Source, model_type: str, params: Params | None) -> DataFrame:
     training = TrainingSet.of(Campus(spark, source).labelled())
     members = {"probability": fit(training, model_type, params)}
     return with_probabilities(training.split("validation", "test"), members).select(*_ROW, "probability")
 
 
-def train_logistic(spark: SparkSession, source: Folders, params: Params | None = None) -> DataFrame:
+def train_logistic(spark: SparkSession, source: Source, params: Params | None = None) -> DataFrame:
     """Fit a class-balanced, L2-regularized logistic model and score the validation and test terms."""
     return _fit_and_score(spark, source, LOGISTIC, params)
 
 
-def train_forest(spark: SparkSession, source: Folders, params: Params | None = None) -> DataFrame:
+def train_forest(spark: SparkSession, source: Source, params: Params | None = None) -> DataFrame:
     """Fit a class-balanced random forest and score the validation and test terms."""
     return _fit_and_score(spark, source, FOREST, params)
 
 
-def train_boosted(spark: SparkSession, source: Folders, params: Params | None = None) -> DataFrame:
+def train_boosted(spark: SparkSession, source: Source, params: Params | None = None) -> DataFrame:
     """Fit gradient-boosted trees with a positive-class weight and score the validation and test terms."""
     return _fit_and_score(spark, source, BOOSTED, params)
 
 
-def train_soft_vote(spark: SparkSession, source: Folders, params: Mapping[str, Params] | None = None) -> DataFrame:
+def train_soft_vote(spark: SparkSession, source: Source, params: Mapping[str, Params] | None = None) -> DataFrame:
     """Fit several model types side by side and average their probabilities.
 
     ``params`` maps the type of each member to its parameters; by default there is one member of every type.

@@ -7,20 +7,20 @@ from termwise.operators import summaries
 from termwise.plans.campus import Campus
 from termwise.schema import ENROLLMENT_KEY, LABEL, MODEL_INPUTS
 from termwise.session import materialized
-from termwise.sources.inputs import Folders
+from termwise.sources.inputs import Source
 
 
-def split_class_balance(spark: SparkSession, source: Folders) -> DataFrame:
+def split_class_balance(spark: SparkSession, source: Source) -> DataFrame:
     """Size, class balance and class weights of the train, validation and test terms."""
     return summaries.class_balance(Campus(spark, source).labelled())
 
 
-def category_frequencies(spark: SparkSession, source: Folders) -> DataFrame:
+def category_frequencies(spark: SparkSession, source: Source) -> DataFrame:
     """Frequencies and fixed integer codes of the categorical model inputs in each time split."""
     return summaries.category_shares(Campus(spark, source).labelled())
 
 
-def design_matrix(spark: SparkSession, source: Folders) -> DataFrame:
+def design_matrix(spark: SparkSession, source: Source) -> DataFrame:
     """Standardize the numeric inputs and one-hot encode the categories, with statistics from the train terms only."""
     kept = (*ENROLLMENT_KEY, "data_split", LABEL)
     rows = materialized(Campus(spark, source).labelled().selectExpr(*kept, *MODEL_INPUTS))

@@ -8,10 +8,10 @@ from termwise.models.calibration import fit_sigmoid, risk_cutoffs
 from termwise.plans.campus import Campus
 from termwise.schema import LABEL
 from termwise.session import materialized
-from termwise.sources.inputs import Folders
+from termwise.sources.inputs import Source
 
 
-def fit_calibration(spark: SparkSession, source: Folders) -> DataFrame:
+def fit_calibration(spark: SparkSession, source: Source) -> DataFrame:
     """Fit a new sigmoid calibration of the frozen serving model, and measure its effect on the test terms."""
     campus = Campus(spark, source)
     scores = materialized(campus.cohort("validation", "test").select("term_order", LABEL, "decision_score", "raw_probability"))
@@ -41,11 +41,11 @@ def _cutoffs(campus: Campus, exact: bool) -> DataFrame:
     return cutoffs.selectExpr(f"{literal(campus.serving.version)} AS model_version", "*")
 
 
-def risk_thresholds(spark: SparkSession, source: Folders) -> DataFrame:
+def risk_thresholds(spark: SparkSession, source: Source) -> DataFrame:
     """Set the risk cut-offs at the exact 60th and 90th percentile of validation risk."""
     return _cutoffs(Campus(spark, source), exact=True)
 
 
-def approx_risk_thresholds(spark: SparkSession, source: Folders) -> DataFrame:
+def approx_risk_thresholds(spark: SparkSession, source: Source) -> DataFrame:
     """Estimate the risk cut-offs from a sketch, which saves shuffling the scores."""
     return _cutoffs(Campus(spark, source), exact=False)

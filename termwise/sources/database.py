@@ -1,8 +1,9 @@
-"""A relational database, named by a JDBC URL, as a place to keep the loaded tables."""
+"""A relational database, named by a JDBC URL, as a source of tables and a place to keep them."""
 
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 from contextlib import contextmanager
+from itertools import pairwise
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
@@ -15,66 +16,93 @@ ROWS_PER_EXCHANGE = 10_000
 # Text up to this length is stored inline. Longer text gets the database's own type for large text.
 MAX_INLINE_TEXT = 4_000
 
+# The numeric column by whose ranges a growing table is read over several connections.
+_SPLIT_COLUMNS = {
+    "students": "expected_program_terms",
+    "enrollments": "term_gpa",
+    "features": "term_gpa",
+    "correction_lines": "line_id",
+    "score_requests": "request_id",
+    "prediction_log": "id",
+}
+
 # The SQL state with which Derby confirms that it dropped a database.
 _DERBY_DROPPED = "08006"
 
 
-class Database:
-    """Reads and writes whole tables over several connections at once.
+def _open_connection(spark: SparkSession, url: str):
+    return spark._jvm.java.sql.DriverManager.getConnection(url)
 
-    ``options`` go to Spark's JDBC source unchanged, for a user name or password.
-    """
 
-    def __init__(
-        self, spark: SparkSession, url: str, options: Mapping[str, str] | None = None, connections: int = MAX_CONNECTIONS
-    ):
+class Database:
+    """Reads and writes whole tables over several connections at once. Credentials are part of the URL."""
+
+    def __init__(self, spark: SparkSession, url: str, connections: int = MAX_CONNECTIONS):
         self.spark = spark
+        self.url = url
         self.connections = connections
-        self._options = {"url": url, "batchsize": ROWS_PER_EXCHANGE, "fetchsize": ROWS_PER_EXCHANGE, **(options or {})}
+
+    def has(self, name: str) -> bool:
+        """Whether the table exists, under whichever case the database folds names to."""
+        connection = _open_connection(self.spark, self.url)
+        try:
+            catalog = connection.getMetaData()
+            return any(catalog.getTables(None, None, spelling, None).next() for spelling in (name, name.upper()))
+        finally:
+            connection.close()
 
     def replace(self, name: str, rows: DataFrame, longest_text: int | None = None) -> None:
         """Create or replace a table. ``longest_text`` is the size in bytes of its longest text value, if known."""
-        writer = rows.write.format("jdbc").options(**self._options, dbtable=name, numPartitions=self.connections)
+        options = {"batchsize": str(ROWS_PER_EXCHANGE), "numPartitions": str(self.connections)}
         texts = [column for column, data_type in rows.dtypes if data_type == "string"]
         if texts and longest_text is not None and longest_text <= MAX_INLINE_TEXT:
-            writer.option("createTableColumnTypes", ", ".join(f"{text} VARCHAR({MAX_INLINE_TEXT})" for text in texts))
-        writer.mode("overwrite").save()
-
-    def read(self, name: str, split_by: str, low: float, high: float) -> DataFrame:
-        """Read a table in parallel, by even ranges of a numeric column. Values outside them are read too."""
-        step = (high - low) / self.connections
-        cuts = sorted({low + step * no for no in range(1, self.connections)}) or [low]
-        column = f'"{split_by}"'
+            options["createTableColumnTypes"] = ", ".join(f"{text} VARCHAR({MAX_INLINE_TEXT})" for text in texts)
+        rows.write.jdbc(self.url, name, "overwrite", options)
+
+    def read(self, name: str) -> DataFrame:
+        """Read a table, a growing one in even ranges of a numeric column.
+
+        Filters stay in Spark, because a database may ignore case or trailing spaces when it compares text.
+        """
+        options = {"fetchsize": str(ROWS_PER_EXCHANGE), "pushDownPredicate": "false"}
+        whole = self.spark.read.jdbc(self.url, name, properties=options)
+        column = next((f'"{one}"' for one in whole.columns if one.lower() == _SPLIT_COLUMNS.get(name)), None)
+        if column is None:
+            return whole
+        extent = f"(SELECT min({column}) AS low, max({column}) AS high FROM {name}) extent"
+        low, high = self.spark.read.jdbc(self.url, extent).first()
+        if low == high or self.connections == 1:
+            return whole
+        cuts = [low + (high - low) * no / self.connections for no in range(1, self.connections)]
         ranges = [
-            f"{column} < {cuts[0]!r} OR {column} IS NULL",
-            *(f"{column} >= {start!r} AND {column} < {end!r}" for start, end in zip(cuts, cuts[1:])),
-            f"{column} >= {cuts[-1]!r}",
+            f"{column} < {cuts[0]} OR {column} IS NULL",
+            *(f"{column} >= {start} AND {column} < {end}" for start, end in pairwise(cuts)),
+            f"{column} >= {cuts[-1]}",
         ]
-        properties = {key: str(value) for key, value in self._options.items()}
-        return self.spark.read.jdbc(properties.pop("url"), name, predicates=ranges, properties=properties)
+        return self.spark.read.jdbc(self.url, name, predicates=ranges, properties=options)
 
 
 @contextmanager
-def connect(spark: SparkSession, url: str | None, options: Mapping[str, str] | None = None) -> Iterator[Database]:
+def connect(spark: SparkSession, url: str | None) -> Iterator[Database]:
     """The database at ``url``; without one, an in-memory database that lasts as long as the block.
 
     That one is embedded in this process and opens no port, so it only works where the executors are too.
     """
     if url:
-        yield Database(spark, url, options)
+        yield Database(spark, url)
         return
     master = spark.sparkContext.master
     if master != "local" and not master.startswith("local["):
         raise TermwiseError("Executors cannot reach an in-memory database; pass the URL of one that they can.")
-    private = f"jdbc:derby:memory:termwise_{uuid.uuid4().hex}"
-    java = spark._jvm.java
-    java.lang.System.getProperties().putIfAbsent("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-    java.sql.DriverManager.getConnection(f"{private};create=true").close()
+    properties = spark._jvm.java.lang.System.getProperties()
+    properties.putIfAbsent("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+    private = Database(spark, f"jdbc:derby:memory:termwise_{uuid.uuid4().hex}")
+    _open_connection(spark, f"{private.url};create=true").close()
     try:
-        yield Database(spark, private)
+        yield private
     finally:
         try:
-            java.sql.DriverManager.getConnection(f"{private};drop=true")
+            _open_connection(spark, f"{private.url};drop=true")
         except Py4JJavaError as error:
             if error.java_exception.getSQLState() != _DERBY_DROPPED:
                 raise

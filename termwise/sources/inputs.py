@@ -1,92 +1,156 @@
 """Finding a job's input tables, as a batch or as a stream, always with their declared schemas."""
 
 import os
+import uuid
 from collections.abc import Sequence
-from typing import NamedTuple
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from termwise.errors import MissingInputError
 from termwise.schema import TABLES, ddl
 from termwise.sources import csv_files, files
+from termwise.sources.database import Database
 from termwise.sources.warehouse import Table
 
-Folders = str | os.PathLike | Sequence[str | os.PathLike]
+Source = str | os.PathLike | Sequence[str | os.PathLike]
 
 
-class _Location(NamedTuple):
-    form: str
-    folder: str
-    path: str
+@dataclass(frozen=True)
+class _Form:
+    """One form in which a place may hold the named table."""
+
+    spark: SparkSession
+    place: str
+    name: str
+
+    suffix = ""
+
+    @property
+    def path(self) -> str:
+        return f"{self.place}/{self.name}{self.suffix}"
+
+    def exists(self) -> bool:
+        return files.exists(self.spark, self.path)
+
+    def read(self) -> DataFrame:
+        raise NotImplementedError
+
+    def files_to_follow(self) -> str:
+        raise MissingInputError(f"{self.name} cannot be followed: streams read Parquet files or an appended table.")
+
+    def signature(self) -> str:
+        return f"{self.path}:{files.stamp(self.spark, self.path)}"
+
+
+class _Parquet(_Form):
+    suffix = ".parquet"
+
+    def read(self) -> DataFrame:
+        return self.spark.read.schema(ddl(TABLES[self.name])).parquet(self.path)
+
+    def files_to_follow(self) -> str:
+        # The file source takes a single file only through a pattern, hence the braces around the name.
+        return f"{self.place}/{{{self.name}{self.suffix}}}"
+
+
+class _Csv(_Form):
+    suffix = ".csv"
+
+    def read(self) -> DataFrame:
+        return csv_files.read_table(self.spark, self.path, TABLES[self.name])
+
+
+class _Stored(_Form):
+    def exists(self) -> bool:
+        return Table(self.spark, self.path).exists()
+
+    def read(self) -> DataFrame:
+        return Table(self.spark, self.path).read().selectExpr(*TABLES[self.name])
+
+    def files_to_follow(self) -> str:
+        appends = f"{self.path}/appends"
+        return f"{appends}/*" if files.exists(self.spark, appends) else super().files_to_follow()
+
+    def signature(self) -> str:
+        return Table(self.spark, self.path).folders()[-1]
+
+
+class _Relational(_Form):
+    def exists(self) -> bool:
+        return Database(self.spark, self.place).has(self.name)
+
+    def read(self) -> DataFrame:
+        """A database keeps one row per key and no deliveries, so a row's hash can stand in for its line id."""
+        rows = Database(self.spark, self.place).read(self.name)
+        values = {"line_id": "xxhash64(*)", "received_at": "current_timestamp()"}
+        values |= {column.lower(): f"`{column}`" for column in rows.columns}
+        if missing := [name for name in TABLES[self.name] if name not in values]:
+            raise MissingInputError(f"The database table {self.name} lacks the columns {', '.join(missing)}.")
+        return rows.selectExpr(*(f"cast({values[name]} AS {kind}) AS {name}" for name, kind in TABLES[self.name].items()))
+
+    def signature(self) -> str:
+        """A database does not tell when a table changed, so it always counts as changed."""
+        return uuid.uuid4().hex
+
+
+def _is_database(place: str) -> bool:
+    return place.startswith("jdbc:")
 
 
 class Inputs:
-    """The tables in one or more folders; the first folder that has a table supplies it.
+    """The tables in one or more places; the first place that has a table supplies it.
 
-    A table is ``<name>.parquet`` or ``<name>.csv``, each a file or a folder of files, or a warehouse table.
+    A place is a folder or a JDBC URL. In a folder, a table is ``<name>.parquet`` or ``<name>.csv``, each a file or a
+    folder of files, or a warehouse table.
     """
 
-    def __init__(self, spark: SparkSession, folders: Folders):
+    def __init__(self, spark: SparkSession, places: Source):
         self.spark = spark
-        listed = [folders] if isinstance(folders, (str, os.PathLike)) else folders
-        self.folders = [str(folder).rstrip("/") for folder in listed]
+        listed = [places] if isinstance(places, (str, os.PathLike)) else places
+        self._places = [str(place).rstrip("/") for place in listed]
+
+    def __str__(self) -> str:
+        """The places, without URLs, which may hold a password."""
+        return ", ".join("the database" if _is_database(place) else place for place in self._places)
 
     def has(self, name: str) -> bool:
-        """Whether any folder has the table."""
+        """Whether any place has the table."""
         return self._find(name) is not None
 
     def is_stored(self, name: str) -> bool:
         """Whether the table comes from a warehouse, where it has been through the load rules already."""
-        location = self._find(name)
-        return location is not None and location.form == "stored"
+        return isinstance(self._find(name), _Stored)
 
     def require(self, *names: str) -> None:
         """Fail, naming all of them, if any of the tables is missing."""
-        missing = [name for name in names if not self.has(name)]
-        if missing:
-            raise self._not_found(missing)
+        if missing := [name for name in names if not self.has(name)]:
+            raise MissingInputError(f"No table {', '.join(missing)} in {self}.")
 
     def table(self, name: str) -> DataFrame:
         """Read a table."""
-        form, _, path = self._locate(name)
-        if form == "stored":
-            return Table(self.spark, path).read().select(*TABLES[name])
-        if form == "csv":
-            return csv_files.read_table(self.spark, path, TABLES[name])
-        return self.spark.read.schema(ddl(TABLES[name])).parquet(path)
+        return self._locate(name).read()
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """Follow a Parquet table, or the rows appended to a warehouse table, as files arrive."""
-        form, folder, path = self._locate(name)
-        if form == "csv" or (form == "stored" and not files.exists(self.spark, f"{path}/appends")):
-            raise MissingInputError(f"{path} cannot be followed: streams read Parquet files or an appended table.")
         reader = self.spark.readStream.schema(ddl(TABLES[name]))
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        # The file source takes a single file only through a pattern, hence the braces around the name.
-        return reader.parquet(f"{path}/appends/*" if form == "stored" else f"{folder}/{{{name}.parquet}}")
+        return reader.parquet(self._locate(name).files_to_follow())
 
     def signature(self, *names: str) -> list[str]:
         """A value that changes when any of the tables does."""
-        return [
-            Table(self.spark, path).folders()[-1] if form == "stored" else f"{path}:{files.stamp(self.spark, path)}"
-            for form, _, path in map(self._locate, names)
-        ]
-
-    def _locate(self, name: str) -> _Location:
-        location = self._find(name)
-        if location is None:
-            raise self._not_found([name])
-        return location
-
-    def _find(self, name: str) -> _Location | None:
-        for folder in self.folders:
-            for form in ("parquet", "csv"):
-                if files.exists(self.spark, f"{folder}/{name}.{form}"):
-                    return _Location(form, folder, f"{folder}/{name}.{form}")
-            if Table(self.spark, f"{folder}/{name}").exists():
-                return _Location("stored", folder, f"{folder}/{name}")
-        return None
-
-    def _not_found(self, names: Sequence[str]) -> MissingInputError:
-        return MissingInputError(f"No table {', '.join(names)} in {', '.join(self.folders)}.")
+        return [self._locate(name).signature() for name in names]
+
+    def _locate(self, name: str) -> _Form:
+        if found := self._find(name):
+            return found
+        raise MissingInputError(f"No table {name} in {self}.")
+
+    def _find(self, name: str) -> _Form | None:
+        candidates = (
+            form(self.spark, place, name)
+            for place in self._places
+            for form in ([_Relational] if _is_database(place) else [_Parquet, _Csv, _Stored])
+        )
+        return next((candidate for candidate in candidates if candidate.exists()), None)

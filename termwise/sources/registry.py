@@ -99,7 +99,7 @@ class Registry:
             rows = sorted(collect_at_most(versions, MAX_VERSIONS, "model versions"))
         if not rows:
             wanted = f"{model_type} model" if model_type else "model"
-            raise NoModelError(f"No saved {wanted} in {', '.join(self._inputs.folders)}; run train_and_publish first.")
+            raise NoModelError(f"No saved {wanted} in {self._inputs}; run train_and_publish first.")
         return rows
 
     def _load(self, rows: Sequence[Row]) -> list[SavedModel]:

@@ -23,6 +23,9 @@ from termwise.sources import files
 # Upserts are kept beside the table and folded into it once this many are waiting.
 MAX_PENDING_UPSERTS = 16
 
+# This many appends are merged into one folder, so that a long-running stream does not slow its readers down.
+MAX_SEPARATE_APPENDS = 64
+
 
 class Batch(NamedTuple):
     """One micro-batch of one stream. A batch that is replayed after a restart has the same identity."""
@@ -79,6 +82,15 @@ class Table:
         """The plain Parquet folders that make up the table, oldest first."""
         return [f"{self.path}/{folder}" for folder in self._state().get("folders", [])]
 
+    def superseded_folders(self) -> list[str]:
+        """Folders of earlier or unfinished writes, which may be expired once no job or stream reads them."""
+        written = [
+            f"{self.path}/{kind}/{name}"
+            for kind in ("snapshots", "upserts", "appends")
+            for name in files.names_matching(self.spark, f"{self.path}/{kind}/*")
+        ]
+        return sorted(set(written) - set(self.folders()))
+
     def holds(self, batch: Batch | None) -> bool:
         """Whether this micro-batch has been written already."""
         return batch is not None and self.notes().get(batch.stream, -1) >= batch.number
@@ -88,13 +100,10 @@ class Table:
         state = self._state()
         if not state:
             raise MissingInputError(f"No table has been stored at {self.path}.")
-        reader = self.spark.read.schema(StructType.fromJson(state["schema"]))
-        first, *later = (f"{self.path}/{folder}" for folder in state["folders"])
-        if not (later and state["key"]):
-            return reader.parquet(first, *later)
-        base, *upserts = (
-            reader.parquet(folder).withColumn("write_no", F.lit(no)) for no, folder in enumerate([first, *later])
-        )
+        schema, folders = StructType.fromJson(state["schema"]), state["folders"]
+        if len(folders) == 1 or not state["key"]:
+            return self._read(folders, schema)
+        base, *upserts = (self._read([one], schema).withColumn("write_no", F.lit(no)) for no, one in enumerate(folders))
         changes = reduce(DataFrame.unionByName, upserts)
         return apply_changes(base, changes, state["key"], state["precedence"] or "write_no").drop("write_no")
 
@@ -111,7 +120,11 @@ class Table:
         # Streams follow the appended folders, so rows written just before a stop are adopted, not written twice.
         prefix = f"{batch.stream}-{batch.number}-" if batch else ""
         folder = (batch and self._finished_append(prefix)) or self._write(rows, "appends", prefix)
-        self._commit([*self._state().get("folders", []), folder], rows.schema, batch, notes)
+        folders = [*self._state().get("folders", []), folder]
+        separate = [name for name in folders if name.startswith("appends/")]
+        if len(separate) >= MAX_SEPARATE_APPENDS:
+            folders[-len(separate) :] = [self._write(self._read(separate, rows.schema), "snapshots")]
+        self._commit(folders, rows.schema, batch, notes)
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Insert or replace ``rows``, which have distinct keys, and return them as stored.
@@ -124,7 +137,7 @@ class Table:
         self._commit(folders, rows.schema)
         if len(folders) > MAX_PENDING_UPSERTS:
             self.compact()
-        return self.spark.read.schema(rows.schema).parquet(f"{self.path}/{folders[-1]}")
+        return self._read(folders[-1:], rows.schema)
 
     def compact(self) -> None:
         """Rewrite the table as a single folder."""
@@ -133,6 +146,9 @@ class Table:
     def _state(self) -> dict:
         return self._commits.read() or {}
 
+    def _read(self, folders: Sequence[str], schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{folder}" for folder in folders))
+
     def _write(self, rows: DataFrame, kind: str, prefix: str = "") -> str:
         folder = f"{kind}/{prefix}{uuid.uuid4().hex}"
         rows.write.parquet(f"{self.path}/{folder}")

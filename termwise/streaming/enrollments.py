@@ -12,7 +12,7 @@ from termwise.plans.campus import Campus
 from termwise.plans.loading.extract import stored_enrollments
 from termwise.schema import ENROLLMENT_KEY, LABEL
 from termwise.session import in_parallel, materialized
-from termwise.sources.inputs import Folders, Inputs
+from termwise.sources.inputs import Inputs, Source
 from termwise.sources.warehouse import Batch, Warehouse
 from termwise.streaming.runner import CATCH_UP, Pace, for_each_batch, keep_totals
 
@@ -30,7 +30,7 @@ _STANDING = (
 
 
 def stream_enrollment_upsert(
-    spark: SparkSession, source: Folders, warehouse: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession, source: Source, warehouse: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep the stored ``enrollments`` current from a stream of deliveries, regrades and repeats.
 
@@ -55,7 +55,7 @@ def stream_enrollment_upsert(
 
 
 def stream_student_state(
-    spark: SparkSession, source: Folders, warehouse: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession, source: Source, warehouse: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep each student's latest running features current, in ``student_state``.
 
@@ -77,7 +77,7 @@ def stream_student_state(
 
 
 def stream_quality_counts(
-    spark: SparkSession, source: Folders, warehouse: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession, source: Source, warehouse: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Count the delivered lines that fail each row check per UTC month of arrival, in ``quality/monthly_counts``."""
     lines = Inputs(spark, source).stream("enrollments", pace.files_per_batch)

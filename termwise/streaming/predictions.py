@@ -8,14 +8,14 @@ from termwise.functions.numeric import utc_date
 from termwise.operators import drift, payloads
 from termwise.plans.monitoring.drift import file_report, recent_drift
 from termwise.schema import RISK_CATEGORIES
-from termwise.sources.inputs import Folders, Inputs
+from termwise.sources.inputs import Inputs, Source
 from termwise.sources.registry import Registry
 from termwise.sources.warehouse import Batch, Warehouse
 from termwise.streaming.runner import CATCH_UP, Pace, for_each_batch, keep_totals
 
 
 def stream_recent_drift(
-    spark: SparkSession, source: Folders, warehouse: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession, source: Source, warehouse: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep the drift report on the newest thousand predictions current, in ``recent_drift`` and as JSON.
 
@@ -39,7 +39,7 @@ def stream_recent_drift(
 
 
 def stream_daily_drift(
-    spark: SparkSession, source: Folders, warehouse: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession, source: Source, warehouse: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep each UTC day's PSI of every input against the serving model's baseline, in ``daily_drift/<version>``.
 
@@ -61,7 +61,7 @@ def stream_daily_drift(
 
 
 def stream_risk_mix(
-    spark: SparkSession, source: Folders, warehouse: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession, source: Source, warehouse: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep each model version's volume and risk mix over seven days from every UTC midnight, in ``risk_mix``."""
     log = Inputs(spark, source).stream("prediction_log", pace.files_per_batch)

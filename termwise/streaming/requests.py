@@ -12,7 +12,7 @@ from termwise.models.scoring import with_scores
 from termwise.operators.payloads import expand_payloads
 from termwise.operators.requests import accepted_records, checked_records, outcomes
 from termwise.session import cached
-from termwise.sources.inputs import Folders, Inputs
+from termwise.sources.inputs import Inputs, Source
 from termwise.sources.prediction_log import append_predictions
 from termwise.sources.registry import Registry
 from termwise.sources.warehouse import Batch, Table, Warehouse
@@ -29,7 +29,7 @@ def _not_yet_in(ledger: Table, requests: DataFrame) -> DataFrame:
 
 
 def stream_score_log(
-    spark: SparkSession, source: Folders, warehouse: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession, source: Source, warehouse: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Validate and score requests as they arrive, and append each accepted record to ``prediction_log`` exactly once.
 
@@ -60,7 +60,7 @@ def stream_score_log(
 
 
 def stream_rejected_fields(
-    spark: SparkSession, source: Folders, warehouse: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession, source: Source, warehouse: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Count per UTC day which callers send which invalid fields, in ``rejected_fields``.
 

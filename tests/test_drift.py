@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from termwise.errors import NoModelError
-from termwise.operators.drift import Baseline, build_baseline, stability_against
+from termwise.operators.drift import Baseline, build_baseline, build_flag_baseline, stability_against
 from termwise.plans.monitoring.drift import drift_report
 from termwise.session import local_table
 from termwise.sources.warehouse import Warehouse
@@ -72,10 +72,10 @@ def test_edges_floors_nulls_and_unseen_categories(spark):
     assert found["program"].psi == pytest.approx(0.5 * math.log(2))
 
 
-def test_a_flag_drifts_only_when_watched_as_a_category(spark):
+def test_a_flag_drifts_only_with_a_bin_for_each_value(spark):
     before, after = (local_table(spark, [(int(no < ones),) for no in range(100)], "flag int") for ones in (35, 95))
     assert report(after, build_baseline(before, ["flag"], []))["flag"].psi == 0
-    assert report(after, build_baseline(before, [], ["flag"]))["flag"].status == "significant_shift"
+    assert report(after, build_flag_baseline(before, ["flag"]))["flag"].status == "significant_shift"
 
 
 def test_the_report_is_delivered_as_one_nested_document(spark, small_sample, tmp_path):

@@ -147,7 +147,7 @@ def test_a_feature_refresh_that_stopped_ends_equal_to_a_full_rebuild(spark, smal
     assert_same_rows(stored_features(store).read(), Campus(spark, store.root).derive_features())
 
 
-def test_a_named_database_is_replaced_and_keeps_long_text(spark, tmp_path):
+def test_a_named_database_is_replaced_keeps_long_text_and_serves_as_a_source(spark, tmp_path):
     students = [student("A ", program="é" * 50_000), student("a")]
     lines = [enrollment("a", 1, term_gpa=1 / 3, persisted_next_term=None), enrollment("A ", 2, term_gpa=4.0)]
     source = deliver(tmp_path, terms=TERMS, students=students, enrollments=lines)
@@ -159,6 +159,7 @@ def test_a_named_database_is_replaced_and_keeps_long_text(spark, tmp_path):
             ("students", 2, 2, 1, 0, 0),
             ("terms", 20, 20, 20, 0, 0),
         ]
+    assert_same_rows(Campus(spark, embedded).features, Campus(spark, source).features)
 
 
 def test_reconciling_notices_a_changed_value(spark):

@@ -65,6 +65,15 @@ def test_a_replayed_batch_is_appended_once(store, pairs):
     assert values(table.read(), "k", "v") == [("other", 0), ("s", 0), ("s", 1)]
 
 
+def test_many_appends_are_merged_and_their_folders_become_superseded(store, pairs, monkeypatch):
+    monkeypatch.setattr(storage, "MAX_SEPARATE_APPENDS", 2)
+    table = store.table("t")
+    for value in range(5):
+        table.append(pairs(("a", value)))
+    assert values(table.read(), "v") == [0, 1, 2, 3, 4]
+    assert (len(table.folders()), len(table.superseded_folders())) == (3, 4)
+
+
 def test_rows_appended_just_before_a_stop_are_adopted(store, pairs, monkeypatch, tmp_path):
     def stop(*_):
         raise InterruptedError
