@@ -63,7 +63,8 @@ def _print_validation(warehouse: Warehouse) -> None:
 
 
 def _print_feature_counts(warehouse: Warehouse) -> None:
-    print("{n_rows:,} feature rows, {n_labelled:,} of them labelled.".format(**warehouse.document("reports/features").read()))
+    counts = warehouse.document("reports/features").read()
+    print(f"{counts['n_rows']:,} feature rows, {counts['n_labelled']:,} of them labelled.")
 
 
 _REPORTS = {"validate_tables": _print_validation, "feature_table": _print_feature_counts}

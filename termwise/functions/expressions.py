@@ -46,8 +46,8 @@ def category_of(code: str, categories: Sequence[str]) -> str:
 
 def names_where(conditions: Mapping[str, str]) -> str:
     """The names whose condition is true, as an array in ascending order."""
-    slots = ", ".join(f"if({conditions[name]}, {literal(name)}, '')" for name in sorted(conditions))
-    return f"array_remove(array({slots}), '')"
+    slots = ", ".join(f"if({conditions[name]}, {literal(name)}, NULL)" for name in sorted(conditions))
+    return f"array_compact(array({slots}))"
 
 
 def stack(rows: Iterable[Sequence[str]], names: Sequence[str]) -> str:

@@ -4,33 +4,34 @@ Spark's own readers repair what they can. These say no instead, so that a damage
 loaded with a guess in it.
 """
 
+from collections.abc import Iterable
+
 from termwise.functions.expressions import literal
 
-_DECIMAL = r"-?[0-9]+(\.[0-9]+)?"
-_PLAIN_NUMBER = {"double": rf"\A{_DECIMAL}\z", "int": r"\A-?[0-9]+(\.0+)?\z"}
+_DECIMAL = r"-?[0-9]+(?:\.[0-9]+)?"
+_WHOLE = r"-?[0-9]+(?:\.0+)?"
 _QUOTED_DECIMAL = rf'\A"{_DECIMAL}"\z'
 
-# Possessive repeats keep matching linear and off the stack, however long a field is.
-_CSV_FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
-_CSV_LINE = rf"\A(?:{_CSV_FIELD})(?:,(?:{_CSV_FIELD}))*+\z"
-
-
-def csv_fields(line: str) -> str:
-    """The fields of one comma-separated line, still quoted; null if its quotes do not close a field."""
-    return f"""CASE WHEN NOT contains({line}, '"') THEN split({line}, ',')
-                    WHEN {line} RLIKE {literal(_CSV_LINE)}
-                    THEN regexp_extract_all(concat({line}, ','), {literal(f"({_CSV_FIELD}),")}) END"""
-
+# What a CSV field of each type may look like. Possessive repeats keep matching linear, however long a field is.
+_CSV_FIELDS = {
+    "string": r'"(?:[^"]++|"")*+"|[^",]*+',
+    "double": f'{_DECIMAL}|"{_DECIMAL}"|""|',
+    "int": f'{_WHOLE}|"{_WHOLE}"|""|',
+}
 
-def csv_text(field: str) -> str:
-    """A field's text without its quotes; null if it is empty."""
-    inner = f"""replace(substring({field}, 2, length({field}) - 2), '""', '"')"""
-    return f"""CASE WHEN {field} IN ('', '""') THEN NULL WHEN startswith({field}, '"') THEN {inner} ELSE {field} END"""
 
+def csv_fields(line: str, data_types: Iterable[str]) -> str:
+    """The texts of a comma-separated line's fields, with null for an empty one.
 
-def plain_number(text: str, data_type: str) -> str:
-    """A plain decimal as an ``int`` or ``double``; null for anything else. 1.0 is an int and 1.5 is not."""
-    return f"if({text} RLIKE {literal(_PLAIN_NUMBER[data_type])}, try_cast(double({text}) AS {data_type}), NULL)"
+    The whole array is null unless the line has one field per type, its quotes close, and its numbers are plain
+    decimals. An ``int`` may be written 1.0.
+    """
+    grammar = ",".join(f"(?:{_CSV_FIELDS[data_type]})" for data_type in data_types)
+    quoted_fields = f"regexp_extract_all(concat({line}, ','), {literal(f'({_CSV_FIELDS['string']}),')})"
+    fields = f"""if(contains({line}, '"'), {quoted_fields}, split({line}, ','))"""
+    unquoted = """if(startswith(f, '"'), replace(substring(f, 2, length(f) - 2), '""', '"'), f)"""
+    texts = f"""transform({fields}, f -> if(f IN ('', '""'), NULL, {unquoted}))"""
+    return f"if({line} RLIKE {literal(rf'\A{grammar}\z')}, {texts}, NULL)"
 
 
 def json_document(text: str) -> str:
@@ -48,7 +49,12 @@ def json_string(variant: str) -> str:
     return f"if(schema_of_variant({variant}) = 'STRING', string({variant}), NULL)"
 
 
-def json_number(json_text: str, allow_quoted: bool) -> str:
-    """The double that one JSON value spells; null unless it is a number or, if allowed, a quoted plain decimal."""
-    quoted = f"""if({json_text} RLIKE {literal(_QUOTED_DECIMAL)}, btrim({json_text}, '"'), NULL)"""
-    return f"""try_cast(if(startswith({json_text}, '"'), {quoted if allow_quoted else "NULL"}, {json_text}) AS double)"""
+def json_number(json_text: str) -> str:
+    """The double that one JSON value spells; null unless it is a number."""
+    return f"try_cast({json_text} AS double)"
+
+
+def json_number_or_quoted(json_text: str) -> str:
+    """Like :func:`json_number`, but a plain decimal in quotes counts too."""
+    is_quoted = f"""startswith({json_text}, '"') AND {json_text} RLIKE {literal(_QUOTED_DECIMAL)}"""
+    return json_number(f"""if({is_quoted}, btrim({json_text}, '"'), {json_text})""")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from termwise.functions.bits import pack, unpack
 from termwise.functions.expressions import columns, literal, named, names_where, one_of, stack
-from termwise.operators.keys import latest_per_key, salted_join
+from termwise.operators.keys import latest_per_key, lookup_join
 from termwise.schema import ENROLLMENT_FIELDS, ENROLLMENT_KEY, ENTRY_TYPES, INTENSITIES, LABEL, STUDENT_FIELDS
 from termwise.sources.calendar import Calendar
 
@@ -93,9 +93,8 @@ def _all_hold(rules: Sequence[ColumnRule]) -> str:
     return " AND ".join(rule.holds for rule in rules)
 
 
-def _with_broken_columns(lines: DataFrame, rules: Sequence[ColumnRule]) -> DataFrame:
-    broken = names_where({rule.column: f"NOT {rule.holds}" for rule in rules})
-    return lines.selectExpr("*", f"{broken} AS broken_columns")
+def _faults(rules: Sequence[ColumnRule]) -> dict[str, str]:
+    return {rule.column: f"NOT {rule.holds}" for rule in rules}
 
 
 def load_students(lines: DataFrame, calendar: Calendar) -> DataFrame:
@@ -132,21 +131,27 @@ def load_enrollments(lines: DataFrame, students: DataFrame, calendar: Calendar)
 
 def rejected_students(lines: DataFrame, calendar: Calendar) -> DataFrame:
     """Each invalid student line once, with its ``broken_columns`` and ``n_copies``."""
-    return _rejected_once(_with_broken_columns(lines, column_rules(STUDENT_FIELDS, calendar)))
+    rules = column_rules(STUDENT_FIELDS, calendar)
+    return _rejected_once(lines.where(f"NOT ({_all_hold(rules)})"), lines.columns, _faults(rules))
 
 
 def rejected_enrollments(lines: DataFrame, students: DataFrame, calendar: Calendar) -> DataFrame:
     """Each invalid enrollment line once, with its ``broken_columns`` and ``n_copies``."""
-    checked = _with_broken_columns(lines, column_rules(ENROLLMENT_FIELDS, calendar))
-    matched = salted_join(checked, students.selectExpr("student_id", "true AS is_known"), ["student_id"], "left")
-    with_student = "sort_array(array_union(broken_columns, array('student_id')))"
-    judged = matched.withColumns(columns(broken_columns=f"if(is_known, broken_columns, {with_student})"))
-    return _rejected_once(judged.selectExpr(*checked.columns))
+    rules = column_rules(ENROLLMENT_FIELDS, calendar)
+    strangers = _lines_per_unknown_student(lines, students).selectExpr("student_id", "true AS is_unknown")
+    matched = lookup_join(lines, strangers, ["student_id"], "left")
+    faults = _faults(rules) | {"student_id": "student_id IS NULL OR is_unknown"}
+    return _rejected_once(matched.where(f"is_unknown OR NOT ({_all_hold(rules)})"), lines.columns, faults)
 
 
-def _rejected_once(judged: DataFrame) -> DataFrame:
-    values = {name: f"first({name})" for name in judged.columns if name != "line_id"}
-    return judged.where("size(broken_columns) > 0").groupBy("line_id").agg(*named(**values, n_copies="count(*)"))
+def _rejected_once(invalid: DataFrame, shown: Sequence[str], faults: Mapping[str, str]) -> DataFrame:
+    distinct = invalid.groupBy(*invalid.columns).agg(*named(n_copies="count(*)"))
+    return distinct.selectExpr(*shown, f"{names_where(faults)} AS broken_columns", "n_copies")
+
+
+def _lines_per_unknown_student(lines: DataFrame, students: DataFrame) -> DataFrame:
+    per_student = lines.where("student_id IS NOT NULL").groupBy("student_id").count()
+    return per_student.join(students.hint("merge"), "student_id", "left_anti")
 
 
 def breach_counts(lines: DataFrame, rules: Sequence[ColumnRule]) -> DataFrame:
@@ -167,6 +172,5 @@ def surplus_key_count(lines: DataFrame, key: Sequence[str]) -> DataFrame:
 
 def unknown_student_count(lines: DataFrame, students: DataFrame) -> DataFrame:
     """Lines that name a student who is not among ``students``, in the form of :func:`breach_counts`."""
-    per_student = lines.where("student_id IS NOT NULL").groupBy("student_id").count()
-    unknown = per_student.join(students.hint("merge"), "student_id", "left_anti")
+    unknown = _lines_per_unknown_student(lines, students)
     return unknown.agg(*named(column_name="'student_id'", rule_name="'reference'", failing_rows="sum(count)"))

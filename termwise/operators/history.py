@@ -122,7 +122,8 @@ def returns_after_gap(enrollments: DataFrame) -> DataFrame:
 
 def stalled_term_counts(enrollments: DataFrame) -> DataFrame:
     """Rows labelled as persisting whose student has no row with the next ``term_number``."""
-    higher = "PARTITION BY student_id ORDER BY bigint(term_number) DESC RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    higher = """PARTITION BY student_id ORDER BY bigint(term_number) DESC
+        RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"""
     followed = enrollments.select(
         "*", *named(next_term_number=f"min(term_number) OVER ({higher})", enrolled_next_term=_ENROLLED_NEXT_TERM)
     )

@@ -1,12 +1,18 @@
 """Deduplication, upserts, joins and top-k that stay balanced when one key holds much of the table."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termwise.functions.expressions import named, one_of
-from termwise.session import shuffle_partitions
+from termwise.session import materialized, shuffle_partitions
+
+MAX_BROADCAST_BYTES = 64 * 2**20
+
+# What one value takes up in a broadcast hash table, apart from its text.
+_BYTES_PER_VALUE = 32
 
 # The smallest share of the rows that Spark's frequent-items sketch can look for.
 _MIN_HOT_SHARE = 1e-4
@@ -25,16 +31,39 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], precedence: str = "line_
     return rows.groupBy(*key).agg(*named(**values)).selectExpr(*rows.columns)
 
 
-def apply_changes(base: DataFrame, changes: DataFrame, key: Sequence[str], precedence: str) -> DataFrame:
-    """Upsert ``changes`` into ``base``, whose keys are distinct. Only the rows of changed keys are regrouped."""
-    changed_keys = changes.selectExpr(*(f"{name} AS changed_{name}" for name in key))
+def apply_changes(
+    base: DataFrame, changes: Sequence[DataFrame], key: Sequence[str], precedence: str | None = None
+) -> DataFrame:
+    """Upsert batches of ``changes`` into ``base``; keys are distinct within each. Null keys match each other.
+
+    A key's row is the one with the greatest ``precedence``, or else the one from the latest batch. Only the rows of
+    changed keys are regrouped.
+    """
+    rivals = reduce(DataFrame.unionByName, (rows.withColumn("batch_no", F.lit(no)) for no, rows in enumerate(changes)))
+    changed_keys = rivals.selectExpr(*(f"{name} AS changed_{name}" for name in key))
     is_changed = F.expr(" AND ".join(f"{name} <=> changed_{name}" for name in key))
-    contested = base.join(changed_keys, is_changed, "left_semi").unionByName(changes)
-    return base.join(changed_keys, is_changed, "left_anti").unionByName(latest_per_key(contested, key, precedence))
+    if precedence:
+        rivals = rivals.unionByName(base.join(changed_keys, is_changed, "left_semi"), allowMissingColumns=True)
+    winners = latest_per_key(rivals, key, precedence or "batch_no").drop("batch_no")
+    return base.join(changed_keys, is_changed, "left_anti").unionByName(winners)
+
+
+def lookup_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+    """Inner or left join of ``rows``, which may be large and skewed, with a ``lookup`` that has one row per key.
+
+    The lookup is computed and measured first. If it is small it is broadcast, and the rows are not shuffled at all;
+    otherwise the join is salted.
+    """
+    lookup = materialized(lookup)
+    text_bytes = [f"coalesce(octet_length({name}), 0)" for name, data_type in lookup.dtypes if data_type == "string"]
+    row_bytes = " + ".join([f"{_BYTES_PER_VALUE * len(lookup.columns)}L", *text_bytes])
+    if lookup.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(lookup), list(key), how)
+    return salted_join(rows, lookup, key, how)
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
-    """Inner or left join of ``rows``, which may be skewed, with a ``lookup`` that has one row per key.
+    """The shuffling form of :func:`lookup_join`.
 
     One narrow pass finds the keys that would fill more than half a shuffle partition; there are at most twice as
     many as partitions. Their rows stay spread as they were read, and their lookup rows are repeated to meet them.

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from termwise.functions.expressions import literal, named, names_where, one_of
-from termwise.functions.text import json_document, json_number
+from termwise.functions.text import json_document, json_number, json_number_or_quoted, json_string
 from termwise.schema import ENTRY_TYPES, INTENSITIES, PROGRAMS
 
 SINGLE_ENDPOINT = "/predict"
@@ -29,14 +29,11 @@ class Number:
     whole: bool = False
     may_be_quoted: bool = True
 
-    def read(self, json_text: str, variant: str) -> str:
-        """SQL: the value, or null if the field holds no number."""
-        return json_number(json_text, self.may_be_quoted)
-
     def allows(self, value: str) -> str:
         """SQL: whether the value is acceptable."""
-        in_range = f"{value} >= {self.low}" if self.high is None else f"{value} >= {self.low} AND {value} <= {self.high}"
-        return f"{in_range} AND {value} % 1 = 0" if self.whole else in_range
+        at_most = "" if self.high is None else f" AND {value} <= {self.high}"
+        is_whole = f" AND {value} % 1 = 0" if self.whole else ""
+        return f"{value} >= {self.low}{at_most}{is_whole}"
 
 
 @dataclass(frozen=True)
@@ -45,10 +42,6 @@ class Choice:
 
     values: tuple[str, ...]
 
-    def read(self, json_text: str, variant: str) -> str:
-        """SQL: the decoded text, or null if the field holds no string."""
-        return f"""if(startswith({json_text}, '"'), string({variant}), NULL)"""
-
     def allows(self, value: str) -> str:
         """SQL: whether the value is acceptable."""
         return one_of(value, self.values)
@@ -80,41 +73,51 @@ RECORD_FIELDS = {
     "program": Choice(PROGRAMS),
     "entry_type": Choice(ENTRY_TYPES),
 }
-_ALL_FIELDS = {**RECORD_FIELDS, "record_id": Choice(())}
-
+_ALL_FIELDS = (*RECORD_FIELDS, "record_id")
 
-def checked_records(requests: DataFrame) -> DataFrame:
-    """One row per record of each distinct request: ``record_no`` from 1, the field values and the ``bad_fields``.
 
-    A request without records keeps one row with a null ``record_no``. Its ``n_records`` is 0 for an empty batch, and
-    null if the endpoint or the body is unusable.
-    """
+def _raw_records(requests: DataFrame) -> DataFrame:
+    """One row per record, with its known fields as the variants of the struct ``raw``."""
     # Of a key given twice the last value counts. Spark has this only as a setting; it would reject the body.
     requests.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     records = f"""CASE WHEN document IS NULL THEN NULL
         WHEN endpoint = {literal(SINGLE_ENDPOINT)} THEN array(document)
         WHEN endpoint = {literal(BATCH_ENDPOINT)} THEN try_variant_get(document, '$.records', 'array<variant>') END"""
     record_type = ", ".join(f"{name}: variant" for name in _ALL_FIELDS)
-    carried = [*_REQUEST, "n_records", "record_no"]
-    faults = {name: f"({field.allows(name)}) IS NOT TRUE" for name, field in RECORD_FIELDS.items()}
-    faults["record_id"] = "record_id IS NULL AND record_id_json != 'null'"
     return (
-        requests.dropDuplicates(["request_id"])
-        .selectExpr(*_REQUEST, f"if(body RLIKE {_STARTS_AN_OBJECT}, {json_document('body')}, NULL) AS document")
+        requests.selectExpr(*_REQUEST, f"if(body RLIKE {_STARTS_AN_OBJECT}, {json_document('body')}, NULL) AS document")
         .selectExpr(*_REQUEST, f"{records} AS records")
         .selectExpr(*_REQUEST, "records", "array_size(records) AS n_records")
         .selectExpr(*_REQUEST, "n_records", "posexplode_outer(records) AS (pos, record)")
         .selectExpr(*_REQUEST, "n_records", "pos + 1 AS record_no", f"try_cast(record AS struct<{record_type}>) AS raw")
-        .selectExpr("*", *(f"to_json(raw.{name}) AS {name}_json" for name in _ALL_FIELDS))
-        .selectExpr(
-            *carried,
-            "record_id_json",
-            *(f"{field.read(f'{name}_json', f'raw.{name}')} AS {name}" for name, field in _ALL_FIELDS.items()),
-        )
-        .selectExpr(*carried, *_ALL_FIELDS, f"if(record_no IS NULL, array(), {names_where(faults)}) AS bad_fields")
     )
 
 
+def _typed_records(raw: DataFrame) -> DataFrame:
+    """Add a column per field, which is null if the field is missing or of the wrong type."""
+    numbers = [name for name, field in RECORD_FIELDS.items() if isinstance(field, Number)]
+    quotable = [name for name in numbers if RECORD_FIELDS[name].may_be_quoted]
+    # One loop instead of an expression per field keeps the generated code small enough for the JVM to compile.
+    texts = f"transform(array({', '.join(f'raw.{name}' for name in quotable)}), field -> to_json(field))"
+    values = {name: json_string(f"raw.{name}") for name in _ALL_FIELDS}
+    values |= {name: json_number(f"to_json(raw.{name})") for name in numbers}
+    values |= {name: f"quotable[{no}]" for no, name in enumerate(quotable)}
+    with_numbers = raw.selectExpr("*", f"transform({texts}, text -> {json_number_or_quoted('text')}) AS quotable")
+    return with_numbers.selectExpr(*raw.columns, *(f"{value} AS {name}" for name, value in values.items()))
+
+
+def checked_records(requests: DataFrame) -> DataFrame:
+    """One row per record of each distinct request: ``record_no`` from 1, the field values and the ``bad_fields``.
+
+    A request without records keeps one row with a null ``record_no``. Its ``n_records`` is 0 for an empty batch, and
+    null if the endpoint or the body is unusable.
+    """
+    faults = {name: f"({field.allows(name)}) IS NOT TRUE" for name, field in RECORD_FIELDS.items()}
+    faults["record_id"] = "record_id IS NULL AND raw.record_id IS NOT NULL AND NOT is_variant_null(raw.record_id)"
+    typed = _typed_records(_raw_records(requests.dropDuplicates(["request_id"])))
+    return typed.selectExpr("*", f"if(record_no IS NULL, array(), {names_where(faults)}) AS bad_fields").drop("raw")
+
+
 def _status() -> str:
     return f"""CASE WHEN ({one_of("endpoint", [SINGLE_ENDPOINT, BATCH_ENDPOINT])}) IS NOT TRUE THEN 'unknown_endpoint'
                     WHEN n_records IS NULL THEN 'malformed'

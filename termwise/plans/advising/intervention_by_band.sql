@@ -1,6 +1,7 @@
 -- Each possible scenario by the categories it targets.
 -- uses: intervention_impact
-SELECT scenario_id, risk_category, n_rows, rate AS observed_attrition_rate, n_rows * rate AS baseline_expected_non_persisters,
+SELECT scenario_id, risk_category, n_rows, rate AS observed_attrition_rate,
+    n_rows * rate AS baseline_expected_non_persisters,
     n_rows * rate * (1 - participation_rate * relative_risk_reduction) AS scenario_expected_non_persisters
 FROM outreach_scenarios
 JOIN intervention_impact USING (scenario_id)

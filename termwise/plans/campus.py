@@ -83,7 +83,7 @@ class Campus:
 
     @property
     def is_current(self) -> str:
-        """SQL: whether outreach can still reach a feature row's student, who is in the latest term and not graduating."""
+        """SQL: whether a feature row is of the latest term and not a graduation, so that outreach can still help."""
         return f"term_order = {self.calendar.last.term_order} AND is_graduating_term = 0"
 
     def explainer(self, model: SavedModel) -> Explainer:

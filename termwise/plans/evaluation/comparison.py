@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from termwise.functions.expressions import literal, named, names_where, stack
 from termwise.functions.numeric import TIE_DECIMALS, ratio, rounded
 from termwise.models.scoring import by_prefix, with_scores_of_each
-from termwise.operators.keys import salted_join, with_figures
+from termwise.operators.keys import lookup_join, with_figures
 from termwise.operators.metrics import overall_metrics
 from termwise.operators.ranks import value_counts, with_centered_rank
 from termwise.plans.campus import Campus
@@ -38,7 +38,12 @@ def model_comparison(spark: SparkSession, source: Source) -> DataFrame:
     )
     best_in = names_where({name: f"{tied[name]} = best_{name}" for name in _COMPARED})
     return field.selectExpr("inline(results)", "*").selectExpr(
-        "model_version", "model_type", "n_samples", *_COMPARED, f"{best_in} AS best_in", "model_version <=> selected AS is_selected"
+        "model_version",
+        "model_type",
+        "n_samples",
+        *_COMPARED,
+        f"{best_in} AS best_in",
+        "model_version <=> selected AS is_selected",
     )
 
 
@@ -64,7 +69,7 @@ def model_rank_agreement(spark: SparkSession, source: Source) -> DataFrame:
 
     serving_score = f"{serving}calibrated"
     serving_ranks = with_centered_rank(value_counts(scores, [serving_score]), ["measure"], "value", "serving_rank")
-    ranked = salted_join(scores, serving_ranks.selectExpr(f"value AS {serving_score}", "serving_rank"), [serving_score])
+    ranked = lookup_join(scores, serving_ranks.selectExpr(f"value AS {serving_score}", "serving_rank"), [serving_score])
 
     # A calibrated score is a function of the raw one, so these pairs are as distinct as either score is.
     per_model = [(literal(models[prefix].version), *view) for prefix, view in views.items()]

@@ -10,7 +10,8 @@ WITH ranked AS (
     SELECT model_version, model_type, count(y) AS n_samples,
         (avg(mean_rank) FILTER (y = 1) - (sum(y) + 1) / 2) / nullif(sum(1 - y), 0) AS roc_auc,
         coalesce(2 * sum(y * guess) / nullif(sum(y + guess), 0), 0) AS f1_score,
-        coalesce(avg(y) FILTER (guess = 1), 0) AS precision_score, coalesce(avg(guess) FILTER (y = 1), 0) AS recall_score,
+        coalesce(avg(y) FILTER (guess = 1), 0) AS precision_score,
+        coalesce(avg(guess) FILTER (y = 1), 0) AS recall_score,
         avg((p - y) * (p - y)) AS brier_score
     FROM model_versions LEFT JOIN ranked USING (model_version)
     GROUP BY ALL

@@ -2,7 +2,8 @@
 -- uses: all_model_scores, labelled_rows, serving_model
 WITH ranked AS (
     SELECT student_id, term_id, model_version, risk_category,
-        rank() OVER by_raw + count(*) OVER by_raw AS raw_rank, rank() OVER by_final + count(*) OVER by_final AS final_rank
+        rank() OVER by_raw + count(*) OVER by_raw AS raw_rank,
+        rank() OVER by_final + count(*) OVER by_final AS final_rank
     FROM all_model_scores JOIN labelled_rows USING (student_id, term_id)
     WHERE data_split = 'test'
     WINDOW by_raw AS (PARTITION BY model_version ORDER BY round(raw_probability, 12)),

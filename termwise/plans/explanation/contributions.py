@@ -76,7 +76,8 @@ def explanation_additivity(spark: SparkSession, source: Source) -> DataFrame:
 def global_importance(spark: SparkSession, source: Source, version: str | None = None) -> DataFrame:
     """Rank the inputs of a model, by default the serving one, by mean absolute contribution over all test rows."""
     campus = Campus(spark, source)
-    return explain.importance(_explain_test_terms(campus, campus.models.version(version) if version else campus.serving))
+    model = campus.models.version(version) if version else campus.serving
+    return explain.importance(_explain_test_terms(campus, model))
 
 
 def background_sample(spark: SparkSession, source: Source) -> DataFrame:

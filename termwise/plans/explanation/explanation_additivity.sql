@@ -10,7 +10,8 @@ WITH base AS (
     JOIN serving_scores USING (student_id, term_id) JOIN base USING (model_version)
 )
 SELECT student_id, term_id, base_value, total_contribution, raw_probability,
-    CASE WHEN abs(squashed - raw_probability) < abs(t - raw_probability) THEN 'log_odds' ELSE 'probability' END AS score_scale,
+    CASE WHEN abs(squashed - raw_probability) < abs(t - raw_probability) THEN 'log_odds'
+        ELSE 'probability' END AS score_scale,
     CASE score_scale WHEN 'log_odds' THEN squashed ELSE t END AS reconstructed_probability,
     abs(reconstructed_probability - raw_probability) <= 1e-6 AS is_additive
 FROM totals

@@ -13,7 +13,7 @@ from termwise.sources import csv_files, files
 from termwise.sources.inputs import Inputs, Source
 from termwise.sources.warehouse import Warehouse
 
-_RAW_LINE = ("line_id", "file_name", "received_at", "line_text")
+_RAW_LINE = tuple(TABLES["correction_lines"])
 
 
 def read_corrections(inputs: Inputs, warehouse: Warehouse, csv_folder: str | None) -> DataFrame:
@@ -75,7 +75,9 @@ def apply_corrections(parsed: DataFrame, stored: Campus, warehouse: Warehouse) -
         table.upsert(pending_changes(valid, table.read()))
 
     def quarantine() -> None:
-        invalid = rejected_enrollments(readable, students, calendar).select(*_RAW_LINE, "is_malformed", "broken_columns")
+        invalid = rejected_enrollments(readable, students, calendar).select(
+            *_RAW_LINE, "is_malformed", "broken_columns"
+        )
         malformed = parsed.where("is_malformed").select(*_RAW_LINE, "is_malformed")
         rejected = invalid.unionByName(malformed, allowMissingColumns=True)
         warehouse.table("quarantine/corrections", ["line_id"]).upsert(rejected)

@@ -10,7 +10,8 @@ WITH grammar AS (
 ), split_lines AS (
     SELECT line_id, file_name,
         regexp_full_match(record, (
-            SELECT concat_ws(',', any_text, any_text, whole, any_text, whole, whole, fractional) || repeat(',' || whole, 7)
+            SELECT concat_ws(',', any_text, any_text, whole, any_text, whole, whole, fractional)
+                || repeat(',' || whole, 7)
             FROM grammar
         )) AS fits,
         list_transform(

@@ -48,11 +48,20 @@ def recent_drift(
     """One ranked row per baseline feature, comparing the log's newest rows with the baseline."""
     current = payloads.expand_payloads(payloads.newest(log.select("id", "features"), recent))
     return drift.stability_against(current, baseline, min_samples=min_samples).selectExpr(
-        "feature", "feature_type", "psi", "status", "report_rank", "overall_status", "n_reference_rows", "n_current_rows"
+        "feature",
+        "feature_type",
+        "psi",
+        "status",
+        "report_rank",
+        "overall_status",
+        "n_reference_rows",
+        "n_current_rows",
     )
 
 
-def file_report(report: DataFrame, baseline: Baseline, document: Document, min_samples: int) -> DataFrame:
+def file_report(
+    report: DataFrame, baseline: Baseline, document: Document, min_samples: int = drift.MIN_SAMPLES
+) -> DataFrame:
     """Compute a :func:`recent_drift` report, write it as one nested JSON document, and return its rows."""
     rows = sorted(collect_at_most(report, len(baseline.bins), "features"), key=lambda row: row.report_rank)
     document.write(
@@ -131,7 +140,8 @@ def ks_log_vs_training(spark: SparkSession, source: Source) -> DataFrame:
     """Drift of all logged traffic against the train terms without bins, which also sees shifts in 0/1 inputs."""
     campus = Campus(spark, source)
     trained_on = campus.labelled("train").selectExpr(*NUMERIC_INPUTS, "true AS is_train")
-    logged = payloads.expand_payloads(campus.inputs.table("prediction_log")).selectExpr(*NUMERIC_INPUTS, "false AS is_train")
+    log = campus.inputs.table("prediction_log")
+    logged = payloads.expand_payloads(log).selectExpr(*NUMERIC_INPUTS, "false AS is_train")
     return kolmogorov_smirnov(trained_on.unionByName(logged), NUMERIC_INPUTS, in_first="is_train").selectExpr(
         "measure AS feature", "ks_statistic", "n_first AS n_train", "n_second AS n_logged"
     )
@@ -152,16 +162,25 @@ def monitoring_report(spark: SparkSession, source: Source) -> DataFrame:
     campus = Campus(spark, source)
     baselines = campus.models.baselines()
     log = campus.inputs.table("prediction_log").where(one_of("model_version", baselines))
-    recent = top_per_group(log.select("id", "model_version", "features"), ["model_version"], "id DESC", payloads.RECENT_ROWS, "age")
+    recent = top_per_group(
+        log.select("id", "model_version", "features"), ["model_version"], "id DESC", payloads.RECENT_ROWS, "age"
+    )
     binning = drift.Binning(spark, baselines)
     indexed = binning.stability(binning.count(payloads.expand_payloads(recent))).selectExpr(
-        "model_version", "feature", "'psi' AS measure", "coalesce(psi, 0D) AS statistic", "status", "n_current_rows AS n_recent"
+        "model_version",
+        "feature",
+        "'psi' AS measure",
+        "coalesce(psi, 0D) AS statistic",
+        "status",
+        "n_current_rows AS n_recent",
     )
     rows = collect_at_most(indexed, sum(len(baseline.bins) for baseline in baselines.values()), "baseline features")
     thin = {row.model_version: row.n_recent for row in rows if row.n_recent < drift.MIN_SAMPLES}
     report = local_table(spark, [row for row in rows if row.model_version not in thin], indexed.schema)
     if not thin:
         return report
-    thin_versions = stack([(literal(version), f"{count}L") for version, count in thin.items()], ["model_version", "n_recent"])
+    thin_versions = stack(
+        [(literal(version), f"{count}L") for version, count in thin.items()], ["model_version", "n_recent"]
+    )
     distances = _train_against_test(campus).selectExpr(thin_versions, "measure AS feature", "ks_statistic AS statistic")
     return report.unionByName(distances.selectExpr("*", "'ks' AS measure"), allowMissingColumns=True)

@@ -1,7 +1,8 @@
 -- Decile bins and category shares of the train split.
 -- uses: input_values
 WITH train AS (
-    SELECT *, count(*) OVER (PARTITION BY feature) AS n FROM input_values WHERE term_order <= 12 AND persisted_next_term IS NOT NULL
+    SELECT *, count(*) OVER (PARTITION BY feature) AS n
+    FROM input_values WHERE term_order <= 12 AND persisted_next_term IS NOT NULL
 ), edges AS (
     SELECT feature, list_sort(list_distinct(list_transform(
         quantile_cont(number, [0, 0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9, 1]), lambda q: round(q, 9) + 0
@@ -19,7 +20,8 @@ SELECT feature, bin_no, 'numeric' AS feature_type, bin_low, bin_high, NULL::VARC
 FROM bins LEFT JOIN train USING (feature)
 GROUP BY feature, bin_no, bin_low, bin_high
 UNION ALL
-SELECT feature, (row_number() OVER (PARTITION BY feature ORDER BY count(*) DESC, text) - 1)::INT, 'categorical', NULL, NULL,
+SELECT feature, (row_number() OVER (PARTITION BY feature ORDER BY count(*) DESC, text) - 1)::INT, 'categorical', NULL,
+    NULL,
     text, count(*) / n, n
 FROM train
 WHERE text IS NOT NULL

@@ -6,7 +6,8 @@ WITH samples AS (
     SELECT feature, number, 0 FROM logged_values WHERE number IS NOT NULL
 ), steps AS (
     SELECT feature, a,
-        abs(sum(a) OVER rising / nullif(sum(a) OVER whole, 0) - sum(1 - a) OVER rising / nullif(sum(1 - a) OVER whole, 0)) AS gap
+        abs(sum(a) OVER rising / nullif(sum(a) OVER whole, 0)
+            - sum(1 - a) OVER rising / nullif(sum(1 - a) OVER whole, 0)) AS gap
     FROM samples
     WINDOW whole AS (PARTITION BY feature), rising AS (PARTITION BY feature ORDER BY number)
 )

@@ -39,7 +39,9 @@ def log_recent(spark: SparkSession, source: Source, recent: int = payloads.RECEN
 def model_usage(spark: SparkSession, source: Source) -> DataFrame:
     """List every model version, saved or only logged, with its cut-offs and with when and how much it has served."""
     inputs = Inputs(spark, source)
-    saved = inputs.table("model_versions").select("model_version", "model_type", "trained_at_utc", "low_max", "medium_max")
+    saved = inputs.table("model_versions").select(
+        "model_version", "model_type", "trained_at_utc", "low_max", "medium_max"
+    )
     traffic = (
         inputs.table("prediction_log")
         .groupBy("model_version")
@@ -82,7 +84,11 @@ def log_rescore_bands(spark: SparkSession, source: Source) -> DataFrame:
         f"if({is_complete}, persistence_probability, NULL) AS new_probability",
     )
     return moves.groupBy("model_version", "logged_category", "new_category").agg(
-        *named(n_rows="count(*)", mean_logged_probability="avg(logged_probability)", mean_new_probability="avg(new_probability)")
+        *named(
+            n_rows="count(*)",
+            mean_logged_probability="avg(logged_probability)",
+            mean_new_probability="avg(new_probability)",
+        )
     )
 
 

@@ -5,4 +5,5 @@ SELECT selection, log_date, model_version, feature, input_no, feature_type, n_re
     CASE WHEN psi < 0.1 THEN 'stable' WHEN psi < 0.25 THEN 'moderate_shift' WHEN psi >= 0.25 THEN 'significant_shift'
         ELSE 'insufficient_data' END AS status
 FROM traffic_bins
-GROUP BY selection, log_date, model_version, feature, input_no, feature_type, n_reference_rows, n_current_rows, n_present
+GROUP BY selection, log_date, model_version, feature, input_no, feature_type, n_reference_rows, n_current_rows,
+    n_present

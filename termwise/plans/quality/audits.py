@@ -11,7 +11,11 @@ from termwise.sources.inputs import Source
 def persistence_labels(spark: SparkSession, source: Source) -> DataFrame:
     """Derive each label from the calendar and compare it with the delivered one. Returning after a gap is not 1."""
     return history.with_derived_label(Campus(spark, source).features).selectExpr(
-        *ENROLLMENT_KEY, "term_order", "derived_label", f"{LABEL} AS delivered_label", f"derived_label <=> {LABEL} AS agrees"
+        *ENROLLMENT_KEY,
+        "term_order",
+        "derived_label",
+        f"{LABEL} AS delivered_label",
+        f"derived_label <=> {LABEL} AS agrees",
     )
 
 

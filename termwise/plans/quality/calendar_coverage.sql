@@ -3,7 +3,8 @@ WITH last_year AS (SELECT * FROM terms ORDER BY term_order DESC LIMIT 3), extend
     SELECT *, false AS is_added FROM terms
     UNION ALL
     SELECT (term_id[:4]::INT + 1) || term_id[5:], term_order + 3,
-        CASE term_id[5:] WHEN 'SP' THEN 'Spring' WHEN 'SU' THEN 'Summer' ELSE 'Fall' END || ' term ' || (term_id[:4]::INT + 1),
+        CASE term_id[5:] WHEN 'SP' THEN 'Spring' WHEN 'SU' THEN 'Summer' ELSE 'Fall' END || ' term '
+            || (term_id[:4]::INT + 1),
         true
     FROM last_year
 )

@@ -133,11 +133,15 @@ def calendar_coverage(spark: SparkSession, source: Source) -> DataFrame:
 def approx_distinct_students(spark: SparkSession, source: Source) -> DataFrame:
     """Estimate headcounts per term, per year and overall, from one sketch per term and without shuffling lines."""
     campus = Campus(spark, source)
-    lines = campus.inputs.table("enrollments").where(f"student_id IS NOT NULL AND {campus.calendar.contains('term_id')}")
+    lines = campus.inputs.table("enrollments").where(
+        f"student_id IS NOT NULL AND {campus.calendar.contains('term_id')}"
+    )
     per_term = lines.groupBy("term_id").agg(
         *named(n_rows="count(*)", sketch=f"theta_sketch_agg(xxhash64(student_id), {HEADCOUNT_SKETCH_BITS})")
     )
-    periods = stack([("'term'", "term_id"), ("'year'", "left(term_id, 4)"), ("'all'", "'all'")], ["grain", "period_name"])
+    periods = stack(
+        [("'term'", "term_id"), ("'year'", "left(term_id, 4)"), ("'all'", "'all'")], ["grain", "period_name"]
+    )
     headcount = f"theta_sketch_estimate(theta_union_agg(sketch, {HEADCOUNT_SKETCH_BITS}))"
     return (
         per_term.selectExpr(periods, "n_rows", "sketch")

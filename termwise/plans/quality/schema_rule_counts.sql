@@ -5,7 +5,8 @@ WITH faults AS (
     FROM checked_students AS line
     UNION ALL
     SELECT 'enrollments', unnest(broken_columns), to_json(line)
-    FROM (SELECT * REPLACE (CASE WHEN NOT isnan(term_gpa) THEN 'a number' END AS term_gpa) FROM checked_enrollments) AS line
+    FROM (SELECT * REPLACE (CASE WHEN NOT isnan(term_gpa) THEN 'a number' END AS term_gpa)
+        FROM checked_enrollments) AS line
 )
 SELECT * FROM (
     SELECT table_name, column_name,

@@ -29,7 +29,8 @@ WITH RECURSIVE walk AS (
     FROM members
     GROUP BY ALL
 )
-SELECT combined.*, model_type, CASE model_type WHEN 'logistic_regression' THEN log_odds ELSE raw_probability END AS score,
+SELECT combined.*, model_type,
+    CASE model_type WHEN 'logistic_regression' THEN log_odds ELSE raw_probability END AS score,
     1 / (1 + exp(calibration_a * score + calibration_b)) AS persistence_probability,
     CASE WHEN 1 - persistence_probability < low_max THEN 'low'
         WHEN 1 - persistence_probability < medium_max THEN 'medium' ELSE 'high' END AS risk_category

@@ -25,7 +25,8 @@ WITH rules(field, kind, low, high, choices) AS (VALUES
     ('entry_type', 'text', NULL, NULL, ['first_time', 'transfer'])
 ), cells AS (
     SELECT *, unnest((SELECT list(field) FROM rules)) AS field
-    FROM (SELECT request_id, generate_subscripts(records, 1)::INT AS record_no, unnest(records) AS record FROM request_records)
+    FROM (SELECT request_id, generate_subscripts(records, 1)::INT AS record_no, unnest(records) AS record
+        FROM request_records)
 )
 SELECT request_id, record_no, field,
     json_type(record, '$.record_id') AS record_id_type, record ->> '$.record_id' AS record_id_text,

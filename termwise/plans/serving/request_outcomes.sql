@@ -7,4 +7,5 @@ SELECT request_id, endpoint,
         WHEN invalid > 0 THEN 'invalid_record' ELSE 'accepted' END AS status,
     len(records)::INT AS n_records, CASE WHEN records IS NOT NULL THEN coalesce(invalid, 0)::INT END AS n_invalid
 FROM request_records
-LEFT JOIN (SELECT request_id, count(*) AS invalid FROM record_validation WHERE NOT is_valid GROUP BY ALL) USING (request_id)
+LEFT JOIN (SELECT request_id, count(*) AS invalid FROM record_validation WHERE NOT is_valid GROUP BY ALL)
+    USING (request_id)

@@ -14,7 +14,9 @@ from termwise.sources.inputs import Source
 def fit_calibration(spark: SparkSession, source: Source) -> DataFrame:
     """Fit a new sigmoid calibration of the frozen serving model, and measure its effect on the test terms."""
     campus = Campus(spark, source)
-    scores = materialized(campus.cohort("validation", "test").select("term_order", LABEL, "decision_score", "raw_probability"))
+    scores = materialized(
+        campus.cohort("validation", "test").select("term_order", LABEL, "decision_score", "raw_probability")
+    )
     calibration = fit_sigmoid(scores.where(SPLITS["validation"]))
     if calibration:
         a, b, calibrated = literal(calibration.a), literal(calibration.b), calibration.apply("decision_score")

@@ -33,7 +33,9 @@ NUMERIC_INPUTS = (
     "financial_aid_flag",
     "prior_term_enrolled_flag",
 )
-FLAG_INPUTS = ("enrollment_intensity_numeric", "advising_contact_flag", "financial_aid_flag", "prior_term_enrolled_flag")
+FLAG_INPUTS = (
+    "enrollment_intensity_numeric", "advising_contact_flag", "financial_aid_flag", "prior_term_enrolled_flag"
+)
 CATEGORICAL_INPUTS = ("program", "entry_type")
 MODEL_INPUTS = NUMERIC_INPUTS + CATEGORICAL_INPUTS
 

@@ -87,7 +87,9 @@ class _Relational(_Form):
         values |= {column.lower(): f"`{column}`" for column in rows.columns}
         if missing := [name for name in TABLES[self.name] if name not in values]:
             raise MissingInputError(f"The database table {self.name} lacks the columns {', '.join(missing)}.")
-        return rows.selectExpr(*(f"cast({values[name]} AS {kind}) AS {name}" for name, kind in TABLES[self.name].items()))
+        return rows.selectExpr(
+            *(f"cast({values[name]} AS {kind}) AS {name}" for name, kind in TABLES[self.name].items())
+        )
 
     def signature(self) -> str:
         """A database does not tell when a table changed, so it always counts as changed."""

@@ -8,11 +8,9 @@ in place. A table has one writer at a time.
 import json
 import uuid
 from collections.abc import Mapping, Sequence
-from functools import reduce
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from termwise.errors import MissingInputError
@@ -103,9 +101,8 @@ class Table:
         schema, folders = StructType.fromJson(state["schema"]), state["folders"]
         if len(folders) == 1 or not state["key"]:
             return self._read(folders, schema)
-        base, *upserts = (self._read([one], schema).withColumn("write_no", F.lit(no)) for no, one in enumerate(folders))
-        changes = reduce(DataFrame.unionByName, upserts)
-        return apply_changes(base, changes, state["key"], state["precedence"] or "write_no").drop("write_no")
+        base, *upserts = (self._read([folder], schema) for folder in folders)
+        return apply_changes(base, upserts, state["key"], state["precedence"])
 
     def replace(self, rows: DataFrame, batch: Batch | None = None, notes: Mapping | None = None) -> DataFrame:
         """Make ``rows`` the whole table, and return it as stored."""

@@ -89,6 +89,8 @@ def stream_quality_counts(
 
     def present(monthly: DataFrame) -> DataFrame:
         per_check = [(literal(name), "n_rows", name, f"{name} = 0") for name in ROW_CHECKS]
-        return monthly.selectExpr("received_month", stack(per_check, ["check_name", "n_rows", "failing_rows", "passed"]))
+        return monthly.selectExpr(
+            "received_month", stack(per_check, ["check_name", "n_rows", "failing_rows", "passed"])
+        )
 
     return keep_totals(months, Warehouse(spark, warehouse), "quality/monthly_counts", pace, present)

@@ -26,12 +26,14 @@ def stream_recent_drift(
     window, report = store.table("recent_predictions"), store.table("recent_drift")
 
     def update(rows: DataFrame, batch: Batch) -> None:
-        earlier = window.notes() if batch.number else {}
-        candidates = rows.unionByName(window.read()) if earlier else rows
-        recent = window.replace(payloads.newest(candidates), batch, {"n_seen": earlier.get("n_seen", 0) + rows.count()})
-        filed = file_report(recent_drift(recent, baseline), baseline, store.document("reports/recent_drift"), drift.MIN_SAMPLES)
-        n_seen = f"{window.notes()['n_seen']}L AS n_seen"
-        report.replace(filed.selectExpr("feature", "psi", "status", "overall_status", "n_current_rows", n_seen).hint("rebalance"))
+        candidates, n_seen = rows, rows.count()
+        if batch.number > 0:
+            candidates, n_seen = rows.unionByName(window.read()), n_seen + window.notes()["n_seen"]
+        recent = window.replace(payloads.newest(candidates), batch, {"n_seen": n_seen})
+        filed = file_report(recent_drift(recent, baseline), baseline, store.document("reports/recent_drift"))
+        shown = filed.select("feature", "psi", "status", "overall_status", "n_current_rows")
+        # A replayed batch leaves the window as it was, so the count is taken from there.
+        report.replace(shown.withColumn("n_seen", F.lit(window.notes()["n_seen"]).cast("bigint")))
 
     log = inputs.stream("prediction_log", pace.files_per_batch).select("id", "features")
     for_each_batch(log, store, "recent_drift", update, pace)

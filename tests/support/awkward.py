@@ -90,14 +90,18 @@ def _prediction_log(version: str) -> list[dict]:
     return [
         logged({}, model_version=version, logged_at_utc=LAST_SECOND_OF_A_MONTH),
         logged(inputs | {"program": QUOTED_PROGRAM, "gpa_change": -0.0}, model_version=version),
-        logged(inputs | {"program": 7, "entry_type": "", "term_gpa": "3.0", "term_number": True}, model_version=version),
+        logged(
+            inputs | {"program": 7, "entry_type": "", "term_gpa": "3.0", "term_number": True}, model_version=version
+        ),
         logged(inputs | {"term_gpa": {"term_gpa": 1}, "Term_Gpa": 2, "cumulative_gpa": "NaN"}),
         logged(inputs | {"credits_attempted": 1e300}, logged_at_utc=FIRST_SECOND_OF_A_MONTH),
     ]
 
 
 def _outreach_scenarios() -> list[dict]:
-    assumptions = [(["high", None], 0.5, 0.5), ([], 1.0, 1.0), (["low", "low"], math.nan, 2.0), (["low"], 1.0, math.nan)]
+    assumptions = [
+        (["high", None], 0.5, 0.5), ([], 1.0, 1.0), (["low", "low"], math.nan, 2.0), (["low"], 1.0, math.nan)
+    ]
     names = ("scenario_id", "target_categories", "participation_rate", "relative_risk_reduction")
     return [dict(zip(names, (-no, *assumed))) for no, assumed in enumerate(assumptions, start=1)]
 

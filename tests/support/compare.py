@@ -46,7 +46,9 @@ def _sorted_rows(table: pa.Table) -> list[list]:
 
 def _same(left, right) -> bool:
     if isinstance(left, float) and isinstance(right, float):
-        return math.isclose(left, right, rel_tol=TOLERANCE, abs_tol=TOLERANCE) or (math.isnan(left) and math.isnan(right))
+        return math.isclose(left, right, rel_tol=TOLERANCE, abs_tol=TOLERANCE) or (
+            math.isnan(left) and math.isnan(right)
+        )
     return type(left) is type(right) and left == right
 
 

@@ -107,7 +107,9 @@ def record(**changes) -> dict:
 def request(body: dict | list | str | None, endpoint: str = "/predict", **changes) -> dict:
     """A prediction request; a body that is not text or None is written as JSON."""
     text = body if body is None or isinstance(body, str) else json.dumps(body)
-    return {"request_id": next(_ids), "received_at": NOON, "caller": "portal", "endpoint": endpoint, "body": text} | changes
+    return {
+        "request_id": next(_ids), "received_at": NOON, "caller": "portal", "endpoint": endpoint, "body": text
+    } | changes
 
 
 def logged(payload: dict | str, **changes) -> dict:

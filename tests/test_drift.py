@@ -20,7 +20,9 @@ def sample(spark, gpas, programs):
 
 def draw(spark, seed, mean=3.0, shares=(0.6, 0.3, 0.1), size=800):
     random = np.random.default_rng(seed)
-    return sample(spark, random.normal(mean, 0.4, size).tolist(), random.choice(["A", "B", "C"], size, p=shares).tolist())
+    return sample(
+        spark, random.normal(mean, 0.4, size).tolist(), random.choice(["A", "B", "C"], size, p=shares).tolist()
+    )
 
 
 def report(rows, baseline):
@@ -82,7 +84,9 @@ def test_the_report_is_delivered_as_one_nested_document(spark, small_sample, tmp
     rows = drift_report(spark, small_sample, str(tmp_path)).orderBy("report_rank").collect()
     document = Warehouse(spark, str(tmp_path)).document("reports/drift").read()
     assert (document["overall_status"], document["min_samples_required"]) == (rows[0].overall_status, 30)
-    assert [(entry["feature"], entry["psi"]) for entry in document["features"]] == [(row.feature, row.psi) for row in rows]
+    assert [(entry["feature"], entry["psi"]) for entry in document["features"]] == [
+        (row.feature, row.psi) for row in rows
+    ]
 
 
 def test_without_a_baseline_the_report_fails_clearly(spark, tmp_path):

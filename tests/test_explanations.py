@@ -25,7 +25,13 @@ ROWS = [(2.0, 1, 0, "Biology"), (3.0, 5, 1, "Business"), (3.9, 3, 1, "unseen"),
 BY_PROGRAM = ("program", "Biology", 0.5, ("program", "Business", 0.5, (0.1, 5), (0.6, 25)), (0.3, 10))
 TREES = [
     ("term_gpa", "", 3.0, ("term_gpa", "", 2.0, BY_PROGRAM, (0.5, 20)), ("term_number", "", 3.0, (0.7, 30), (0.9, 10))),
-    ("financial_aid_flag", "", 0.5, (0.2, 45), ("term_number", "", 4.0, ("term_gpa", "", 3.5, (0.4, 8), BY_PROGRAM), (0.8, 7))),
+    (
+        "financial_aid_flag",
+        "",
+        0.5,
+        (0.2, 45),
+        ("term_number", "", 4.0, ("term_gpa", "", 3.5, (0.4, 8), BY_PROGRAM), (0.8, 7)),
+    ),
     (0.45, 100),
 ]
 WEIGHTS = (Weight("term_gpa", "", 3.0, 0.5, 0.9, 0.1), Weight("program", "Biology", 0.0, 1.0, -0.4, 0.3))
@@ -41,7 +47,9 @@ def tree_value(tree, row, known=None):
         return tree[0]
     feature, category, threshold, left, right = tree
     if known is None or (feature, category) in known:
-        return tree_value(left if (row[feature] == category if category else row[feature]) <= threshold else right, row, known)
+        return tree_value(
+            left if (row[feature] == category if category else row[feature]) <= threshold else right, row, known
+        )
     return sum(tree_value(child, row, known) * size(child) for child in (left, right)) / size(tree)
 
 
@@ -100,7 +108,12 @@ def test_tree_contributions_are_exact_shapley_values(spark, kind, divisor):
 def test_ensemble_contributions_are_close_to_shapley_values(spark, background_size):
     random = np.random.default_rng(5)
     background = [
-        (random.uniform(0, 4), int(random.integers(1, 9)), int(random.integers(2)), str(random.choice(["Biology", "Business", "Art"])))
+        (
+            random.uniform(0, 4),
+            int(random.integers(1, 9)),
+            int(random.integers(2)),
+            str(random.choice(["Biology", "Business", "Art"])),
+        )
         for _ in range(background_size)
     ]
     explainer = explain.permutation_explainer(Predictor(MEMBERS), local_table(spark, background, SCHEMA))
@@ -110,7 +123,12 @@ def test_ensemble_contributions_are_close_to_shapley_values(spark, background_si
     for row in explained:
 
         def worth(known, row=row):
-            return np.mean([ensemble_probability(dict(zip(INPUTS, one)) | {name: row[name] for name in known}) for one in background])
+            return np.mean(
+                [
+                    ensemble_probability(dict(zip(INPUTS, one)) | {name: row[name] for name in known})
+                    for one in background
+                ]
+            )
 
         exact = shapley(INPUTS, worth)
         assert row.contributions == pytest.approx([exact.get(name, 0) for name in MODEL_INPUTS], abs=0.003)
@@ -128,7 +146,9 @@ def test_every_kind_of_model_adds_up_on_the_scale_it_declares(spark, kinds):
 
 def test_tied_factors_keep_the_order_of_the_inputs(spark):
     contributions = [0.0] * 17 + [-0.5, 0.00001, 0.5, 0.0]
-    ranked = explain.with_top_factors(local_table(spark, [(contributions,)], "contributions array<double>"), 4, decimals=4)
+    ranked = explain.with_top_factors(
+        local_table(spark, [(contributions,)], "contributions array<double>"), 4, decimals=4
+    )
     assert [tuple(factor) for factor in ranked.first().factors] == [
         ("financial_aid_flag", -0.5, "increases_risk"),
         ("program", 0.5, "increases_persistence_likelihood"),
@@ -139,7 +159,9 @@ def test_tied_factors_keep_the_order_of_the_inputs(spark):
 
 def test_rows_without_model_inputs_are_refused_by_name(spark):
     with pytest.raises(MissingInputError, match="financial_aid_flag, program"):
-        with_raw_scores(local_table(spark, ROWS, SCHEMA).drop("program", "financial_aid_flag"), {"": Predictor(MEMBERS)})
+        with_raw_scores(
+            local_table(spark, ROWS, SCHEMA).drop("program", "financial_aid_flag"), {"": Predictor(MEMBERS)}
+        )
 
 
 @pytest.fixture(scope="module")

@@ -25,7 +25,9 @@ def in_calendar_order(rows, column):
 
 def test_momentum_compares_with_up_to_three_earlier_terms(terms_of):
     gpas = [1.0, 3.0, 2.0, 0.0, 4.0]
-    rows = history.with_running_features(terms_of(*(enrollment("A", no, term_gpa=gpa) for no, gpa in enumerate(gpas, 1))))
+    rows = history.with_running_features(
+        terms_of(*(enrollment("A", no, term_gpa=gpa) for no, gpa in enumerate(gpas, 1)))
+    )
     assert in_calendar_order(rows, "academic_momentum") == [0, 2, 0, -2, 2.333333333]
     assert in_calendar_order(rows, "gpa_change") == [0, 2, -1, -2, 4]
     assert in_calendar_order(rows, "cumulative_gpa") == [1, 2, 2, 1.5, 2]
@@ -45,7 +47,9 @@ def test_graduating_and_censored_rows_get_no_label(terms_of):
 
 
 def test_no_credits_attempted_gives_a_rate_of_zero(terms_of):
-    rows = history.with_running_features(terms_of(enrollment("A", 1, credits_attempted=0, credits_completed=0), enrollment("A", 2)))
+    rows = history.with_running_features(
+        terms_of(enrollment("A", 1, credits_attempted=0, credits_completed=0), enrollment("A", 2))
+    )
     assert in_calendar_order(rows, "credit_completion_rate") == [0, 0.75]
     assert in_calendar_order(rows, "cumulative_credit_completion_rate") == [0, 0.75]
 
@@ -71,4 +75,6 @@ def test_the_feature_table_is_stored_copied_and_offered_as_a_view(spark, small_s
     assert_same_rows(spark.table("enrollment_base"), features)
 
     from_warehouse = overview_kpis(spark, store.root).first()
-    assert store.document("reports/features").read() == {"n_rows": from_warehouse.n_rows, "n_labelled": from_warehouse.n_labelled}
+    assert store.document("reports/features").read() == {
+        "n_rows": from_warehouse.n_rows, "n_labelled": from_warehouse.n_labelled
+    }

@@ -32,7 +32,9 @@ def test_names_where_ignores_null_conditions_and_sorts(evaluate):
 
 
 def test_ratios_survive_a_zero_denominator(evaluate):
-    assert evaluate([numeric.ratio("1", "0"), numeric.ratio_or_zero("1", "0"), numeric.ratio("1", "4")]) == [None, 0, 0.25]
+    assert evaluate([numeric.ratio("1", "0"), numeric.ratio_or_zero("1", "0"), numeric.ratio("1", "4")]) == [
+        None, 0, 0.25
+    ]
 
 
 def test_rounding_gives_the_nearest_decimal_and_no_negative_zero(evaluate):
@@ -55,7 +57,9 @@ def test_dates_are_utc_whatever_the_session_zone(evaluate):
 
 def test_a_risk_on_a_cutoff_is_in_the_higher_category(evaluate):
     risks = ["0.29D", "0.3D", "0.59D", "0.6D", "double(NULL)"]
-    assert evaluate(bands.risk_category(risk, "0.3D", "0.6D") for risk in risks) == ["low", "medium", "medium", "high", None]
+    assert evaluate(bands.risk_category(risk, "0.3D", "0.6D") for risk in risks) == [
+        "low", "medium", "medium", "high", None
+    ]
 
 
 def test_drift_status_limits(evaluate):

@@ -2,7 +2,8 @@
 
 import pytest
 
-from termwise.operators.keys import latest_per_key, salted_join, top_per_group, top_rows
+from termwise.operators import keys
+from termwise.operators.keys import latest_per_key, lookup_join, salted_join, top_per_group, top_rows
 from termwise.session import local_table
 from tests.support.compare import assert_same_rows
 from tests.support.rows import values
@@ -22,14 +23,21 @@ def skewed(spark):
 
 
 def test_the_latest_row_keeps_its_nulls(spark):
-    rows = local_table(spark, [("a", 1, 5), ("a", 2, None), ("a", 2, None), (None, 3, 7)], "k string, line_id int, v int")
+    rows = local_table(
+        spark, [("a", 1, 5), ("a", 2, None), ("a", 2, None), (None, 3, 7)], "k string, line_id int, v int"
+    )
     assert values(latest_per_key(rows, ["k"]), "k", "line_id", "v") == [(None, 3, 7), ("a", 2, None)]
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
-def test_a_salted_join_equals_a_plain_one(without_shortcuts, how):
-    rows, lookup = skewed(without_shortcuts), without_shortcuts.range(100).selectExpr("id AS k", "-id AS found")
-    assert_same_rows(salted_join(rows, lookup, ["k"], how), rows.join(lookup, "k", how))
+@pytest.mark.parametrize("limit, strategy", [(keys.MAX_BROADCAST_BYTES, "BroadcastHashJoin"), (1_000, "SortMergeJoin")])
+def test_a_lookup_is_broadcast_only_while_it_is_small(without_shortcuts, monkeypatch, capsys, how, limit, strategy):
+    monkeypatch.setattr(keys, "MAX_BROADCAST_BYTES", limit)
+    rows, lookup = skewed(without_shortcuts), without_shortcuts.range(100).selectExpr("id AS k", "string(id) AS found")
+    joined = lookup_join(rows, lookup, ["k"], how)
+    assert_same_rows(joined, rows.join(lookup, "k", how))
+    joined.explain()
+    assert strategy in capsys.readouterr().out
 
 
 def test_a_salted_join_spreads_a_key_that_holds_half_the_rows(without_shortcuts):

@@ -48,7 +48,9 @@ def test_a_calendar_with_a_repeated_position_is_refused(spark):
 
 def test_plain_csv_files_are_loaded_and_a_second_run_changes_nothing(spark, tmp_path):
     write_csv(tmp_path / "terms.csv", TERM_FIELDS, TERMS)
-    write_csv(tmp_path / "students.csv", STUDENT_FIELDS, [student("A", program='Art, "fine" '), student("B", gender=None)])
+    write_csv(
+        tmp_path / "students.csv", STUDENT_FIELDS, [student("A", program='Art, "fine" '), student("B", gender=None)]
+    )
     lines = [
         enrollment("A", 1),
         enrollment("A", 1, persisted_next_term=1.0),
@@ -60,7 +62,9 @@ def test_plain_csv_files_are_loaded_and_a_second_run_changes_nothing(spark, tmp_
     store = Warehouse(spark, str(tmp_path / "warehouse"))
     for _ in range(2):
         account = ingest_tables(spark, tmp_path, store.root)
-        assert values(account, *account.columns) == [("enrollments", 5, 2, 1, 2), ("students", 2, 1, 0, 1), ("terms", 20, 0, 0, 20)]
+        assert values(account, *account.columns) == [
+            ("enrollments", 5, 2, 1, 2), ("students", 2, 1, 0, 1), ("terms", 20, 0, 0, 20)
+        ]
     assert values(store.table("students").read(), "program") == ['Art, "fine" ']
     assert values(store.table("enrollments").read(), "term_number", "persisted_next_term") == [(1, 1), (2, None)]
     assert values(store.table("quarantine/enrollments").read(), "student_id", "broken_columns") == [
@@ -87,7 +91,7 @@ def test_the_validation_report_describes_every_check_with_at_most_five_examples(
 
 def test_correction_fields_are_read_strictly(spark):
     # The damaged fields are made up for the test.
-    readable = [{"term_number": '"7.00"'}, {"term_gpa": "-1"}, {"student_id": '" é,""x"""' }, {"term_id": "x" * 200_000}]
+    readable = [{"term_number": '"7.00"'}, {"term_gpa": "-1"}, {"student_id": '" é,""x"""'}, {"term_id": "x" * 200_000}]
     unreadable = [{"term_number": text} for text in ("1.5", "+1", " 1", "1e1", "2147483648", "١")]
     unreadable += [{"term_gpa": "NaN"}, {"term_gpa": "3,5"}, {"student_id": '"open'}, {"student_id": '"a"b'}]
     lines = [correction(csv_line(enrollment("A", 1) | change)) for change in readable + unreadable]
@@ -164,4 +168,5 @@ def test_a_named_database_is_replaced_keeps_long_text_and_serves_as_a_source(spa
 
 def test_reconciling_notices_a_changed_value(spark):
     altered = [TERMS[0] | {"term_name": "Fall term 2019 "}, *TERMS[1:]]
-    assert reconcile(frame(spark, "terms", TERMS), frame(spark, "terms", altered), "term_id").first().rows_differing == 1
+    figures = reconcile(frame(spark, "terms", TERMS), frame(spark, "terms", altered), "term_id")
+    assert figures.first().rows_differing == 1

@@ -37,7 +37,9 @@ def test_a_full_refresh_resumes_after_a_stop_without_doubling_anything(spark, aw
     set_aside = {*loaded.student_id[faulty], *labels.student_id[~labels.agrees]}
     kept = loaded[~loaded.student_id.isin(set_aside)]
     orders = kept.term_order[kept.persisted_next_term.notna()]
-    assert [stage.n_rows for stage in stages] == [len(loaded), len(kept), len(kept), (orders <= 12).sum(), (orders > 14).sum()]
+    assert [stage.n_rows for stage in stages] == [
+        len(loaded), len(kept), len(kept), (orders <= 12).sum(), (orders > 14).sum()
+    ]
     assert [stage.roc_auc is not None and stage.roc_auc > 0.6 for stage in stages] == [False] * 3 + [True] * 2
     assert set(values(store.table("quarantine/failed_checks").read(), "student_id")) == set_aside
     assert registry_of(store).versions() == [store.document("reports/evaluation").read()["model_version"]]
@@ -67,7 +69,11 @@ def test_dashboard_datasets_equal_their_jobs_and_the_cohort_is_kept_by_version(s
 
     oldest = min(row["model_version"] for row in read_rows(small_sample, "model_weights"))
     promoted = {
-        name: [row | {"model_version": "29990101-000000"} for row in read_rows(small_sample, name) if row["model_version"] == oldest]
+        name: [
+            row | {"model_version": "29990101-000000"}
+            for row in read_rows(small_sample, name)
+            if row["model_version"] == oldest
+        ]
         for name in ("model_versions", "model_weights", "model_nodes")
     }
     refreshed = dashboard_refresh(spark, [deliver(tmp_path / "promoted", **promoted), small_sample], store.root)
@@ -78,7 +84,9 @@ def test_dashboard_datasets_equal_their_jobs_and_the_cohort_is_kept_by_version(s
 def test_without_a_model_the_descriptive_datasets_are_still_stored(spark, tmp_path):
     source = deliver(tmp_path / "extract", terms=TERMS, students=[student("A")], enrollments=[enrollment("A", 1)])
     sizes = dashboard_refresh(spark, source, str(tmp_path))
-    assert values(sizes.where("n_rows > 0"), *sizes.columns) == [("bottleneck_report", 4, None), ("overview_kpis", 1, None)]
+    assert values(sizes.where("n_rows > 0"), *sizes.columns) == [
+        ("bottleneck_report", 4, None), ("overview_kpis", 1, None)
+    ]
     assert {path.name for path in (tmp_path / "dashboard").iterdir()} == set(DESCRIPTIVE_DATASETS)
 
 

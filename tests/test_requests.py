@@ -32,7 +32,10 @@ def test_each_request_gets_the_first_status_that_applies(spark):
         (request(VALID[:-1] + ', "term_gpa": 9}'), "invalid_record"),
         (request('{"term_gpa": 9, ' + VALID[1:]), "accepted"),
         (request(f'{{"records": [], "records": [{VALID}]}}', "/batch_predict"), "accepted"),
-        (request("\n " + VALID.replace("program", "\\u0070rogram").replace("Biology", "\\u0042iology") + "\t"), "accepted"),
+        (
+            request("\n " + VALID.replace("program", "\\u0070rogram").replace("Biology", "\\u0042iology") + "\t"),
+            "accepted",
+        ),
         (batch(*[record()] * 500), "accepted"),
     ]
     judged = outcomes(checked_records(frame(spark, "score_requests", [sent for sent, _ in cases] * 2)))
@@ -71,7 +74,9 @@ def source(tmp_path, small_sample):
 
 def test_answers_are_logged_after_earlier_rows_and_rejections_are_kept(spark, source, tmp_path):
     store = Warehouse(spark, str(tmp_path / "warehouse"))
-    alone, better, in_batch = score_and_log_requests(spark, source, store.root).orderBy("request_id", "record_no").collect()
+    alone, better, in_batch = score_and_log_requests(spark, source, store.root).orderBy(
+        "request_id", "record_no"
+    ).collect()
     assert alone[3:] == in_batch[3:]
     assert (alone.record_id, better.persistence_probability > alone.persistence_probability) == ("r-1", True)
 

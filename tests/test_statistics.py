@@ -19,13 +19,17 @@ def scored(spark, labels, probabilities):
 def tied_scores():
     """Labels and probabilities of which a third are one value, and others crowd into a millionth."""
     random = np.random.default_rng(1)
-    probabilities = np.concatenate([np.full(200, 0.5), random.random(300).round(2), 0.7 + random.random(98) * 1e-6, [0, 1]])
+    probabilities = np.concatenate(
+        [np.full(200, 0.5), random.random(300).round(2), 0.7 + random.random(98) * 1e-6, [0, 1]]
+    )
     return (random.random(600) < probabilities).astype(int), probabilities
 
 
 def test_running_totals_span_signs_magnitudes_and_null_groups(spark):
     numbers = [-1e300, -2.0, -1e-9, 0.0, 1e-9, 1.0, 1.0 + 1e-12, 1e300]
-    counts = local_table(spark, [(group, x, 2) for group in ("a", None) for x in numbers], "g string, x double, n bigint")
+    counts = local_table(
+        spark, [(group, x, 2) for group in ("a", None) for x in numbers], "g string, x double, n bigint"
+    )
     totals = values(ranks.running_totals(counts, ["g"], "x", ["n"]), "g", "x", "n_below", "n_upto", "n_total")
     assert totals == [(group, x, 2 * no, 2 * no + 2, 16) for group in (None, "a") for no, x in enumerate(numbers)]
 
@@ -58,7 +62,9 @@ def test_ranking_metrics_equal_counting_all_pairs(spark, tied_scores):
     found = metrics.collect_metrics(scored(spark, labels, p).repartition(7), ["p"])["p"]
     signs = np.sign(p[labels == 1][:, None] - p[labels == 0])
     assert found["roc_auc"] == pytest.approx((signs.mean() + 1) / 2, abs=1e-12)
-    assert found["average_precision"] == pytest.approx(np.mean([labels[p >= cut].mean() for cut in p[labels == 1]]), abs=1e-12)
+    assert found["average_precision"] == pytest.approx(
+        np.mean([labels[p >= cut].mean() for cut in p[labels == 1]]), abs=1e-12
+    )
 
 
 def test_scores_equal_at_twelve_decimals_tie_but_keep_their_side_of_the_threshold(spark):
@@ -82,7 +88,9 @@ def test_reliability_bins_follow_the_quantile_edges(spark, tied_scores, size):
     labels, p = (column[-size:] for column in tied_scores)
     edges = np.interp(np.arange(1, 10) * (size - 1) / 10, np.arange(size), np.sort(p))
     bins, sizes = np.unique((edges < p[:, None]).sum(axis=1), return_counts=True)
-    assert values(metrics.reliability_bins(scored(spark, labels, p), ["p"]), "bin_no", "n_rows") == list(zip(bins, sizes))
+    assert values(metrics.reliability_bins(scored(spark, labels, p), ["p"]), "bin_no", "n_rows") == list(
+        zip(bins, sizes)
+    )
 
 
 def test_the_two_sample_distance_is_the_largest_gap_of_the_shares(spark, tied_scores):
@@ -99,6 +107,8 @@ def test_a_constant_column_fills_the_first_bin_only(spark):
 
 def test_a_seeded_sample_ignores_partitioning_but_not_the_seed(spark):
     def draw(partitions, seed):
-        return values(distributions.seeded_sample(spark.range(500).repartition(partitions), ["id"], 9, seed), "sample_no", "id")
+        return values(
+            distributions.seeded_sample(spark.range(500).repartition(partitions), ["id"], 9, seed), "sample_no", "id"
+        )
 
     assert draw(1, 42) == draw(7, 42) != draw(7, 43)

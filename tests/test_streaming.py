@@ -26,7 +26,9 @@ FOLLOWED_TABLES = {
 
 
 @pytest.mark.parametrize("name, table", FOLLOWED_TABLES.items())
-def test_a_stream_that_stops_mid_batch_neither_loses_nor_doubles(spark, awkward_sample, tmp_path, monkeypatch, name, table):
+def test_a_stream_that_stops_mid_batch_neither_loses_nor_doubles(
+    spark, awkward_sample, tmp_path, monkeypatch, name, table
+):
     rows = read_rows(awkward_sample, table)
     source = [deliver(tmp_path / "arrivals", **{table: rows[0::3]}), awkward_sample]
 

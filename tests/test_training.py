@@ -84,7 +84,9 @@ def test_trees_learn_a_rule_from_train_terms_only(spark, tmp_path, job):
     # In the made-up train term students persist with a middling GPA; in the test term the labels say the opposite.
     gpas = {f"S{no}": no % 5 * 1.0 for no in range(200)}
     lines = [
-        enrollment(f"{name}-{order}", order, term_number=1, term_gpa=gpa, persisted_next_term=int((gpa == 2) == (order == 1)))
+        enrollment(
+            f"{name}-{order}", order, term_number=1, term_gpa=gpa, persisted_next_term=int((gpa == 2) == (order == 1))
+        )
         for name, gpa in gpas.items()
         for order in (1, 15)
     ]
@@ -131,9 +133,13 @@ def test_calibration_reaches_the_exact_optimum(spark, awkward_sample):
     rows = expected("scored_rows", awkward_sample).to_pandas()
     validation, test = rows[rows.data_split == "validation"], rows[rows.data_split == "test"]
     y = validation[LABEL].to_numpy()
-    slope, offset = newton(validation.log_odds, np.where(y == 1, (y.sum() + 1) / (y.sum() + 2), 1 / ((1 - y).sum() + 2)))
+    slope, offset = newton(
+        validation.log_odds, np.where(y == 1, (y.sum() + 1) / (y.sum() + 2), 1 / ((1 - y).sum() + 2))
+    )
     briers = [((p - test[LABEL]) ** 2).mean() for p in (test.raw_probability, sigmoid(slope * test.log_odds + offset))]
-    assert fit_calibration(spark, awkward_sample).first()[1:] == pytest.approx((-slope, -offset, len(y), *briers), rel=1e-9)
+    assert fit_calibration(spark, awkward_sample).first()[1:] == pytest.approx(
+        (-slope, -offset, len(y), *briers), rel=1e-9
+    )
 
 
 def test_calibration_of_degenerate_scores(spark):
@@ -176,9 +182,12 @@ def test_publishing_calibrates_bands_and_documents_the_winner(spark, awkward_sam
     rows = publishing.train_and_publish(spark, awkward_sample, store.root, SMALL_BUDGET).toArrow().to_pandas()
     validation = rows[rows.data_split == "validation"]
     cutoffs = np.quantile(1 - validation.persistence_probability, [0.6, 0.9])
-    assert rows.sort_values(["raw_probability", "persistence_probability"]).persistence_probability.is_monotonic_increasing
+    by_raw_score = rows.sort_values(["raw_probability", "persistence_probability"])
+    assert by_raw_score.persistence_probability.is_monotonic_increasing
     assert validation.persistence_probability.mean() == pytest.approx(validation[LABEL].mean(), abs=0.01)
-    bands = np.array(["low", "medium", "high"])[np.searchsorted(cutoffs, 1 - rows.persistence_probability, side="right")]
+    bands = np.array(["low", "medium", "high"])[
+        np.searchsorted(cutoffs, 1 - rows.persistence_probability, side="right")
+    ]
     assert list(rows.risk_category) == list(bands)
 
     (version,) = registry_of(store).versions()
@@ -193,4 +202,5 @@ def test_publishing_calibrates_bands_and_documents_the_winner(spark, awkward_sam
 
 def test_the_simplest_of_equally_good_candidates_is_selected():
     qualities = {LOGISTIC: None, FOREST: 0.7, BOOSTED: 0.6, ENSEMBLE: 0.7}
-    assert tuning.select([tuning.Candidate(name, {}, {}, {"roc_auc": auc}, 1) for name, auc in qualities.items()]).name == FOREST
+    candidates = [tuning.Candidate(name, {}, {}, {"roc_auc": auc}, 1) for name, auc in qualities.items()]
+    assert tuning.select(candidates).name == FOREST
