@@ -19,6 +19,10 @@ GROWING_TABLES = ("students", "enrollments", "correction_lines", "score_requests
 def spark(tmp_path_factory):
     """A session whose time zone is far from UTC, which no result may depend on."""
     settings = {
+        "spark.driver.memory": "4g",
+        # The tests run many tiny plans, which never repay the optimizing compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Pacific/Auckland",
         "spark.ui.showConsoleProgress": "false",
