@@ -8,6 +8,7 @@ imports nothing from this package.
 import sys
 from collections.abc import Callable, Sequence
 from functools import partial
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
@@ -18,8 +19,8 @@ from pyspark.sql import functions as F
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Records per step of the permutation explainer: keeps its mixed records within the processor's cache.
-_WALK_CHUNK = 1024
+# Pairs of a record and a walk that are scored in one call: enough to repay the call, few enough to stay in cache.
+_WALKS_PER_CALL = 1024
 
 # Tree levels that are swept rather than walked; their nodes are numbered in one byte.
 _SWEPT_LEVELS = 6
@@ -157,13 +158,19 @@ def permutation_shapley(
     at a time in its row of ``orders``. Every change of score is credited to the input that caused it, so a record's
     values add up exactly to its score less the mean score of the origins.
     """
-    n_inputs = orders.shape[1]
-    result = np.zeros((n_inputs, matrix.shape[1]))
-    for origin, origin_score, order in zip(origins.T, score(origins), orders):
-        taken_over = np.argsort(order)[owners][:, None] <= np.arange(n_inputs)
-        for start in range(0, matrix.shape[1], _WALK_CHUNK):
-            chunk = slice(start, start + _WALK_CHUNK)
-            mixed = np.where(taken_over[:, :, None], matrix[:, None, chunk], origin[:, None, None])
-            scores = score(mixed.reshape(len(matrix), -1)).reshape(n_inputs, -1)
-            result[order, chunk] += np.diff(scores, axis=0, prepend=origin_score)
-    return result / len(orders)
+    (n_walks, n_inputs), n_records = orders.shape, matrix.shape[1]
+    origin_scores = score(origins)
+    # By column, walk and step: whether the explained record's value has been taken over yet.
+    taken_over = orders.argsort(axis=1).T[owners][:, :, None] <= np.arange(n_inputs)
+    result = np.zeros((n_inputs, n_records))
+    walks_at_once = max(1, _WALKS_PER_CALL // max(n_records, 1))
+    for records, walks in product(_slices(n_records, _WALKS_PER_CALL), _slices(n_walks, walks_at_once)):
+        mixed = np.where(taken_over[:, walks, :, None], matrix[:, None, None, records], origins[:, walks, None, None])
+        scores = score(mixed.reshape(len(matrix), -1)).reshape(mixed.shape[1:])
+        for order, start, steps in zip(orders[walks], origin_scores[walks], scores):
+            result[order, records] += np.diff(steps, axis=0, prepend=start)
+    return result / n_walks
+
+
+def _slices(count: int, size: int) -> list[slice]:
+    return [slice(start, start + size) for start in range(0, count, size)]

@@ -5,6 +5,7 @@ are counted in one pass. What is shuffled is one counter per bin.
 """
 
 import math
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
@@ -16,12 +17,12 @@ from pyspark.sql import functions as F
 
 from termwise.functions.bands import DRIFT_SEVERITY, drift_status
 from termwise.functions.expressions import code_of, literal, lookup, named, stack
-from termwise.functions.numeric import ratio, rounded
+from termwise.functions.numeric import ratio
 from termwise.operators.history import FEATURE_DECIMALS
 from termwise.operators.keys import with_figures
 from termwise.operators.ranks import exact_quantiles
 from termwise.schema import CATEGORICAL_INPUTS, FLAG_INPUTS, MODEL_INPUTS, NUMERIC_INPUTS
-from termwise.session import cached, collect_at_most, local_table
+from termwise.session import cached, collect_at_most, in_parallel, local_table
 
 BASELINE_BINS = 10
 MIN_SAMPLES = 30
@@ -192,24 +193,44 @@ def build_baseline(
     feature_types = {**dict.fromkeys(numeric, "numeric"), **dict.fromkeys(categorical, "categorical")}
     values = _feature_values(rows, feature_types).withColumnRenamed("feature_no", "slot")
     with cached(values.groupBy("slot", "value", "category").agg(*named(n="count(*)"))) as counts:
-        ranges = _quantile_ranges(counts, numeric, n_bins)
-        placeholders = [one for feature in categorical for one in _categories(feature, [(None, None)])]
-        binning = Binning(rows.sparkSession, {"": Baseline((*ranges, *placeholders), None)})
-        per_bin = binning.place(counts).groupBy("feature", "bin_no", "category").agg(*named(n="sum(n)"))
-        found = collect_at_most(per_bin, len(ranges) + len(feature_types) + MAX_CATEGORIES, "bins and categories")
-
+        (n_rows,) = counts.where("slot = 0").selectExpr("coalesce(sum(n), 0)").first()
+        ranges, categories = in_parallel(
+            rows.sparkSession,
+            [lambda: _numeric_bins(counts, numeric, n_bins), lambda: _categorical_bins(counts, list(feature_types))],
+        )
+    return Baseline((*ranges, *categories), n_rows)
+
+
+def _numeric_bins(counts: DataFrame, features: Sequence[str], n_bins: int) -> list[Bin]:
+    if not features:
+        return []
+    values = counts.where("value IS NOT NULL")
+    levels = [Fraction(k, n_bins) for k in range(n_bins + 1)]
+    quantiles = exact_quantiles(values.selectExpr("slot AS measure", "value", "n"), levels)
+    distinct = f"array_distinct(transform(quantiles, q -> round(q, {FEATURE_DECIMALS})))"
+    edges = dict(collect_at_most(quantiles.selectExpr("measure", distinct), len(features), "numeric features"))
+    ranges = [one for slot, feature in enumerate(features) for one in _ranges(feature, edges.get(slot, [])[1:-1])]
+
+    placed = Binning(counts.sparkSession, {"": Baseline(tuple(ranges), None)}).place(values)
+    sizes = {feature: Counter() for feature in features}
+    for feature, bin_no, size in collect_at_most(placed.groupBy("feature", "bin_no").sum("n"), len(ranges), "bins"):
+        sizes[feature][bin_no] = size
+    return [one._replace(proportion=_share(sizes[one.feature], one.bin_no)) for one in ranges]
+
+
+def _categorical_bins(counts: DataFrame, features: Sequence[str]) -> list[Bin]:
+    sizes = {feature: Counter() for feature in features}
+    for row in collect_at_most(counts.where("category IS NOT NULL"), MAX_CATEGORIES, "categories"):
+        sizes[features[row.slot]][row.category] = row.n
     bins = []
-    for feature, feature_type in feature_types.items():
-        position = "bin_no" if feature_type == "numeric" else "category"
-        sizes = {row[position]: row.n for row in found if row.feature == feature and row[position] is not None}
-        total = sum(sizes.values())
-        if feature_type == "numeric":
-            own = [one for one in ranges if one.feature == feature]
-            bins += [one._replace(proportion=sizes.get(one.bin_no, 0) / total if total else None) for one in own]
-        else:
-            by_size = sorted(sizes.items(), key=lambda item: (-item[1], item[0]))
-            bins += _categories(feature, [(name, size / total) for name, size in by_size])
-    return Baseline(tuple(bins), sum(row.n for row in found) // len(feature_types))
+    for feature, own in sizes.items():
+        largest_first = sorted(sorted(own), key=own.get, reverse=True)
+        bins += _categories(feature, [(name, _share(own, name)) for name in largest_first])
+    return bins
+
+
+def _share(sizes: Counter, key: int | str) -> float | None:
+    return sizes[key] / sizes.total() if sizes else None
 
 
 def build_flag_baseline(rows: DataFrame, flags: Sequence[str] = FLAG_INPUTS) -> Baseline:
@@ -223,14 +244,6 @@ def build_flag_baseline(rows: DataFrame, flags: Sequence[str] = FLAG_INPUTS) ->
     return Baseline(tuple(bins), n_rows)
 
 
-def _quantile_ranges(counts: DataFrame, numeric: Sequence[str], n_bins: int) -> list[Bin]:
-    values = counts.where("value IS NOT NULL").selectExpr("slot AS measure", "value", "n")
-    quantiles = exact_quantiles(values, [Fraction(k, n_bins) for k in range(n_bins + 1)])
-    distinct = f"array_distinct(transform(quantiles, q -> {rounded('q', FEATURE_DECIMALS)}))"
-    edges = dict(collect_at_most(quantiles.selectExpr("measure", distinct), len(numeric), "numeric features"))
-    return [one for slot, feature in enumerate(numeric) for one in _ranges(feature, edges.get(slot, [])[1:-1])]
-
-
 def stability_against(
     rows: DataFrame, baseline: Baseline, groups: Sequence[str] = (), min_samples: int = MIN_SAMPLES
 ) -> DataFrame:

@@ -10,7 +10,7 @@ from termwise.models.saved import SavedModel
 from termwise.models.scoring import with_scores
 from termwise.operators.constraints import latest_enrollments, load_enrollments, load_students
 from termwise.operators.history import build_features
-from termwise.schema import LABEL
+from termwise.schema import DEMOGRAPHICS, LABEL
 from termwise.session import materialized
 from termwise.sources.calendar import Calendar
 from termwise.sources.inputs import Inputs, Source
@@ -55,7 +55,10 @@ class Campus:
     @cached_property
     def features(self) -> DataFrame:
         """The feature table."""
-        return self.inputs.table("features") if self.inputs.has("features") else self.derive_features()
+        if not self.inputs.has("features"):
+            return self.derive_features()
+        self.inputs.require("features")
+        return self.inputs.table("features")
 
     def derive_features(self) -> DataFrame:
         """The feature table computed afresh, even if one is stored."""
@@ -64,9 +67,9 @@ class Campus:
         return build_features(self.calendar.with_order(latest), self.students)
 
     def hold_features(self) -> None:
-        """Compute the features once, unless they are stored, for a job that passes over them several times."""
+        """For a job that passes over the features several times and needs no demographics: compute them once."""
         if not self.inputs.has("features"):
-            self.features = materialized(self.features)
+            self.features = materialized(self.features.drop(*DEMOGRAPHICS))
 
     @cached_property
     def serving(self) -> SavedModel:

@@ -1,6 +1,7 @@
 """The datasets behind the advising dashboard."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -59,11 +60,12 @@ def dashboard_refresh(spark: SparkSession, source: Source, warehouse: str | None
         version = None
     campus.hold_features()
 
-    def publish(datasets: dict[str, Callable], *inputs) -> dict[str, int]:
-        def task(name: str):
-            return lambda: store.table(f"dashboard/{name}").replace(datasets[name](*inputs)).count()
+    def store_and_count(name: str, build: Callable, *inputs) -> int:
+        return store.table(f"dashboard/{name}").replace(build(*inputs)).count()
 
-        return dict(zip(datasets, in_parallel(spark, map(task, datasets))))
+    def publish(datasets: dict[str, Callable], *inputs) -> dict[str, int]:
+        writes = [partial(store_and_count, name, build, *inputs) for name, build in datasets.items()]
+        return dict(zip(datasets, in_parallel(spark, writes)))
 
     described, modelled = in_parallel(
         spark,

@@ -24,6 +24,7 @@ def read_table(spark: SparkSession, path: str, fields: Mapping[str, str]) -> Dat
     """Read CSV with a header into the declared types. Columns are found by name, and 1.0 is a whole number.
 
     A file without ``line_id`` and ``received_at`` gets each line's position and the file's time of last change.
+    Positions order the lines of one file only, so a table in several files that repeats keys needs its own ids.
     """
     text = spark.read.csv(path, header=True, escape='"', enforceSchema=False)
     missing = [name for name in fields if name not in text.columns and name not in _DELIVERY_COLUMNS]

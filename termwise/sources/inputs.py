@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from termwise.errors import MissingInputError
 from termwise.schema import TABLES, ddl
+from termwise.session import in_parallel
 from termwise.sources import csv_files, files
 from termwise.sources.database import Database
 from termwise.sources.warehouse import Table
@@ -36,6 +37,9 @@ class _Form:
     def read(self) -> DataFrame:
         raise NotImplementedError
 
+    def check_columns(self) -> None:
+        self.read()
+
     def files_to_follow(self) -> str:
         raise MissingInputError(f"{self.name} cannot be followed: streams read Parquet files or an appended table.")
 
@@ -49,6 +53,12 @@ class _Parquet(_Form):
     def read(self) -> DataFrame:
         return self.spark.read.schema(ddl(TABLES[self.name])).parquet(self.path)
 
+    def check_columns(self) -> None:
+        """Reading by the declared schema saves a job, but would give nulls for a column that is not there."""
+        present = self.spark.read.parquet(self.path).columns
+        if missing := [name for name in TABLES[self.name] if name not in present]:
+            raise MissingInputError(f"{self.path} lacks the columns {', '.join(missing)}.")
+
     def files_to_follow(self) -> str:
         # The file source takes a single file only through a pattern, hence the braces around the name.
         return f"{self.place}/{{{self.name}{self.suffix}}}"
@@ -125,9 +135,10 @@ class Inputs:
         return isinstance(self._find(name), _Stored)
 
     def require(self, *names: str) -> None:
-        """Fail, naming all of them, if any of the tables is missing."""
+        """Fail, naming what is missing, unless all the tables are there with all their columns."""
         if missing := [name for name in names if not self.has(name)]:
             raise MissingInputError(f"No table {', '.join(missing)} in {self}.")
+        in_parallel(self.spark, [self._locate(name).check_columns for name in names])
 
     def table(self, name: str) -> DataFrame:
         """Read a table."""

@@ -6,12 +6,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from termwise.session import shuffle_partitions
+from termwise.session import setting, shuffle_partitions
 from termwise.sources.warehouse import Batch, Warehouse
 
 # Running totals hold a few counters per day, and every state partition costs a file per batch.
 MAX_STATE_PARTITIONS = 4
 
+_ADAPTIVE = "spark.sql.adaptive.enabled"
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -27,8 +29,13 @@ CATCH_UP = Pace()
 def _start(
     stream: DataFrame, mode: str, checkpoint: str, on_batch: Callable[[DataFrame, Batch], None], pace: Pace
 ) -> StreamingQuery:
+    adaptive = stream.sparkSession.conf.get(_ADAPTIVE)
+
     def handle(rows: DataFrame, number: int) -> None:
-        on_batch(rows, Batch(rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId"), number))
+        batch = Batch(rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId"), number)
+        # Spark turns adaptive execution off for a stream, but what happens to a batch is ordinary batch work.
+        with setting(rows.sparkSession, _ADAPTIVE, adaptive):
+            on_batch(rows, batch)
 
     writer = stream.writeStream.foreachBatch(handle).outputMode(mode).option("checkpointLocation", checkpoint)
     return (writer.trigger(processingTime=pace.every) if pace.every else writer.trigger(availableNow=True)).start()
@@ -58,11 +65,7 @@ def keep_totals(
         table.replace(present(rows))
 
     # A stream takes its number of state partitions from this setting, at the moment it starts.
-    width = shuffle_partitions(spark)
-    spark.conf.set("spark.sql.shuffle.partitions", min(width, MAX_STATE_PARTITIONS))
-    try:
+    with setting(spark, "spark.sql.shuffle.partitions", min(shuffle_partitions(spark), MAX_STATE_PARTITIONS)):
         query = _start(totals, "complete", warehouse.checkpoint(name), store, pace)
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", width)
     _finish(query)
     return table.read()

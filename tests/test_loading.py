@@ -79,6 +79,12 @@ def test_nothing_is_replaced_when_inputs_are_missing(spark, tmp_path):
     assert not (tmp_path / "warehouse").exists()
 
 
+def test_a_parquet_table_without_a_column_is_refused(spark, extract, tmp_path):
+    frame(spark, "students", [student("A")]).drop("gender").write.parquet(str(tmp_path / "students.parquet"))
+    with pytest.raises(MissingInputError, match="lacks the columns gender"):
+        ingest_tables(spark, [tmp_path, extract])
+
+
 def test_the_validation_report_describes_every_check_with_at_most_five_examples(spark, tmp_path):
     lines = [enrollment("A", order, term_gpa=4.5) for order in range(1, 15, 2)]
     validate_tables(spark, deliver(tmp_path, terms=TERMS, students=[student("A")], enrollments=lines), str(tmp_path))

@@ -78,6 +78,12 @@ def test_one_class_has_no_ranking_metrics(spark, label):
     assert (found["roc_auc"], found["average_precision"], found["f1_score"]) == (None, None, 0)
 
 
+def test_binned_ranking_metrics_turn_exact_when_scores_crowd_into_one_bin(spark):
+    crowded = scored(spark, [0, 0, 1, 1], 0.7 + np.arange(1, 5) * 1e-9).selectExpr("*", "'all' AS scope")
+    assert metrics.approximate_ranking_metrics(crowded, "p", "scope", max_error=1).first()[1:] == (4, 2, 0.5, 0.5)
+    assert metrics.approximate_ranking_metrics(crowded, "p", "scope").first()[1:] == (4, 2, 1, 1)
+
+
 def test_a_probability_on_a_threshold_is_predicted_positive(spark):
     sweep = metrics.sweep_thresholds(scored(spark, [1] * 101, np.arange(101) / 100), "p")
     assert values(sweep, "threshold_pct", "tp") == [(pct, 101 - pct) for pct in range(101)]
