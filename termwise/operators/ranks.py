@@ -1,22 +1,23 @@
 """Exact order statistics without sorting a group in one task.
 
-Rows are first counted per distinct value. The number line is cut into narrow ranges, running totals are taken within
-each range, and the totals of the lower ranges are added. Only the one-row-per-range summary of a group is ever in a
-single task. Ranges depend on the value alone, so a recomputed partition lands where it did before.
+Rows are first counted per distinct value, which disposes of hot values. A sample of those values cuts the number line
+into ranges that hold about equally many. Running totals are taken within each range, and the totals of the lower
+ranges are added. Only the one-row-per-range summary of a group is ever in a single task.
 """
 
+import math
 from collections.abc import Sequence
 from fractions import Fraction
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 
 from termwise.functions.expressions import literal, named, stack
-from termwise.session import shuffle_partitions
+from termwise.session import collect_at_most, materialized
 
-# Ranges per unit of log(1 + |value|): plenty for each shuffle partition, within limits that bound the summary.
-_RANGES_PER_PARTITION = 128
-_MIN_RANGES = 1_024
-_MAX_RANGES = 1_048_576
+VALUES_PER_RANGE = 20_000
+MAX_RANGES = 100_000
+_SAMPLED_PER_RANGE = 8
 
 # Rank error of the approximate quantiles, as a share of the rows.
 SKETCH_RANK_ERROR = 0.0002
@@ -33,15 +34,25 @@ def value_counts(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
     return as_measures(rows, measures).groupBy("measure", "value").agg(*named(n="count(*)"))
 
 
+def _with_value_range(counts: DataFrame, value: str) -> DataFrame:
+    """Add ``value_range``. The cuts are fixed here, so a partition that is recomputed lands where it did before."""
+    n_values = counts.count()
+    n_sampled = min(n_values // VALUES_PER_RANGE, MAX_RANGES) * _SAMPLED_PER_RANGE
+    cuts = {-math.inf, 0.0, math.inf}
+    if n_sampled:
+        sample = counts.select(value).sample(min(1.0, n_sampled / n_values), seed=0)
+        drawn = sorted(one for (one,) in collect_at_most(sample, 2 * n_sampled + 1_000, "sampled values"))
+        cuts.update(drawn[::_SAMPLED_PER_RANGE])
+    return Bucketizer(splits=sorted(cuts), inputCol=value, outputCol="value_range").transform(counts)
+
+
 def running_totals(counts: DataFrame, groups: Sequence[str], value: str, weights: Sequence[str]) -> DataFrame:
-    """For each weight ``w``, add its sum over the group's lower values (``w_below``), over those up to and including
-    the row's own (``w_upto``) and over the whole group (``w_total``).
+    """Sum weights along the rising ``value`` within each group.
 
-    ``counts`` must be aggregated so that only a few rows share a value.
+    For each weight ``w`` this adds its sum over the values up to and including the row's own (``w_upto``), over that
+    value alone (``w_tied``) and over the group (``w_total``). Only a few rows of a group may share a value.
     """
-    resolution = min(max(_RANGES_PER_PARTITION * shuffle_partitions(counts.sparkSession), _MIN_RANGES), _MAX_RANGES)
-    value_range = f"floor(signum({value}) * log1p(abs({value})) * {resolution})"
-    placed = counts.selectExpr("*", f"{value_range} AS value_range")
+    placed = _with_value_range(materialized(counts), value)
 
     in_group = f"PARTITION BY {', '.join(groups)} ORDER BY value_range ROWS BETWEEN UNBOUNDED PRECEDING AND"
     ranges = placed.groupBy(*groups, "value_range").agg(*named(**{w: f"sum({w})" for w in weights}))
@@ -60,13 +71,13 @@ def running_totals(counts: DataFrame, groups: Sequence[str], value: str, weights
         *(f"max({w}_in_group) OVER ({in_range} UNBOUNDED PRECEDING) AS {w}_total" for w in weights),
         *(f"sum({w}) OVER ({in_range} CURRENT ROW) AS {w}_tied" for w in weights),
     )
-    return totals.where(f"{value} IS NOT NULL").selectExpr("*", *(f"{w}_upto - {w}_tied AS {w}_below" for w in weights))
+    return totals.where(f"{value} IS NOT NULL")
 
 
 def with_centered_rank(counts: DataFrame, groups: Sequence[str], value: str, name: str) -> DataFrame:
     """Add the value's rank among the group's ``n`` rows, less the mean rank. Ties share their mean rank."""
     totals = running_totals(counts, groups, value, ["n"])
-    return totals.selectExpr(*counts.columns, f"(n_below + n_upto - n_total) / 2 AS {name}")
+    return totals.selectExpr(*counts.columns, f"n_upto - (n_tied + n_total) / 2 AS {name}")
 
 
 def exact_quantiles(counts: DataFrame, levels: Sequence[Fraction]) -> DataFrame:

@@ -73,7 +73,7 @@ def model_rank_agreement(spark: SparkSession, source: Source) -> DataFrame:
 
     # A calibrated score is a function of the raw one, so these pairs are as distinct as either score is.
     per_model = [(literal(models[prefix].version), *view) for prefix, view in views.items()]
-    pairs = materialized(
+    pairs = (
         ranked.selectExpr(stack(per_model, ["model_version", "raw", "calibrated", "same_band"]), "serving_rank")
         .groupBy("model_version", "raw", "calibrated")
         .agg(

@@ -43,6 +43,7 @@ def _enrollments() -> list[dict]:
         enrollment("REDELIVERED", 5, credits_attempted=0, received_at=LAST_SECOND_OF_A_MONTH),
         enrollment("REDELIVERED", 5, term_gpa=1.5, received_at=FIRST_SECOND_OF_A_MONTH),
         enrollment("REDELIVERED", 6, persisted_next_term=2, censored_flag=None),
+        *(enrollment("HUGE", 1, term_id=term_id) for term_id in ("1999FA", "1999FA", "1999SP", "2026SU", None, None)),
         enrollment(None, 7, persisted_next_term=1),
         enrollment(None, 7),
         enrollment(None, 8),

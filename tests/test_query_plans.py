@@ -40,9 +40,10 @@ def test_scoring_from_the_extract_takes_three_shuffles_one_window_and_no_python(
 
 
 @pytest.mark.parametrize("name", ["subgroup_metrics", "calibration_curve", "risk_thresholds", "ks_train_test"])
-def test_exact_ranks_read_and_score_the_rows_once(final_plan, small_sample, name):
+def test_exact_ranks_score_the_rows_once_and_sort_values_only_within_ranges(final_plan, small_sample, name):
     plan = final_plan(name, small_sample)
-    assert len(scans(plan, "enrollments")) == plan.count("SortMergeJoin") == 1
+    assert not scans(plan, "enrollments")
+    assert all("value_range" in window for window in re.findall(r"windowspecdefinition\(.*?specifiedwindowframe", plan))
 
 
 def test_a_job_on_stored_features_reads_only_its_terms_and_columns(spark, final_plan, small_sample, tmp_path):
@@ -54,7 +55,7 @@ def test_a_job_on_stored_features_reads_only_its_terms_and_columns(spark, final_
 
 
 def test_trees_and_request_bodies_are_evaluated_once(final_plan, small_sample):
-    assert final_plan("model_comparison", small_sample).count("ArrowEvalPython") == 1
+    assert final_plan("score_saved_ensemble", small_sample).count("ArrowEvalPython") == 1
     assert final_plan("record_validation", small_sample).count("parseJson") == 1
 
 

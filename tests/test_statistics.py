@@ -15,6 +15,12 @@ def scored(spark, labels, probabilities):
     return local_table(spark, zip(map(int, labels), map(float, probabilities)), f"{LABEL} int, p double")
 
 
+@pytest.fixture(autouse=True)
+def many_ranges(monkeypatch):
+    """Spread even these few values over many ranges."""
+    monkeypatch.setattr(ranks, "VALUES_PER_RANGE", 8)
+
+
 @pytest.fixture(scope="module")
 def tied_scores():
     """Labels and probabilities of which a third are one value, and others crowd into a millionth."""
@@ -30,8 +36,19 @@ def test_running_totals_span_signs_magnitudes_and_null_groups(spark):
     counts = local_table(
         spark, [(group, x, 2) for group in ("a", None) for x in numbers], "g string, x double, n bigint"
     )
-    totals = values(ranks.running_totals(counts, ["g"], "x", ["n"]), "g", "x", "n_below", "n_upto", "n_total")
-    assert totals == [(group, x, 2 * no, 2 * no + 2, 16) for group in (None, "a") for no, x in enumerate(numbers)]
+    totals = values(ranks.running_totals(counts, ["g"], "x", ["n"]), "g", "x", "n_tied", "n_upto", "n_total")
+    assert totals == [(group, x, 2, 2 * no + 2, 16) for group in (None, "a") for no, x in enumerate(numbers)]
+
+
+def test_values_crowded_into_a_tiny_interval_are_still_spread_over_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    counts = session.range(4_000).selectExpr("'a' AS g", "0.5D + id * 1e-15 AS x", "1L AS n")
+    tasks = ranks.running_totals(counts, ["g"], "x", ["n"]).selectExpr(
+        "spark_partition_id() AS task", "n_upto"
+    ).collect()
+    assert sorted(row.n_upto for row in tasks) == list(range(1, 4_001))
+    assert max(np.bincount([row.task for row in tasks])) < 1_000
 
 
 @pytest.mark.parametrize("size", [1, 2, 11, 600])
