@@ -1,14 +1,15 @@
 -- The 0/1 inputs of the newest thousand logged rows against the train split.
 -- uses: input_values, logged_values
 WITH trained AS (
-    SELECT feature, input_no, avg(number) AS e, count(*) AS n_reference_rows
-    FROM input_values
-    WHERE term_order <= 12 AND persisted_next_term IS NOT NULL AND feature SIMILAR TO '.*_(flag|numeric)'
+    SELECT feature, input_no, avg(number) AS e, count(number) AS n_reference_rows
+    FROM model_inputs
+    LEFT JOIN (FROM input_values WHERE term_order <= 12 AND persisted_next_term IS NOT NULL) USING (feature, input_no)
+    WHERE feature SIMILAR TO '.*_(flag|numeric)'
     GROUP BY ALL
 ), newest AS (
-    SELECT feature, avg((number >= 0.5)::INT) AS a, count(*) AS n_current_rows
-    FROM logged_values
-    WHERE id IN (SELECT id FROM prediction_log ORDER BY id DESC LIMIT 1000)
+    SELECT feature, avg((number >= 0.5)::INT) AS a, count(id) AS n_current_rows
+    FROM model_inputs
+    LEFT JOIN (FROM logged_values QUALIFY dense_rank() OVER (ORDER BY id DESC) <= 1000) USING (feature)
     GROUP BY ALL
 ), measured AS (
     SELECT *, [[greatest(a, 1e-4), greatest(e, 1e-4)], [greatest(1 - a, 1e-4), greatest(1 - e, 1e-4)]] AS bins,

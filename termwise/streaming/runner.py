@@ -4,13 +4,13 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
 
-from termwise.session import setting, shuffle_partitions
+from termwise.session import local_table, setting, shuffle_partitions
+from termwise.sources import files
 from termwise.sources.warehouse import Batch, Warehouse
 
-# Running totals hold a few counters per day, and every state partition costs a file per batch.
-MAX_STATE_PARTITIONS = 4
+# The only state kept is running totals, a few counters per day, and every state partition costs a file per batch.
+STATE_PARTITIONS = 4
 
 _ADAPTIVE = "spark.sql.adaptive.enabled"
 
@@ -26,46 +26,43 @@ class Pace:
 CATCH_UP = Pace()
 
 
-def _start(
-    stream: DataFrame, mode: str, checkpoint: str, on_batch: Callable[[DataFrame, Batch], None], pace: Pace
-) -> StreamingQuery:
-    adaptive = stream.sparkSession.conf.get(_ADAPTIVE)
+def for_each_batch(
+    stream: DataFrame,
+    warehouse: Warehouse,
+    name: str,
+    on_batch: Callable[[DataFrame, Batch], None],
+    pace: Pace,
+    mode: str = "append",
+) -> None:
+    """Pass every micro-batch to ``on_batch``, which has to cope with the last one coming again after a restart.
+
+    If no file has ever arrived it gets one empty batch, so that the stream's output exists all the same.
+    """
+    spark, checkpoint = warehouse.spark, warehouse.checkpoint(name)
+    adaptive, width = spark.conf.get(_ADAPTIVE), shuffle_partitions(spark)
 
     def handle(rows: DataFrame, number: int) -> None:
-        batch = Batch(rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId"), number)
         # Spark turns adaptive execution off for a stream, but what happens to a batch is ordinary batch work.
         with setting(rows.sparkSession, _ADAPTIVE, adaptive):
-            on_batch(rows, batch)
-
-    writer = stream.writeStream.foreachBatch(handle).outputMode(mode).option("checkpointLocation", checkpoint)
-    return (writer.trigger(processingTime=pace.every) if pace.every else writer.trigger(availableNow=True)).start()
+            on_batch(rows, Batch(spark.sparkContext.getLocalProperty("sql.streaming.queryId"), number))
 
-
-def _finish(query: StreamingQuery) -> None:
+    trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
+    writer = stream.writeStream.foreachBatch(handle).outputMode(mode).trigger(**trigger)
+    # A stream takes its number of state partitions from this setting, at the moment it starts.
+    with setting(spark, "spark.sql.shuffle.partitions", width if mode == "append" else STATE_PARTITIONS):
+        query = writer.start(checkpointLocation=checkpoint)
     try:
         query.awaitTermination()
     finally:
         query.stop()
-
-
-def for_each_batch(
-    stream: DataFrame, warehouse: Warehouse, name: str, on_batch: Callable[[DataFrame, Batch], None], pace: Pace
-) -> None:
-    """Pass every micro-batch to ``on_batch``, which has to cope with the last one coming again after a restart."""
-    _finish(_start(stream, "append", warehouse.checkpoint(name), on_batch, pace))
+    if not files.last_name_matching(spark, f"{checkpoint}/commits/[0-9]*"):
+        on_batch(local_table(spark, [], stream.schema), Batch("no-input", 0))
 
 
 def keep_totals(
     totals: DataFrame, warehouse: Warehouse, name: str, pace: Pace, present: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
     """Run a streaming aggregate whose state grows with time only, and keep ``present(totals)`` stored as a table."""
-    spark, table = warehouse.spark, warehouse.table(name)
-
-    def store(rows: DataFrame, _: Batch) -> None:
-        table.replace(present(rows))
-
-    # A stream takes its number of state partitions from this setting, at the moment it starts.
-    with setting(spark, "spark.sql.shuffle.partitions", min(shuffle_partitions(spark), MAX_STATE_PARTITIONS)):
-        query = _start(totals, "complete", warehouse.checkpoint(name), store, pace)
-    _finish(query)
+    table = warehouse.table(name)
+    for_each_batch(totals, warehouse, name, lambda rows, _: table.replace(present(rows)), pace, mode="complete")
     return table.read()

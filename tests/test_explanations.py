@@ -12,10 +12,11 @@ from termwise.models import explain
 from termwise.models.saved import BOOSTED, FOREST, LOGISTIC, LogisticMember, Predictor, TreeMember, Weight
 from termwise.models.scoring import with_raw_scores
 from termwise.plans.explanation.contributions import explain_boosted, explain_ensemble, explain_forest
-from termwise.schema import MODEL_INPUTS
+from termwise.schema import MODEL_INPUTS, TABLES
 from termwise.session import local_table
 from tests.support.compare import expected
 
+NODE_COLUMNS = list(TABLES["model_nodes"])[2:]
 INPUTS = ("term_gpa", "term_number", "financial_aid_flag", "program")
 SCHEMA = "term_gpa double, term_number int, financial_aid_flag int, program string"
 ROWS = [(2.0, 1, 0, "Biology"), (3.0, 5, 1, "Business"), (3.9, 3, 1, "unseen"), (0.5, 9, 0, "Business")]
@@ -66,8 +67,7 @@ def as_member(kind):
 
     for tree_no, tree in enumerate(TREES):
         add(tree_no, 0, tree)
-    columns = "tree_no node_no feature category threshold left_no right_no leaf_value n_rows".split()
-    return TreeMember(kind, pd.DataFrame(nodes[::-1], columns=columns))
+    return TreeMember(kind, pd.DataFrame(nodes[::-1], columns=NODE_COLUMNS))
 
 
 def shapley(players, worth):
@@ -144,6 +144,17 @@ def test_every_kind_of_model_adds_up_on_the_scale_it_declares(spark, kinds):
     assert {(row.score_scale, row.is_additive) for row in checked} == {(explainer.scale, True)}
 
 
+def test_a_tree_of_any_depth_sends_each_row_to_its_leaf(spark):
+    depth, nodes = 20, []
+    for level in range(depth):
+        nodes.append((0, 2 * level, "term_number", "", level, 2 * level + 1, 2 * level + 2, 0.0, depth - level + 1))
+        nodes.append((0, 2 * level + 1, "", "", 0.0, -1, -1, level / depth, 1))
+    nodes.append((0, 2 * depth, "", "", 0.0, -1, -1, 1.0, 1))
+    staircase = Predictor({FOREST: TreeMember(FOREST, pd.DataFrame(nodes, columns=NODE_COLUMNS))})
+    scored = with_raw_scores(spark.range(depth + 1).toDF("term_number"), {"": staircase}).collect()
+    assert {row.term_number: row.raw_probability for row in scored} == {no: no / depth for no in range(depth + 1)}
+
+
 def test_tied_factors_keep_the_order_of_the_inputs(spark):
     contributions = [0.0] * 17 + [-0.5, 0.00001, 0.5, 0.0]
     ranked = explain.with_top_factors(

@@ -5,7 +5,7 @@ from datetime import date
 
 import pytest
 
-from termwise.functions import bands, expressions, numeric
+from termwise.functions import bands, bits, expressions, numeric
 from termwise.functions.expressions import literal
 from termwise.schema import PROGRAMS
 from tests.support.awkward import QUOTED_PROGRAM
@@ -31,6 +31,13 @@ def test_names_where_ignores_null_conditions_and_sorts(evaluate):
     assert evaluate([expressions.names_where({"z": "true", "m": "NULL", "a": "1 < 2", "b": "false"})]) == [["a", "z"]]
 
 
+def test_packed_integers_come_back_unchanged(spark):
+    widths = {"low": 31, "flag": 1, "high": 31}
+    parts = spark.range(1).selectExpr("2147483647 AS low", "false AS flag", "2147483646 AS high")
+    word = parts.selectExpr(f"{bits.pack(widths)} AS word")
+    assert tuple(word.selectExpr(*bits.unpack("word", widths).values()).first()) == (2**31 - 1, 0, 2**31 - 2)
+
+
 def test_ratios_survive_a_zero_denominator(evaluate):
     assert evaluate([numeric.ratio("1", "0"), numeric.ratio_or_zero("1", "0"), numeric.ratio("1", "4")]) == [
         None, 0, 0.25

@@ -8,7 +8,7 @@ from termwise.operators.requests import checked_records, outcomes
 from termwise.plans.serving.requests import score_and_log_requests
 from termwise.schema import MODEL_INPUTS
 from termwise.sources.warehouse import Warehouse
-from tests.support.rows import deliver, frame, record, request, values
+from tests.support.rows import deliver, frame, read_rows, record, request, values
 
 VALID = json.dumps(record())
 
@@ -90,6 +90,13 @@ def test_answers_are_logged_after_earlier_rows_and_rejections_are_kept(spark, so
     assert (rejected.status, [entry.record_no for entry in rejected.invalid_records]) == ("invalid_record", [2])
 
 
+@pytest.mark.parametrize("model_type, scale", [("boosted_trees", "log_odds"), ("ensemble", "probability")])
+def test_any_type_of_model_can_serve_requests(spark, source, small_sample, tmp_path, model_type, scale):
+    versions = [row for row in read_rows(small_sample, "model_versions") if row["model_type"] == model_type]
+    answers = score_and_log_requests(spark, [deliver(tmp_path, model_versions=versions), *source]).collect()
+    assert [(row.score_scale, len(row.top_contributing_factors)) for row in answers] == [(scale, 5)] * 3
+
+
 def test_a_log_that_cannot_be_written_does_not_fail_scoring(spark, source, tmp_path, caplog):
     (tmp_path / "prediction_log").write_text("a file where the log's folder should be")
     assert score_and_log_requests(spark, source, str(tmp_path)).count() == 3

@@ -52,6 +52,12 @@ def test_a_stream_that_stops_mid_batch_neither_loses_nor_doubles(
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
+@pytest.mark.parametrize("name", ["stream_recent_drift", "stream_risk_mix", "stream_score_log"])
+def test_a_stream_has_an_output_before_any_file_arrives(spark, empty_sample, tmp_path, name):
+    (tmp_path / f"{FOLLOWED_TABLES[name]}.parquet").mkdir()
+    assert_same_rows(JOBS[name](spark, [tmp_path, empty_sample]), expected(name, empty_sample))
+
+
 def test_a_monitor_follows_the_log_that_the_scorer_writes(spark, small_sample, tmp_path):
     store = Warehouse(spark, str(tmp_path / "warehouse"))
     retried = request(record())

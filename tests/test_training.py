@@ -7,6 +7,7 @@ from datetime import UTC, datetime
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.sql import functions as F
 
 from termwise.errors import NoModelError, TrainingError
 from termwise.models import tuning
@@ -95,6 +96,12 @@ def test_trees_learn_a_rule_from_train_terms_only(spark, tmp_path, job):
     assert roc_auc(scored.toArrow().to_pandas(), "probability") == 0
 
 
+def test_a_fit_depends_on_neither_partitioning_nor_later_labels(training):
+    relabelled = training.rows.withColumn(LABEL, F.expr(f"if(data_split = 'train', {LABEL}, 1 - {LABEL})"))
+    members = {"before": fit(training, FOREST), "after": fit(TrainingSet.of(relabelled.repartition(5)), FOREST)}
+    assert with_probabilities(training.rows, members).where("before != after").count() == 0
+
+
 def test_demographics_never_reach_a_learner(training):
     assert not set(DEMOGRAPHICS) & set(training.rows.columns)
 
