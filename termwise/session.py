@@ -17,12 +17,16 @@ from pyspark.sql.types import StructType
 from termwise.errors import TermwiseError, TooLargeError
 from termwise.sources import files
 
+_DEFAULT_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. Sizing is left to ``spark-submit`` or to ``settings``."""
-    builder = SparkSession.builder.appName("termwise").config(
-        map={"spark.ui.enabled": "false", "spark.sql.session.timeZone": "UTC", **(settings or {})}
-    )
+    builder = SparkSession.builder.appName("termwise").config(map={**_DEFAULT_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
