@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termwise.errors import MissingInputError
-from termwise.functions.expressions import array_of, literal
+from termwise.functions.expressions import category_of, literal
 from termwise.functions.numeric import sigmoid
 from termwise.models import kernels
 from termwise.models.saved import ENSEMBLE, FOREST, LOGISTIC, InputColumn, Predictor
@@ -108,7 +108,7 @@ def per_input(explained: DataFrame) -> DataFrame:
     """One row per explained row and input, with its ``feature`` and ``contribution``."""
     # The array is never empty. The outer form only spares Spark computing it again to test that.
     exploded = explained.selectExpr("*", "posexplode_outer(contributions) AS (pos, contribution)")
-    return exploded.selectExpr("*", f"{array_of(MODEL_INPUTS)}[pos] AS feature").drop("pos", "contributions")
+    return exploded.selectExpr("*", f"{category_of('pos', MODEL_INPUTS)} AS feature").drop("pos", "contributions")
 
 
 def _largest_first(values: Sequence[str]) -> str:
@@ -120,16 +120,10 @@ def _largest_first(values: Sequence[str]) -> str:
 def with_top_factors(explained: DataFrame, count: int = TOP_FACTORS, decimals: int | None = None) -> DataFrame:
     """Add ``factors``: the weightiest inputs as ``(feature, contribution, direction)``, ranked before any rounding."""
     ranking = _largest_first([f"contributions[{pos}]" for pos in range(len(MODEL_INPUTS))])
-
-    def factor(entry: str) -> str:
-        shown = f"{entry}.value" if decimals is None else f"bround({entry}.value, {decimals})"
-        direction = f"if({entry}.value > 0, 'increases_persistence_likelihood', 'increases_risk')"
-        name = f"{array_of(MODEL_INPUTS)}[{entry}.pos]"
-        return f"struct({name} AS feature, {shown} AS contribution, {direction} AS direction)"
-
-    factors = ", ".join(factor(f"ranking[{rank}]") for rank in range(min(count, len(MODEL_INPUTS))))
-    ranked = explained.selectExpr("*", f"{ranking} AS ranking")
-    return ranked.selectExpr(*explained.columns, f"array({factors}) AS factors")
+    shown = "entry.value" if decimals is None else f"bround(entry.value, {decimals})"
+    factor = f"""struct({category_of("entry.pos", MODEL_INPUTS)} AS feature, {shown} AS contribution,
+        if(entry.value > 0, 'increases_persistence_likelihood', 'increases_risk') AS direction)"""
+    return explained.selectExpr("*", f"transform(slice({ranking}, 1, {count}), entry -> {factor}) AS factors")
 
 
 def importance(explained: DataFrame) -> DataFrame:
@@ -140,7 +134,7 @@ def importance(explained: DataFrame) -> DataFrame:
         .where("n_rows > 0")
         .selectExpr(f"posexplode({_largest_first(MODEL_INPUTS)}) AS (place, entry)", "n_rows")
         .selectExpr(
-            f"{array_of(MODEL_INPUTS)}[entry.pos] AS feature",
+            f"{category_of('entry.pos', MODEL_INPUTS)} AS feature",
             "entry.value AS mean_abs_contribution",
             "place + 1 AS importance_rank",
             "n_rows",

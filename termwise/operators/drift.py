@@ -160,7 +160,11 @@ class Binning:
                 per_bin="map_from_entries(collect_list(struct(coalesce(bin_no, -1), n_values)))",
             )
         )
-        bins = per_slot.join(F.broadcast(self._bins), "slot") if groups else with_figures(self._bins, per_slot, "slot")
+        if groups:
+            bins = per_slot.join(F.broadcast(self._bins), "slot")
+        else:
+            # Held in one partition, these few rows need no further shuffle.
+            bins = with_figures(self._bins.coalesce(1), per_slot, "slot")
         shares = bins.fillna(0, ["n_current_rows", "n_values"]).selectExpr(
             "*", "coalesce(per_bin[bin_no], 0L) AS n_in_bin", f"{ratio('n_in_bin', 'n_values')} AS actual_share"
         )

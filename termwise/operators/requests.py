@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from termwise.functions.expressions import literal, named, names_where, one_of
+from termwise.functions.expressions import columns, literal, named, names_where, one_of
 from termwise.functions.text import json_document, json_number, json_number_or_quoted, json_string
 from termwise.schema import ENTRY_TYPES, INTENSITIES, PROGRAMS
 
@@ -18,6 +18,11 @@ MAX_BATCH_RECORDS = 500
 
 _REQUEST = ("request_id", "received_at", "caller", "endpoint")
 _STARTS_AN_OBJECT = literal(r"\A\s*\{")
+_STATUS = f"""CASE WHEN ({one_of("endpoint", [SINGLE_ENDPOINT, BATCH_ENDPOINT])}) IS NOT TRUE THEN 'unknown_endpoint'
+    WHEN n_records IS NULL THEN 'malformed'
+    WHEN n_records = 0 OR n_records > {MAX_BATCH_RECORDS} THEN 'bad_size'
+    WHEN n_invalid > 0 THEN 'invalid_record'
+    ELSE 'accepted' END"""
 
 
 @dataclass(frozen=True)
@@ -84,12 +89,18 @@ def _raw_records(requests: DataFrame) -> DataFrame:
         WHEN endpoint = {literal(SINGLE_ENDPOINT)} THEN array(document)
         WHEN endpoint = {literal(BATCH_ENDPOINT)} THEN try_variant_get(document, '$.records', 'array<variant>') END"""
     record_type = ", ".join(f"{name}: variant" for name in _ALL_FIELDS)
-    return (
-        requests.selectExpr(*_REQUEST, f"if(body RLIKE {_STARTS_AN_OBJECT}, {json_document('body')}, NULL) AS document")
-        .selectExpr(*_REQUEST, f"{records} AS records")
-        .selectExpr(*_REQUEST, "records", "array_size(records) AS n_records")
-        .selectExpr(*_REQUEST, "n_records", "posexplode_outer(records) AS (pos, record)")
-        .selectExpr(*_REQUEST, "n_records", "pos + 1 AS record_no", f"try_cast(record AS struct<{record_type}>) AS raw")
+    exploded = (
+        requests.selectExpr("*", f"if(body RLIKE {_STARTS_AN_OBJECT}, {json_document('body')}, NULL) AS document")
+        .selectExpr("*", f"{records} AS records")
+        .selectExpr("*", "array_size(records) AS n_records")
+        .selectExpr("*", "posexplode_outer(records) AS (pos, record)")
+    )
+    return exploded.selectExpr(
+        *_REQUEST,
+        "if(pos > 0, NULL, body) AS body",
+        "n_records",
+        "pos + 1 AS record_no",
+        f"try_cast(record AS struct<{record_type}>) AS raw",
     )
 
 
@@ -110,7 +121,7 @@ def checked_records(requests: DataFrame) -> DataFrame:
     """One row per record of each distinct request: ``record_no`` from 1, the field values and the ``bad_fields``.
 
     A request without records keeps one row with a null ``record_no``. Its ``n_records`` is 0 for an empty batch, and
-    null if the endpoint or the body is unusable.
+    null if the endpoint or the body is unusable. Only a request's first row carries its ``body``.
     """
     faults = {name: f"({field.allows(name)}) IS NOT TRUE" for name, field in RECORD_FIELDS.items()}
     faults["record_id"] = "record_id IS NULL AND raw.record_id IS NOT NULL AND NOT is_variant_null(raw.record_id)"
@@ -118,30 +129,27 @@ def checked_records(requests: DataFrame) -> DataFrame:
     return typed.selectExpr("*", f"if(record_no IS NULL, array(), {names_where(faults)}) AS bad_fields").drop("raw")
 
 
-def _status() -> str:
-    return f"""CASE WHEN ({one_of("endpoint", [SINGLE_ENDPOINT, BATCH_ENDPOINT])}) IS NOT TRUE THEN 'unknown_endpoint'
-                    WHEN n_records IS NULL THEN 'malformed'
-                    WHEN n_records = 0 OR n_records > {MAX_BATCH_RECORDS} THEN 'bad_size'
-                    WHEN n_invalid > 0 THEN 'invalid_record'
-                    ELSE 'accepted' END"""
-
-
 def outcomes(records: DataFrame) -> DataFrame:
-    """From :func:`checked_records`, one row per request with its ``status`` and its ``invalid_records``."""
+    """From :func:`checked_records`, one row per request with its ``status``.
+
+    A rejected request also has its ``invalid_records`` and its ``body``, so that it can be fixed and sent again.
+    """
     invalid = "collect_list(if(size(bad_fields) > 0, struct(record_no, bad_fields), NULL))"
     requests = records.groupBy(*_REQUEST, "n_records").agg(
         *named(
             n_invalid="if(n_records IS NULL, NULL, int(count_if(size(bad_fields) > 0)))",
             invalid_records=f"sort_array({invalid})",
+            body="max(body)",
         )
     )
-    return requests.selectExpr(*_REQUEST, f"{_status()} AS status", "n_records", "n_invalid", "invalid_records")
+    judged = requests.selectExpr("*", f"{_STATUS} AS status")
+    return judged.withColumns(columns(body="if(status = 'accepted', NULL, body)"))
 
 
 def accepted_records(records: DataFrame) -> DataFrame:
     """From :func:`checked_records`, the records to score, as model inputs. One bad record rejects its whole batch."""
     judged = records.selectExpr("*", "count_if(size(bad_fields) > 0) OVER (PARTITION BY request_id) AS n_invalid")
-    return judged.where(f"{_status()} = 'accepted'").selectExpr(
+    return judged.where(f"{_STATUS} = 'accepted'").selectExpr(
         "request_id",
         "record_no",
         *(name for name in _ALL_FIELDS if name != "enrollment_intensity"),

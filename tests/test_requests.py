@@ -88,6 +88,7 @@ def test_answers_are_logged_after_earlier_rows_and_rejections_are_kept(spark, so
     assert {tuple(json.loads(row.features)) for row in log} == {MODEL_INPUTS}
     (rejected,) = store.table("rejected_requests").read().collect()
     assert (rejected.status, [entry.record_no for entry in rejected.invalid_records]) == ("invalid_record", [2])
+    assert json.loads(rejected.body) == {"records": [record(), {}]}
 
 
 @pytest.mark.parametrize("model_type, scale", [("boosted_trees", "log_odds"), ("ensemble", "probability")])
