@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from termwise.functions.expressions import literal, named, names_where, stack
 from termwise.functions.numeric import TIE_DECIMALS, ratio, rounded
+from termwise.models.saved import SavedModel
 from termwise.models.scoring import by_prefix, with_scores_of_each
 from termwise.operators.keys import lookup_join, with_figures
 from termwise.operators.metrics import overall_metrics
@@ -47,14 +48,11 @@ def model_comparison(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def model_rank_agreement(spark: SparkSession, source: Source) -> DataFrame:
-    """Measure how closely each saved model ranks and bands the test terms like the serving model.
+def _score_pairs(rows: DataFrame, models: dict[str, SavedModel]) -> DataFrame:
+    """Per model and distinct raw and calibrated score: its rows, and their ranks under the last model.
 
-    Correlations are Spearman's, with mean ranks for ties. That between a model's raw and calibrated probability
-    confirms that calibration keeps the order.
+    A calibrated score is a function of the raw one, so hardly any pairs share a raw score.
     """
-    campus = Campus(spark, source)
-    models = by_prefix(campus.models.every_model())
     serving = list(models)[-1]
     views = {
         prefix: {
@@ -64,41 +62,57 @@ def model_rank_agreement(spark: SparkSession, source: Source) -> DataFrame:
         }
         for prefix in models
     }
-    scored = with_scores_of_each(campus.labelled("test"), models)
+    scored = with_scores_of_each(rows, models)
     scores = materialized(scored.select(*(column for view in views.values() for column in named(**view))))
 
     serving_score = f"{serving}calibrated"
     serving_ranks = with_centered_rank(value_counts(scores, [serving_score]), ["measure"], "value", "serving_rank")
     ranked = lookup_join(scores, serving_ranks.selectExpr(f"value AS {serving_score}", "serving_rank"), [serving_score])
 
-    # A calibrated score is a function of the raw one, so these pairs are as distinct as either score is.
     per_model = [(literal(models[prefix].version), *view) for prefix, view in views.items()]
-    pairs = (
-        ranked.selectExpr(stack(per_model, ["model_version", "raw", "calibrated", "same_band"]), "serving_rank")
-        .groupBy("model_version", "raw", "calibrated")
-        .agg(
-            *named(
-                n="count(*)",
-                n_same_band="count_if(same_band)",
-                serving_ranks="sum(serving_rank)",
-                serving_squares="sum(serving_rank * serving_rank)",
-            )
+    long_form = ranked.selectExpr(stack(per_model, ["model_version", "raw", "calibrated", "same_band"]), "serving_rank")
+    return long_form.groupBy("model_version", "raw", "calibrated").agg(
+        *named(
+            n="count(*)",
+            n_same_band="count_if(same_band)",
+            serving_ranks="sum(serving_rank)",
+            serving_squares="sum(serving_rank * serving_rank)",
         )
     )
-    for score in ("raw", "calibrated"):
-        pairs = with_centered_rank(pairs, ["model_version"], score, f"{score}_rank")
 
-    def correlation(other_ranks: str, other_squares: str) -> str:
-        spread = f"sqrt(sum(n * calibrated_rank * calibrated_rank) * sum({other_squares}))"
-        return ratio(f"sum(calibrated_rank * {other_ranks})", spread)
 
-    agreement = pairs.groupBy("model_version").agg(
+def _correlation_with(other: str) -> str:
+    """SQL: correlation of the centered calibrated ranks with others, given their sums and sums of squares."""
+    spread = f"sqrt(sum(n * calibrated_rank * calibrated_rank) * sum({other}_squares))"
+    return ratio(f"sum(calibrated_rank * {other}_ranks)", spread)
+
+
+def model_rank_agreement(spark: SparkSession, source: Source) -> DataFrame:
+    """Measure how closely each saved model ranks and bands the test terms like the serving model.
+
+    Correlations are Spearman's, with mean ranks for ties. That between a model's raw and calibrated probability
+    confirms that calibration keeps the order.
+    """
+    campus = Campus(spark, source)
+    models = campus.models.every_model()
+    pairs = _score_pairs(campus.labelled("test"), by_prefix(models))
+    # Regrouping keeps the second ranking balanced even if a flat calibration maps all raw scores to one.
+    per_calibrated = (
+        with_centered_rank(pairs, ["model_version"], "raw", "raw_rank")
+        .groupBy("model_version", "calibrated")
+        .agg(
+            *named(raw_ranks="sum(n * raw_rank)", raw_squares="sum(n * raw_rank * raw_rank)"),
+            *named(**{name: f"sum({name})" for name in ("n", "n_same_band", "serving_ranks", "serving_squares")}),
+        )
+    )
+    ranked = with_centered_rank(per_calibrated, ["model_version"], "calibrated", "calibrated_rank")
+    agreement = ranked.groupBy("model_version").agg(
         *named(
             n_samples="sum(n)",
-            calibration_correlation=correlation("n * raw_rank", "n * raw_rank * raw_rank"),
-            serving_correlation=correlation("serving_ranks", "serving_squares"),
+            calibration_correlation=_correlation_with("raw"),
+            serving_correlation=_correlation_with("serving"),
             same_band_share="sum(n_same_band) / sum(n)",
         )
     )
-    versions = local_table(spark, [(one.version,) for one in models.values()], "model_version string")
+    versions = local_table(spark, [(one.version,) for one in models], "model_version string")
     return with_figures(versions, agreement, "model_version").fillna(0, ["n_samples"])

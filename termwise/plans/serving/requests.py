@@ -35,7 +35,8 @@ def score_and_log_requests(spark: SparkSession, source: Source, warehouse: str |
     """Score and explain the records of all accepted requests with the serving model.
 
     They are appended to the warehouse's ``prediction_log``, and the other requests are kept with their reasons in
-    ``rejected_requests``. Callers get their answers even if the log cannot be written.
+    ``rejected_requests``. Callers get their answers even if the log cannot be written. An ensemble is explained
+    against training rows, so with one in service the source must also have the features or the extract.
     """
     campus, store = Campus(spark, source), Warehouse(spark, warehouse)
     model = campus.serving

@@ -33,12 +33,17 @@ NUMERIC_INPUTS = (
     "financial_aid_flag",
     "prior_term_enrolled_flag",
 )
-FLAG_INPUTS = (
-    "enrollment_intensity_numeric", "advising_contact_flag", "financial_aid_flag", "prior_term_enrolled_flag"
-)
 CATEGORICAL_INPUTS = ("program", "entry_type")
 MODEL_INPUTS = NUMERIC_INPUTS + CATEGORICAL_INPUTS
 
+# The numeric inputs that are 0 or 1.
+FLAG_INPUTS = (
+    "enrollment_intensity_numeric",
+    "advising_contact_flag",
+    "financial_aid_flag",
+    "prior_term_enrolled_flag",
+)
+
 # Kept to audit results group by group; never shown to a model.
 DEMOGRAPHICS = ("age_band", "gender", "first_gen_flag", "distance_from_campus_band")
 

@@ -4,12 +4,12 @@ A model exists once it has its row in ``model_versions``. The greatest version i
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import UTC, datetime, timedelta
 
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from termwise.errors import NoModelError, TooLargeError
@@ -91,7 +91,8 @@ class Registry:
             return self._inputs.table("model_versions")
         return local_table(self._inputs.spark, [], ddl(TABLES["model_versions"]))
 
-    def _rows(self, model_type: str | None = None, first_by=None) -> list[Row]:
+    def _rows(self, model_type: str | None = None, first_by: Callable[[str], Column] | None = None) -> list[Row]:
+        """The version rows of a type: all of them, oldest first, or only the first in the order ``first_by``."""
         versions = self._versions().where(f"model_type = {literal(model_type)}" if model_type else "true")
         if first_by:
             rows = versions.orderBy(first_by("model_version")).take(1)
@@ -165,6 +166,6 @@ def publish(warehouse: Warehouse, model: SavedModel, trained_at: datetime) -> No
     in_parallel(spark, [lambda: store("model_weights", [weights]), lambda: store("model_nodes", nodes)])
 
     baseline = json.dumps(model.baseline.to_document())
-    row = (model.version, model.predictor.model_type, trained_at, logistic.intercept)
-    version_row = (*row, *model.calibration, *model.cutoffs, baseline)
+    identity = (model.version, model.predictor.model_type, trained_at)
+    version_row = (*identity, logistic.intercept, *model.calibration, *model.cutoffs, baseline)
     store("model_versions", [local_table(spark, [version_row], ddl(TABLES["model_versions"]))])
