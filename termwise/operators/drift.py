@@ -26,9 +26,11 @@ from termwise.session import cached, collect_at_most, in_parallel, local_table
 
 BASELINE_BINS = 10
 MIN_SAMPLES = 30
-SHARE_FLOOR = 1e-4
 MAX_CATEGORIES = 10_000
 
+# An empty bin counts as this share, which keeps its logarithm finite.
+SHARE_FLOOR = 1e-4
+
 # The first slot of a version without a baseline; adding a feature number never reaches a real one.
 _NO_SLOT = -1_000_000
 
