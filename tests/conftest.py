@@ -9,7 +9,7 @@ import pytest
 from termwise.schema import TABLES
 from termwise.session import build_session
 from tests.support.awkward import awkward_rows
-from tests.support.rows import deliver, read_rows
+from tests.support.rows import deliver, enrollment, read_rows, student
 
 DELIVERED_TABLES = [name for name in TABLES if name != "features"]
 GROWING_TABLES = ("students", "enrollments", "correction_lines", "score_requests", "prediction_log")
@@ -61,3 +61,22 @@ def empty_sample(small_sample, tmp_path_factory) -> str:
     """The calendar, models and scenarios of the small sample, and no other rows."""
     tables = {name: [] if name in GROWING_TABLES else read_rows(small_sample, name) for name in DELIVERED_TABLES}
     return deliver(tmp_path_factory.mktemp("empty"), **tables)
+
+
+@pytest.fixture(scope="session")
+def tied_sample(small_sample, tmp_path_factory) -> str:
+    """Made-up rows full of ties: the serving model's weights are 0, one calibration is flat and one reversed."""
+    tables = {name: read_rows(small_sample, name) for name in DELIVERED_TABLES if name not in GROWING_TABLES}
+    versions = sorted(tables["model_versions"], key=lambda row: row["model_version"])
+    for row, slope in zip(versions, [0.0, 2.0]):
+        row["calibration_a"] = slope
+    for row in tables["model_weights"]:
+        if row["model_version"] == versions[-1]["model_version"]:
+            row["weight"] = 0.0
+    gpas = {"A": 1.0, "B": 2.0, "C": 2.0}
+    lines = [
+        enrollment(name, order, term_gpa=gpa, persisted_next_term=int(order > 14 or name != "A"))
+        for name, gpa in gpas.items()
+        for order in (1, 13, 15, 20)
+    ]
+    return deliver(tmp_path_factory.mktemp("tied"), **tables, students=list(map(student, gpas)), enrollments=lines)
