@@ -1,11 +1,15 @@
 """The JSON payloads of the prediction log, whose keys change from one model version to the next."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termwise.functions.expressions import array_of, named, one_of
+from termwise.functions.expressions import array_of, literal, named, one_of
 from termwise.functions.text import json_string
+from termwise.operators.keys import top_per_group
 from termwise.schema import CATEGORICAL_INPUTS, MODEL_INPUTS, NUMERIC_INPUTS, ddl
+from termwise.session import collect_at_most
 
 RECENT_ROWS = 1_000
 
@@ -37,8 +41,23 @@ def expand_payloads(log: DataFrame) -> DataFrame:
 
 
 def newest(log: DataFrame, count: int = RECENT_ROWS) -> DataFrame:
-    """The rows with the highest ids. Ids rise with insertion, which the logged times do not."""
-    return log.orderBy(F.desc("id")).limit(count)
+    """The rows with the highest ids. Ids are unique and rise with insertion, which the logged times do not.
+
+    The lowest of these ids is found from that column alone, so the scan of the payloads can skip all older rows.
+    """
+    (cutoff,) = log.select("id").orderBy(F.desc("id")).limit(count).selectExpr("min(id)").first()
+    return log.where(F.col("id") >= cutoff)
+
+
+def newest_per_version(log: DataFrame, versions: Collection[str], count: int = RECENT_ROWS) -> DataFrame:
+    """:func:`newest` for each of the model versions."""
+    ids = log.where(one_of("model_version", versions)).select("model_version", "id")
+    lowest = top_per_group(ids, ["model_version"], "id DESC", count, "age").groupBy("model_version").min("id")
+    recent = [
+        f"(model_version = {literal(version)} AND id >= {cutoff})"
+        for version, cutoff in collect_at_most(lowest, len(versions), "versions")
+    ]
+    return log.where(" OR ".join(recent) or "false")
 
 
 def payload_key_counts(log: DataFrame) -> DataFrame:

@@ -9,7 +9,6 @@ from termwise.functions.expressions import literal, one_of, stack
 from termwise.operators import drift, payloads
 from termwise.operators.distributions import histograms, kolmogorov_smirnov
 from termwise.operators.drift import Baseline
-from termwise.operators.keys import top_per_group
 from termwise.operators.ranks import approximate_quantiles
 from termwise.plans.campus import Campus
 from termwise.schema import NUMERIC_INPUTS
@@ -161,10 +160,7 @@ def monitoring_report(spark: SparkSession, source: Source) -> DataFrame:
     """
     campus = Campus(spark, source)
     baselines = campus.models.baselines()
-    log = campus.inputs.table("prediction_log").where(one_of("model_version", baselines))
-    recent = top_per_group(
-        log.select("id", "model_version", "features"), ["model_version"], "id DESC", payloads.RECENT_ROWS, "age"
-    )
+    recent = payloads.newest_per_version(campus.inputs.table("prediction_log"), baselines)
     binning = drift.Binning(spark, baselines)
     indexed = binning.stability(binning.count(payloads.expand_payloads(recent))).selectExpr(
         "model_version",

@@ -23,7 +23,8 @@ def log_payload_expand(spark: SparkSession, source: Source) -> DataFrame:
 def log_recent(spark: SparkSession, source: Source, recent: int = payloads.RECENT_ROWS) -> DataFrame:
     """The ``recent`` newest predictions, ranked, with the size of the whole log."""
     log = Inputs(spark, source).table("prediction_log")
-    return payloads.expand_payloads(top_rows(log, "id", recent, "recency_rank", descending=True)).select(
+    ranked = top_rows(payloads.newest(log, recent), "id", recent, "recency_rank", descending=True)
+    return payloads.expand_payloads(ranked).select(
         "id",
         "recency_rank",
         "logged_at_utc",

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from termwise.jobs import JOBS
+from termwise.operators import payloads
 from termwise.operators.constraints import latest_enrollments
 from termwise.plans.history.features import feature_table
 from tests.support.rows import CALENDAR, enrollment, frame
@@ -63,3 +64,17 @@ def test_lines_are_reduced_before_they_are_shuffled(spark, capsys):
     latest_enrollments(frame(spark, "enrollments", [enrollment("A", 1), enrollment("A", 1)]), CALENDAR).explain()
     _, before_the_shuffle = capsys.readouterr().out.split("Exchange hashpartitioning(student_id")
     assert "HashAggregate" in before_the_shuffle and "partial_max_by" in before_the_shuffle
+
+
+@pytest.mark.parametrize("name", ["drift_report", "flag_drift_report", "monitoring_report", "log_recent"])
+def test_recent_payloads_are_read_behind_a_pushed_filter_on_id(spark, small_sample, monkeypatch, capsys, name):
+    def explain_and_stop(log):
+        expand(log).explain("formatted")
+        raise InterruptedError
+
+    expand = payloads.expand_payloads
+    monkeypatch.setattr(payloads, "expand_payloads", explain_and_stop)
+    with pytest.raises(InterruptedError):
+        JOBS[name](spark, small_sample)
+    plan = capsys.readouterr().out
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(id,", plan) and "rangepartitioning" not in plan
