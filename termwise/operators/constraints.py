@@ -123,6 +123,17 @@ def latest_enrollments(lines: DataFrame, calendar: Calendar) -> DataFrame:
     return latest.selectExpr(*(f"{restored[name]} AS {name}" if name in restored else name for name in lines.columns))
 
 
+def latest_histories(lines: DataFrame, calendar: Calendar, kept: Sequence[str]) -> DataFrame:
+    """Per student a ``history``: the ``term_order`` and the ``kept`` columns of each :func:`latest_enrollments` row.
+
+    It is one aggregate with one slot per term, so it also runs on a stream, and no student's state can outgrow that.
+    """
+    valid = calendar.with_order(lines.where(_all_hold(column_rules(ENROLLMENT_FIELDS, calendar))))
+    entries = valid.selectExpr("student_id", "term_order", f"struct(line_id, term_order, {', '.join(kept)}) AS entry")
+    slots = ", ".join(f"max(entry) FILTER (WHERE term_order = {term.term_order})" for term in calendar.terms)
+    return entries.groupBy("student_id").agg(*named(history=f"array_compact(array({slots}))"))
+
+
 def load_enrollments(lines: DataFrame, students: DataFrame, calendar: Calendar) -> DataFrame:
     """The loaded line of each student and term, given the loaded ``students``."""
     known = students.select("student_id").hint("merge")

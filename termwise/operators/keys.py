@@ -1,9 +1,8 @@
 """Deduplication, upserts, joins and top-k that stay balanced when one key holds much of the table."""
 
 from collections.abc import Sequence
-from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termwise.functions.expressions import named, one_of
@@ -31,21 +30,24 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], precedence: str = "line_
     return rows.groupBy(*key).agg(*named(**values)).selectExpr(*rows.columns)
 
 
-def apply_changes(
-    base: DataFrame, changes: Sequence[DataFrame], key: Sequence[str], precedence: str | None = None
-) -> DataFrame:
-    """Upsert batches of ``changes`` into ``base``; keys are distinct within each. Null keys match each other.
+def apply_changes(base: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Apply ``changes`` to ``base``, which is read once. Null keys match each other.
 
-    A key's row is the one with the greatest ``precedence``, or else the one from the latest batch. Only the rows of
-    changed keys are regrouped.
+    Besides the columns of ``base``, a change has ``is_deleted`` and a ``change_no``, of which a key's highest counts.
     """
-    rivals = reduce(DataFrame.unionByName, (rows.withColumn("batch_no", F.lit(no)) for no, rows in enumerate(changes)))
-    changed_keys = rivals.selectExpr(*(f"{name} AS changed_{name}" for name in key))
-    is_changed = F.expr(" AND ".join(f"{name} <=> changed_{name}" for name in key))
-    if precedence:
-        rivals = rivals.unionByName(base.join(changed_keys, is_changed, "left_semi"), allowMissingColumns=True)
-    winners = latest_per_key(rivals, key, precedence or "batch_no").drop("batch_no")
-    return base.join(changed_keys, is_changed, "left_anti").unionByName(winners)
+    changed_keys = changes.selectExpr(*(f"{name} AS other_{name}" for name in key))
+    winners = latest_per_key(changes, key, "change_no").where("NOT is_deleted").selectExpr(*base.columns)
+    return base.join(changed_keys, _same_key(key), "left_anti").unionByName(winners)
+
+
+def outranking(rows: DataFrame, others: DataFrame, key: Sequence[str], precedence: str) -> DataFrame:
+    """The rows whose key is not among ``others``, or has a lower ``precedence`` there."""
+    ranks = others.selectExpr(*(f"{name} AS other_{name}" for name in key), f"{precedence} AS other_rank")
+    return rows.join(ranks, _same_key(key) & F.expr(f"other_rank >= {precedence}"), "left_anti")
+
+
+def _same_key(key: Sequence[str]) -> Column:
+    return F.expr(" AND ".join(f"{name} <=> other_{name}" for name in key))
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:

@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from pathlib import Path
 from typing import Any
 
@@ -23,6 +24,8 @@ _DEFAULT_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
+_SCRATCH_SCOPE: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. Sizing is left to ``spark-submit`` or to ``settings``."""
@@ -50,10 +53,23 @@ def setting(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """Make a new folder that every executor can reach. It is removed when the application ends."""
+    """Make a new folder that every executor can reach. It lasts until its scope or else the application ends."""
+    if scope := _SCRATCH_SCOPE.get():
+        return f"{scope}/{uuid.uuid4().hex}"
     return _new_folder(spark, _shared_folder(spark))
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate results that a block writes when it ends. Nothing may read them afterwards."""
+    with files.short_lived_folder(spark, _shared_folder(spark)) as folder:
+        token = _SCRATCH_SCOPE.set(folder)
+        try:
+            yield
+        finally:
+            _SCRATCH_SCOPE.reset(token)
+
+
 def _new_folder(spark: SparkSession, parent: str) -> str:
     folder = f"{parent.rstrip('/')}/termwise-{uuid.uuid4().hex}"
     files.make_temporary_folder(spark, folder)
@@ -120,5 +136,5 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | Str
 def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], Any]], at_once: int = 8) -> list:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(at_once) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]

@@ -7,24 +7,30 @@ in place. A table has one writer at a time.
 
 import json
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from typing import Any, NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from termwise.errors import MissingInputError
-from termwise.operators.keys import apply_changes
-from termwise.session import scratch_folder
+from termwise.operators.keys import apply_changes, outranking
+from termwise.session import local_table, materialized, scratch_folder
 from termwise.sources import files
 
-# Upserts are kept beside the table and folded into it once this many are waiting.
+# Upserts are kept beside the table and folded into the parts that they touch once this many are waiting.
 MAX_PENDING_UPSERTS = 16
 
 # This many appends are merged into one folder, so that a long-running stream does not slow its readers down.
 MAX_SEPARATE_APPENDS = 64
 
 
+def id_range(column: str) -> str:
+    """SQL: the part of a table whose ids rise. A million neighbouring ids share one of at most 1,024 parts."""
+    return f"pmod(shiftright({column}, 20), 1024)"
+
+
 class Batch(NamedTuple):
     """One micro-batch of one stream. A batch that is replayed after a restart has the same identity."""
 
@@ -39,53 +45,78 @@ class Document:
         self.spark = spark
         self.path = path
 
+    def edition(self) -> int:
+        """How often it has been written."""
+        name = files.last_name_matching(self.spark, f"{self.path}/*.json")
+        return int(name.removesuffix(".json")) if name else 0
+
     def read(self) -> Any:
         """The current content, or None if there is none yet."""
-        name = self._current_name()
-        return json.loads(files.read_text(self.spark, f"{self.path}/{name}")) if name else None
+        edition = self.edition()
+        return json.loads(files.read_text(self.spark, self._file(edition))) if edition else None
 
     def write(self, content: Any) -> None:
         """Make ``content`` the current edition."""
-        name = self._current_name()
-        edition = int(name.removesuffix(".json")) + 1 if name else 1
-        files.create_text(self.spark, f"{self.path}/{edition:010d}.json", json.dumps(content, indent=2))
+        files.create_text(self.spark, self._file(self.edition() + 1), json.dumps(content, indent=2))
+
+    def _file(self, edition: int) -> str:
+        return f"{self.path}/{edition:010d}.json"
+
 
-    def _current_name(self) -> str | None:
-        return files.last_name_matching(self.spark, f"{self.path}/*.json")
+def _within(folders: Sequence[str], parts: Collection[str] | None) -> list[str]:
+    """The folders that can hold rows of the named parts."""
+    named = ((folder, unquote(folder.partition("/part=")[2])) for folder in folders)
+    return [folder for folder, part in named if parts is None or not part or part in parts]
 
 
 class Table:
     """A stored table.
 
     Upserts need a ``key``. Of two rows with the same key the one with the greater ``precedence``, a SQL expression,
-    counts; without one, the row written later. ``notes`` are small facts that are committed together with the rows.
+    counts; without one, the row written later. With ``part``, a SQL expression of the key that has few values, each
+    value gets its own folder, and work on some parts leaves the others unread and untouched. ``notes`` are small facts
+    that are committed together with the rows.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = (), precedence: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str] = (),
+        precedence: str | None = None,
+        part: str | None = None,
+    ):
         self.spark = spark
         self.path = path
         self.key = list(key)
         self.precedence = precedence
+        self._part = part and f"coalesce(nullif(string({part}), ''), 'none') AS part"
         self._commits = Document(spark, f"{path}/commits")
 
     def exists(self) -> bool:
         """Whether any write has been completed."""
-        return bool(self._state())
+        return self.edition() > 0
+
+    def edition(self) -> int:
+        """The number of completed writes."""
+        return self._commits.edition()
 
     def notes(self) -> dict[str, Any]:
         """The notes committed so far."""
-        return self._state().get("notes", {})
+        return self._state()["notes"]
 
     def folders(self) -> list[str]:
-        """The plain Parquet folders that make up the table, oldest first."""
-        return [f"{self.path}/{folder}" for folder in self._state().get("folders", [])]
+        """The plain Parquet folders that make up the table, those of pending upserts last."""
+        state = self._state()
+        return [f"{self.path}/{folder}" for folder in state["folders"] + state["upserts"]]
 
     def superseded_folders(self) -> list[str]:
         """Folders of earlier or unfinished writes, which may be expired once no job or stream reads them."""
         written = [
-            f"{self.path}/{kind}/{name}"
+            f"{self.path}/{folder}"
             for kind in ("snapshots", "upserts", "appends")
             for name in files.names_matching(self.spark, f"{self.path}/{kind}/*")
+            for folder in self._leaves(f"{kind}/{name}")
         ]
         return sorted(set(written) - set(self.folders()))
 
@@ -95,75 +126,120 @@ class Table:
 
     def read(self) -> DataFrame:
         """The rows as of now. Later writes do not change what the returned DataFrame gives."""
-        state = self._state()
-        if not state:
-            raise MissingInputError(f"No table has been stored at {self.path}.")
-        schema, folders = StructType.fromJson(state["schema"]), state["folders"]
-        if len(folders) == 1 or not state["key"]:
-            return self._read(folders, schema)
-        base, *upserts = (self._read([folder], schema) for folder in folders)
-        return apply_changes(base, upserts, state["key"], state["precedence"])
+        return self._current(None)
+
+    def read_around(self, rows: DataFrame) -> DataFrame:
+        """At least the stored rows that share a key with one of ``rows``. Other parts are not read."""
+        return self._current(self._parts_of(rows))
+
+    def read_added(self, earlier_folders: Collection[str]) -> DataFrame:
+        """At least every row that was written since the table consisted of ``earlier_folders``."""
+        added = (folder.removeprefix(f"{self.path}/") for folder in self.folders() if folder not in earlier_folders)
+        return self._read(list(added), StructType.fromJson(self._state()["schema"]))
 
     def replace(self, rows: DataFrame, batch: Batch | None = None, notes: Mapping | None = None) -> DataFrame:
         """Make ``rows`` the whole table, and return it as stored."""
         if not self.holds(batch):
-            self._commit([self._write(rows, "snapshots")], rows.schema, batch, notes)
+            self._commit(self._write(rows, "snapshots"), [], rows.schema, batch, notes)
         return self.read()
 
+    def replace_part(self, part: str, rows: DataFrame) -> None:
+        """Make ``rows``, which all belong to it, the whole of one part of a table that takes no upserts."""
+        self._swap([part], rows)
+
     def append(self, rows: DataFrame, batch: Batch | None = None, notes: Mapping | None = None) -> None:
         """Add ``rows``, creating the table if need be. A replayed ``batch`` adds nothing."""
         if self.holds(batch):
             return
         # Streams follow the appended folders, so rows written just before a stop are adopted, not written twice.
-        prefix = f"{batch.stream}-{batch.number}-" if batch else ""
-        folder = (batch and self._finished_append(prefix)) or self._write(rows, "appends", prefix)
-        folders = [*self._state().get("folders", []), folder]
+        prefix = f"{batch.stream}-{batch.number}-{self.edition()}-" if batch else ""
+        added = (batch and self._finished_append(prefix)) or self._write(rows, "appends", prefix)
+        folders = self._state()["folders"] + added
         separate = [name for name in folders if name.startswith("appends/")]
         if len(separate) >= MAX_SEPARATE_APPENDS:
-            folders[-len(separate) :] = [self._write(self._read(separate, rows.schema), "snapshots")]
-        self._commit(folders, rows.schema, batch, notes)
+            folders[-len(separate) :] = self._write(self._read(separate, rows.schema), "snapshots")
+        self._commit(folders, [], rows.schema, batch, notes)
 
-    def upsert(self, rows: DataFrame) -> DataFrame:
-        """Insert or replace ``rows``, which have distinct keys, and return them as stored.
+    def upsert(self, rows: DataFrame, deleted: DataFrame | None = None, notes: Mapping | None = None) -> None:
+        """Insert or replace ``rows``, and remove the ``deleted`` keys. No key may occur twice among them all.
 
-        The cost follows their size, not the table's.
+        Only these rows are written. A ``precedence`` is settled now, so that readers need not weigh it again.
         """
         if not self.key:
             raise ValueError(f"{self.path} was opened without a key.")
-        folders = [*self._state().get("folders", []), self._write(rows, "upserts")]
-        self._commit(folders, rows.schema)
-        if len(folders) > MAX_PENDING_UPSERTS:
-            self.compact()
-        return self._read(folders[-1:], rows.schema)
-
-    def compact(self) -> None:
-        """Rewrite the table as a single folder."""
-        self.replace(self.read())
+        if not self.exists():
+            self.replace(rows, notes=notes)
+            return
+        if self.precedence:
+            rows = materialized(rows)
+            rows = outranking(rows, self.read_around(rows), self.key, self.precedence)
+        state, folder = self._state(), f"upserts/{uuid.uuid4().hex}"
+        changes = rows.selectExpr("*", "false AS is_deleted")
+        if deleted is not None:
+            changes = changes.unionByName(deleted.selectExpr(*self.key, "true AS is_deleted"), allowMissingColumns=True)
+        changes.selectExpr("*", f"{len(state['upserts'])} AS change_no").write.parquet(f"{self.path}/{folder}")
+        upserts = [*state["upserts"], folder]
+        self._commit(state["folders"], upserts, rows.schema, notes=notes)
+        if len(upserts) >= MAX_PENDING_UPSERTS:
+            touched = self._parts_of(self._read(upserts, rows.schema))
+            self._swap(touched, self._current(touched))
 
     def _state(self) -> dict:
-        return self._commits.read() or {}
+        return self._commits.read() or {"folders": [], "upserts": [], "notes": {}}
+
+    def _current(self, parts: Collection[str] | None) -> DataFrame:
+        state = self._state()
+        if "schema" not in state:
+            raise MissingInputError(f"No table has been stored at {self.path}.")
+        schema = StructType.fromJson(state["schema"])
+        base = self._read(_within(state["folders"], parts), schema)
+        if not state["upserts"]:
+            return base
+        with_marks = StructType(list(schema)).add("is_deleted", "boolean").add("change_no", "integer")
+        return apply_changes(base, self._read(state["upserts"], with_marks), state["key"])
+
+    def _parts_of(self, rows: DataFrame) -> set[str] | None:
+        return {row.part for row in rows.selectExpr(self._part).distinct().collect()} if self._part else None
+
+    def _swap(self, parts: Collection[str] | None, rows: DataFrame) -> None:
+        folders = self._state()["folders"]
+        kept = sorted(set(folders) - set(_within(folders, parts)))
+        self._commit(kept + self._write(rows, "snapshots"), [], rows.schema)
 
     def _read(self, folders: Sequence[str], schema: StructType) -> DataFrame:
+        if not folders:
+            return local_table(self.spark, [], schema)
         return self.spark.read.schema(schema).parquet(*(f"{self.path}/{folder}" for folder in folders))
 
-    def _write(self, rows: DataFrame, kind: str, prefix: str = "") -> str:
+    def _write(self, rows: DataFrame, kind: str, prefix: str = "") -> list[str]:
         folder = f"{kind}/{prefix}{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.path}/{folder}")
-        return folder
+        writer = rows.selectExpr("*", self._part).write.partitionBy("part") if self._part else rows.write
+        writer.parquet(f"{self.path}/{folder}")
+        return self._leaves(folder)
+
+    def _leaves(self, folder: str) -> list[str]:
+        parts = files.names_matching(self.spark, f"{self.path}/{folder}/part=*")
+        return [f"{folder}/{part}" for part in parts] or [folder]
 
-    def _finished_append(self, prefix: str) -> str | None:
+    def _finished_append(self, prefix: str) -> list[str] | None:
         attempts = (f"appends/{name}" for name in files.names_matching(self.spark, f"{self.path}/appends/{prefix}*"))
-        return next((folder for folder in attempts if files.exists(self.spark, f"{self.path}/{folder}/_SUCCESS")), None)
+        finished = (folder for folder in attempts if files.exists(self.spark, f"{self.path}/{folder}/_SUCCESS"))
+        return next(map(self._leaves, finished), None)
 
     def _commit(
-        self, folders: list[str], schema: StructType, batch: Batch | None = None, notes: Mapping | None = None
+        self,
+        folders: list[str],
+        upserts: list[str],
+        schema: StructType,
+        batch: Batch | None = None,
+        notes: Mapping | None = None,
     ) -> None:
         progress = {batch.stream: batch.number} if batch else {}
         self._commits.write(
             {
                 "folders": folders,
+                "upserts": upserts,
                 "key": self.key,
-                "precedence": self.precedence,
                 "notes": {**self.notes(), **progress, **(notes or {})},
                 "schema": schema.jsonValue(),
             }
@@ -177,9 +253,11 @@ class Warehouse:
         self.spark = spark
         self.root = str(root).rstrip("/") if root else scratch_folder(spark)
 
-    def table(self, name: str, key: Sequence[str] = (), precedence: str | None = None) -> Table:
+    def table(
+        self, name: str, key: Sequence[str] = (), precedence: str | None = None, part: str | None = None
+    ) -> Table:
         """Open a table, which need not exist yet."""
-        return Table(self.spark, f"{self.root}/{name}", key, precedence)
+        return Table(self.spark, f"{self.root}/{name}", key, precedence, part)
 
     def document(self, name: str) -> Document:
         """Open a JSON document, which need not exist yet."""

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from termwise.functions.expressions import literal, named, stack
 from termwise.functions.numeric import utc_date
 from termwise.operators.checks import ROW_CHECKS
-from termwise.operators.constraints import load_enrollments, rejected_enrollments
+from termwise.operators.constraints import latest_histories, load_enrollments, rejected_enrollments
 from termwise.operators.corrections import as_uncorrected
 from termwise.operators.history import current_standing
 from termwise.plans.campus import Campus
@@ -13,9 +13,18 @@ from termwise.plans.loading.extract import stored_enrollments
 from termwise.schema import ENROLLMENT_KEY, LABEL
 from termwise.session import in_parallel, materialized
 from termwise.sources.inputs import Inputs, Source
-from termwise.sources.warehouse import Batch, Warehouse
+from termwise.sources.warehouse import Batch, Warehouse, id_range
 from termwise.streaming.runner import CATCH_UP, Pace, for_each_batch, keep_totals
 
+_HISTORY_COLUMNS = (
+    "term_number",
+    "enrollment_intensity",
+    "credits_attempted",
+    "credits_completed",
+    "term_gpa",
+    "courses_withdrawn",
+    "courses_repeated",
+)
 _STANDING = (
     "student_id",
     "n_terms",
@@ -39,7 +48,8 @@ def stream_enrollment_upsert(
     """
     campus, store = Campus(spark, source), Warehouse(spark, warehouse)
     students, calendar = materialized(campus.students.select("student_id")), campus.calendar
-    table, quarantine = stored_enrollments(store), store.table("quarantine/streamed_enrollments", ["line_id"])
+    table = stored_enrollments(store)
+    quarantine = store.table("quarantine/streamed_enrollments", ["line_id"], part=id_range("line_id"))
 
     def upsert(lines: DataFrame, _: Batch) -> None:
         in_parallel(
@@ -59,20 +69,20 @@ def stream_student_state(
 ) -> DataFrame:
     """Keep each student's latest running features current, in ``student_state``.
 
-    A late or regraded term changes everything after it, so histories are kept in ``student_history`` and the
-    students that a batch names are recomputed from theirs.
+    A late or regraded term changes everything after it. The stream's state therefore holds each student's latest line
+    of every term, and the students that a batch names are recomputed from theirs. A longer calendar makes more lines
+    valid, so the stream then starts over.
     """
     campus, store = Campus(spark, source), Warehouse(spark, warehouse)
     students, calendar = materialized(campus.students.select("student_id")), campus.calendar
-    history = store.table("student_history", ENROLLMENT_KEY, precedence="line_id")
     state = store.table("student_state", ["student_id"])
 
-    def update(lines: DataFrame, _: Batch) -> None:
-        arrived = history.upsert(load_enrollments(lines, students, calendar))
-        changed = history.read().join(arrived.select("student_id").distinct(), "student_id", "left_semi")
-        state.upsert(current_standing(calendar.with_order(changed)).selectExpr(*_STANDING))
+    def update(changed: DataFrame, _: Batch) -> None:
+        known = materialized(changed).join(students, "student_id", "left_semi")
+        state.upsert(current_standing(known.selectExpr("student_id", "inline(history)")).selectExpr(*_STANDING))
 
-    for_each_batch(campus.inputs.stream("enrollments", pace.files_per_batch), store, "student_state", update, pace)
+    histories = latest_histories(campus.inputs.stream("enrollments", pace.files_per_batch), calendar, _HISTORY_COLUMNS)
+    for_each_batch(histories, store, f"student_state/{len(calendar.terms)}_terms", update, pace, mode="update")
     return state.read()
 
 

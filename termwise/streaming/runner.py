@@ -5,11 +5,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from termwise.session import local_table, setting, shuffle_partitions
+from termwise.session import local_table, scratch_scope, setting, shuffle_partitions
 from termwise.sources import files
 from termwise.sources.warehouse import Batch, Warehouse
 
-# The only state kept is running totals, a few counters per day, and every state partition costs a file per batch.
+# Running totals are a few counters per day, and every state partition costs a file per batch.
 STATE_PARTITIONS = 4
 
 _ADAPTIVE = "spark.sql.adaptive.enabled"
@@ -36,20 +36,21 @@ def for_each_batch(
 ) -> None:
     """Pass every micro-batch to ``on_batch``, which has to cope with the last one coming again after a restart.
 
-    If no file has ever arrived it gets one empty batch, so that the stream's output exists all the same.
+    A batch's intermediate results are removed when it is done. If no file has ever arrived there is one empty batch,
+    so that the stream's output exists all the same.
     """
     spark, checkpoint = warehouse.spark, warehouse.checkpoint(name)
     adaptive, width = spark.conf.get(_ADAPTIVE), shuffle_partitions(spark)
 
     def handle(rows: DataFrame, number: int) -> None:
         # Spark turns adaptive execution off for a stream, but what happens to a batch is ordinary batch work.
-        with setting(rows.sparkSession, _ADAPTIVE, adaptive):
+        with setting(rows.sparkSession, _ADAPTIVE, adaptive), scratch_scope(spark):
             on_batch(rows, Batch(spark.sparkContext.getLocalProperty("sql.streaming.queryId"), number))
 
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(handle).outputMode(mode).trigger(**trigger)
     # A stream takes its number of state partitions from this setting, at the moment it starts.
-    with setting(spark, "spark.sql.shuffle.partitions", width if mode == "append" else STATE_PARTITIONS):
+    with setting(spark, "spark.sql.shuffle.partitions", STATE_PARTITIONS if mode == "complete" else width):
         query = writer.start(checkpointLocation=checkpoint)
     try:
         query.awaitTermination()

@@ -1,17 +1,19 @@
 """Streams give the result of a single pass over all input, whatever the batching and wherever they stop."""
 
 from itertools import count
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from termwise.jobs import JOBS
 from termwise.sources.warehouse import Document, Warehouse
+from termwise.streaming.enrollments import stream_enrollment_upsert
 from termwise.streaming.predictions import stream_risk_mix
 from termwise.streaming.requests import stream_score_log
 from termwise.streaming.runner import Pace
 from tests.support.compare import assert_same_rows, expected
-from tests.support.rows import deliver, read_rows, record, request, values
+from tests.support.rows import TERMS, deliver, enrollment, read_rows, record, request, student, values
 
 FOLLOWED_TABLES = {
     "stream_score_log": "score_requests",
@@ -66,3 +68,12 @@ def test_a_monitor_follows_the_log_that_the_scorer_writes(spark, small_sample, t
     assert len(set(values(store.table("prediction_log").read(), "id"))) == 2
     assert values(store.table("request_ledger").read(), "status") == ["accepted", "accepted", "malformed"]
     assert sum(values(stream_risk_mix(spark, store.root, store.root), "n_logged")) == 2 * 7
+
+
+def test_scratch_folders_do_not_grow_with_the_batches(spark, tmp_path):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    source, before = deliver(tmp_path, terms=TERMS, students=[student("A")]), set(shared.iterdir())
+    for order in (1, 2, 3):
+        deliver(tmp_path, enrollments=[enrollment("A", order)])
+    assert stream_enrollment_upsert(spark, source, str(tmp_path / "warehouse"), Pace(files_per_batch=1)).count() == 3
+    assert len(set(shared.iterdir()) - before) == 1

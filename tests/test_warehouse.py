@@ -58,6 +58,22 @@ def test_precedence_beats_write_order_and_survives_compaction(store, pairs, monk
     assert len(table.folders()) == 2
 
 
+def test_upserts_leave_other_parts_unread_and_untouched(store, pairs, monkeypatch, capsys):
+    monkeypatch.setattr(storage, "MAX_PENDING_UPSERTS", 2)
+    table = store.table("t", ["k"], precedence="v", part="left(k, 1)")
+    table.replace(pairs(("a1", 1), ("a2", 1), ("b1", 1), ("/1", 1)))
+    (quiet,) = [folder for folder in table.folders() if folder.endswith("=b")]
+    table.upsert(pairs(("a1", 2), ("/1", 2)), deleted=pairs(("a2", None)))
+    assert not any("part=b" in path for path in table.read_around(pairs(("a9", 0))).inputFiles())
+    table.read().explain("formatted")
+    assert sum("Location" in line and "snapshots" in line for line in capsys.readouterr().out.splitlines()) == 1
+
+    table.upsert(pairs(("a1", 0), ("c1", 3)))
+    assert values(table.read(), "k", "v") == [("/1", 2), ("a1", 2), ("b1", 1), ("c1", 3)]
+    assert quiet in table.folders() and len(table.folders()) == 4
+    assert len(table.superseded_folders()) == 4
+
+
 def test_a_replayed_batch_is_appended_once(store, pairs):
     table = store.table("t")
     for batch in (Batch("s", 0), Batch("s", 1), Batch("s", 1), Batch("other", 0)):
