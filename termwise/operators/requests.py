@@ -16,6 +16,11 @@ SINGLE_ENDPOINT = "/predict"
 BATCH_ENDPOINT = "/batch_predict"
 MAX_BATCH_RECORDS = 500
 
+OUTCOME_SCHEMA = (
+    "request_id bigint, received_at timestamp, caller string, endpoint string, n_records int, n_invalid int, "
+    "invalid_records array<struct<record_no: int, bad_fields: array<string>>>, body string, status string"
+)
+
 _REQUEST = ("request_id", "received_at", "caller", "endpoint")
 _STARTS_AN_OBJECT = literal(r"\A\s*\{")
 _STATUS = f"""CASE WHEN ({one_of("endpoint", [SINGLE_ENDPOINT, BATCH_ENDPOINT])}) IS NOT TRUE THEN 'unknown_endpoint'

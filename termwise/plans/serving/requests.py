@@ -11,7 +11,7 @@ from termwise.operators.requests import accepted_records, checked_records, outco
 from termwise.plans.campus import Campus
 from termwise.session import in_parallel, materialized
 from termwise.sources.inputs import Inputs, Source
-from termwise.sources.prediction_log import append_predictions
+from termwise.sources.prediction_log import RequestLog
 from termwise.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -34,9 +34,9 @@ def record_validation(spark: SparkSession, source: Source) -> DataFrame:
 def score_and_log_requests(spark: SparkSession, source: Source, warehouse: str | None = None) -> DataFrame:
     """Score and explain the records of all accepted requests with the serving model.
 
-    They are appended to the warehouse's ``prediction_log``, and the other requests are kept with their reasons in
-    ``rejected_requests``. Callers get their answers even if the log cannot be written. An ensemble is explained
-    against training rows, so with one in service the source must also have the features or the extract.
+    Those of requests that no job has answered before are appended to the warehouse's ``prediction_log``, and the
+    rejected requests are kept with their reasons in ``rejected_requests``. Callers get their answers even if the log
+    cannot be written.
     """
     campus, store = Campus(spark, source), Warehouse(spark, warehouse)
     model = campus.serving
@@ -49,7 +49,9 @@ def score_and_log_requests(spark: SparkSession, source: Source, warehouse: str |
 
     def log_predictions() -> None:
         try:
-            append_predictions(store.table("prediction_log"), scored)
+            answered = RequestLog(store)
+            new = answered.unanswered(records)
+            answered.record(with_scores(accepted_records(new), model), outcomes(new))
         except Exception:
             logger.exception("The predictions were made but could not be logged.")
 

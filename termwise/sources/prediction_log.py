@@ -1,9 +1,26 @@
-"""The append-only log of everything that was scored."""
+"""The append-only log of everything that was scored, and the ledgers that keep a request from counting twice.
+
+A retry may come at any time, so seen requests are remembered in stored tables, not in state that would only grow.
+"""
 
 from pyspark.sql import DataFrame
 
 from termwise.operators.payloads import as_log_rows
-from termwise.sources.warehouse import Batch, Table
+from termwise.operators.requests import OUTCOME_SCHEMA
+from termwise.session import local_table
+from termwise.sources.warehouse import Batch, Table, Warehouse, id_range
+
+
+def request_table(warehouse: Warehouse, name: str) -> Table:
+    """A table of rows about requests, kept by ranges of their ids."""
+    return warehouse.table(name, part=id_range("request_id"))
+
+
+def not_yet_in(ledger: Table, requests: DataFrame) -> DataFrame:
+    """The rows whose request the ledger lacks. Only the ranges of ids that occur among them are read."""
+    if not ledger.exists():
+        return requests
+    return requests.join(ledger.read_around(requests), "request_id", "left_anti")
 
 
 def append_predictions(log: Table, scored: DataFrame, batch: Batch | None = None) -> None:
@@ -17,3 +34,30 @@ def append_predictions(log: Table, scored: DataFrame, batch: Batch | None = None
         first_id = first_id if highest is None else highest + 1
     rows = as_log_rows(scored).selectExpr(f"{first_id} + monotonically_increasing_id() AS id", "*")
     log.append(rows, batch, notes={"first_id": first_id})
+
+
+class RequestLog:
+    """``prediction_log`` with the ``request_ledger`` that batch and streaming jobs share, so a request is logged once."""
+
+    def __init__(self, warehouse: Warehouse):
+        self.log, self.ledger = warehouse.table("prediction_log"), request_table(warehouse, "request_ledger")
+
+    def unanswered(self, requests: DataFrame) -> DataFrame:
+        """The rows of requests that no job has recorded yet."""
+        if self.ledger.notes().get("log_edition", 0) != self.log.edition():
+            self._catch_up()
+        return not_yet_in(self.ledger, requests)
+
+    def record(self, scored: DataFrame, outcomes: DataFrame, batch: Batch | None = None) -> None:
+        """Log the scored records of unanswered requests, then enter the outcomes of those requests in the ledger."""
+        append_predictions(self.log, scored, batch)
+        self._enter(outcomes, batch)
+
+    def _enter(self, outcomes: DataFrame, batch: Batch | None = None) -> None:
+        self.ledger.append(outcomes, batch, {"log_edition": self.log.edition(), "log_id": self.log.notes()["first_id"]})
+
+    def _catch_up(self) -> None:
+        """Enter the requests that a job logged just before it stopped."""
+        recent = self.log.read().where(f"id >= {self.ledger.notes().get('log_id', 1)} AND request_id IS NOT NULL")
+        missing = not_yet_in(self.ledger, recent.selectExpr("request_id", "'accepted' AS status").distinct())
+        self._enter(local_table(self.log.spark, [], OUTCOME_SCHEMA).unionByName(missing, allowMissingColumns=True))

@@ -1,7 +1,4 @@
-"""Streams over incoming prediction requests.
-
-A retry may come at any time, so seen requests are remembered in stored tables, not in state that would only grow.
-"""
+"""Streams over incoming prediction requests."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,41 +10,29 @@ from termwise.operators.payloads import expand_payloads
 from termwise.operators.requests import accepted_records, checked_records, outcomes
 from termwise.session import cached
 from termwise.sources.inputs import Inputs, Source
-from termwise.sources.prediction_log import append_predictions
+from termwise.sources.prediction_log import RequestLog, not_yet_in, request_table
 from termwise.sources.registry import Registry
-from termwise.sources.warehouse import Batch, Table, Warehouse
+from termwise.sources.warehouse import Batch, Warehouse
 from termwise.streaming.runner import CATCH_UP, Pace, for_each_batch
 
 
-def _not_yet_in(ledger: Table, requests: DataFrame) -> DataFrame:
-    """The requests that the ledger lacks. Only its files that overlap the batch's range of ids are read."""
-    if not ledger.exists():
-        return requests
-    low, high = requests.selectExpr("min(request_id)", "max(request_id)").first()
-    seen = ledger.read().where(F.col("request_id").between(low, high))
-    return requests.dropDuplicates(["request_id"]).join(seen, "request_id", "left_anti")
-
-
 def stream_score_log(
     spark: SparkSession, source: Source, warehouse: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Validate and score requests as they arrive, and append each accepted record to ``prediction_log`` exactly once.
 
-    ``request_ledger`` keeps the outcome of every request, with the reasons for rejected ones. The model is the one
-    in service when the stream starts.
+    ``request_ledger`` keeps the outcome of every request, with the reasons for rejected ones, whether this stream or
+    the batch job answered it. The model is the one in service when the stream starts.
     """
     inputs, store = Inputs(spark, source), Warehouse(spark, warehouse)
-    model = Registry(inputs).newest()
-    log, ledger = store.table("prediction_log"), store.table("request_ledger")
+    model, answered = Registry(inputs).newest(), RequestLog(store)
 
     def answer(requests: DataFrame, batch: Batch) -> None:
-        # The ledger is written last, so a batch that is replayed finds the same requests to be new.
-        with cached(checked_records(_not_yet_in(ledger, requests))) as records:
-            append_predictions(log, with_scores(accepted_records(records), model), batch)
-            ledger.append(outcomes(records), batch)
+        with cached(checked_records(answered.unanswered(requests.dropDuplicates(["request_id"])))) as records:
+            answered.record(with_scores(accepted_records(records), model), outcomes(records), batch)
 
     for_each_batch(inputs.stream("score_requests", pace.files_per_batch), store, "score_log", answer, pace)
-    return expand_payloads(log.read()).selectExpr(
+    return expand_payloads(answered.log.read().where("request_id IS NOT NULL")).selectExpr(
         "request_id",
         "record_no",
         "model_version",
@@ -68,11 +53,11 @@ def stream_rejected_fields(
     """
     store = Warehouse(spark, warehouse)
     group = ["request_date", "caller", "field_name"]
-    ledger, daily = store.table("invalid_fields"), store.table("rejected_fields", group)
+    ledger, daily = request_table(store, "invalid_fields"), store.table("rejected_fields", group)
 
     def count(requests: DataFrame, batch: Batch) -> None:
         request_date = utc_date("received_at")
-        faults = checked_records(_not_yet_in(ledger, requests)).selectExpr(
+        faults = checked_records(not_yet_in(ledger, requests.dropDuplicates(["request_id"]))).selectExpr(
             "request_id", f"{request_date} AS request_date", "caller", "explode_outer(bad_fields) AS field_name"
         )
         per_request = faults.where("field_name IS NOT NULL").groupBy("request_id", *group)

@@ -7,7 +7,9 @@ import pytest
 from termwise.operators.requests import checked_records, outcomes
 from termwise.plans.serving.requests import score_and_log_requests
 from termwise.schema import MODEL_INPUTS
+from termwise.sources.prediction_log import RequestLog
 from termwise.sources.warehouse import Warehouse
+from termwise.streaming.requests import stream_score_log
 from tests.support.rows import deliver, frame, read_rows, record, request, values
 
 VALID = json.dumps(record())
@@ -81,10 +83,11 @@ def test_answers_are_logged_after_earlier_rows_and_rejections_are_kept(spark, so
     assert (alone.record_id, better.persistence_probability > alone.persistence_probability) == ("r-1", True)
 
     first_ids = values(store.table("prediction_log").read(), "id")
-    score_and_log_requests(spark, source, store.root)
+    deliver(tmp_path / "requests", score_requests=[request(record())])
+    assert score_and_log_requests(spark, source, store.root).count() == 4
     log = store.table("prediction_log").read().orderBy("id").collect()
     assert [row.id for row in log[:3]] == first_ids
-    assert len({row.id for row in log}) == 6
+    assert len(log) == len({row.id for row in log}) == 4
     assert {tuple(json.loads(row.features)) for row in log} == {MODEL_INPUTS}
     (rejected,) = store.table("rejected_requests").read().collect()
     assert (rejected.status, [entry.record_no for entry in rejected.invalid_records]) == ("invalid_record", [2])
@@ -102,3 +105,15 @@ def test_a_log_that_cannot_be_written_does_not_fail_scoring(spark, source, tmp_p
     (tmp_path / "prediction_log").write_text("a file where the log's folder should be")
     assert score_and_log_requests(spark, source, str(tmp_path)).count() == 3
     assert "could not be logged" in caplog.text
+
+
+def test_batch_and_stream_log_a_request_once_even_after_a_stop(spark, source, tmp_path, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    with monkeypatch.context() as patch:
+        patch.setattr(RequestLog, "_enter", stop)
+        score_and_log_requests(spark, source, str(tmp_path / "warehouse"))
+    deliver(tmp_path / "requests", score_requests=[request(record())])
+    keys = values(stream_score_log(spark, source, str(tmp_path / "warehouse")), "request_id", "record_no")
+    assert len(keys) == len(set(keys)) == 4
