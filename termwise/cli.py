@@ -19,7 +19,7 @@ from termwise.streaming.runner import Pace
 
 # The options that a job gets if it has a parameter of that name.
 _JOB_OPTIONS = {
-    "warehouse": {"help": "folder that keeps the job's tables and reports; a temporary one if left out"},
+    "warehouse": {"required": True, "help": "folder that keeps the job's tables and reports"},
     "csv_folder": {"help": "read the corrections from this folder's CSV files"},
     "url": {"help": "JDBC URL of the database"},
     "cutoff": {"type": datetime.fromisoformat, "help": "ISO date or time, in UTC unless it says otherwise"},
@@ -74,8 +74,6 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     options = {name: value for name, value in vars(arguments).items() if name in _JOB_OPTIONS and value is not None}
     if "every" in arguments:
         options["pace"] = Pace(arguments.files_per_batch, arguments.every)
-    if "warehouse" in arguments:
-        options["warehouse"] = Warehouse(spark, arguments.warehouse).root
     result: DataFrame = JOBS[arguments.job](spark, arguments.source, **options)
     if arguments.output:
         result.write.parquet(arguments.output)

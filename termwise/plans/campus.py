@@ -10,7 +10,7 @@ from termwise.models.saved import SavedModel
 from termwise.models.scoring import with_scores
 from termwise.operators.constraints import latest_enrollments, load_enrollments, load_students
 from termwise.operators.history import build_features
-from termwise.schema import DEMOGRAPHICS, LABEL
+from termwise.schema import DEMOGRAPHICS, EXTRACT_TABLES, LABEL
 from termwise.session import materialized
 from termwise.sources.calendar import Calendar
 from termwise.sources.inputs import Inputs, Source
@@ -55,17 +55,19 @@ class Campus:
     @cached_property
     def features(self) -> DataFrame:
         """The feature table."""
-        if not self.inputs.has("features"):
-            return self.derive_features()
-        self.inputs.require("features")
-        return self.inputs.table("features")
+        return self.inputs.table("features") if self.inputs.has("features") else self.derive_features()
 
     def derive_features(self) -> DataFrame:
         """The feature table computed afresh, even if one is stored."""
+        self.inputs.require(*EXTRACT_TABLES)
         lines = self.inputs.table("enrollments")
         latest = lines if self.inputs.is_stored("enrollments") else latest_enrollments(lines, self.calendar)
         return build_features(self.calendar.with_order(latest), self.students)
 
+    def signature(self) -> list[str]:
+        """A value that changes when the tables behind :attr:`features` do."""
+        return self.inputs.signature(*(["features"] if self.inputs.has("features") else EXTRACT_TABLES))
+
     def hold_features(self) -> None:
         """For a job that passes over the features several times and needs no demographics: compute them once."""
         if not self.inputs.has("features"):

@@ -6,8 +6,8 @@ from termwise.errors import MissingInputError
 from termwise.operators.constraints import load_enrollments, rejected_enrollments
 from termwise.operators.corrections import parse_lines, pending_changes
 from termwise.plans.campus import Campus
-from termwise.plans.loading.extract import EXTRACT_TABLES, store_loaded, stored_enrollments
-from termwise.schema import ENROLLMENT_FIELDS, TABLES
+from termwise.plans.loading.extract import store_loaded, stored_enrollments
+from termwise.schema import ENROLLMENT_FIELDS, EXTRACT_TABLES, TABLES
 from termwise.session import in_parallel, materialized
 from termwise.sources import csv_files, files
 from termwise.sources.inputs import Inputs, Source
@@ -19,18 +19,15 @@ _RAW_LINE = tuple(TABLES["correction_lines"])
 def read_corrections(inputs: Inputs, warehouse: Warehouse, csv_folder: str | None) -> DataFrame:
     """The parsed lines of the ``correction_lines`` table, or of the ``*.csv`` files in a folder.
 
-    Files count as later than those the warehouse has seen before, and otherwise follow their names.
+    A file is known by its path, length and time of last change. New files count as later than those the warehouse has
+    seen before, and otherwise follow their names.
     """
     if csv_folder is None:
         return materialized(parse_lines(inputs.table("correction_lines")))
     pattern = f"{csv_folder}/*.csv"
-    present = files.names_matching(inputs.spark, pattern)
-    if not present:
+    if not files.last_name_matching(inputs.spark, pattern):
         raise MissingInputError(f"No CSV files in {csv_folder}.")
-    register = warehouse.document("correction_files")
-    file_order = list(dict.fromkeys([*(register.read() or []), *present]))
-    register.write(file_order)
-    return materialized(parse_lines(csv_files.read_lines(inputs.spark, pattern, file_order)))
+    return materialized(parse_lines(csv_files.read_lines(inputs.spark, pattern, warehouse.table("correction_files"))))
 
 
 def ingest_correction_csv(
@@ -68,12 +65,12 @@ def ensure_loaded(campus: Campus, warehouse: Warehouse) -> Campus:
 
 def apply_corrections(parsed: DataFrame, stored: Campus, warehouse: Warehouse) -> None:
     """Upsert the valid lines into the stored enrollments, and the others into ``quarantine/corrections``."""
-    students, calendar, table = stored.students, stored.calendar, stored_enrollments(warehouse)
+    students, calendar, table = stored.students, stored.calendar, stored_enrollments(warehouse, precedence=None)
     readable = parsed.where("NOT is_malformed")
 
     def merge() -> None:
-        valid = load_enrollments(readable.selectExpr(*TABLES["enrollments"]), students, calendar)
-        table.upsert(pending_changes(valid, table.read()))
+        valid = materialized(load_enrollments(readable.selectExpr(*TABLES["enrollments"]), students, calendar))
+        table.upsert(pending_changes(valid, table.read_around(valid)))
 
     def quarantine() -> None:
         invalid = rejected_enrollments(readable, students, calendar).select(

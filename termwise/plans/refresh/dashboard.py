@@ -11,7 +11,6 @@ from termwise.models.explain import importance
 from termwise.operators import scenarios, summaries
 from termwise.plans.campus import Campus
 from termwise.plans.evaluation.performance import headline_metrics
-from termwise.plans.loading.extract import EXTRACT_TABLES
 from termwise.plans.monitoring.drift import recent_drift
 from termwise.plans.serving.cohorts import COHORT_COLUMNS
 from termwise.session import in_parallel, local_table
@@ -42,7 +41,7 @@ MODEL_DATASETS: dict[str, Callable[[Campus, DataFrame], DataFrame]] = {
 def _scored_cohort(campus: Campus, warehouse: Warehouse) -> DataFrame:
     """The cohort as scored by the serving version. It is scored again only for a new version or new data."""
     table = warehouse.table(f"scored_cohorts/{campus.serving.version}")
-    data = campus.inputs.signature(*(["features"] if campus.inputs.has("features") else EXTRACT_TABLES))
+    data = campus.signature()
     if table.notes().get("scored_from") == data:
         return table.read()
     return table.replace(campus.cohort().selectExpr(*COHORT_COLUMNS), notes={"scored_from": data})
@@ -51,7 +50,7 @@ def _scored_cohort(campus: Campus, warehouse: Warehouse) -> DataFrame:
 def dashboard_refresh(spark: SparkSession, source: Source, warehouse: str | None = None) -> DataFrame:
     """Store the nine dashboard datasets under ``dashboard/``, from one model version and one scoring of the cohort.
 
-    Without a saved model, the three datasets that need none are still stored, and the others count 0 rows.
+    Without a saved model, the three datasets that need none are still stored, and the others are emptied.
     """
     campus, store = Campus(spark, source), Warehouse(spark, warehouse)
     try:
@@ -67,11 +66,17 @@ def dashboard_refresh(spark: SparkSession, source: Source, warehouse: str | None
         writes = [partial(store_and_count, name, build, *inputs) for name, build in datasets.items()]
         return dict(zip(datasets, in_parallel(spark, writes)))
 
+    def withdraw(datasets: dict[str, Callable]) -> dict[str, int]:
+        tables = {name: store.table(f"dashboard/{name}") for name in datasets}
+        return publish({name: partial(table.read().limit, 0) for name, table in tables.items() if table.exists()})
+
     described, modelled = in_parallel(
         spark,
         [
             lambda: publish(DESCRIPTIVE_DATASETS, campus),
-            lambda: publish(MODEL_DATASETS, campus, _scored_cohort(campus, store)) if version else {},
+            lambda: (
+                publish(MODEL_DATASETS, campus, _scored_cohort(campus, store)) if version else withdraw(MODEL_DATASETS)
+            ),
         ],
     )
     sizes = described | dict.fromkeys(MODEL_DATASETS, 0) | modelled

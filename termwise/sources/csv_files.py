@@ -1,67 +1,101 @@
 """CSV deliveries: whole tables with a header, and folders of correction files."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from termwise.errors import MissingInputError, TooLargeError
-from termwise.functions.expressions import named
-from termwise.session import local_table
+from termwise.errors import MissingInputError
+from termwise.functions.expressions import array_of, literal, named
+from termwise.functions.text import csv_fields
+from termwise.operators.keys import lookup_join
+from termwise.session import materialized
+from termwise.sources.warehouse import Table
 
-# An unreadable number becomes this value. No column allows it, so the row is quarantined; a null could pass as
-# "no label".
-UNREADABLE = -1
+DAMAGED_TEXT = "damaged_text"
 
 # A line's id is its file's number followed by this many bits for its place in the file.
 _POSITION_BITS = 40
-MAX_FILES = 1_000_000
 
-_DELIVERY_COLUMNS = {"line_id": "monotonically_increasing_id()", "received_at": "_metadata.file_modification_time"}
+# What makes a file the same file as one that was read before.
+_FILE = ["file_path", "file_size", "received_at"]
+
+_DELIVERY_COLUMNS = {"line_id": "position", "received_at": "changed_at"}
 
 
 def read_table(spark: SparkSession, path: str, fields: Mapping[str, str]) -> DataFrame:
     """Read CSV with a header into the declared types. Columns are found by name, and 1.0 is a whole number.
 
+    A line with too many or too few fields, an open quote or an unreadable value is damaged. All its fields are null,
+    which no rule allows, and :data:`DAMAGED_TEXT` holds the line as it was.
+
     A file without ``line_id`` and ``received_at`` gets each line's position and the file's time of last change.
     Positions order the lines of one file only, so a table in several files that repeats keys needs its own ids.
     """
-    text = spark.read.csv(path, header=True, escape='"', enforceSchema=False)
-    missing = [name for name in fields if name not in text.columns and name not in _DELIVERY_COLUMNS]
-    if missing:
+    header = spark.read.csv(path, header=True, escape='"').columns
+    if missing := [name for name in fields if name not in header and name not in _DELIVERY_COLUMNS]:
         raise MissingInputError(f"{path} lacks the columns {', '.join(missing)}.")
-    typed = {
-        name: _typed(name, data_type) if name in text.columns else _DELIVERY_COLUMNS[name]
-        for name, data_type in fields.items()
+    texts = {name: f"cells[{header.index(name)}]" for name in fields if name in header}
+    typed = {name: _typed(text, fields[name]) for name, text in texts.items()}
+    unreadable = " OR ".join(f"({text} IS NOT NULL AND {typed[name]} IS NULL)" for name, text in texts.items())
+    mixed_up = literal(f"The files of {path} do not have their columns in the same order.")
+    is_data = f"""CASE WHEN array({", ".join(texts.values())}) = {array_of(texts)} THEN false
+        WHEN array_size(array_except({array_of(texts)}, cells)) = 0 THEN raise_error({mixed_up}) ELSE true END"""
+    # Behind a generator, later filters are not pushed into the parser, where each would repeat it.
+    lines = spark.read.text(path).where("value != ''").selectExpr(
+        "value",
+        "_metadata.file_modification_time AS changed_at",
+        f"explode(array({csv_fields('value', ['string'] * len(header))})) AS cells",
+    )
+    judged = lines.where(is_data).selectExpr(
+        "*", "monotonically_increasing_id() AS position", f"cells IS NULL OR {unreadable} AS is_damaged"
+    )
+    if_damaged = {"line_id": "-1 - position", "received_at": "changed_at"}
+    values = _DELIVERY_COLUMNS | {
+        name: f"if(is_damaged, {if_damaged.get(name, 'NULL')}, {value})" for name, value in typed.items()
     }
-    return text.select(*named(**typed))
+    return judged.selectExpr(
+        *(f"{values[name]} AS {name}" for name in fields), f"if(is_damaged, value, NULL) AS {DAMAGED_TEXT}"
+    )
 
 
-def _typed(column: str, data_type: str) -> str:
-    if data_type not in ("int", "double"):
-        return f"cast({column} AS {data_type})"
-    number = f"try_cast({column} AS double)"
-    value = f"if({number} % 1 = 0, try_cast({number} AS int), NULL)" if data_type == "int" else number
-    return f"if({column} IS NULL, NULL, coalesce({value}, {UNREADABLE}))"
+def _typed(text: str, data_type: str) -> str:
+    number = f"try_cast({text} AS double)"
+    if data_type == "int":
+        return f"if({number} % 1 = 0, try_cast({number} AS int), NULL)"
+    return f"try_cast({text} AS {data_type})"
 
 
-def read_lines(spark: SparkSession, pattern: str, file_order: Sequence[str]) -> DataFrame:
+def read_lines(spark: SparkSession, pattern: str, register: Table) -> DataFrame:
     """Read text files as ``correction_lines`` rows.
 
-    ``line_id`` rises along ``file_order``, a list of file names, and within a file from top to bottom. Lines are
-    numbered per input split, so a large file is still read in parallel.
+    ``line_id`` is made of the file's number in the ``register`` and the line's number in the file, so it is the same
+    however Spark splits the files. Each split counts its own lines, and the counts of the splits before it are added.
     """
-    if len(file_order) > MAX_FILES:
-        raise TooLargeError(f"Found more than {MAX_FILES:,} correction files.")
-    numbers = local_table(spark, enumerate(file_order, start=1), "file_no bigint, file_name string")
-    lines = spark.read.text(pattern, lineSep="\n").selectExpr(
-        "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
-        "_metadata.file_modification_time AS received_at",
-        "_metadata.file_block_start AS split_start",
-        "monotonically_increasing_id() AS read_order",
-        "value AS line_text",
+    lines = materialized(
+        spark.read.text(pattern, lineSep="\n").selectExpr(
+            "_metadata.file_path",
+            "_metadata.file_size",
+            "_metadata.file_modification_time AS received_at",
+            "_metadata.file_block_start AS split_start",
+            "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
+            "monotonically_increasing_id() AS read_order",
+            "value AS line_text",
+        )
     )
-    position = "split_start + row_number() OVER (PARTITION BY file_no, split_start ORDER BY read_order)"
-    return lines.join(F.broadcast(numbers), "file_name").selectExpr(
-        f"shiftleft(file_no, {_POSITION_BITS}) + {position} AS line_id", "file_name", "received_at", "line_text"
+    split = [*_FILE, "split_start"]
+    splits = materialized(lines.groupBy(*split).agg(*named(n_lines="count(*)", last_read="max(read_order)")))
+    last_line = f"sum(n_lines) OVER (PARTITION BY file_no ORDER BY split_start) + shiftleft(file_no, {_POSITION_BITS})"
+    numbered = splits.join(_registered(splits.select(*_FILE).distinct(), register), _FILE)
+    offsets = numbered.selectExpr(*split, f"{last_line} - last_read AS id_offset")
+    return lookup_join(lines, offsets, split).selectExpr(
+        "read_order + id_offset AS line_id", "file_name", "received_at", "line_text"
     )
+
+
+def _registered(present: DataFrame, register: Table) -> DataFrame:
+    """The register, after new files have been numbered behind the known ones, in the order of their paths."""
+    known = 0
+    if register.exists():
+        present, known = present.join(register.read(), _FILE, "left_anti"), register.read().count()
+    register.append(present.selectExpr("*", f"{known}L + row_number() OVER (ORDER BY file_path) AS file_no"))
+    return register.read()

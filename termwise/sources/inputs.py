@@ -2,9 +2,11 @@
 
 import os
 import uuid
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from termwise.errors import MissingInputError
@@ -12,10 +14,12 @@ from termwise.schema import TABLES, ddl
 from termwise.session import in_parallel
 from termwise.sources import csv_files, files
 from termwise.sources.database import Database
-from termwise.sources.warehouse import Table
+from termwise.sources.warehouse import Table, Warehouse
 
 Source = str | os.PathLike | Sequence[str | os.PathLike]
 
+_NO_FILES_YET = "UNABLE_TO_INFER_SCHEMA"
+
 
 @dataclass(frozen=True)
 class _Form:
@@ -37,8 +41,9 @@ class _Form:
     def read(self) -> DataFrame:
         raise NotImplementedError
 
-    def check_columns(self) -> None:
-        self.read()
+    def refuse_without(self, present: Collection[str], described: str) -> None:
+        if missing := [name for name in TABLES[self.name] if name not in present]:
+            raise MissingInputError(f"{described} lacks the columns {', '.join(missing)}.")
 
     def files_to_follow(self) -> str:
         raise MissingInputError(f"{self.name} cannot be followed: streams read Parquet files or an appended table.")
@@ -51,14 +56,14 @@ class _Parquet(_Form):
     suffix = ".parquet"
 
     def read(self) -> DataFrame:
+        """The declared schema would give nulls for a column that is not there, so the files' own is checked first."""
+        try:
+            self.refuse_without(self.spark.read.parquet(self.path).columns, self.path)
+        except AnalysisException as error:
+            if error.getCondition() != _NO_FILES_YET:
+                raise
         return self.spark.read.schema(ddl(TABLES[self.name])).parquet(self.path)
 
-    def check_columns(self) -> None:
-        """Reading by the declared schema saves a job, but would give nulls for a column that is not there."""
-        present = self.spark.read.parquet(self.path).columns
-        if missing := [name for name in TABLES[self.name] if name not in present]:
-            raise MissingInputError(f"{self.path} lacks the columns {', '.join(missing)}.")
-
     def files_to_follow(self) -> str:
         # The file source takes a single file only through a pattern, hence the braces around the name.
         return f"{self.place}/{{{self.name}{self.suffix}}}"
@@ -76,14 +81,17 @@ class _Stored(_Form):
         return Table(self.spark, self.path).exists()
 
     def read(self) -> DataFrame:
-        return Table(self.spark, self.path).read().selectExpr(*TABLES[self.name])
+        rows = Table(self.spark, self.path).read()
+        self.refuse_without(rows.columns, self.path)
+        return rows.selectExpr(*TABLES[self.name])
 
     def files_to_follow(self) -> str:
         appends = f"{self.path}/appends"
         return f"{appends}/*" if files.exists(self.spark, appends) else super().files_to_follow()
 
     def signature(self) -> str:
-        return Table(self.spark, self.path).folders()[-1]
+        table = Table(self.spark, self.path)
+        return f"{table.folders()[-1]}@{table.edition()}"
 
 
 class _Relational(_Form):
@@ -95,8 +103,7 @@ class _Relational(_Form):
         rows = Database(self.spark, self.place).read(self.name)
         values = {"line_id": "xxhash64(*)", "received_at": "current_timestamp()"}
         values |= {column.lower(): f"`{column}`" for column in rows.columns}
-        if missing := [name for name in TABLES[self.name] if name not in values]:
-            raise MissingInputError(f"The database table {self.name} lacks the columns {', '.join(missing)}.")
+        self.refuse_without(values, f"The database table {self.name}")
         return rows.selectExpr(
             *(f"cast({values[name]} AS {kind}) AS {name}" for name, kind in TABLES[self.name].items())
         )
@@ -121,6 +128,7 @@ class Inputs:
         self.spark = spark
         listed = [places] if isinstance(places, (str, os.PathLike)) else places
         self._places = [str(place).rstrip("/") for place in listed]
+        self._opened: dict[str, DataFrame] = {}
 
     def __str__(self) -> str:
         """The places, without URLs, which may hold a password."""
@@ -138,14 +146,34 @@ class Inputs:
         """Fail, naming what is missing, unless all the tables are there with all their columns."""
         if missing := [name for name in names if not self.has(name)]:
             raise MissingInputError(f"No table {', '.join(missing)} in {self}.")
-        in_parallel(self.spark, [self._locate(name).check_columns for name in names])
+
+        def complaint(name: str) -> str | None:
+            try:
+                self.delivered(name)
+            except MissingInputError as error:
+                return str(error)
+            return None
+
+        if complaints := list(filter(None, in_parallel(self.spark, [partial(complaint, name) for name in names]))):
+            raise MissingInputError(" ".join(complaints))
 
     def table(self, name: str) -> DataFrame:
-        """Read a table."""
-        return self._locate(name).read()
+        """Read a table as it was when first asked for. One that lacks columns is refused, naming all of them."""
+        return self.delivered(name).drop(csv_files.DAMAGED_TEXT)
+
+    def delivered(self, name: str) -> DataFrame:
+        """Like :meth:`table`, but CSV keeps the original text of its damaged lines in one more column."""
+        if name not in self._opened:
+            self._opened[name] = self._locate(name).read()
+        return self._opened[name]
+
+    def warehouses(self) -> list[Warehouse]:
+        """The folders among the places, in order, for what jobs have stored there besides the declared tables."""
+        return [Warehouse(self.spark, place) for place in self._places if not _is_database(place)]
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """Follow a Parquet table, or the rows appended to a warehouse table, as files arrive."""
+        self.require(name)
         reader = self.spark.readStream.schema(ddl(TABLES[name]))
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)

@@ -8,12 +8,13 @@ import pytest
 from termwise.errors import MissingInputError, QualityGateError
 from termwise.operators.corrections import parse_lines
 from termwise.plans.campus import Campus
-from termwise.plans.history.features import refresh_changed_features, stored_features
+from termwise.plans.history.features import feature_table, refresh_changed_features, stored_features
 from termwise.plans.loading.corrections import ingest_correction_csv, merge_corrections
 from termwise.plans.loading.database import database_round_trip, reconcile
 from termwise.plans.loading.extract import ingest_tables
 from termwise.plans.quality.delivery import validate_tables
 from termwise.schema import ENROLLMENT_FIELDS, STUDENT_FIELDS, TERM_FIELDS
+from termwise.session import setting
 from termwise.sources.calendar import Calendar
 from termwise.sources.warehouse import Table, Warehouse
 from tests.support.compare import assert_same_rows
@@ -67,10 +68,31 @@ def test_plain_csv_files_are_loaded_and_a_second_run_changes_nothing(spark, tmp_
         ]
     assert values(store.table("students").read(), "program") == ['Art, "fine" ']
     assert values(store.table("enrollments").read(), "term_number", "persisted_next_term") == [(1, 1), (2, None)]
-    assert values(store.table("quarantine/enrollments").read(), "student_id", "broken_columns") == [
-        ("A", ["persisted_next_term"]),
-        ("B", ["credits_attempted", "student_id"]),
-    ]
+    unreadable = (tmp_path / "enrollments.csv").read_text().splitlines()[-2:]
+    assert values(store.table("quarantine/enrollments").read(), "damaged_text") == sorted(unreadable)
+
+
+def test_long_and_short_csv_lines_are_quarantined_with_their_text(spark, extract, tmp_path):
+    # The damaged lines are made up for the test.
+    whole = csv_line(enrollment("A", 1, persisted_next_term=1))
+    damaged = [whole.replace("3.0", "3,5"), whole.removesuffix(",1"), whole.replace("12", "twelve"), f'"{whole}']
+    (tmp_path / "enrollments.csv").write_text("\n".join([",".join(ENROLLMENT_FIELDS), whole, "", *damaged]))
+    store = Warehouse(spark, str(tmp_path / "warehouse"))
+    account = ingest_tables(spark, [tmp_path, extract], store.root)
+    assert values(account, *account.columns)[0] == ("enrollments", 5, 4, 0, 1)
+    assert values(store.table("enrollments").read(), "term_gpa", "persisted_next_term") == [(3.0, 1)]
+    assert values(store.table("quarantine/enrollments").read(), "damaged_text") == sorted(damaged)
+
+
+def test_an_extract_without_model_inputs_is_refused_and_stored_features_stay(spark, extract, tmp_path):
+    store = Warehouse(spark, str(tmp_path / "warehouse"))
+    feature_table(spark, extract, store.root)
+    lacking = frame(spark, "enrollments", [enrollment("A", 1)]).drop("term_gpa", "courses_repeated")
+    lacking.write.parquet(str(tmp_path / "enrollments.parquet"))
+    frame(spark, "students", [student("A")]).drop("program").write.parquet(str(tmp_path / "students.parquet"))
+    with pytest.raises(MissingInputError, match="columns program.*columns term_gpa, courses_repeated"):
+        feature_table(spark, [tmp_path, extract], store.root)
+    assert stored_features(store).read().count() == 3
 
 
 def test_nothing_is_replaced_when_inputs_are_missing(spark, tmp_path):
@@ -122,6 +144,24 @@ def test_a_folder_of_correction_files_is_loaded_once_and_in_order(spark, tmp_pat
     assert "pending" in text
 
 
+def test_line_ids_do_not_depend_on_how_a_file_is_split(spark, tmp_path):
+    (tmp_path / "fixes.csv").write_text("\n".join(csv_line(enrollment(f"S{no}", 1)) for no in range(300)))
+    store = Warehouse(spark, str(tmp_path / "warehouse"))
+    for split_bytes in (1_500, 1 << 20):
+        with setting(spark, "spark.sql.files.maxPartitionBytes", split_bytes):
+            ingest_correction_csv(spark, [], store.root, csv_folder=str(tmp_path))
+    stored = values(store.table("corrections").read(), "line_id", "student_id")
+    assert stored == [((1 << 40) + no + 1, f"S{no}") for no in range(300)]
+
+
+def test_a_new_file_with_an_old_name_is_applied(spark, extract, tmp_path):
+    for day, gpa in [("tue", 1.0), ("fri", 2.0)]:
+        (tmp_path / day).mkdir()
+        (tmp_path / day / "fixes.csv").write_text(csv_line(enrollment("B", 1, term_gpa=gpa)))
+        merged = merge_corrections(spark, extract, str(tmp_path / "warehouse"), csv_folder=str(tmp_path / day))
+        assert values(merged.where("student_id = 'B'"), "term_gpa") == [gpa]
+
+
 def test_corrections_merge_the_same_in_any_order_and_grouping(spark, extract, tmp_path):
     def fixes(gpa):
         return [correction(csv_line(enrollment("A", order, term_gpa=gpa))) for order in (1, 3)]
@@ -145,10 +185,10 @@ def test_corrections_merge_the_same_in_any_order_and_grouping(spark, extract, tm
 def test_a_feature_refresh_that_stopped_ends_equal_to_a_full_rebuild(spark, small_sample, tmp_path, monkeypatch):
     store, upsert = Warehouse(spark, str(tmp_path)), Table.upsert
 
-    def stop_at_features(table, rows):
+    def stop_at_features(table, *arguments):
         if table.path.endswith("/features"):
             raise InterruptedError
-        return upsert(table, rows)
+        return upsert(table, *arguments)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(Table, "upsert", stop_at_features)

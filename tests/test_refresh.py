@@ -1,5 +1,7 @@
 """The chained runs and the command line."""
 
+import inspect
+
 import pytest
 
 from termwise import cli
@@ -12,8 +14,9 @@ from termwise.plans.refresh import full
 from termwise.plans.refresh.dashboard import DESCRIPTIVE_DATASETS, dashboard_refresh
 from termwise.sources.registry import registry_of
 from termwise.sources.warehouse import Warehouse
+from termwise.streaming.enrollments import stream_enrollment_upsert
 from tests.support.compare import assert_same_rows, expected
-from tests.support.rows import TERMS, deliver, enrollment, read_rows, student, values
+from tests.support.rows import TERMS, correction, csv_line, deliver, enrollment, read_rows, student, values
 
 ONE_FIT = {LOGISTIC: Allowance(1)}
 
@@ -50,6 +53,27 @@ def test_a_full_refresh_resumes_after_a_stop_without_doubling_anything(spark, aw
     assert set(values(validate_tables(spark, [checked, store.root]), "passed")) == {True}
 
 
+def test_a_feature_refresh_keeps_the_gate_and_sees_streamed_rows(spark, tmp_path):
+    overdone = {"credits_completed": 13}
+    names = ("steady", "streamed", "spoiled", "mended", "still faulty")
+    lines = [enrollment(name, 1, **(overdone if name in names[3:] else {})) for name in names]
+    extract = deliver(tmp_path / "extract", terms=TERMS, students=list(map(student, names)), enrollments=lines)
+    store = Warehouse(spark, str(tmp_path / "warehouse"))
+    full.full_refresh(spark, extract, store.root, stages=["ingest", "validate", "features"])
+
+    regrade = deliver(tmp_path / "arrivals", enrollments=[enrollment("streamed", 1, term_gpa=1.0)])
+    stream_enrollment_upsert(spark, [regrade, extract], store.root)
+    fixes = [enrollment("spoiled", 1, **overdone), enrollment("mended", 1), enrollment("still faulty", 5)]
+    deliver(tmp_path / "extract", correction_lines=[correction(csv_line(line)) for line in fixes])
+    changed = refresh_changed_features(spark, extract, store.root)
+
+    assert values(changed, "student_id", "change_type") == [("mended", "inserted"), ("streamed", "updated")]
+    assert values(store.table("features").read(), "student_id", "term_gpa") == [
+        ("mended", 3.0), ("steady", 3.0), ("streamed", 1.0)
+    ]
+    assert values(store.table("quarantine/failed_checks").read(), "student_id") == ["spoiled", "still faulty"]
+
+
 def test_a_failed_gate_stops_the_later_stages(spark, tmp_path, monkeypatch):
     def unattributable(*_):
         return spark.sql("SELECT 'negative_values' AS check_name, string(NULL) AS student_id")
@@ -80,6 +104,11 @@ def test_dashboard_datasets_equal_their_jobs_and_the_cohort_is_kept_by_version(s
     assert set(values(refreshed, "model_version")) == {"29990101-000000"}
     assert len(list((tmp_path / "warehouse").glob("scored_cohorts/*/snapshots/*"))) == 2
 
+    unserved = dashboard_refresh(spark, [deliver(tmp_path / "withdrawn", model_versions=[]), small_sample], store.root)
+    for dataset, n_rows in values(unserved, "dataset", "n_rows"):
+        assert store.table(f"dashboard/{dataset}").read().count() == n_rows
+        assert (n_rows > 0) == (dataset in DESCRIPTIVE_DATASETS)
+
 
 def test_without_a_model_the_descriptive_datasets_are_still_stored(spark, tmp_path):
     source = deliver(tmp_path / "extract", terms=TERMS, students=[student("A")], enrollments=[enrollment("A", 1)])
@@ -91,15 +120,22 @@ def test_without_a_model_the_descriptive_datasets_are_still_stored(spark, tmp_pa
 
 
 @pytest.fixture
-def run(spark, monkeypatch, capsys):
+def run(spark, monkeypatch, capsys, tmp_path):
     monkeypatch.setattr(cli, "build_session", lambda master: spark)
-    return lambda *arguments: (cli.main(list(map(str, arguments))), capsys.readouterr())
-
-
-def test_every_job_is_a_command():
-    for name in JOBS:
-        assert cli.build_parser().parse_args([name, "--source", "a", "b"]).source == ["a", "b"]
-    assert "full_refresh" in cli.build_parser().format_help()
+    warehouse = ["--warehouse", str(tmp_path / "warehouse")]
+    return lambda *arguments: (cli.main([*map(str, arguments), *warehouse]), capsys.readouterr())
+
+
+def test_every_job_is_a_command_and_those_that_store_need_a_warehouse():
+    parser = cli.build_parser()
+    for name, job in JOBS.items():
+        arguments = [name, "--source", "a", "b"]
+        if "warehouse" in inspect.signature(job).parameters:
+            with pytest.raises(SystemExit):
+                parser.parse_args(arguments)
+            arguments += ["--warehouse", "c"]
+        assert parser.parse_args(arguments).source == ["a", "b"]
+    assert "full_refresh" in parser.format_help()
 
 
 def test_validation_exits_with_an_error_only_if_a_check_fails(run, tmp_path):
