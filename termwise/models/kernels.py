@@ -25,6 +25,10 @@ _WALKS_PER_CALL = 1024
 # Tree levels that are swept rather than walked; their nodes are numbered in one byte.
 _SWEPT_LEVELS = 6
 
+# The three cases of a record at a branch: it left the column's path earlier, leaves it here, or still follows it.
+_FOLLOWED_BEFORE = np.array([0.0, 1.0, 1.0])
+_FOLLOWS_STILL = np.array([0.0, 0.0, 1.0])
+
 
 class Trees(NamedTuple):
     """The nodes of several trees in flat arrays. A leaf is its own left and right child."""
@@ -115,36 +119,46 @@ def tree_shapley(matrix: np.ndarray, trees: Trees, owners: np.ndarray, n_inputs:
 
     A leaf is a product game among the columns on its path: a known column contributes 1 or 0 as the record follows
     the path or not, an unknown one the share of training rows that did. The Shapley value of such a game is the
-    integral of a polynomial (Owen, 1972), which Gauss-Legendre quadrature gives exactly.
+    integral of a polynomial (Owen, 1972), which Gauss-Legendre quadrature gives exactly. Its values are multiplied up
+    on the way down a tree and summed on the way back (Yu et al., 2022), so each node is visited once.
     """
+    points, weights = np.polynomial.legendre.leggauss(max((min(_depth(trees), len(matrix)) + 1) // 2, 1))
+    points, weights = (points[:, None] + 1) / 2, weights[:, None] / 2
     result = np.zeros((n_inputs, matrix.shape[1]))
-    quadrature = {}
-    pending = [(root, {}) for root in trees.roots]
-    while pending:
-        node, path = pending.pop()
+
+    def below(node: int, products: np.ndarray, path: dict[int, tuple[np.ndarray, float]]) -> np.ndarray:
+        """The leaves' values times their products. ``path`` has who followed each column so far, and its share."""
         left, right = trees.children[node]
-        if left != node:
-            column = trees.column[node]
-            followed, share = path.get(column, (True, 1.0))
-            goes_right = matrix[column] > trees.threshold[node]
-            for child, taken in ((left, ~goes_right), (right, goes_right)):
-                step = (followed & taken, share * trees.cover[child] / trees.cover[node])
-                pending.append((child, {**path, column: step}))
-        elif path:
-            degree = (len(path) + 1) // 2
-            if degree not in quadrature:
-                quadrature[degree] = np.polynomial.legendre.leggauss(degree)
-            unknown = np.array([share for _, share in path.values()])[:, None]
-            gain = np.array([followed for followed, _ in path.values()]) - unknown
-            others = 0.0
-            for point, weight in zip(*quadrature[degree]):
-                factors = unknown + (point + 1) / 2 * gain
-                others = others + weight / 2 * trees.value[node] * factors.prod(axis=0) / factors
-            for column, credit in zip(path, gain * others):
-                result[owners[column]] += credit
+        if left == node:
+            return trees.value[node] * products
+        column, total = trees.column[node], 0.0
+        followed, share = path.get(column, (np.True_, 1.0))
+        goes_right = matrix[column] > trees.threshold[node]
+        old_factors = share + points * (_FOLLOWED_BEFORE - share)
+        for child, taken in ((left, ~goes_right), (right, goes_right)):
+            follows, new_share = followed & taken, share * trees.cover[child] / trees.cover[node]
+            case = follows.astype(np.intp) + followed
+            factors = new_share + points * (_FOLLOWS_STILL - new_share)
+            sums = below(child, products * (factors / old_factors).take(case, 1), {**path, column: (follows, new_share)})
+            # An earlier split on this column was credited for these leaves too, which is taken back here.
+            gains = (_FOLLOWS_STILL - new_share) / factors - (_FOLLOWED_BEFORE - share) / old_factors
+            if_leaving, if_following = np.einsum("pc,pr->cr", (weights * gains)[:, 1:], sums)
+            result[owners[column]] += if_following * follows + if_leaving * (followed ^ follows)
+            total = total + sums
+        return total
+
+    for root in trees.roots:
+        below(root, np.ones((len(points), 1)), {})
     return result
 
 
+def _depth(trees: Trees) -> int:
+    nodes, depth = trees.roots, 0
+    while len(splits := nodes[trees.children[nodes, 0] != nodes]):
+        nodes, depth = trees.children[splits].ravel(), depth + 1
+    return depth
+
+
 def permutation_shapley(
     matrix: np.ndarray,
     score: Callable[[np.ndarray], np.ndarray],
