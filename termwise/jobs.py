@@ -13,7 +13,7 @@ from termwise.plans.monitoring import drift, traffic
 from termwise.plans.quality import audits, delivery
 from termwise.plans.refresh import dashboard, full
 from termwise.plans.serving import cohorts, requests
-from termwise.plans.training import fitting, preparation, publishing, recalibration
+from termwise.plans.training import fitting, metadata, preparation, publishing, recalibration
 from termwise.streaming import enrollments as enrollment_streams
 from termwise.streaming import predictions as prediction_streams
 from termwise.streaming import requests as request_streams
@@ -62,6 +62,7 @@ AREAS: dict[str, list[Job]] = {
     "training": [
         publishing.train_and_publish,
         publishing.tune_models,
+        metadata.model_info,
         preparation.split_class_balance,
         preparation.category_frequencies,
         preparation.design_matrix,

@@ -9,7 +9,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 
-from termwise.functions.expressions import literal
+from termwise.functions.expressions import literal, lookup
 from termwise.functions.numeric import sigmoid
 from termwise.models.kernels import Members, Trees
 from termwise.operators.drift import Baseline
@@ -101,8 +101,7 @@ class LogisticMember:
         own = [weight for weight in self.weights if weight.feature == feature]
         if feature not in CATEGORICAL_INPUTS:
             return f"{literal(own[0].slope)} * {own[0].column.sql}"
-        branches = " ".join(f"WHEN {literal(weight.category)} THEN {literal(weight.slope)}" for weight in own)
-        return f"CASE {feature} {branches} ELSE 0D END"
+        return f"coalesce({lookup(feature, {weight.category: weight.slope for weight in own})}, 0D)"
 
 
 @dataclass(frozen=True, eq=False)

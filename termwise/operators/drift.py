@@ -26,7 +26,6 @@ from termwise.session import cached, collect_at_most, in_parallel, local_table
 
 BASELINE_BINS = 10
 MIN_SAMPLES = 30
-MAX_CATEGORIES = 10_000
 
 # An empty bin counts as this share, which keeps its logarithm finite.
 SHARE_FLOOR = 1e-4
@@ -226,7 +225,7 @@ def _numeric_bins(counts: DataFrame, features: Sequence[str], n_bins: int) -> li
 
 def _categorical_bins(counts: DataFrame, features: Sequence[str]) -> list[Bin]:
     sizes = {feature: Counter() for feature in features}
-    for row in collect_at_most(counts.where("category IS NOT NULL"), MAX_CATEGORIES, "categories"):
+    for row in counts.where("category IS NOT NULL").collect():
         sizes[features[row.slot]][row.category] = row.n
     bins = []
     for feature, own in sizes.items():

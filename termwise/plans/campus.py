@@ -14,7 +14,7 @@ from termwise.schema import DEMOGRAPHICS, EXTRACT_TABLES, LABEL
 from termwise.session import materialized
 from termwise.sources.calendar import Calendar
 from termwise.sources.inputs import Inputs, Source
-from termwise.sources.registry import Registry
+from termwise.sources.registry import Registry, background_of
 
 
 def labelled(rows: DataFrame, *splits: str) -> DataFrame:
@@ -93,4 +93,10 @@ class Campus:
 
     def explainer(self, model: SavedModel) -> Explainer:
         """The explainer that suits the model."""
-        return explainer_for(model.predictor, lambda: draw_background(self.labelled("train")))
+        return explainer_for(model.predictor, lambda: self._background(model.version))
+
+    def _background(self, version: str) -> DataFrame:
+        """The sample that was published with the model. For a model saved without one, it is drawn anew."""
+        saved = (background_of(warehouse, version) for warehouse in self.inputs.warehouses())
+        table = next((table for table in saved if table.exists()), None)
+        return table.read() if table else draw_background(self.labelled("train"))

@@ -1,4 +1,6 @@
-"""All saved models side by side. The rows are read once and scored by every model in the same pass."""
+"""All saved models side by side. Several models score the rows in the same pass."""
+
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -7,9 +9,10 @@ from termwise.functions.numeric import TIE_DECIMALS, ratio, rounded
 from termwise.models.saved import SavedModel
 from termwise.models.scoring import by_prefix, with_scores_of_each
 from termwise.operators.keys import lookup_join, with_figures
-from termwise.operators.metrics import overall_metrics
+from termwise.operators.metrics import METRICS, collect_metrics
 from termwise.operators.ranks import value_counts, with_centered_rank
 from termwise.plans.campus import Campus
+from termwise.schema import ddl
 from termwise.session import local_table, materialized
 from termwise.sources.inputs import Source
 
@@ -23,11 +26,15 @@ def model_comparison(spark: SparkSession, source: Source) -> DataFrame:
     The highest ROC-AUC is selected; among equals, the oldest version.
     """
     campus = Campus(spark, source)
-    models = by_prefix(campus.models.every_model())
-    entrants = [(f"{prefix}raw_probability", one.version, one.predictor.model_type) for prefix, one in models.items()]
-    scored = with_scores_of_each(campus.labelled("validation"), models)
-    listed = local_table(spark, entrants, "measure string, model_version string, model_type string")
-    results = with_figures(listed, overall_metrics(scored, [measure for measure, *_ in entrants]), "measure")
+    figures = []
+    for models in map(by_prefix, campus.models.every_model()):
+        scored = with_scores_of_each(campus.labelled("validation"), models)
+        measured = collect_metrics(scored, [f"{prefix}raw_probability" for prefix in models])
+        figures += [
+            (one.version, one.predictor.model_type, *measured[f"{prefix}raw_probability"].values())
+            for prefix, one in models.items()
+        ]
+    results = local_table(spark, figures, ddl({"model_version": "string", "model_type": "string", **METRICS}))
 
     tied = {name: rounded(name, TIE_DECIMALS) for name in _COMPARED}
     field = results.agg(
@@ -87,15 +94,8 @@ def _correlation_with(other: str) -> str:
     return ratio(f"sum(calibrated_rank * {other}_ranks)", spread)
 
 
-def model_rank_agreement(spark: SparkSession, source: Source) -> DataFrame:
-    """Measure how closely each saved model ranks and bands the test terms like the serving model.
-
-    Correlations are Spearman's, with mean ranks for ties. That between a model's raw and calibrated probability
-    confirms that calibration keeps the order.
-    """
-    campus = Campus(spark, source)
-    models = campus.models.every_model()
-    pairs = _score_pairs(campus.labelled("test"), by_prefix(models))
+def _agreement(rows: DataFrame, models: list[SavedModel], serving: SavedModel) -> DataFrame:
+    pairs = _score_pairs(rows, by_prefix([*(one for one in models if one.version != serving.version), serving]))
     # Regrouping keeps the second ranking balanced even if a flat calibration maps all raw scores to one.
     per_calibrated = (
         with_centered_rank(pairs, ["model_version"], "raw", "raw_rank")
@@ -116,3 +116,14 @@ def model_rank_agreement(spark: SparkSession, source: Source) -> DataFrame:
     )
     versions = local_table(spark, [(one.version,) for one in models], "model_version string")
     return with_figures(versions, agreement, "model_version").fillna(0, ["n_samples"])
+
+
+def model_rank_agreement(spark: SparkSession, source: Source) -> DataFrame:
+    """Measure how closely each saved model ranks and bands the test terms like the serving model.
+
+    Correlations are Spearman's, with mean ranks for ties. That between a model's raw and calibrated probability
+    confirms that calibration keeps the order.
+    """
+    campus = Campus(spark, source)
+    parts = (_agreement(campus.labelled("test"), models, campus.serving) for models in campus.models.every_model())
+    return reduce(DataFrame.unionByName, parts)

@@ -98,7 +98,7 @@ def unseen_categories(spark: SparkSession, source: Source) -> DataFrame:
     campus = Campus(spark, source)
     log = payloads.expand_payloads(campus.inputs.table("prediction_log"))
     counts = materialized(unseen_category_counts(log, campus.models.baselines()))
-    # One row per saved version and categorical feature, which the registry bounds.
+    # One row per saved version and categorical feature, fewer than the baselines that are in memory already.
     sizes = counts.groupBy("model_version", "feature").agg(*named(n_values="sum(n_rows)"))
     return (
         counts.where("category IS NOT NULL")

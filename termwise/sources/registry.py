@@ -4,16 +4,17 @@ A model exists once it has its row in ``model_versions``. The greatest version i
 """
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from datetime import UTC, datetime, timedelta
+from functools import partial
+from itertools import batched
 
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from termwise.errors import NoModelError, TooLargeError
-from termwise.functions.expressions import literal, one_of
+from termwise.errors import NoModelError
+from termwise.functions.expressions import literal
 from termwise.models.saved import (
     ENSEMBLE,
     LOGISTIC,
@@ -28,23 +29,14 @@ from termwise.models.saved import (
 )
 from termwise.operators.drift import Baseline
 from termwise.schema import TABLES, ddl
-from termwise.session import collect_at_most, in_parallel, local_table
+from termwise.session import in_parallel, local_table
 from termwise.sources.inputs import Inputs
-from termwise.sources.warehouse import Warehouse
-
-MAX_VERSIONS = 1_000
-MAX_WEIGHTS = 1_000_000
-MAX_NODES = 20_000_000
+from termwise.sources.warehouse import Table, Warehouse
 
 VERSION_FORMAT = "%Y%m%d-%H%M%S"
 
-
-def fetch_nodes(nodes: DataFrame) -> pd.DataFrame:
-    """Fetch tree nodes, which every scoring task will need a copy of."""
-    fetched = nodes.limit(MAX_NODES + 1).toArrow()
-    if len(fetched) > MAX_NODES:
-        raise TooLargeError(f"Found more than {MAX_NODES:,} tree nodes; use fewer or shallower trees.")
-    return fetched.to_pandas()
+# Models that are held and scored together when all versions are compared.
+MODELS_AT_ONCE = 8
 
 
 class Registry:
@@ -55,27 +47,31 @@ class Registry:
 
     def versions(self) -> list[str]:
         """All versions, oldest first; there may be none."""
-        listed = collect_at_most(self._versions().select("model_version"), MAX_VERSIONS, "model versions")
-        return sorted(row.model_version for row in listed)
+        return sorted(row.model_version for row in self._versions().select("model_version").collect())
+
+    def serving_version(self) -> str | None:
+        """The greatest version, if there is any."""
+        return self._versions().selectExpr("max(model_version)").first()[0]
 
     def newest(self, model_type: str | None = None) -> SavedModel:
         """The serving model, or the greatest version of one type."""
-        return self._load(self._rows(model_type, F.desc))[0]
+        return self._load(*self._rows(model_type, F.desc))
 
     def oldest(self, model_type: str | None = None) -> SavedModel:
         """The lowest version, of one type if given."""
-        return self._load(self._rows(model_type, F.asc))[0]
+        return self._load(*self._rows(model_type, F.asc))
 
     def version(self, version: str) -> SavedModel:
         """One model by its version."""
-        rows = self._versions().where(f"model_version = {literal(version)}").take(1)
-        if not rows:
+        row = self._versions().where(f"model_version = {literal(version)}").first()
+        if row is None:
             raise NoModelError(f"There is no saved model {version}.")
-        return self._load(rows)[0]
+        return self._load(row)
 
-    def every_model(self) -> list[SavedModel]:
-        """All models, oldest first."""
-        return self._load(self._rows())
+    def every_model(self) -> Iterator[list[SavedModel]]:
+        """All models, oldest first, a few at a time, so that no number of versions is too many."""
+        for rows in batched(self._rows(), MODELS_AT_ONCE):
+            yield in_parallel(self._inputs.spark, [partial(self._load, row) for row in rows])
 
     def baselines(self) -> dict[str, Baseline]:
         """The drift baseline of every version, oldest first, without loading the models."""
@@ -97,26 +93,23 @@ class Registry:
         if first_by:
             rows = versions.orderBy(first_by("model_version")).take(1)
         else:
-            rows = sorted(collect_at_most(versions, MAX_VERSIONS, "model versions"))
+            rows = sorted(versions.collect())
         if not rows:
             wanted = f"{model_type} model" if model_type else "model"
             raise NoModelError(f"No saved {wanted} in {self._inputs}; run train_and_publish first.")
         return rows
 
-    def _load(self, rows: Sequence[Row]) -> list[SavedModel]:
-        members = {row.model_version: {} for row in rows}
-        linear = {row.model_version: row.intercept for row in rows if row.model_type in (LOGISTIC, ENSEMBLE)}
-        if linear:
-            table = self._inputs.table("model_weights").where(one_of("model_version", linear))
-            weights = sorted(collect_at_most(table, MAX_WEIGHTS, "model weights"))
-            for version, intercept in linear.items():
-                if own := tuple(Weight(*values) for owner, *values in weights if owner == version):
-                    members[version][LOGISTIC] = LogisticMember(intercept, own)
-        if with_trees := [row.model_version for row in rows if row.model_type != LOGISTIC]:
-            nodes = fetch_nodes(self._inputs.table("model_nodes").where(one_of("model_version", with_trees)))
-            for (version, kind), own_nodes in nodes.groupby(["model_version", "member_type"]):
-                members[version][kind] = TreeMember(kind, own_nodes.drop(columns=["model_version", "member_type"]))
-        return [_assemble(row, members[row.model_version]) for row in rows]
+    def _load(self, row: Row) -> SavedModel:
+        def own(name: str) -> DataFrame:
+            return self._inputs.table(name).where(f"model_version = {literal(row.model_version)}").drop("model_version")
+
+        members = {}
+        if row.model_type in (LOGISTIC, ENSEMBLE) and (weights := sorted(own("model_weights").collect())):
+            members[LOGISTIC] = LogisticMember(row.intercept, tuple(Weight(*values) for values in weights))
+        if row.model_type != LOGISTIC:
+            for kind, nodes in own("model_nodes").toArrow().to_pandas().groupby("member_type"):
+                members[kind] = TreeMember(kind, nodes.drop(columns="member_type"))
+        return _assemble(row, members)
 
 
 def _baseline(row: Row) -> Baseline:
@@ -136,25 +129,28 @@ def registry_of(warehouse: Warehouse) -> Registry:
     return Registry(Inputs(warehouse.spark, warehouse.root))
 
 
+def background_of(warehouse: Warehouse, version: str) -> Table:
+    """The model inputs of the sampled training rows that a published model is explained against."""
+    return warehouse.table(f"models/{version}/background")
+
+
 def next_version(warehouse: Warehouse) -> str:
     """The current UTC time as a version stamp, moved on if need be so that it becomes the serving version."""
     stamps = [datetime.now(UTC).replace(tzinfo=None)]
-    if published := registry_of(warehouse).versions():
-        stamps.append(datetime.strptime(published[-1], VERSION_FORMAT) + timedelta(seconds=1))
+    if serving := registry_of(warehouse).serving_version():
+        stamps.append(datetime.strptime(serving, VERSION_FORMAT) + timedelta(seconds=1))
     return max(stamps).strftime(VERSION_FORMAT)
 
 
 def publish(warehouse: Warehouse, model: SavedModel, trained_at: datetime) -> None:
-    """Save a model. Its version row comes last, and parts left by a publication that stopped are dropped."""
+    """Save a model, leaving the others untouched. Its version row comes last, so a stopped publication does no harm."""
     spark, members = warehouse.spark, model.predictor.members
-    others = one_of("model_version", set(registry_of(warehouse).versions()) - {model.version})
 
     def store(name: str, parts: Sequence[DataFrame]) -> None:
-        table = warehouse.table(name)
-        rows = table.read().where(others) if table.exists() else local_table(spark, [], ddl(TABLES[name]))
+        rows = local_table(spark, [], ddl(TABLES[name]))
         for part in parts:
             rows = rows.unionByName(part.to(rows.schema))
-        table.replace(rows.hint("rebalance"))
+        warehouse.table(name, part="model_version").replace_part(model.version, rows.hint("rebalance"))
 
     logistic = members.get(LOGISTIC, LogisticMember(0.0, ()))
     weights = local_table(spark, [(model.version, *one) for one in logistic.weights], ddl(TABLES["model_weights"]))

@@ -95,11 +95,16 @@ def test_one_class_has_no_ranking_metrics(spark, label):
     assert (found["roc_auc"], found["average_precision"], found["f1_score"]) == (None, None, 0)
 
 
-def test_binned_ranking_metrics_turn_exact_when_scores_crowd_into_one_bin(spark):
+def test_binned_ranking_metrics_hold_when_scores_crowd(spark):
     crowded = scored(spark, [0, 0, 1, 1], 0.7 + np.arange(1, 5) * 1e-9).selectExpr("*", "'all' AS scope")
-    assert metrics.approximate_ranking_metrics(crowded, "p", "scope", max_error=1).first()[1:] == (4, 2, 0.5, 0.5)
     assert metrics.approximate_ranking_metrics(crowded, "p", "scope").first()[1:] == (4, 2, 1, 1)
 
+    many = spark.range(60_000).selectExpr(
+        "'all' AS scope", f"int(pmod(hash(id), 60000) < id) AS {LABEL}", "0.7D + if(id % 3 = 0, 9, id) * 1e-11 AS p"
+    )
+    found, exact = metrics.approximate_ranking_metrics(many, "p", "scope").first(), metrics.collect_metrics(many, ["p"])
+    assert found[3:] == pytest.approx((exact["p"]["roc_auc"], exact["p"]["average_precision"]), abs=0.0005)
+
 
 def test_a_probability_on_a_threshold_is_predicted_positive(spark):
     sweep = metrics.sweep_thresholds(scored(spark, [1] * 101, np.arange(101) / 100), "p")

@@ -1,5 +1,6 @@
 """Fits against exact optima and held-out accuracy, and the way from a search to a published model."""
 
+import inspect
 import json
 from dataclasses import replace
 from datetime import UTC, datetime
@@ -17,14 +18,19 @@ from termwise.models.learners import TrainingSet, fit, with_probabilities
 from termwise.models.saved import BOOSTED, ENSEMBLE, FOREST, LOGISTIC, MEMBER_COLUMNS, MEMBER_TYPES
 from termwise.models.scoring import with_raw_scores, with_scores
 from termwise.plans.campus import Campus
+from termwise.plans.refresh.full import full_refresh
+from termwise.plans.rehearsals import quick_model_info
+from termwise.plans.serving.requests import score_and_log_requests
 from termwise.plans.training import fitting, publishing
+from termwise.plans.training.metadata import model_info
+from termwise.plans.training.preparation import design_matrix
 from termwise.plans.training.recalibration import fit_calibration
 from termwise.schema import DEMOGRAPHICS, ENROLLMENT_KEY, LABEL
 from termwise.session import local_table
 from termwise.sources.registry import next_version, publish, registry_of
 from termwise.sources.warehouse import Warehouse
 from tests.support.compare import assert_same_rows, expected
-from tests.support.rows import TERMS, deliver, enrollment, student, values
+from tests.support.rows import TERMS, deliver, enrollment, frame, read_rows, record, request, student, values
 
 SMALL_BUDGET = {
     LOGISTIC: tuning.Allowance(2),
@@ -96,6 +102,17 @@ def test_trees_learn_a_rule_from_train_terms_only(spark, tmp_path, job):
     assert roc_auc(scored.toArrow().to_pandas(), "probability") == 0
 
 
+def test_thousands_of_programs_are_encoded_and_learned(spark, tmp_path):
+    students = [student(f"S{no}", program=f"program {no}") for no in range(5_000)]
+    lines = [enrollment(f"S{no}", 1, persisted_next_term=no % 2) for no in range(5_000)]
+    lines += [enrollment(name, 15, term_number=2) for name in ("S0", "S1")]
+    source = deliver(tmp_path, terms=TERMS, students=students, enrollments=lines)
+    (encoded,) = design_matrix(spark, source).where("student_id = 'S7'").select("encoded").first()
+    assert (len(encoded), sum(encoded[19:])) == (19 + 5_000 + 1, 2)
+    (_, leaver), (_, stayer) = values(fitting.train_logistic(spark, source), "student_id", "probability")
+    assert leaver < 0.45 and stayer > 0.55
+
+
 def test_a_fit_depends_on_neither_partitioning_nor_later_labels(training):
     relabelled = training.rows.withColumn(LABEL, F.expr(f"if(data_split = 'train', {LABEL}, 1 - {LABEL})"))
     members = {"before": fit(training, FOREST), "after": fit(TrainingSet.of(relabelled.repartition(5)), FOREST)}
@@ -131,11 +148,19 @@ def test_the_saved_form_scores_like_spark_ml_and_survives_publication(spark, tra
     publish(store, older, datetime.now(UTC))
     model = replace(older, version=next_version(store), predictor=predictor)
     publish(store, model, datetime.now(UTC))
-    kept, loaded = registry_of(store).every_model()
+    ((kept, loaded),) = registry_of(store).every_model()
     assert (kept.version, loaded.version, loaded.baseline) == (older.version, "29990101-000001", model.baseline)
     assert_same_rows(with_scores(training.rows, loaded), with_scores(training.rows, model))
 
 
+def test_a_model_is_published_after_more_than_a_thousand_others(spark, small_sample, tmp_path):
+    store, first = Warehouse(spark, str(tmp_path)), read_rows(small_sample, "model_versions")[0]
+    history = [first | {"model_version": f"{3000 + no}0101-000000"} for no in range(1_001)]
+    store.table("model_versions", part="'earlier'").replace(frame(spark, "model_versions", history))
+    publish(store, replace(Campus(spark, small_sample).serving, version=next_version(store)), datetime.now(UTC))
+    assert (registry_of(store).newest().version, len(registry_of(store).versions())) == ("40000101-000001", 1_002)
+
+
 def test_calibration_reaches_the_exact_optimum(spark, awkward_sample):
     rows = expected("scored_rows", awkward_sample).to_pandas()
     validation, test = rows[rows.data_split == "validation"], rows[rows.data_split == "test"]
@@ -159,8 +184,10 @@ def test_calibration_of_degenerate_scores(spark):
     assert calibrate((1, -1.0), (1, 1.0)) == pytest.approx((0, -np.log(3)), abs=1e-9)
 
 
-def test_the_full_search_is_repeatable_and_covers_its_ranges():
-    budget = tuning.BUDGETS["full"]
+def test_the_default_search_is_repeatable_and_covers_its_ranges():
+    jobs = (publishing.tune_models, publishing.train_and_publish, full_refresh)
+    (default,) = {inspect.signature(job).parameters["budget"].default for job in jobs}
+    budget = tuning.BUDGETS[default]
     logistic, forests, boosted = (tuning.propose(kind, budget[kind]) for kind in MEMBER_TYPES)
     assert (len(logistic), len(forests), len(boosted)) == (15, 25, 25)
     assert forests == tuning.propose(FOREST, budget[FOREST])
@@ -206,6 +233,40 @@ def test_publishing_calibrates_bands_and_documents_the_winner(spark, awkward_sam
     assert store.document(f"models/{version}/drift_baseline").read()["n_reference_rows"] == metadata["split"]["n_train"]
     assert values(store.table("training_runs").read(), "run_id") == [version] * 5
 
+    info = {row.row_name: row for row in quick_model_info(spark, awkward_sample, store.root).collect()}
+    winner, test = metadata["selected_model"], rows[rows.data_split == "test"]
+    assert registry_of(store).versions() == [version]
+    assert {name: info[name].roc_auc for name in qualities} == qualities
+    assert {name for name, row in info.items() if row.is_selected} == {winner, "test_uncalibrated", "test_calibrated"}
+    assert (info[ENSEMBLE].params, set(json.loads(info[LOGISTIC].params))) == (None, {"C"})
+    for name, score in [("test_uncalibrated", "raw_probability"), ("test_calibrated", "persistence_probability")]:
+        assert (info[name].brier_score, info[name].low_max) == pytest.approx(
+            (((test[score] - test[LABEL]) ** 2).mean(), cutoffs[0])
+        )
+    assert store.document("reports/model_info").read()["ensemble_members"] == list(MEMBER_TYPES)
+
+
+def test_a_model_without_metadata_cannot_be_reported(spark, small_sample):
+    with pytest.raises(NoModelError, match="train_and_publish"):
+        model_info(spark, small_sample)
+
+
+def test_a_refreshed_model_beats_gpa_alone_and_as_an_ensemble_needs_no_extract(
+    spark, medium_sample, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(tuning, "select", lambda candidates: candidates[-1])
+    store = Warehouse(spark, str(tmp_path / "warehouse"))
+    budget = {LOGISTIC: tuning.Allowance(1), FOREST: tuning.Allowance(1, [5], [4])}
+    evaluated = full_refresh(spark, medium_sample, store.root, budget).where("stage = 'evaluate'").first()
+    test = Campus(spark, store.root).labelled("test").toArrow().to_pandas()
+    assert evaluated.n_rows == len(test) >= 5_000 and evaluated.roc_auc >= roc_auc(test, "term_gpa")
+
+    models_only = str(tmp_path / "models")
+    rows = publishing.train_and_publish(spark, store.root, models_only, budget).toArrow().to_pandas()
+    assert roc_auc(rows[rows.data_split == "test"], "persistence_probability") >= roc_auc(test, "term_gpa")
+    source = [deliver(tmp_path / "inbox", score_requests=[request(record())]), models_only]
+    assert values(score_and_log_requests(spark, source), "score_scale") == ["probability"]
+
 
 def test_the_simplest_of_equally_good_candidates_is_selected():
     qualities = {LOGISTIC: None, FOREST: 0.7, BOOSTED: 0.6, ENSEMBLE: 0.7}
