@@ -22,6 +22,7 @@ _JOB_OPTIONS = {
     "warehouse": {"required": True, "help": "folder that keeps the job's tables and reports"},
     "csv_folder": {"help": "read the corrections from this folder's CSV files"},
     "url": {"help": "JDBC URL of the database"},
+    "connections": {"type": int, "help": "connections to the database at a time"},
     "cutoff": {"type": datetime.fromisoformat, "help": "ISO date or time, in UTC unless it says otherwise"},
     "caseload": {"type": int, "help": "students per program"},
     "params": {"type": json.loads, "help": "model parameters as a JSON object"},

@@ -27,6 +27,7 @@ AREAS: dict[str, list[Job]] = {
         corrections.ingest_correction_csv,
         corrections.merge_corrections,
         database.database_round_trip,
+        database.database_publish,
     ],
     "quality": [
         delivery.validate_tables,

@@ -1,26 +1,35 @@
 """A relational database, named by a JDBC URL, as a source of tables and a place to keep them."""
 
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import closing, contextmanager
 from itertools import pairwise
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructField, StructType
 
 from termwise.errors import TermwiseError
+from termwise.session import local_table, materialized
 
-MAX_CONNECTIONS = 8
+CONNECTIONS = 8
 ROWS_PER_EXCHANGE = 10_000
 
-# Text up to this length is stored inline. Longer text gets the database's own type for large text.
-MAX_INLINE_TEXT = 4_000
+# Identifiers and codes are stored inline. All other text is free, and gets the database's own type for large text.
+_SHORT_TEXTS = {
+    "student_id": 1_000,
+    "term_id": 100,
+    "entry_term_id": 100,
+    "entry_type": 100,
+    "enrollment_intensity": 100,
+    "risk_category": 100,
+}
 
-# The numeric column by whose ranges a growing table is read over several connections.
-_SPLIT_COLUMNS = {
-    "students": "expected_program_terms",
-    "enrollments": "term_gpa",
-    "features": "term_gpa",
+# The indexed key by whose ranges a growing table is read over several connections.
+_SPLIT_KEYS = {
+    "students": "student_id",
+    "enrollments": "student_id",
+    "features": "student_id",
     "correction_lines": "line_id",
     "score_requests": "request_id",
     "prediction_log": "id",
@@ -34,69 +43,102 @@ def _open_connection(spark: SparkSession, url: str):
     return spark._jvm.java.sql.DriverManager.getConnection(url)
 
 
+def _constant(value: str | int) -> str:
+    return "'" + value.replace("'", "''") + "'" if isinstance(value, str) else str(value)
+
+
 class Database:
     """Reads and writes whole tables over several connections at once. Credentials are part of the URL."""
 
-    def __init__(self, spark: SparkSession, url: str, connections: int = MAX_CONNECTIONS):
+    def __init__(self, spark: SparkSession, url: str, connections: int = CONNECTIONS):
         self.spark = spark
         self.url = url
         self.connections = connections
 
     def has(self, name: str) -> bool:
-        """Whether the table exists, under whichever case the database folds names to."""
-        connection = _open_connection(self.spark, self.url)
-        try:
-            catalog = connection.getMetaData()
-            return any(catalog.getTables(None, None, spelling, None).next() for spelling in (name, name.upper()))
-        finally:
-            connection.close()
-
-    def replace(self, name: str, rows: DataFrame, longest_text: int | None = None) -> None:
-        """Create or replace a table. ``longest_text`` is the size in bytes of its longest text value, if known."""
-        options = {"batchsize": str(ROWS_PER_EXCHANGE), "numPartitions": str(self.connections)}
-        texts = [column for column, data_type in rows.dtypes if data_type == "string"]
-        if texts and longest_text is not None and longest_text <= MAX_INLINE_TEXT:
-            options["createTableColumnTypes"] = ", ".join(f"{text} VARCHAR({MAX_INLINE_TEXT})" for text in texts)
-        rows.write.jdbc(self.url, name, "overwrite", options)
+        """Whether the table exists."""
+        return self._in_catalog(name, lambda catalog, spelling: catalog.getTables(None, None, spelling, None))
+
+    def replace(self, name: str, rows: DataFrame) -> None:
+        """Create or replace a table. A column's type follows from its name and its declared type, never its values."""
+        self._write(name, rows, "overwrite")
+        if key := _SPLIT_KEYS.get(name):
+            self._execute(f'CREATE INDEX {name}_by_key ON {name} ("{key}")')
+
+    def append_new(self, name: str, rows: DataFrame) -> None:
+        """Add the rows whose key the table lacks. If need be it is created, with that key as its primary key."""
+        key = _SPLIT_KEYS[name]
+        if not self.has(name):
+            schema = StructType([StructField(one.name, one.dataType, one.name != key) for one in rows.schema])
+            self._write(name, local_table(self.spark, [], schema), "errorifexists")
+        if not self._in_catalog(name, lambda catalog, spelling: catalog.getPrimaryKeys(None, None, spelling)):
+            self._execute(f'ALTER TABLE {name} ADD PRIMARY KEY ("{key}")')
+        self._write(name, rows.join(materialized(self.read(name).select(key)), key, "left_anti"), "append")
 
     def read(self, name: str) -> DataFrame:
-        """Read a table, a growing one in even ranges of a numeric column.
+        """Read a table, a growing one in equally full ranges of its key.
 
         Filters stay in Spark, because a database may ignore case or trailing spaces when it compares text.
         """
         options = {"fetchsize": str(ROWS_PER_EXCHANGE), "pushDownPredicate": "false"}
         whole = self.spark.read.jdbc(self.url, name, properties=options)
-        column = next((f'"{one}"' for one in whole.columns if one.lower() == _SPLIT_COLUMNS.get(name)), None)
-        if column is None:
-            return whole
-        extent = f"(SELECT min({column}) AS low, max({column}) AS high FROM {name}) extent"
-        low, high = self.spark.read.jdbc(self.url, extent).first()
-        if low == high or self.connections == 1:
+        key = next((f'"{one}"' for one in whole.columns if one.lower() == _SPLIT_KEYS.get(name)), None)
+        if key is None or not (cuts := self._cuts(name, key)):
             return whole
-        cuts = [low + (high - low) * no / self.connections for no in range(1, self.connections)]
         ranges = [
-            f"{column} < {cuts[0]} OR {column} IS NULL",
-            *(f"{column} >= {start} AND {column} < {end}" for start, end in pairwise(cuts)),
-            f"{column} >= {cuts[-1]}",
+            f"{key} IS NULL",
+            f"{key} < {cuts[0]}",
+            *(f"{key} >= {start} AND {key} < {end}" for start, end in pairwise(cuts)),
+            f"{key} >= {cuts[-1]}",
         ]
         return self.spark.read.jdbc(self.url, name, predicates=ranges, properties=options)
 
+    def _cuts(self, name: str, key: str) -> list[str]:
+        """Keys at even steps along the index, in the database's own order, so that their ranges never overlap."""
+        (count,) = self._column(f"SELECT count({key}) FROM {name}")
+        places = {count * no // self.connections + 1 for no in range(1, self.connections)}
+        ordered = f"SELECT {key} FROM {name} WHERE {key} IS NOT NULL ORDER BY {key}"
+        numbered = f"SELECT {key}, row_number() OVER () AS place FROM ({ordered}) ordered"
+        chosen = f"SELECT {key} FROM ({numbered}) numbered WHERE place IN ({', '.join(map(str, [0, *places]))})"
+        return list(map(_constant, self._column(f"{chosen} ORDER BY {key}")))
+
+    def _write(self, name: str, rows: DataFrame, mode: str) -> None:
+        options = {"batchsize": str(ROWS_PER_EXCHANGE)}
+        if short := [f"{column} VARCHAR({size})" for column, size in _SHORT_TEXTS.items() if column in rows.columns]:
+            options["createTableColumnTypes"] = ", ".join(short)
+        spread = rows.repartition(self.connections, _SPLIT_KEYS[name]) if name in _SPLIT_KEYS else rows.coalesce(1)
+        spread.write.jdbc(self.url, name, mode, options)
+
+    def _in_catalog(self, name: str, search: Callable) -> bool:
+        """Whether a search finds anything, under whichever case the database folds names to."""
+        with closing(_open_connection(self.spark, self.url)) as connection:
+            return any(search(connection.getMetaData(), spelling).next() for spelling in (name, name.upper()))
+
+    def _execute(self, statement: str) -> None:
+        with closing(_open_connection(self.spark, self.url)) as connection:
+            connection.createStatement().executeUpdate(statement)
+
+    def _column(self, query: str) -> list:
+        with closing(_open_connection(self.spark, self.url)) as connection:
+            rows = connection.createStatement().executeQuery(query)
+            return [rows.getObject(1) for _ in iter(rows.next, False)]
+
 
 @contextmanager
-def connect(spark: SparkSession, url: str | None) -> Iterator[Database]:
+def connect(spark: SparkSession, url: str | None, connections: int = CONNECTIONS) -> Iterator[Database]:
     """The database at ``url``; without one, an in-memory database that lasts as long as the block.
 
     That one is embedded in this process and opens no port, so it only works where the executors are too.
     """
     if url:
-        yield Database(spark, url)
+        yield Database(spark, url, connections)
         return
     master = spark.sparkContext.master
     if master != "local" and not master.startswith("local["):
         raise TermwiseError("Executors cannot reach an in-memory database; pass the URL of one that they can.")
     properties = spark._jvm.java.lang.System.getProperties()
     properties.putIfAbsent("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-    private = Database(spark, f"jdbc:derby:memory:termwise_{uuid.uuid4().hex}")
+    private = Database(spark, f"jdbc:derby:memory:termwise_{uuid.uuid4().hex}", connections)
     _open_connection(spark, f"{private.url};create=true").close()
     try:
         yield private

@@ -4,21 +4,34 @@ import csv
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
 from termwise.errors import MissingInputError, QualityGateError
 from termwise.operators.corrections import parse_lines
 from termwise.plans.campus import Campus
 from termwise.plans.history.features import feature_table, refresh_changed_features, stored_features
 from termwise.plans.loading.corrections import ingest_correction_csv, merge_corrections
-from termwise.plans.loading.database import database_round_trip, reconcile
+from termwise.plans.loading.database import database_publish, database_round_trip, reconcile
 from termwise.plans.loading.extract import ingest_tables
 from termwise.plans.quality.delivery import validate_tables
 from termwise.schema import ENROLLMENT_FIELDS, STUDENT_FIELDS, TERM_FIELDS
 from termwise.session import setting
 from termwise.sources.calendar import Calendar
+from termwise.sources.database import Database
 from termwise.sources.warehouse import Table, Warehouse
 from tests.support.compare import assert_same_rows
-from tests.support.rows import CALENDAR, TERMS, correction, csv_line, deliver, enrollment, frame, student, values
+from tests.support.rows import (
+    CALENDAR,
+    TERMS,
+    correction,
+    csv_line,
+    deliver,
+    enrollment,
+    frame,
+    logged,
+    student,
+    values,
+)
 
 
 def write_csv(path, fields, rows):
@@ -212,6 +225,21 @@ def test_a_named_database_is_replaced_keeps_long_text_and_serves_as_a_source(spa
     assert_same_rows(Campus(spark, embedded).features, Campus(spark, source).features)
 
 
+def test_publishing_again_adds_only_new_log_rows_and_tables_are_read_in_even_ranges(spark, tmp_path):
+    names = [f"S{no * no}'s" for no in range(40)]
+    tables = {"students": list(map(student, names)), "enrollments": [enrollment(name, 1) for name in names]}
+    source = deliver(tmp_path, terms=TERMS, **tables)
+    embedded = f"jdbc:derby:memory:test_{uuid.uuid4().hex};create=true"
+    for count in (1, 2):
+        deliver(tmp_path, prediction_log=[logged({"note": "x" * 50_000})])
+        figures = database_publish(spark, source, embedded, connections=2)
+        assert values(figures, "table_name", "n_rows", "rows_differing") == [
+            ("features", 40, 0), ("prediction_log", count, 0)
+        ]
+    per_connection = Database(spark, embedded, connections=4).read("features").groupBy(F.spark_partition_id()).count()
+    assert values(per_connection, "count") == [10] * 4
+
+
 def test_reconciling_notices_a_changed_value(spark):
     altered = [TERMS[0] | {"term_name": "Fall term 2019 "}, *TERMS[1:]]
     figures = reconcile(frame(spark, "terms", TERMS), frame(spark, "terms", altered), "term_id")
