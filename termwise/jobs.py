@@ -31,6 +31,7 @@ AREAS: dict[str, list[Job]] = {
     ],
     "quality": [
         delivery.validate_tables,
+        delivery.validation_samples,
         delivery.quarantined_enrollments,
         delivery.schema_rule_counts,
         delivery.duplicate_keys,

@@ -4,33 +4,44 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from termwise.functions.expressions import named, one_of, stack
+from termwise.functions.expressions import columns, named, one_of, stack
 from termwise.operators import checks, constraints
 from termwise.operators.keys import top_per_group, with_figures
 from termwise.plans.campus import Campus
-from termwise.schema import ENROLLMENT_FIELDS, ENROLLMENT_KEY, LABEL, STUDENT_FIELDS, TERM_FIELDS, ddl
+from termwise.schema import ENROLLMENT_FIELDS, ENROLLMENT_KEY, EXTRACT_TABLES, LABEL, STUDENT_FIELDS, TERM_FIELDS, ddl
 from termwise.session import collect_at_most, in_parallel, local_table
 from termwise.sources.calendar import SEASONS
 from termwise.sources.inputs import Inputs, Source
 from termwise.sources.warehouse import Warehouse
 
 EXAMPLES_PER_CHECK = 5
+_UNCHECKED = ("advising_contact_flag", "financial_aid_flag")
+_SAMPLE_FIELDS = {name: data_type for name, data_type in ENROLLMENT_FIELDS.items() if name not in _UNCHECKED}
 
 # A headcount sketch keeps 2 to this power hashes, for a standard error of 0.8 percent. Smaller counts are exact.
 HEADCOUNT_SKETCH_BITS = 14
 
 
-def summarize_findings(findings: DataFrame) -> list[dict]:
-    """Every check, also one that found nothing, with its description, its count and a few of its findings."""
-    counts = findings.groupBy("check_name").sum("failing_rows")
-    earliest = top_per_group(findings, ["check_name"], "line_id", EXAMPLES_PER_CHECK, "example_no")
+def _first_failures(failures: DataFrame, lines: DataFrame) -> tuple[dict[str, int], list[dict]]:
+    """Each check's total of ``failing_rows``, and its first failures with their lines' values, NaN shown as null."""
+    counts = failures.groupBy("check_name").sum("failing_rows")
+    earliest = top_per_group(failures, ["check_name"], "line_id", EXAMPLES_PER_CHECK, "sample_no")
     totals, examples = in_parallel(
-        findings.sparkSession,
+        failures.sparkSession,
         [
             lambda: dict(collect_at_most(counts, len(checks.DESCRIPTIONS), "checks")),
             lambda: collect_at_most(earliest, len(checks.DESCRIPTIONS) * EXAMPLES_PER_CHECK, "examples"),
         ],
     )
+    shown = lines.where(one_of("line_id", {row.line_id for row in examples})).select("line_id", *_SAMPLE_FIELDS)
+    shown = shown.withColumns(columns(term_gpa="nanvl(term_gpa, NULL)")).dropDuplicates(["line_id"])
+    values = {row.line_id: row.asDict() for row in collect_at_most(shown, len(examples), "lines")}
+    return totals, [row.asDict() | values[row.line_id] for row in sorted(examples, key=lambda row: row.sample_no)]
+
+
+def summarize_findings(findings: DataFrame, lines: DataFrame) -> list[dict]:
+    """Every check, also one that found nothing, with its description, its count and a few offending lines."""
+    totals, examples = _first_failures(findings, lines)
     return [
         {
             "check_name": name,
@@ -38,9 +49,9 @@ def summarize_findings(findings: DataFrame) -> list[dict]:
             "failing_rows": totals.get(name, 0),
             "passed": name not in totals,
             "examples": [
-                {column: row[column] for column in ("line_id", "student_id", "term_id", "term_number")}
-                for row in sorted(examples, key=lambda row: row.example_no)
-                if row.check_name == name
+                {column: example[column] for column in ("line_id", *ENROLLMENT_KEY, *checks.EVIDENCE.get(name, ()))}
+                for example in examples
+                if example["check_name"] == name
             ],
         }
         for name, description in checks.DESCRIPTIONS.items()
@@ -54,13 +65,27 @@ def validate_tables(spark: SparkSession, source: Source, warehouse: str | None =
     command line exits with an error if any check fails.
     """
     campus, store = Campus(spark, source), Warehouse(spark, warehouse)
-    found = checks.findings(campus.inputs.table("enrollments"), campus.inputs.table("students"), campus.calendar)
-    summary = summarize_findings(store.table("quality/findings").replace(found))
+    campus.inputs.require(*EXTRACT_TABLES)
+    lines = campus.inputs.table("enrollments")
+    found = checks.findings(lines, campus.inputs.table("students"), campus.calendar)
+    summary = summarize_findings(store.table("quality/findings").replace(found), lines)
     store.document("reports/validation").write({"passed": all(check["passed"] for check in summary), "checks": summary})
     verdicts = [(check["check_name"], check["failing_rows"], check["passed"]) for check in summary]
     return local_table(spark, verdicts, "check_name string, failing_rows bigint, passed boolean")
 
 
+def validation_samples(spark: SparkSession, source: Source) -> DataFrame:
+    """Show the first five failures of each check with their values as delivered, so the registrar sees what is wrong."""
+    campus = Campus(spark, source)
+    lines = campus.inputs.table("enrollments")
+    failures = materialized(checks.failing_lines(lines, campus.inputs.table("students"), campus.calendar))
+    totals, examples = _first_failures(failures, lines)
+    counters = dict.fromkeys(("failing_rows", "n_rows", "line_id"), "bigint")
+    fields = {"check_name": "string", "sample_no": "int", **counters, **_SAMPLE_FIELDS}
+    samples = (example | {"failing_rows": totals[example["check_name"]]} for example in examples)
+    return local_table(spark, ([sample[name] for name in fields] for sample in samples), ddl(fields))
+
+
 def quarantined_enrollments(spark: SparkSession, source: Source) -> DataFrame:
     """List the enrollment lines that the schema rejects, with all columns at fault, for the registrar to fix."""
     campus = Campus(spark, source)

@@ -128,6 +128,7 @@ def test_the_validation_report_describes_every_check_with_at_most_five_examples(
     assert (report["passed"], len(report["checks"])) == (False, 11)
     assert (failed["check_name"], failed["failing_rows"]) == ("invalid_gpa_range", 7)
     assert [example["line_id"] for example in failed["examples"]] == [line["line_id"] for line in lines[:5]]
+    assert {example["term_gpa"] for example in failed["examples"]} == {4.5}
 
 
 def test_correction_fields_are_read_strictly(spark):
