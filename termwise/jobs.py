@@ -102,6 +102,7 @@ AREAS: dict[str, list[Job]] = {
         cohorts.score_cohort,
         cohorts.score_saved_ensemble,
         requests.score_and_log_requests,
+        requests.explain_requests,
         requests.request_outcomes,
         requests.record_validation,
     ],
@@ -125,6 +126,7 @@ AREAS: dict[str, list[Job]] = {
     ],
     "streaming": [
         request_streams.stream_score_log,
+        request_streams.stream_explain_requests,
         request_streams.stream_rejected_fields,
         prediction_streams.stream_recent_drift,
         prediction_streams.stream_daily_drift,

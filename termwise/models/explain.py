@@ -19,7 +19,7 @@ from termwise.models import kernels
 from termwise.models.saved import ENSEMBLE, FOREST, LOGISTIC, InputColumn, Predictor
 from termwise.models.scoring import require_inputs
 from termwise.operators.distributions import seeded_sample
-from termwise.schema import ENROLLMENT_KEY, MODEL_INPUTS
+from termwise.schema import CATEGORICAL_INPUTS, ENROLLMENT_KEY, MODEL_INPUTS, NUMERIC_INPUTS
 from termwise.session import collect_at_most
 
 BACKGROUND_ROWS = 100
@@ -28,6 +28,7 @@ SEED = 42
 MIN_WALKS = 200
 TOP_FACTORS = 5
 ADDITIVITY_TOLERANCE = 1e-6
+TOTAL_CONTRIBUTION = " + ".join(f"contributions[{pos}]" for pos in range(len(MODEL_INPUTS)))
 
 
 @dataclass(frozen=True)
@@ -126,6 +127,19 @@ def with_top_factors(explained: DataFrame, count: int = TOP_FACTORS, decimals: i
     return explained.selectExpr("*", f"transform(slice({ranking}, 1, {count}), entry -> {factor}) AS factors")
 
 
+def per_factor(ranked: DataFrame) -> DataFrame:
+    """One row per entry of ``factors``, with its ``factor_rank`` and the row's ``numeric_value`` or ``text_value``."""
+    numbers = ", ".join(f"{literal(name)}, double({name})" for name in NUMERIC_INPUTS)
+    texts = ", ".join(f"{literal(name)}, {name}" for name in CATEGORICAL_INPUTS)
+    return ranked.selectExpr("*", "posexplode_outer(factors) AS (pos, factor)").selectExpr(
+        *ranked.columns,
+        "pos + 1 AS factor_rank",
+        "factor.*",
+        f"map({numbers})[factor.feature] AS numeric_value",
+        f"map({texts})[factor.feature] AS text_value",
+    )
+
+
 def importance(explained: DataFrame) -> DataFrame:
     """The inputs ranked by their mean absolute contribution over all explained rows."""
     means = [f"avg(abs(contributions[{pos}])) AS {name}" for pos, name in enumerate(MODEL_INPUTS)]
@@ -144,10 +158,9 @@ def importance(explained: DataFrame) -> DataFrame:
 
 def with_additivity(explained: DataFrame) -> DataFrame:
     """For rows that are also scored, check that the explanation gives back ``raw_probability``, and on which scale."""
-    total = " + ".join(f"contributions[{pos}]" for pos in range(len(MODEL_INPUTS)))
     score = "(base_value + total_contribution)"
     is_log_odds = f"abs({sigmoid(score)} - raw_probability) < abs({score} - raw_probability)"
-    return explained.selectExpr("*", f"{total} AS total_contribution").selectExpr(
+    return explained.selectExpr("*", f"{TOTAL_CONTRIBUTION} AS total_contribution").selectExpr(
         "*",
         f"if({is_log_odds}, 'log_odds', 'probability') AS score_scale",
         f"if(score_scale = 'log_odds', {sigmoid(score)}, {score}) AS reconstructed_probability",

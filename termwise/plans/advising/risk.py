@@ -2,14 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from termwise.functions.expressions import literal
 from termwise.functions.numeric import TIE_DECIMALS, rounded
-from termwise.models.explain import with_top_factors
+from termwise.models.explain import per_factor, with_top_factors
 from termwise.models.scoring import with_scores
 from termwise.operators import scenarios, summaries
 from termwise.operators.keys import top_per_group
 from termwise.plans.campus import Campus
-from termwise.schema import CATEGORICAL_INPUTS, NUMERIC_INPUTS
 from termwise.sources.inputs import Source
 
 CASELOAD = 25
@@ -47,16 +45,16 @@ def outreach_reasons(spark: SparkSession, source: Source, caseload: int = CASELO
     """For each student on the outreach list, the five inputs that weigh most, with the student's own values."""
     campus = Campus(spark, source)
     explained = with_top_factors(campus.explainer(campus.serving).explain(_caseloads(campus, caseload)))
-    own_values = ", ".join(f"{literal(name)}, double({name})" for name in NUMERIC_INPUTS)
-    own_categories = ", ".join(f"{literal(name)}, {name}" for name in CATEGORICAL_INPUTS)
-    return explained.selectExpr("*", "posexplode_outer(factors) AS (pos, factor)").selectExpr(
+    return per_factor(explained).selectExpr(
         "program",
         "risk_rank",
         "student_id",
-        "pos + 1 AS factor_rank",
-        "factor.*",
-        f"map({own_values})[factor.feature] AS input_value",
-        f"map({own_categories})[factor.feature] AS input_category",
+        "factor_rank",
+        "feature",
+        "contribution",
+        "direction",
+        "numeric_value AS input_value",
+        "text_value AS input_category",
     )
 
 

@@ -5,7 +5,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from termwise.functions.expressions import literal
-from termwise.models.explain import with_top_factors
+from termwise.models.explain import TOTAL_CONTRIBUTION, Explainer, per_factor, with_top_factors
+from termwise.models.saved import SavedModel
 from termwise.models.scoring import with_scores
 from termwise.operators.requests import accepted_records, checked_records, outcomes
 from termwise.plans.campus import Campus
@@ -67,3 +68,31 @@ def score_and_log_requests(spark: SparkSession, source: Source, warehouse: str |
         "factors AS top_contributing_factors",
         "model_version",
     )
+
+
+def full_explanations(records: DataFrame, model: SavedModel, explainer: Explainer) -> DataFrame:
+    """From checked records, five rows per record of an accepted request: its weightiest inputs and their values."""
+    explained = explainer.explain(with_scores(accepted_records(records), model))
+    return per_factor(with_top_factors(explained, decimals=CONTRIBUTION_DECIMALS)).selectExpr(
+        "request_id",
+        "record_no",
+        "factor_rank",
+        "record_id",
+        "model_version",
+        "risk_probability",
+        f"{literal(explainer.scale)} AS score_scale",
+        f"bround(base_value, {CONTRIBUTION_DECIMALS}) AS base_value",
+        f"bround({TOTAL_CONTRIBUTION}, {CONTRIBUTION_DECIMALS}) AS total_contribution",
+        "feature",
+        "numeric_value",
+        "text_value",
+        "contribution",
+        "direction",
+    )
+
+
+def explain_requests(spark: SparkSession, source: Source) -> DataFrame:
+    """Explain every accepted record in full: base value, total, and the five weightiest inputs with their values."""
+    campus = Campus(spark, source)
+    records = checked_records(campus.inputs.table("score_requests"))
+    return full_explanations(records, campus.serving, campus.explainer(campus.serving))

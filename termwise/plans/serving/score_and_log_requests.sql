@@ -1,24 +1,12 @@
 -- The records of accepted requests, scored and explained by the serving model, which is a logistic one.
--- uses: request_outcomes, serving_model, model_inputs
-WITH inputs AS (
-    SELECT request_id, record_no, text,
-        CASE field WHEN 'enrollment_intensity' THEN 'enrollment_intensity_numeric' ELSE field END AS feature,
-        CASE field WHEN 'enrollment_intensity' THEN (text = 'full_time')::INT ELSE number END AS x
-    FROM record_fields JOIN request_outcomes USING (request_id)
-    WHERE status = 'accepted'
-), parts AS (
-    SELECT request_id, record_no, model_version, feature, input_no,
-        sum(weight * (coalesce(x, (text = category)::INT) - center) / spread) AS part,
-        part - sum(weight * background_mean) AS contribution
-    FROM inputs JOIN model_weights USING (feature) JOIN model_inputs USING (feature)
-    GROUP BY request_id, record_no, model_version, feature, input_no
-), scored AS (
+-- uses: request_terms, serving_model
+WITH scored AS (
     SELECT request_id, record_no, model_version, sum(part) AS total,
         list({
             feature: feature, contribution: round(contribution, 4),
             direction: CASE WHEN contribution > 0 THEN 'increases_persistence_likelihood' ELSE 'increases_risk' END
         } ORDER BY abs(contribution) DESC, input_no)[:5] AS top_contributing_factors
-    FROM parts
+    FROM request_terms
     GROUP BY ALL
 )
 SELECT request_id, record_no, record_id,

@@ -8,6 +8,8 @@ from termwise.functions.numeric import utc_date
 from termwise.models.scoring import with_scores
 from termwise.operators.payloads import expand_payloads
 from termwise.operators.requests import accepted_records, checked_records, outcomes
+from termwise.plans.campus import Campus
+from termwise.plans.serving.requests import full_explanations
 from termwise.session import cached
 from termwise.sources.inputs import Inputs, Source
 from termwise.sources.prediction_log import RequestLog, not_yet_in, request_table
@@ -44,6 +46,28 @@ def stream_score_log(
     )
 
 
+def stream_explain_requests(
+    spark: SparkSession, source: Source, warehouse: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
+    """Answer requests as they arrive with their full explanations, each appended once to ``request_explanations``.
+
+    ``explained_requests`` keeps the outcome of every request, with the reasons for rejected ones. The model, of any
+    type, is the one in service when the stream starts.
+    """
+    campus, store = Campus(spark, source), Warehouse(spark, warehouse)
+    model, explainer = campus.serving, campus.explainer(campus.serving)
+    explanations, ledger = store.table("request_explanations"), request_table(store, "explained_requests")
+
+    def answer(requests: DataFrame, batch: Batch) -> None:
+        # The ledger is written last, so a batch that is replayed finds the same requests to be new.
+        with cached(checked_records(not_yet_in(ledger, requests.dropDuplicates(["request_id"])))) as records:
+            explanations.append(full_explanations(records, model, explainer), batch)
+            ledger.append(outcomes(records), batch)
+
+    for_each_batch(campus.inputs.stream("score_requests", pace.files_per_batch), store, "explanations", answer, pace)
+    return explanations.read()
+
+
 def stream_rejected_fields(
     spark: SparkSession, source: Source, warehouse: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:

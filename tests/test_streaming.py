@@ -17,6 +17,7 @@ from tests.support.rows import TERMS, deliver, enrollment, read_rows, record, re
 
 FOLLOWED_TABLES = {
     "stream_score_log": "score_requests",
+    "stream_explain_requests": "score_requests",
     "stream_rejected_fields": "score_requests",
     "stream_recent_drift": "prediction_log",
     "stream_daily_drift": "prediction_log",
