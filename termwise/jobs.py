@@ -11,9 +11,9 @@ from termwise.plans.history import features
 from termwise.plans.loading import corrections, database, extract
 from termwise.plans.monitoring import drift, traffic
 from termwise.plans.quality import audits, delivery
-from termwise.plans.refresh import dashboard, full
+from termwise.plans.refresh import current_term, dashboard, full
 from termwise.plans.serving import cohorts, requests
-from termwise.plans.training import fitting, metadata, preparation, publishing, recalibration
+from termwise.plans.training import backtest, fitting, metadata, preparation, publishing, recalibration
 from termwise.streaming import enrollments as enrollment_streams
 from termwise.streaming import predictions as prediction_streams
 from termwise.streaming import requests as request_streams
@@ -21,7 +21,7 @@ from termwise.streaming import requests as request_streams
 Job = Callable[..., DataFrame]
 
 AREAS: dict[str, list[Job]] = {
-    "refresh": [full.full_refresh, dashboard.dashboard_refresh],
+    "refresh": [full.full_refresh, current_term.score_current_term, dashboard.dashboard_refresh],
     "loading": [
         extract.ingest_tables,
         corrections.ingest_correction_csv,
@@ -65,6 +65,7 @@ AREAS: dict[str, list[Job]] = {
         publishing.train_and_publish,
         publishing.tune_models,
         metadata.model_info,
+        backtest.retraining_backtest,
         preparation.split_class_balance,
         preparation.category_frequencies,
         preparation.design_matrix,

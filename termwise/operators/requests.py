@@ -83,6 +83,7 @@ RECORD_FIELDS = {
     "program": Choice(PROGRAMS),
     "entry_type": Choice(ENTRY_TYPES),
 }
+FIELD_FAULTS = {name: f"({field.allows(name)}) IS NOT TRUE" for name, field in RECORD_FIELDS.items()}
 _ALL_FIELDS = (*RECORD_FIELDS, "record_id")
 
 
@@ -128,8 +129,8 @@ def checked_records(requests: DataFrame) -> DataFrame:
     A request without records keeps one row with a null ``record_no``. Its ``n_records`` is 0 for an empty batch, and
     null if the endpoint or the body is unusable. Only a request's first row carries its ``body``.
     """
-    faults = {name: f"({field.allows(name)}) IS NOT TRUE" for name, field in RECORD_FIELDS.items()}
-    faults["record_id"] = "record_id IS NULL AND raw.record_id IS NOT NULL AND NOT is_variant_null(raw.record_id)"
+    mistyped_id = "record_id IS NULL AND raw.record_id IS NOT NULL AND NOT is_variant_null(raw.record_id)"
+    faults = FIELD_FAULTS | {"record_id": mistyped_id}
     typed = _typed_records(_raw_records(requests.dropDuplicates(["request_id"])))
     return typed.selectExpr("*", f"if(record_no IS NULL, array(), {names_where(faults)}) AS bad_fields").drop("raw")
 

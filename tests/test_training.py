@@ -22,10 +22,11 @@ from termwise.plans.refresh.full import full_refresh
 from termwise.plans.rehearsals import quick_model_info
 from termwise.plans.serving.requests import score_and_log_requests
 from termwise.plans.training import fitting, publishing
+from termwise.plans.training.backtest import retraining_backtest
 from termwise.plans.training.metadata import model_info
 from termwise.plans.training.preparation import design_matrix
 from termwise.plans.training.recalibration import fit_calibration
-from termwise.schema import DEMOGRAPHICS, ENROLLMENT_KEY, LABEL
+from termwise.schema import CATEGORICAL_INPUTS, DEMOGRAPHICS, ENROLLMENT_KEY, LABEL, NUMERIC_INPUTS
 from termwise.session import local_table
 from termwise.sources.registry import next_version, publish, registry_of
 from termwise.sources.warehouse import Warehouse
@@ -174,6 +175,41 @@ def test_calibration_reaches_the_exact_optimum(spark, awkward_sample):
     )
 
 
+def test_the_backtest_matches_exact_fits_on_the_terms_before_each(spark, small_sample, tmp_path):
+    rows = expected("labelled_rows", small_sample).to_pandas()
+
+    def with_exact_model(term):
+        is_train, is_validation = rows.term_order <= term - 3, rows.term_order.isin([term - 2, term - 1])
+        numbers = rows[list(NUMERIC_INPUTS)].astype(float)
+        indicators = [rows[name] == one for name in CATEGORICAL_INPUTS for one in set(rows[name][is_train])]
+        x = np.column_stack([(numbers - numbers[is_train].mean()) / numbers[is_train].std(ddof=0), *indicators])
+        y = rows[LABEL][is_train].to_numpy()
+        beta = newton(x[is_train], y, np.where(y == 1, 0.5 / y.mean(), 0.5 / (1 - y.mean())), 1.0)
+        scores, y = x @ beta[:-1], rows[LABEL][is_validation].to_numpy()
+        targets = np.where(y == 1, (y.sum() + 1) / (y.sum() + 2), 1 / ((1 - y).sum() + 2))
+        scored = rows.assign(p=sigmoid(np.polyval(newton(scores[is_validation], targets), scores)))
+        return scored[is_train], scored[is_validation], scored
+
+    def quality(test):
+        return roc_auc(test, "p"), ((test.p - test[LABEL]) ** 2).mean()
+
+    report, frozen = retraining_backtest(spark, small_sample, str(tmp_path)).collect(), with_exact_model(15)[2]
+    assert [found.term_order for found in report] == sorted(set(rows.term_order[rows.term_order > 14]))
+    for term, *found in report:
+        train, validation, scored = with_exact_model(term)
+        test, cutoffs = scored[scored.term_order == term], np.quantile(1 - validation.p, [0.6, 0.9])
+        sizes = (len(train), len(validation), len(test))
+        exact = [*sizes, *cutoffs, 1 - test.p.mean(), *quality(test), *quality(frozen[frozen.term_order == term])]
+        assert found == pytest.approx(exact, rel=1e-3)
+    assert Warehouse(spark, str(tmp_path)).table("backtest_runs").read().count() == len(report)
+
+
+def test_a_backtest_term_without_both_classes_before_it_has_only_counts(spark, tmp_path):
+    lines = [enrollment("A", order) for order in (1, 15, 16)]
+    report = retraining_backtest(spark, deliver(tmp_path, terms=TERMS, students=[student("A")], enrollments=lines))
+    assert values(report, *report.columns) == [(15, 1, 0, 1, *[None] * 7), (16, 1, 1, 1, *[None] * 7)]
+
+
 def test_calibration_of_degenerate_scores(spark):
     def calibrate(*rows):
         return fit_sigmoid(local_table(spark, rows, f"{LABEL} int, decision_score double"))
