@@ -114,7 +114,7 @@ def _agreement(rows: DataFrame, models: list[SavedModel], serving: SavedModel) -
             same_band_share="sum(n_same_band) / sum(n)",
         )
     )
-    versions = local_table(spark, [(one.version,) for one in models], "model_version string")
+    versions = local_table(rows.sparkSession, [(one.version,) for one in models], "model_version string")
     return with_figures(versions, agreement, "model_version").fillna(0, ["n_samples"])
 
 
