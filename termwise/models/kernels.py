@@ -139,7 +139,8 @@ def tree_shapley(matrix: np.ndarray, trees: Trees, owners: np.ndarray, n_inputs:
             follows, new_share = followed & taken, share * trees.cover[child] / trees.cover[node]
             case = follows.astype(np.intp) + followed
             factors = new_share + points * (_FOLLOWS_STILL - new_share)
-            sums = below(child, products * (factors / old_factors).take(case, 1), {**path, column: (follows, new_share)})
+            change = (factors / old_factors).take(case, axis=1)
+            sums = below(child, products * change, {**path, column: (follows, new_share)})
             # An earlier split on this column was credited for these leaves too, which is taken back here.
             gains = (_FOLLOWS_STILL - new_share) / factors - (_FOLLOWED_BEFORE - share) / old_factors
             if_leaving, if_following = np.einsum("pc,pr->cr", (weights * gains)[:, 1:], sums)

@@ -9,7 +9,7 @@ from termwise.operators import checks, constraints
 from termwise.operators.keys import top_per_group, with_figures
 from termwise.plans.campus import Campus
 from termwise.schema import ENROLLMENT_FIELDS, ENROLLMENT_KEY, EXTRACT_TABLES, LABEL, STUDENT_FIELDS, TERM_FIELDS, ddl
-from termwise.session import collect_at_most, in_parallel, local_table
+from termwise.session import collect_at_most, in_parallel, local_table, materialized
 from termwise.sources.calendar import SEASONS
 from termwise.sources.inputs import Inputs, Source
 from termwise.sources.warehouse import Warehouse
@@ -75,7 +75,7 @@ def validate_tables(spark: SparkSession, source: Source, warehouse: str | None =
 
 
 def validation_samples(spark: SparkSession, source: Source) -> DataFrame:
-    """Show the first five failures of each check with their values as delivered, so the registrar sees what is wrong."""
+    """Show the first five failures of each check with their values as delivered, for the registrar to fix."""
     campus = Campus(spark, source)
     lines = campus.inputs.table("enrollments")
     failures = materialized(checks.failing_lines(lines, campus.inputs.table("students"), campus.calendar))

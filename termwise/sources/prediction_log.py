@@ -37,7 +37,7 @@ def append_predictions(log: Table, scored: DataFrame, batch: Batch | None = None
 
 
 class RequestLog:
-    """``prediction_log`` with the ``request_ledger`` that batch and streaming jobs share, so a request is logged once."""
+    """``prediction_log`` with the ``request_ledger`` that all jobs share, so that a request is logged once."""
 
     def __init__(self, warehouse: Warehouse):
         self.log, self.ledger = warehouse.table("prediction_log"), request_table(warehouse, "request_ledger")

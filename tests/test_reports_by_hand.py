@@ -64,7 +64,8 @@ def test_features_as_of(report):
 
 def test_log_rescore_bands(report):
     log = [*(logged(PAYLOAD | {"term_gpa": gpa}) for gpa in (1, 3, 4)), logged({"term_gpa": 3})]
-    assert values(report("log_rescore_bands", prediction_log=log), "new_category", "n_rows", "mean_new_probability") == [
+    found = report("log_rescore_bands", prediction_log=log)
+    assert values(found, "new_category", "n_rows", "mean_new_probability") == [
         ("high", 1, pytest.approx(1 - risk(1))),
         ("low", 2, pytest.approx(1 - (risk(3) + risk(4)) / 2)),
         ("unscorable", 1, None),
@@ -94,7 +95,8 @@ def test_models_are_compared_however_few_are_loaded_at_once(report, monkeypatch)
 
 
 def test_outreach_reasons(report):
-    found = report("outreach_reasons", enrollments=[enrollment("A", 20, term_gpa=3.5), enrollment("B", 20, term_gpa=1.0)])
+    lines = [enrollment("A", 20, term_gpa=3.5), enrollment("B", 20, term_gpa=1.0)]
+    found = report("outreach_reasons", enrollments=lines)
     shown = ("risk_rank", "student_id", "feature", "contribution", "direction", "input_value")
     assert values(found.where("factor_rank = 1"), *shown) == [
         (1, "B", "term_gpa", -1.0, "increases_risk", 1.0),
@@ -114,7 +116,8 @@ def test_risk_bands_by_split(report):
 def test_score_current_term_applies_corrections_and_logs_each_student_once(spark, report, tmp_path):
     lines = [enrollment(name, 20) for name in "AB"] + [enrollment("D", 20, is_graduating_term=1), enrollment("E", 20)]
     fixes = [enrollment("A", 20, term_gpa=1.0), enrollment("B", 20, credits_attempted=31), enrollment("C", 20)]
-    tables = {"students": [student("E")], "enrollments": lines, "correction_lines": map(correction, map(csv_line, fixes))}
+    corrections = [correction(csv_line(line)) for line in fixes]
+    tables = {"students": [student("E")], "enrollments": lines, "correction_lines": corrections}
     store = Warehouse(spark, str(tmp_path / "warehouse"))
     for arrived in (tables, {}):
         found = report("score_current_term", [store.root], **arrived)

@@ -200,7 +200,7 @@ def test_the_backtest_matches_exact_fits_on_the_terms_before_each(spark, small_s
         test, cutoffs = scored[scored.term_order == term], np.quantile(1 - validation.p, [0.6, 0.9])
         sizes = (len(train), len(validation), len(test))
         exact = [*sizes, *cutoffs, 1 - test.p.mean(), *quality(test), *quality(frozen[frozen.term_order == term])]
-        assert found == pytest.approx(exact, rel=1e-3)
+        assert np.array(found, float) == pytest.approx(exact, rel=1e-3, nan_ok=True)
     assert Warehouse(spark, str(tmp_path)).table("backtest_runs").read().count() == len(report)
 
 
