@@ -128,8 +128,8 @@ def _repeat_words(words: Column) -> Column:
         return F.sort_array(F.filter(ordered, has_twin)["start"])
 
     def covered(ascending: Column) -> Column:
-        gains = F.transform(ascending, lambda start, at: F.least(start - F.get(ascending, at - 1), F.lit(REPEAT_WINDOW)))
-        return F.aggregate(gains, F.lit(0), lambda total, gain: total + gain)
+        steps = F.transform(ascending, lambda start, at: start - F.get(ascending, at - 1))
+        return F.aggregate(steps, F.lit(0), lambda total, step: total + F.least(step, F.lit(REPEAT_WINDOW)))
 
     hashes = F.transform(starts, lambda start: F.xxhash64(*window(start)))
     windows = F.transform(

@@ -90,7 +90,8 @@ def assign_shards(docs: DataFrame, shards: int = 16, tolerance: float = 0.001) -
 
 def write_shards(docs: DataFrame, path: str, shards: int = 16, tolerance: float = 0.001) -> None:
     """Write :func:`assign_shards` to a new folder: ``shard=N`` holds Parquet files that, by name, are in slot order."""
-    assign_shards(docs, shards, tolerance).sortWithinPartitions("shard", "slot").write.parquet(path, partitionBy="shard")
+    ordered = assign_shards(docs, shards, tolerance).sortWithinPartitions("shard", "slot")
+    ordered.write.parquet(path, partitionBy="shard")
 
 
 def find_splitters(

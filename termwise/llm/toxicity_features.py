@@ -20,7 +20,10 @@ PROFANITY = "arse ass asshole bitch bullshit crap damn dick fuck fucked fucker f
 THREATS = "choke destroy hate hurt kill murder punch shoot stab strangle".split()
 # Second-person pronouns of English, German, French and Spanish.
 SECOND_PERSON = """
-    you your yours yourself you're u ur  du dich dir dein deine euch  tu toi ton vous votre  tú te usted ustedes vosotros
+    you your yours yourself you're u ur
+    du dich dir dein deine euch
+    tu toi ton vous votre
+    tú te usted ustedes vosotros
 """.split()
 # Characters that are written in place of letters, and those letters.
 LOOKALIKES = str.maketrans("013457@$!", "oieastasi", "*._-")
@@ -59,7 +62,7 @@ class Lexicon:
 
 
 class Tokens:
-    """The white-space-separated tokens of a batch: token ``i`` is ``distinct[kind[i]]`` and lies in text ``text[i]``."""
+    """A batch split at white space: token ``i`` is ``distinct[kind[i]]`` and lies in text ``text[i]``."""
 
     def __init__(self, texts: pa.Array):
         lists = pc.utf8_split_whitespace(texts)

@@ -78,8 +78,8 @@ def test_odd_rows_and_clashing_columns(spark):
         (3, 0, "user", long_text),
         (4, 0, "user", long_text + "!"),
     ]
-    tidy = [(1, 0, "user", ""), (1, 1, "assistant", "tie"), (1, 2, "user", "tie"), (1, 3, "unknown", "last"), *rows[-2:]]
-    assert transcripts(format_chats(with_clashing_columns(turns_of(spark, rows)))) == brute_force(tidy)
+    tidy = [(1, 0, "user", ""), (1, 1, "assistant", "tie"), (1, 2, "user", "tie"), (1, 3, "unknown", "last")]
+    assert transcripts(format_chats(with_clashing_columns(turns_of(spark, rows)))) == brute_force(tidy + rows[-2:])
 
 
 def test_no_rows(spark):

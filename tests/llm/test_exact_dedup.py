@@ -52,7 +52,8 @@ def test_odd_rows_and_clashing_columns(spark):
     assert sorted(marked.columns) == sorted(docs.columns)
     kept = drop_exact_copies(docs)
     assert kept.columns == docs.columns
-    assert unordered(kept.select("doc_id", "kept")) == unordered((one[0], "mine") for one in brute_force(rows) if one[3])
+    wanted = [(doc_id, "mine") for doc_id, *_, stays in brute_force(rows) if stays]
+    assert unordered(kept.select("doc_id", "kept")) == unordered(wanted)
 
 
 @pytest.mark.usefixtures("nothing_broadcast")

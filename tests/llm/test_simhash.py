@@ -22,7 +22,8 @@ def plain_simhash(text):
 
 
 def smallest_reachable(prints, labels):
-    near = [(a, b) for a, b in combinations(range(len(prints)), 2) if ((prints[a] ^ prints[b]) & ALL_BITS).bit_count() <= 4]
+    pairs = combinations(range(len(prints)), 2)
+    near = [(a, b) for a, b in pairs if ((prints[a] ^ prints[b]) & ALL_BITS).bit_count() <= 4]
     labels = list(labels)
     while apart := [(a, b) for a, b in near if labels[a] != labels[b]]:
         for a, b in apart:

@@ -81,4 +81,5 @@ def test_odd_rows_and_clashing_columns(spark, model):
 @pytest.mark.parametrize(("labels", "score"), [([], 0), ([(1, 0), (1, 1), (2, 1)], 1)])
 def test_without_both_classes_every_text_scores_the_base_rate(spark, labels, score):
     docs = documents(spark, [(1, "one"), (2, "two")])
-    assert {row.score for row in score_toxicity(docs, fit_toxicity(docs, labels_of(spark, labels))).collect()} == {score}
+    scored = score_toxicity(docs, fit_toxicity(docs, labels_of(spark, labels)))
+    assert {row.score for row in scored.collect()} == {score}
