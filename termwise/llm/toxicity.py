@@ -1,8 +1,8 @@
 """Toxicity scores from gradient-boosted trees over dense features, calibrated by isotonic regression.
 
-The labelled texts are divided into folds. Words that mark toxic texts are learned once without each fold, and a
-training text is measured with the edition that never saw it, so the trees learn what the lexicon is worth on new
-texts. The trees are fitted on all folds but one, and that one calibrates them.
+The labelled texts are divided into folds. Words and stems that mark toxic texts are learned once without each fold,
+and a training text is measured with the edition that never saw it, so the trees learn what the lexicon is worth on
+new texts. The trees are fitted on all folds but one, and that one calibrates them.
 """
 
 from collections.abc import Iterator
@@ -24,8 +24,8 @@ from termwise.session import checkpointed, local_table
 FOLDS = 4
 _CALIBRATION_FOLD = 0
 _CELLS = [f"{kind}_{fold}" for kind in ("clean", "toxic") for fold in range(FOLDS)]
-_PRIOR_TEXTS = 4
-_LEAST_WEIGHT = 0.5
+_PRIOR_TEXTS = 3
+_LEAST_WEIGHT = 0.45
 _EXAMPLES_PER_TASK = 10_000
 
 
@@ -136,5 +136,5 @@ def _learn_lexicon(examples: DataFrame, base_rate: float, size: int) -> Lexicon:
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        words, counts = word_frequencies(batch["text"], batch["cell"].to_numpy(), len(_CELLS))
-        yield pa.record_batch([words, *counts.T], ["word", *_CELLS])
+        for words, counts in word_frequencies(batch["text"], batch["cell"].to_numpy(), len(_CELLS)):
+            yield pa.record_batch([words, *counts.T], ["word", *_CELLS])

@@ -5,6 +5,7 @@ Each distinct token of a batch is examined once, and the findings are then added
 
 import re
 import string
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -49,13 +50,14 @@ FEATURES = (
 )
 STRONG_WEIGHT = 0.75
 NEARBY_WORDS = 5
+STEM_LENGTHS = (4, 5, 6, 7)
 _EDGES = string.punctuation.replace("@", "").replace("$", "") + "¡¿«»“”„‘’…"
 _OBFUSCATED = r"\pL[0-9@$!*]+\pL|^[0-9@$]\pL{3}|(\pL[._-]){3}|" + "|".join(3 * one for one in string.ascii_lowercase)
 
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Learned words, and their weights from 0 to 1 in one column per edition of the lexicon."""
+    """Learned words and stems, and their weights from 0 to 1 in one column per edition of the lexicon."""
 
     words: pa.Array
     weights: np.ndarray
@@ -84,14 +86,26 @@ class Tokens:
         return pc.count_substring_regex(self.distinct, pattern).to_numpy()
 
 
-def word_frequencies(texts: pa.Array, cells: np.ndarray, cell_count: int) -> tuple[pa.Array, np.ndarray]:
-    """The words of a batch, and in how many texts of each cell they occur."""
+def _forms(words: pa.Array) -> list[pa.Array]:
+    """The words, then their stems of each length, by which a lexicon knows inflections that it has not seen."""
+    stems = (pc.utf8_slice_codeunits(words, 0, length) for length in STEM_LENGTHS)
+    marked = (pc.binary_join_element_wise(stem, "-", "") for stem in stems)
+    sizes = pc.utf8_length(words).to_numpy()
+    return [words, *(pc.if_else(sizes >= length, stem, "") for length, stem in zip(STEM_LENGTHS, marked))]
+
+
+def word_frequencies(texts: pa.Array, cells: np.ndarray, cell_count: int) -> Iterator[tuple[pa.Array, np.ndarray]]:
+    """The words of a batch and then their stems, and in how many texts of each cell they occur."""
+
+    def distinct_pairs(forms: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return np.divmod(np.unique_counts(forms.astype(np.int64) * len(texts) + owners).values, len(texts))
+
     tokens = Tokens(texts)
-    encoded = tokens.words.dictionary_encode()
-    pairs = np.unique_counts(encoded.indices.to_numpy()[tokens.kind].astype(np.int64) * len(texts) + tokens.text).values
-    word, text = np.divmod(pairs, len(texts))
-    counts = np.bincount(word * cell_count + cells[text], minlength=len(encoded.dictionary) * cell_count)
-    return encoded.dictionary, counts.reshape(-1, cell_count)
+    kinds, owners = distinct_pairs(tokens.kind, tokens.text)
+    for encoded in map(pc.dictionary_encode, _forms(tokens.words)):
+        form, text = distinct_pairs(encoded.indices.to_numpy()[kinds], owners)
+        counts = np.bincount(form * cell_count + cells[text], minlength=len(encoded.dictionary) * cell_count)
+        yield encoded.dictionary, counts.reshape(-1, cell_count)
 
 
 def dense_features(texts: pa.Array, editions: np.ndarray, lexicon: Lexicon) -> np.ndarray:
@@ -103,10 +117,12 @@ def dense_features(texts: pa.Array, editions: np.ndarray, lexicon: Lexicon) -> n
         _flags(pc.is_in(plain, pa.array(listed))) for listed in (INSULTS, PROFANITY, THREATS, SECOND_PERSON)
     )
 
-    entries = pc.index_in(plain, lexicon.words).fill_null(-1).to_numpy()[tokens.kind]
-    learned = np.flatnonzero(entries >= 0)
-    weights = lexicon.weights[entries[learned], editions[tokens.text[learned]]]
-    abusive = np.union1d(np.flatnonzero((insult | profanity)[tokens.kind]), learned[weights >= STRONG_WEIGHT])
+    entries = np.array([pc.index_in(form, lexicon.words).fill_null(-1).to_numpy() for form in _forms(plain)])
+    learned = np.flatnonzero((entries >= 0).any(axis=0)[tokens.kind])
+    with_zero_last = np.pad(lexicon.weights, ((0, 1), (0, 0)))
+    weights = with_zero_last[entries[:, tokens.kind[learned]], editions[tokens.text[learned]]].max(axis=0)
+    listed = insult | profanity
+    abusive = np.union1d(np.flatnonzero(listed[tokens.kind]), learned[weights >= STRONG_WEIGHT])
     distances = _distance_to_nearest(abusive, np.flatnonzero(second_person[tokens.kind]), tokens.text)
 
     def summed(places: np.ndarray, values: np.ndarray | None = None) -> np.ndarray:
@@ -118,6 +134,7 @@ def dense_features(texts: pa.Array, editions: np.ndarray, lexicon: Lexicon) -> n
 
     words = np.maximum(np.bincount(tokens.text, minlength=tokens.count), 1)
     characters = np.maximum(tokens.total(tokens.lengths), 1)
+    abuse = tokens.total(listed) + summed(learned, weights * ~listed[tokens.kind[learned]])
     features = {
         "log_words": np.log(words),
         "insult_density": tokens.total(insult) / words,
@@ -125,8 +142,8 @@ def dense_features(texts: pa.Array, editions: np.ndarray, lexicon: Lexicon) -> n
         "threat_density": tokens.total(threat) / words,
         "learned_density": summed(learned, weights) / words,
         "strongest_learned": greatest(learned, weights),
-        "abuse_density": summed(abusive) / words,
-        "log_abuse_count": np.log1p(summed(abusive)),
+        "abuse_density": abuse / words,
+        "log_abuse_count": np.log1p(abuse),
         "second_person_density": tokens.total(second_person) / words,
         "addressed_abuse_density": summed(abusive[distances <= NEARBY_WORDS]) / words,
         "second_person_closeness": greatest(abusive, 1 / np.maximum(distances, 1)),

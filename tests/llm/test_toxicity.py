@@ -63,9 +63,9 @@ def test_report_finds_held_out_toxic_documents(spark, medium_sample):
 
 
 def test_words_outside_the_given_lists_are_learned_from_labels(spark, model):
-    texts = [f"{prose(900, 40)} Zorblat!", prose(901, 40), f"{prose(902, 40)} z0rbl4t"]
+    texts = [f"{prose(900, 40)} Zorblat!", prose(901, 40), f"{prose(902, 40)} z0rbl4t", f"{prose(903, 40)} fleempers"]
     scores = [row.score for row in sorted(score_toxicity(documents(spark, enumerate(texts)), model).collect())]
-    assert scores == pytest.approx([1, 0, 1], abs=0.1)
+    assert scores == pytest.approx([1, 0, 1, 1], abs=0.1)
     assert list(model.calibration.predictions) == sorted(model.calibration.predictions)
 
 
