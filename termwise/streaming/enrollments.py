@@ -17,6 +17,7 @@ from termwise.sources.warehouse import Batch, Warehouse, id_range
 from termwise.streaming.runner import CATCH_UP, Pace, for_each_batch, keep_totals
 
 _HISTORY_COLUMNS = (
+    "term_id",
     "term_number",
     "enrollment_intensity",
     "credits_attempted",
