@@ -1,9 +1,14 @@
 """Small helpers for the Arrow batches and numpy arrays inside a task."""
 
+from collections import deque
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import SparkSession
 
 BATCH_BYTES = 4 << 20
+READ_AHEAD_BYTES = 256 << 20
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
@@ -16,6 +21,23 @@ def bound_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
 
 
+def read_ahead(batches: Iterator[pa.Array | pa.RecordBatch]) -> Iterator[pa.Array | pa.RecordBatch]:
+    """Take in up to ``READ_AHEAD_BYTES``, normally the whole partition, before handing on the first batch.
+
+    This is for tasks that write more than they read. Spark keeps sending while such a task is blocked on its output,
+    and with both directions of the worker's socket full, some kernels never resume the connection.
+    """
+    waiting, size = deque(), 0
+    for batch in batches:
+        waiting.append(batch)
+        size += batch.nbytes
+        while size > READ_AHEAD_BYTES:
+            size -= waiting[0].nbytes
+            yield waiting.popleft()
+    while waiting:
+        yield waiting.popleft()
+
+
 def run_starts(values: np.ndarray) -> np.ndarray:
     """True where a value differs from the one before it, and for the first."""
     starts = np.ones(len(values), bool)

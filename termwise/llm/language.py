@@ -5,6 +5,7 @@ spherical k-means, so that scripts, dialects and registers get centroids of thei
 the centroid with the highest cosine. A text that is far even from that one is rejected.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termwise.errors import TooLargeError
-from termwise.llm.batches import bound_batches
+from termwise.llm.batches import bound_batches, read_ahead
 from termwise.llm.frames import bounded_sample, packed, stored, whole_text
 
 UNDETERMINED = "und"
@@ -64,8 +65,9 @@ def fit_languages(docs: DataFrame, examples_per_language: int = 2000, centroids:
     bound_batches(docs.sparkSession)
 
     @F.arrow_udf("struct<buckets: array<int>, counts: array<int>>")
-    def grams(texts: pa.Array) -> pa.Array:
-        return pa.array([count_grams(text.as_py()) for text in texts], _GRAMS)
+    def grams(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in read_ahead(batches):
+            yield pa.array([count_grams(text.as_py()) for text in texts], _GRAMS)
 
     sample = bounded_sample(docs.where("lang IS NOT NULL").select("lang", "text"), examples_per_language, ["lang"])
     counted = sample.select("lang", grams(F.make_valid_utf8(whole_text())).alias("grams"))

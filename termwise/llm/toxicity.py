@@ -16,7 +16,7 @@ from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termwise.llm.batches import bound_batches
+from termwise.llm.batches import bound_batches, read_ahead
 from termwise.llm.frames import bounded_sample, lookup, packed, stored, whole_text
 from termwise.llm.toxicity_features import Lexicon, dense_features, word_frequencies
 from termwise.session import checkpointed, local_table
@@ -135,6 +135,6 @@ def _learn_lexicon(examples: DataFrame, base_rate: float, size: int) -> Lexicon:
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in read_ahead(batches):
         for words, counts in word_frequencies(batch["text"], batch["cell"].to_numpy(), len(_CELLS)):
             yield pa.record_batch([words, *counts.T], ["word", *_CELLS])
