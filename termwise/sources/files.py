@@ -1,10 +1,10 @@
 """Small-file operations on any file system that Spark can reach: local, HDFS or a cloud bucket."""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -37,6 +37,17 @@ def stamp(spark: SparkSession, path: str) -> str:
     return f"{system.getContentSummary(location).getLength()}@{system.getFileStatus(location).getModificationTime()}"
 
 
+def first_footer_has(scan: DataFrame, columns: Iterable[str]) -> bool:
+    """Whether the first of the Parquet files that ``scan`` reads has all the columns; true if there is no file."""
+    spark, paths = scan.sparkSession, scan._jdf.inputFiles()
+    if len(paths) == 0:
+        return True
+    _, location = _resolve(spark, spark._jvm.java.net.URI(paths[0]))
+    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    schema = reader.readFooter(spark._jsc.hadoopConfiguration(), location).getFileMetaData().getSchema()
+    return all(map(schema.containsField, columns))
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """Read a small UTF-8 file."""
     system, location = _resolve(spark, path)

@@ -6,7 +6,6 @@ from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from termwise.errors import MissingInputError
@@ -18,8 +17,6 @@ from termwise.sources.warehouse import Table, Warehouse
 
 Source = str | os.PathLike | Sequence[str | os.PathLike]
 
-_NO_FILES_YET = "UNABLE_TO_INFER_SCHEMA"
-
 
 @dataclass(frozen=True)
 class _Form:
@@ -56,13 +53,14 @@ class _Parquet(_Form):
     suffix = ".parquet"
 
     def read(self) -> DataFrame:
-        """The declared schema would give nulls for a column that is not there, so the files' own is checked first."""
-        try:
+        """The declared schema would give nulls for a column that is not there, so the files' own is checked too.
+
+        One footer usually settles that without a Spark job. It does not show the columns that folder names hold.
+        """
+        rows = self.spark.read.schema(ddl(TABLES[self.name])).parquet(self.path)
+        if not files.first_footer_has(rows, TABLES[self.name]):
             self.refuse_without(self.spark.read.parquet(self.path).columns, self.path)
-        except AnalysisException as error:
-            if error.getCondition() != _NO_FILES_YET:
-                raise
-        return self.spark.read.schema(ddl(TABLES[self.name])).parquet(self.path)
+        return rows
 
     def files_to_follow(self) -> str:
         # The file source takes a single file only through a pattern, hence the braces around the name.
