@@ -164,4 +164,8 @@ def publish(warehouse: Warehouse, model: SavedModel, trained_at: datetime) -> No
     baseline = json.dumps(model.baseline.to_document())
     identity = (model.version, model.predictor.model_type, trained_at)
     version_row = (*identity, logistic.intercept, *model.calibration, *model.cutoffs, baseline)
-    store("model_versions", [local_table(spark, [version_row], ddl(TABLES["model_versions"]))])
+    versions = warehouse.table("model_versions")
+    listed = local_table(spark, [version_row], ddl(TABLES["model_versions"]))
+    if versions.exists():
+        listed = listed.unionByName(versions.read().where(f"model_version != {literal(model.version)}"))
+    versions.replace(listed.hint("rebalance"))

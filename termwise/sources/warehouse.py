@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from termwise.errors import MissingInputError
+from termwise.functions.expressions import literal
 from termwise.operators.keys import apply_changes, outranking
 from termwise.session import local_table, materialized, scratch_folder
 from termwise.sources import files
@@ -90,7 +91,7 @@ class Table:
         self.path = path
         self.key = list(key)
         self.precedence = precedence
-        self._part = part and f"coalesce(nullif(string({part}), ''), 'none') AS part"
+        self._part = part and f"coalesce(nullif(string({part}), ''), 'none')"
         self._commits = Document(spark, f"{path}/commits")
 
     def exists(self) -> bool:
@@ -144,7 +145,9 @@ class Table:
         return self.read()
 
     def replace_part(self, part: str, rows: DataFrame) -> None:
-        """Make ``rows``, which all belong to it, the whole of one part of a table that takes no upserts."""
+        """Make ``rows``, which all belong to it, the whole of one part."""
+        if self.exists():
+            rows = rows.unionByName(self._current([part]).where(f"{self._part} != {literal(part)}"))
         self._swap([part], rows)
 
     def append(self, rows: DataFrame, batch: Batch | None = None, notes: Mapping | None = None) -> None:
@@ -199,9 +202,10 @@ class Table:
         return apply_changes(base, self._read(state["upserts"], with_marks), state["key"])
 
     def _parts_of(self, rows: DataFrame) -> set[str] | None:
-        return {row.part for row in rows.selectExpr(self._part).distinct().collect()} if self._part else None
+        return {part for (part,) in rows.selectExpr(self._part).distinct().collect()} if self._part else None
 
     def _swap(self, parts: Collection[str] | None, rows: DataFrame) -> None:
+        """Let ``rows`` take the place of all that ``_current(parts)`` reads."""
         folders = self._state()["folders"]
         kept = sorted(set(folders) - set(_within(folders, parts)))
         self._commit(kept + self._write(rows, "snapshots"), [], rows.schema)
@@ -213,7 +217,7 @@ class Table:
 
     def _write(self, rows: DataFrame, kind: str, prefix: str = "") -> list[str]:
         folder = f"{kind}/{prefix}{uuid.uuid4().hex}"
-        writer = rows.selectExpr("*", self._part).write.partitionBy("part") if self._part else rows.write
+        writer = rows.selectExpr("*", f"{self._part} AS part").write.partitionBy("part") if self._part else rows.write
         writer.parquet(f"{self.path}/{folder}")
         return self._leaves(folder)
 

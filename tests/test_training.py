@@ -157,7 +157,7 @@ def test_the_saved_form_scores_like_spark_ml_and_survives_publication(spark, tra
 def test_a_model_is_published_after_more_than_a_thousand_others(spark, small_sample, tmp_path):
     store, first = Warehouse(spark, str(tmp_path)), read_rows(small_sample, "model_versions")[0]
     history = [first | {"model_version": f"{3000 + no}0101-000000"} for no in range(1_001)]
-    store.table("model_versions", part="'earlier'").replace(frame(spark, "model_versions", history))
+    store.table("model_versions").replace(frame(spark, "model_versions", history))
     publish(store, replace(Campus(spark, small_sample).serving, version=next_version(store)), datetime.now(UTC))
     assert (registry_of(store).newest().version, len(registry_of(store).versions())) == ("40000101-000001", 1_002)
 

@@ -74,6 +74,13 @@ def test_upserts_leave_other_parts_unread_and_untouched(store, pairs, monkeypatc
     assert len(table.superseded_folders()) == 4
 
 
+def test_replacing_a_part_keeps_the_rest_of_a_table_that_had_no_parts(store, pairs):
+    store.table("t").replace(pairs(("a", 1), ("b", 1)))
+    for value in (2, 3):
+        store.table("t", part="k").replace_part("a", pairs(("a", value)))
+    assert values(store.table("t").read(), "k", "v") == [("a", 3), ("b", 1)]
+
+
 def test_a_replayed_batch_is_appended_once(store, pairs):
     table = store.table("t")
     for batch in (Batch("s", 0), Batch("s", 1), Batch("s", 1), Batch("other", 0)):
