@@ -42,7 +42,7 @@ class LanguageModel:
     languages: list[str]
     typical: dict[str, tuple[list[float], list[float]]]
 
-    def judge(self, text: str, min_closeness: float) -> tuple[str, float, bool]:
+    def classify(self, text: str, min_closeness: float) -> tuple[str, float, bool]:
         """The nearest language, the cosine, and whether the text is rejected."""
         buckets, counts = count_grams(text)
         if not len(buckets) or not self.languages:
@@ -112,7 +112,8 @@ def drop_unidentified(docs: DataFrame, model: LanguageModel, min_closeness: floa
 def _verdict(column: str, model: LanguageModel, min_closeness: float) -> Column:
     @F.arrow_udf("struct<lang_pred: string, score: double, rejected: boolean>")
     def nearest_language(texts: pa.Array) -> pa.Array:
-        return pa.array([model.judge(text.as_py().decode(errors="replace"), min_closeness) for text in texts], _VERDICT)
+        decoded = (text.as_py().decode(errors="replace") for text in texts)
+        return pa.array([model.classify(text, min_closeness) for text in decoded], _VERDICT)
 
     return nearest_language(whole_text(column).cast("binary"))
 

@@ -38,7 +38,7 @@ def test_known_languages_are_named_and_others_rejected(spark, model):
 
 
 def test_the_whole_text_decides(model):
-    assert model.judge(prose(1, 100) + prose(2, 20_000, "bb"), 0.4)[0] == "bb"
+    assert model.classify(prose(1, 100) + prose(2, 20_000, "bb"), 0.4)[0] == "bb"
 
 
 def test_odd_rows_and_clashing_columns(spark, model):
