@@ -7,8 +7,9 @@ imports nothing from this package.
 
 import sys
 from collections.abc import Callable, Sequence
-from functools import partial
+from functools import partial, reduce
 from itertools import product
+from operator import iadd
 from typing import NamedTuple
 
 import numpy as np
@@ -25,9 +26,9 @@ _WALKS_PER_CALL = 1024
 # Tree levels that are swept rather than walked; their nodes are numbered in one byte.
 _SWEPT_LEVELS = 6
 
-# The three cases of a record at a branch: it left the column's path earlier, leaves it here, or still follows it.
-_FOLLOWED_BEFORE = np.array([0.0, 1.0, 1.0])
-_FOLLOWS_STILL = np.array([0.0, 0.0, 1.0])
+# The four cases of a record at a split: it has followed the column's earlier splits or not, and goes left or right.
+_FOLLOWED = np.array([[0.0], [0.0], [1.0], [1.0]])
+_FOLLOWS = (np.array([[0.0], [0.0], [1.0], [0.0]]), np.array([[0.0], [0.0], [0.0], [1.0]]))
 
 
 class Trees(NamedTuple):
@@ -123,33 +124,40 @@ def tree_shapley(matrix: np.ndarray, trees: Trees, owners: np.ndarray, n_inputs:
     on the way down a tree and summed on the way back (Yu et al., 2022), so each node is visited once.
     """
     points, weights = np.polynomial.legendre.leggauss(max((min(_depth(trees), len(matrix)) + 1) // 2, 1))
-    points, weights = (points[:, None] + 1) / 2, weights[:, None] / 2
+    points, weights = (points + 1) / 2, weights / 2
     result = np.zeros((n_inputs, matrix.shape[1]))
+    first_cases = len(_FOLLOWED) * np.arange(matrix.shape[1])
 
     def below(node: int, products: np.ndarray, path: dict[int, tuple[np.ndarray, float]]) -> np.ndarray:
         """The leaves' values times their products. ``path`` has who followed each column so far, and its share."""
-        left, right = trees.children[node]
-        if left == node:
-            return trees.value[node] * products
-        column, total = trees.column[node], 0.0
+        column = trees.column[node]
         followed, share = path.get(column, (np.True_, 1.0))
         goes_right = matrix[column] > trees.threshold[node]
-        old_factors = share + points * (_FOLLOWED_BEFORE - share)
-        for child, taken in ((left, ~goes_right), (right, goes_right)):
-            follows, new_share = followed & taken, share * trees.cover[child] / trees.cover[node]
-            case = follows.astype(np.intp) + followed
-            factors = new_share + points * (_FOLLOWS_STILL - new_share)
-            change = (factors / old_factors).take(case, axis=1)
-            sums = below(child, products * change, {**path, column: (follows, new_share)})
+        case = (goes_right + np.uint8(2) * followed).astype(np.intp)
+        old_factors = share + points * (_FOLLOWED - share)
+        subtrees, leaves = [], []
+        for child, taken, follows in zip(trees.children[node], (~goes_right, goes_right), _FOLLOWS):
+            new_share = share * trees.cover[child] / trees.cover[node]
+            factors = new_share + points * (follows - new_share)
             # An earlier split on this column was credited for these leaves too, which is taken back here.
-            gains = (_FOLLOWS_STILL - new_share) / factors - (_FOLLOWED_BEFORE - share) / old_factors
-            if_leaving, if_following = np.einsum("pc,pr->cr", (weights * gains)[:, 1:], sums)
-            result[owners[column]] += if_following * follows + if_leaving * (followed ^ follows)
-            total = total + sums
-        return total
-
-    for root in trees.roots:
-        below(root, np.ones((len(points), 1)), {})
+            gains = weights * ((follows - new_share) / factors - (_FOLLOWED - share) / old_factors)
+            if trees.children[child, 0] == child:
+                leaves.append((trees.value[child] * factors / old_factors, gains))
+            else:
+                reached = (factors / old_factors).take(case, axis=0)
+                reached *= products
+                subtrees.append((below(child, reached, {**path, column: (followed & taken, new_share)}), gains))
+        if leaves:
+            # A leaf's sum is this node's products times a constant, so its constants are applied to those directly.
+            subtrees.append((products, sum(scale * gains for scale, gains in leaves)))
+        for sums, gains in subtrees:
+            result[owners[column]] += (sums @ gains.T).take(first_cases + case)
+        if leaves:
+            products *= sum(scale for scale, _ in leaves).take(case, axis=0)
+        return reduce(iadd, (sums for sums, _ in subtrees))
+
+    for root in trees.roots[trees.children[trees.roots, 0] != trees.roots]:
+        below(root, np.ones((matrix.shape[1], len(points))), {})
     return result
 
 
