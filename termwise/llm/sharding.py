@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from termwise.llm.frames import packed, stored, stored_size, whole_text
 from termwise.session import shuffle_partitions
 
+MAX_PROBES = 1 << 16
 _KEY_BITS = 64
 _TIE_BITS = 24
 _PROBE_BITS = 8
@@ -99,7 +100,7 @@ def find_splitters(
 ) -> tuple[list[Splitter], list[Splitter]]:
     """The cuts between shards, and the rougher ones inside them, for rows of ``key`` and ``size``.
 
-    A round fetches at most 256 counts per open splitter, and there are at most eight rounds.
+    A round fetches one count per probe. There are at most ``MAX_PROBES``, or two for each splitter that is still open.
     """
     total, largest = keys.agg(F.sum("size"), F.max("size")).first()
     if not total:
@@ -109,18 +110,20 @@ def find_splitters(
     inner = [_Search(total * at / ranges, total / ranges / 4) for at in range(ranges) if at % ranges_per_shard]
     shift = _KEY_BITS
     while open_searches := [search for search in outer + inner if search.found is None]:
-        histogram = _histogram(keys, {search.prefix for search in open_searches}, shift)
+        prefixes = {search.prefix for search in open_searches}
+        step = min(max((MAX_PROBES // len(prefixes)).bit_length() - 1, 1), _PROBE_BITS)
+        finer = max(shift - step, _TIE_BITS if shift > _TIE_BITS else 0)
+        histogram, shift = _histogram(keys, prefixes, shift, finer), finer
         for search in open_searches:
             search.narrow(histogram[search.prefix], largest)
-        shift -= _PROBE_BITS
     return sorted(search.found for search in outer), sorted(search.found for search in inner)
 
 
-def _histogram(keys: DataFrame, prefixes: set[int], shift: int) -> dict[int, list[Row]]:
+def _histogram(keys: DataFrame, prefixes: set[int], shift: int, finer: int) -> dict[int, list[Row]]:
     """For each prefix (a key without its last ``shift`` bits), the totals between evenly spaced probes, in order."""
     prefix = F.shiftright("key", shift) if shift < _KEY_BITS else F.lit(0).cast("long")
     bins = (
-        keys.withColumns({"prefix": prefix, "bin": F.shiftright("key", shift - _PROBE_BITS)})
+        keys.withColumns({"prefix": prefix, "bin": F.shiftright("key", finer)})
         .where(f"prefix IN ({_listed(prefixes)})")
         .groupBy("prefix", "bin")
         .agg(

@@ -4,7 +4,7 @@ from zlib import crc32
 
 import pyarrow.parquet as pq
 
-from termwise.llm import queries
+from termwise.llm import queries, sharding
 from termwise.llm.sharding import assign_shards, write_shards
 from tests.llm.corpus import documents, odd_rows, plan_of, prose, sample_table, unordered, with_clashing_columns
 
@@ -34,7 +34,8 @@ def test_report_places_every_document_once(spark, medium_sample, runs_python):
     assert all(len(own) == 1 for own in homes.values())
 
 
-def test_a_hot_group_of_copies_is_cut_to_keep_the_balance(spark):
+def test_a_hot_group_of_copies_is_cut_to_keep_the_balance_even_with_few_probes(spark, monkeypatch):
+    monkeypatch.setattr(sharding, "MAX_PROBES", 64)
     rows = [(number, prose(number if number % 2 else 0, 10)) for number in range(4000)]
     assert_balanced_and_gapless(assign_shards(documents(spark, rows), 3, 0).collect(), 3, 0)
 
