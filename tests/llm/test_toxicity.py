@@ -46,7 +46,8 @@ def test_features_by_hand():
     }
     assert {name: rows[0][name] for name in wanted} == pytest.approx(wanted)
     assert not any(rows[1].values())
-    assert (rows[2]["abuse_density"], rows[2]["learned_density"], rows[2]["second_person_closeness"]) == (1, 0.45, 0)
+    assert (rows[2]["abuse_density"], rows[2]["learned_density"]) == ((0.9 + 1) / 2, 0.9 / 2)
+    assert rows[2]["second_person_closeness"] == 0
     assert rows[4]["learned_density"] == 0
 
 
