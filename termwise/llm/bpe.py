@@ -9,7 +9,9 @@ import os
 from array import array
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from heapq import heappop, heappush
+from functools import cached_property
+from heapq import heapify, heappop, heappush
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -17,25 +19,31 @@ import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
-from termwise.llm.batches import bound_batches
-from termwise.llm.frames import whole_text
+from termwise.llm.batches import bound_batches, read_ahead
+from termwise.llm.frames import packed, whole_text
 
 # How byte-level vocabularies split a text into the words within which symbols merge.
-WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-MAX_REMEMBERED_BYTES = 64 << 20
+WORD_PATTERN = r"'(?:s|t|re|ve|m|ll|d)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s+(?!\S)|\s+"
+MAX_REMEMBERED_BYTES = 96 << 20
 _ENTRY_OVERHEAD = 150
-_GONE = -1
+_IDS = pa.list_(pa.int32())
+_ROUND_TRIP = pa.struct({"token_ids": _IDS, "packed_ids": pa.binary(), "decoded_text": pa.string()})
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """A tokenizer's tables: the bytes of each id, the id of each byte, each pair's rank and result, special tokens."""
+    """A tokenizer's tables: the bytes of each id, the id of each byte, and the ids of the special tokens.
+
+    ``ranks[left][right]`` is the rank at which two symbols merge, and ``merged[rank]`` the symbol that they become.
+    """
 
     pieces: list[bytes]
     byte_ids: list[int]
-    merges: dict[tuple[int, int], tuple[int, int]]
     special: dict[str, int]
+    ranks: list[dict[int, int]]
+    merged: list[int]
 
     @classmethod
     def from_file(cls, path: str | os.PathLike) -> "Vocabulary":
@@ -49,30 +57,46 @@ class Vocabulary:
         pieces = [b""] * (max([*ids.values(), *special.values()]) + 1)
         for token, number in (ids | special).items():
             pieces[number] = token.encode() if token in special else token.translate(to_latin).encode("latin-1")
-        pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in spec["model"]["merges"])
-        merges = {(ids[left], ids[right]): (rank, ids[left + right]) for rank, (left, right) in enumerate(pairs)}
-        return cls(pieces, [ids[letter] for letter in alphabet], merges, special)
+        pairs = [pair.split(" ") if isinstance(pair, str) else pair for pair in spec["model"]["merges"]]
+        ranks = [{} for _ in pieces]
+        for rank, (left, right) in enumerate(pairs):
+            ranks[ids[left]][ids[right]] = rank
+        return cls(pieces, [ids[letter] for letter in alphabet], special, ranks, [ids["".join(pair)] for pair in pairs])
 
     def merge(self, word: bytes) -> list[int]:
         """The ids of one word: always merge the pair of the lowest rank, and of those the leftmost."""
-        symbols = [_GONE, *map(self.byte_ids.__getitem__, word), _GONE]
-        before, after = list(range(-1, len(symbols) - 1)), list(range(1, len(symbols) + 1))
-        rule_for, queue = self.merges.get, []
-        for left in range(1, len(word)):
-            if rule := rule_for((symbols[left], symbols[left + 1])):
-                heappush(queue, (rule, left))
+        ranks, merged = self.ranks, self.merged
+        symbols = [*map(self.byte_ids.__getitem__, word), None]
+        before, after = list(range(-1, len(word))), list(range(1, len(word) + 1))
+        current = [ranks[left].get(right) for left, right in pairwise(symbols)]
+        queue = [(rank, place) for place, rank in enumerate(current) if rank is not None]
+        heapify(queue)
         while queue:
-            rule, left = heappop(queue)
-            right = after[left]
-            if rule_for((symbols[left], symbols[right])) != rule:
+            rank, place = heappop(queue)
+            if current[place] != rank:
                 continue
-            symbols[left], symbols[right] = rule[1], _GONE
-            after[left] = after[right]
-            before[after[right]] = left
-            for start in (before[left], left):
-                if rule := rule_for((symbols[start], symbols[after[start]])):
-                    heappush(queue, (rule, start))
-        return [symbol for symbol in symbols if symbol != _GONE]
+            previous, absorbed = before[place], after[place]
+            symbol = symbols[place] = merged[rank]
+            symbols[absorbed] = current[absorbed] = None
+            following = after[place] = after[absorbed]
+            before[following] = place
+            rank = current[place] = ranks[symbol].get(symbols[following])
+            if rank is not None:
+                heappush(queue, (rank, place))
+            if previous >= 0:
+                rank = current[previous] = ranks[symbols[previous]].get(symbol)
+                if rank is not None:
+                    heappush(queue, (rank, previous))
+        return [symbol for symbol in symbols if symbol is not None]
+
+    def text_of(self, ids: np.ndarray) -> str:
+        """The vocabulary strings of the known ids, one after the other."""
+        known = ids[(ids >= 0) & (ids < len(self.pieces))]
+        return b"".join(self._piece_array[known].tolist()).decode(errors="replace")
+
+    @cached_property
+    def _piece_array(self) -> np.ndarray:
+        return np.array(self.pieces, object)
 
 
 def _is_plain_byte_level(spec: dict) -> bool:
@@ -127,17 +151,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     A special token that is spelled out in a text becomes its id. Null and empty texts have no tokens. Only ``text`` is
     read, and row by row, so repeated rows and nulls elsewhere pass through, and no rows give no rows.
     """
-
-    @F.arrow_udf("array<int>")
-    def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = _Encoder(vocabulary)
-        for texts in batches:
-            encoded = [encoder.encode(text.as_py().decode(errors="replace")) for text in texts]
-            yield pa.array(encoded, pa.list_(pa.int32()))
-
     bound_batches(docs.sparkSession)
-    # Marked so that the optimizer does not repeat the encoding for every later use of the ids.
-    return docs.withColumn("token_ids", token_ids.asNondeterministic()(whole_text().cast("binary")))
+    return docs.withColumn("token_ids", _encoded("text", vocabulary, _IDS, lambda ids: ids))
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -145,25 +160,38 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     Null and unknown ids are skipped, a null list is empty, and bytes that are not UTF-8 become U+FFFD.
     """
-    pieces = np.array(vocabulary.pieces, object)
 
-    def text_of(ids: np.ndarray) -> str:
-        return b"".join(pieces[ids[(ids >= 0) & (ids < len(pieces))]].tolist()).decode(errors="replace")
+    @F.arrow_udf("string")
+    def decode_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for lists in read_ahead(batches):
+            ids = lists.flatten().fill_null(-1).to_numpy()
+            ends = np.cumsum(lists.value_lengths().fill_null(0).to_numpy())
+            yield pa.array(map(vocabulary.text_of, np.split(ids, ends)[:-1]), pa.string())
 
     bound_batches(rows.sparkSession)
-    return rows.withColumn("decoded_text", _for_each_list(F.col("token_ids"), text_of, "string"))
+    return rows.withColumn("decoded_text", decode_ids("token_ids"))
 
 
-def packed_ids(token_ids: Column) -> Column:
-    """Ids as little-endian unsigned 32-bit integers, the form in which training loaders map them into memory."""
-    return _for_each_list(token_ids, lambda ids: ids.astype("<u4").tobytes(), "binary")
+def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """:func:`encode` and :func:`decode` in one pass, for a corpus whose tokens are to be audited as they are made.
 
+    It also adds ``packed_ids``: the ids as little-endian unsigned 32-bit integers, as training loaders read them.
+    """
 
-def _for_each_list(token_ids: Column, convert: Callable[[np.ndarray], str | bytes], kind: str) -> Column:
-    @F.arrow_udf(kind)
-    def from_ids(lists: pa.Array) -> pa.Array:
-        ids = lists.flatten().fill_null(_GONE).to_numpy()
-        ends = np.cumsum(lists.value_lengths().fill_null(0).to_numpy())
-        return pa.array(map(convert, np.split(ids, ends)[:-1]), kind)
+    def there_and_back(ids: np.ndarray) -> tuple[np.ndarray, bytes, str]:
+        return ids, ids.astype("<u4").tobytes(), vocabulary.text_of(ids)
 
-    return from_ids(token_ids)
+    bound_batches(docs.sparkSession)
+    tokens = _encoded("row.text", vocabulary, _ROUND_TRIP, there_and_back)
+    return packed(docs, *_ROUND_TRIP.names).withColumn("tokens", tokens).select("row.*", "tokens.*")
+
+
+def _encoded(column: str, vocabulary: Vocabulary, kind: pa.DataType, present: Callable[[np.ndarray], object]) -> Column:
+    @F.arrow_udf(from_arrow_type(kind))
+    def encode_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = _Encoder(vocabulary)
+        for texts in read_ahead(batches):
+            yield pa.array([present(encoder.encode(text.as_py().decode(errors="replace"))) for text in texts], kind)
+
+    # Marked so that the optimizer does not repeat the encoding for every later use of the ids.
+    return encode_texts.asNondeterministic()(whole_text(column).cast("binary"))

@@ -54,7 +54,7 @@ def token_digests() -> list[Column]:
     """The count and the digests by which an encoded and decoded document can be audited."""
     return [
         F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(bpe.packed_ids(F.col("token_ids")), 256).alias("ids_sha256"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2("decoded_text", 256).alias("decoded_sha256"),
     ]
 
@@ -113,9 +113,8 @@ def predicted_languages(spark: SparkSession, source: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, source: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document and decode it again."""
-    vocabulary = standard_vocabulary(tokenizer_dir)
-    encoded = bpe.encode(read_table(spark, source).select("doc_id", "text"), vocabulary)
-    return bpe.decode(encoded, vocabulary).select("doc_id", *token_digests())
+    docs = read_table(spark, source).select("doc_id", "text")
+    return bpe.round_trip(docs, standard_vocabulary(tokenizer_dir)).select("doc_id", *token_digests())
 
 
 def balanced_shards(spark: SparkSession, source: str) -> DataFrame:

@@ -35,7 +35,7 @@ def test_report_matches_the_library(spark, small_sample, library):
         return doc["doc_id"], len(ids), *(sha256(one).hexdigest() for one in digested)
 
     report = queries.token_round_trip(spark, small_sample)
-    assert plan_of(report).count("[token_ids(") == 1
+    assert plan_of(report).count("encode_texts(") == 1
     assert unordered(report) == unordered(map(row, sample_table(small_sample)))
 
 
@@ -52,6 +52,8 @@ def test_odd_rows_and_clashing_columns_round_trip(spark, vocabulary, library):
     for row in rows:
         assert row.token_ids == library.encode(row.text or "", add_special_tokens=False).ids
         assert (row.decoded_text, row.score) == (row.text or "", "mine")
+    in_one_pass = bpe.round_trip(docs, vocabulary).drop("packed_ids").collect()
+    assert [row.asDict() for row in in_one_pass] == [row.asDict() for row in rows]
 
 
 def test_decoding_skips_unknown_ids_and_replaces_broken_characters(spark, vocabulary):
