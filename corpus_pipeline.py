@@ -49,9 +49,8 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Null and empty texts have no tokens.
     """
-    vocabulary = standard_vocabulary()
-    encoded = bpe.encode(docs.select("doc_id", "lang", "source", "text"), vocabulary)
-    return bpe.decode(encoded, vocabulary).select("doc_id", "lang", "source", "token_ids", *token_digests())
+    tokenized = bpe.round_trip(docs.select("doc_id", "lang", "source", "text"), standard_vocabulary())
+    return tokenized.select("doc_id", "lang", "source", "token_ids", *token_digests())
 
 
 STAGES = [
