@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from termwise.llm.batches import run_slices, run_starts
-from termwise.llm.frames import lookup, packed, stored, whole_text
+from termwise.llm.frames import lookup, packed, split_by_ids, stored, whole_text
 from termwise.llm.golomb import decode_set, encode_set
 from termwise.session import shuffle_partitions
 
@@ -35,24 +35,23 @@ def mark_exact_copies(docs: DataFrame, false_suspect_rate: float = 0.001) -> Dat
     Texts of any length are compared unchanged, and null equals empty. Every group has exactly one kept row: repeated
     rows all count, and only one of them is kept. A null ``doc_id`` is smaller than any other. No rows give no rows.
     """
-    unique, verified = _sorted_out(docs, false_suspect_rate, *_ADDED)
-    alone = unique.select("row.*", F.col("row.doc_id"), F.lit(1).cast("long"), F.lit(True))
+    unique, verified = _sorted_out(docs.drop(*_ADDED), false_suspect_rate)
+    alone = unique.select("*", "doc_id", F.lit(1).cast("long"), F.lit(True))
     return verified.select("row.*", *_ADDED).union(alone)
 
 
 def drop_exact_copies(docs: DataFrame, false_suspect_rate: float = 0.001) -> DataFrame:
     """The rows that :func:`mark_exact_copies` keeps, with the columns of ``docs``."""
     unique, verified = _sorted_out(docs, false_suspect_rate)
-    return verified.where("kept").select("row.*").union(unique.select("row.*"))
+    return verified.where("kept").select("row.*").union(unique)
 
 
-def _sorted_out(docs: DataFrame, false_suspect_rate: float, *replaced: str) -> tuple[DataFrame, DataFrame]:
-    """The packed rows that the exchange proves unique, and the suspects with their verdicts."""
+def _sorted_out(docs: DataFrame, false_suspect_rate: float) -> tuple[DataFrame, DataFrame]:
+    """The rows that the exchange proves unique, and the others with their verdicts. It can clear only rows with ids."""
     if not 0 < false_suspect_rate <= 1:
         raise ValueError("false_suspect_rate must be above 0 and at most 1.")
-    rows, suspects = packed(docs, *replaced), lookup(_suspect_ids(docs, false_suspect_rate))
-    is_suspect = F.col("row.doc_id").eqNullSafe(F.col("suspect_id"))
-    return rows.join(suspects, is_suspect, "left_anti"), _verified(rows.join(suspects, is_suspect, "left_semi"))
+    suspects, unique = split_by_ids(docs.where("doc_id IS NOT NULL"), _suspect_ids(docs, false_suspect_rate))
+    return unique, _verified(packed(suspects.union(docs.where("doc_id IS NULL"))))
 
 
 def _suspect_ids(docs: DataFrame, false_suspect_rate: float) -> DataFrame:
@@ -75,7 +74,7 @@ def _suspect_ids(docs: DataFrame, false_suspect_rate: float) -> DataFrame:
     seen_elsewhere = outbox.join(replies, "message").selectExpr(
         "explode(filter(sent_ids, (id, at) -> getbit(bitmap[shiftright(at, 3)], at % 8) = 1)) AS suspect_id"
     )
-    return seen_elsewhere.union(outbox.select(F.explode("repeated_ids"))).distinct()
+    return seen_elsewhere.union(outbox.select(F.explode("repeated_ids")))
 
 
 def _send(batches: Iterator[pa.RecordBatch], owned_range: int) -> Iterator[pa.RecordBatch]:

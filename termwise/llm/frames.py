@@ -9,6 +9,7 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, Struc
 from termwise.session import materialized, setting
 
 MAX_BROADCAST_BYTES = 32 << 20
+_BITMAP_ROW_BYTES = 32
 
 
 def whole_text(column: str = "text") -> Column:
@@ -59,6 +60,25 @@ def _memory_size(value: Column, kind: DataType) -> Column:
     return word
 
 
+def split_by_ids(docs: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``doc_id`` is in the one column of ``ids``, and all other rows. A null id is in no list.
+
+    The ids are broadcast as a bitmap, 64 neighbours to a row, if that is within ``MAX_BROADCAST_BYTES``. Beyond it
+    they are joined on ``doc_id``, which still moves no text of a table that is bucketed by that column.
+    """
+    members = ids.toDF("id").dropna().selectExpr("shiftright(id, 6) AS word", "shiftleft(1L, int(id & 63)) AS bit")
+    bitmap = stored(members.groupBy("word").agg(F.bit_or("bit").alias("bits")))
+    if bitmap.count() * _BITMAP_ROW_BYTES <= MAX_BROADCAST_BYTES:
+        listed = F.broadcast(bitmap)
+        is_set = F.getbit(listed["bits"], docs["doc_id"].bitwiseAND(63).cast("int")) == 1
+        is_listed = (F.shiftright(docs["doc_id"], 6) == listed["word"]) & is_set
+    else:
+        set_bits = bitmap.selectExpr("word", "explode(filter(sequence(0, 63), at -> getbit(bits, at) = 1)) AS at")
+        listed = set_bits.selectExpr("shiftleft(word, 6) + at AS id")
+        is_listed = docs["doc_id"] == listed["id"]
+    return docs.join(listed, is_listed, "left_semi"), docs.join(listed, is_listed, "left_anti")
+
+
 def bounded_sample(rows: DataFrame, limit: int, per: Sequence[str] = ()) -> DataFrame:
     """At most ``limit`` distinct rows for each value of the non-null columns ``per``, chosen by a hash of the row.
 

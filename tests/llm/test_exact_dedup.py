@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from termwise.llm import exact_dedup, queries
 from termwise.llm.exact_dedup import drop_exact_copies, mark_exact_copies
 from termwise.llm.golomb import decode_set, encode_set
-from tests.llm.corpus import documents, odd_rows, prose, unordered, with_clashing_columns
+from tests.llm.corpus import documents, odd_rows, plan_of, prose, unordered, with_clashing_columns
 from tests.support.compare import assert_same_rows
 
 
@@ -70,3 +70,12 @@ def test_hardly_any_unique_text_is_a_suspect(spark):
 
 def test_no_rows(spark):
     assert mark_exact_copies(documents(spark, [])).count() == 0
+
+
+@pytest.mark.usefixtures("nothing_broadcast")
+def test_unique_texts_of_a_bucketed_corpus_stay_in_place_however_many_suspects_there_are(spark, tmp_path):
+    rows = [(37 * number - 2000, f"text {number % 90}") for number in range(100)]
+    documents(spark, rows).write.bucketBy(8, "doc_id").saveAsTable("bucketed_corpus", path=str(tmp_path / "corpus"))
+    kept = drop_exact_copies(spark.table("bucketed_corpus"))
+    assert "Bucketed: true" in plan_of(kept) and "hashpartitioning(doc_id" not in plan_of(kept)
+    assert unordered(kept.select("doc_id", "text")) == unordered(rows[10:])
