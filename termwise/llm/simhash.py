@@ -19,7 +19,7 @@ from xxhash import xxh64_intdigest
 
 from termwise.llm.batches import bound_batches, run_starts
 from termwise.llm.components import connected_components, united
-from termwise.llm.frames import lookup, stored, whole_text
+from termwise.llm.frames import lookup, split_by_ids, stored, whole_text
 
 BITS = 64
 HASH_SEED = 42
@@ -64,10 +64,12 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance:
     """
     groups = near_duplicate_groups(docs, shingle_words, max_distance).where("doc_id IS NOT NULL")
     verdicts = groups.groupBy("doc_id").agg(F.expr("any(doc_id = component_id) AS stays"), F.count("*").alias("rows"))
-    touched = lookup(verdicts.where("NOT stays OR rows > 1").select("doc_id", "stays"))
-    untouched = docs.join(touched, docs["doc_id"] == touched["doc_id"], "left_anti")
-    repeated = docs.join(touched, (docs["doc_id"] == touched["doc_id"]) & touched["stays"], "left_semi")
-    return untouched.union(repeated.dropDuplicates(["doc_id", "text"]))
+    contested = stored(verdicts.where("NOT stays OR rows > 1"))
+    _, untouched = split_by_ids(docs, contested.select("doc_id"))
+    repeated_ids = contested.where("stays").select("doc_id")
+    if repeated_ids.isEmpty():
+        return untouched
+    return untouched.union(split_by_ids(docs, repeated_ids)[0].dropDuplicates(["doc_id", "text"]))
 
 
 def fingerprint(text: Column, shingle_words: int = 4) -> Column:
