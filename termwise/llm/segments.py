@@ -32,6 +32,9 @@ class Segments:
     def __len__(self) -> int:
         return len(self.places)
 
+    def __getitem__(self, rows: slice) -> "Segments":
+        return Segments(self.places[rows], self.content[rows])
+
     @property
     def doc_ids(self) -> np.ndarray:
         return self.places[:, 0]
@@ -75,7 +78,7 @@ def _sliding_minimum(values: np.ndarray, length: int) -> np.ndarray:
     return values
 
 
-def cut(pieces: Sequence[tuple[int, int, bytes]], length: int, crowded: np.ndarray) -> Segments:
+def cut(pieces: Sequence[tuple[int, int, bytes]], length: int, anchor_length: int, crowded: np.ndarray) -> Segments:
     """Cut pieces (id, offset, at least ``length`` bytes) into segments that hold each window once, in order.
 
     A segment's route is its anchor. Windows with a ``crowded`` anchor travel singly, routed by all their bytes.
@@ -83,7 +86,6 @@ def cut(pieces: Sequence[tuple[int, int, bytes]], length: int, crowded: np.ndarr
     doc_ids, offsets, texts = zip(*pieces)
     sizes = np.array([len(text) for text in texts])
     ends = np.cumsum(sizes)
-    anchor_length = max(length // 4, 1)
     most_windows = min(length - anchor_length + 1, _MAX_WINDOWS)
     width = length + most_windows
     data = np.frombuffer(b"".join([*texts, bytes(width)]), np.uint8)

@@ -10,7 +10,8 @@ Hashes only route suffixes and rule out those that occur once. Every match is a
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,18 +19,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh32_intdigest
 
-from termwise.llm.batches import bound_batches, run_slices
-from termwise.llm.frames import lookup, packed, uniform_draw, whole_text
+from termwise.llm.batches import bound_batches, read_ahead, run_slices
+from termwise.llm.frames import lookup, stored, uniform_draw, whole_text
 from termwise.llm.segments import Segments, cut, pack, unpack, window_hashes
 from termwise.llm.suffix_levels import first_occurrences
 from termwise.session import shuffle_partitions
 
 _SPANS = "array<struct<start: long, end: long>>"
+_MATCHES = "doc_id long, start long, end long"
 _PARCELS = "shard long, lane long, places binary, content binary, spans binary"
 _PARCEL = pa.schema(
     {"shard": pa.int64(), "lane": pa.int64(), "places": pa.binary(), "content": pa.binary(), "spans": pa.binary()}
 )
 _SEGMENTS_HASHED_AT_ONCE = 1024
+_SPANS_PER_PARCEL = 1024
 _SIEVE_BITS = 24
 
 
@@ -61,13 +64,12 @@ def remove_repeated_passages(docs: DataFrame, min_length: int = 50, layout: Inde
     Null text is empty, and texts of any length count whole. Rows that share a ``doc_id`` are one document: they do not
     match each other and all lose the same spans. Rows without an id take no part and stay whole. No rows give no rows.
     """
-    spans = lookup(repeated_spans(docs, min_length, layout))
-    removed = F.coalesce("removed_spans", F.array().cast(_SPANS))
+    spans, rows = lookup(repeated_spans(docs, min_length, layout)), docs.drop("removed_spans", "kept_bytes")
     return (
-        packed(docs, "removed_spans", "kept_bytes")
-        .join(spans, F.col("row.doc_id") == F.col("doc_id"), "left")
-        .withColumns({"removed_spans": removed, "kept_bytes": _without(whole_text("row.text"), removed)})
-        .select("row.*", "removed_spans", "kept_bytes")
+        rows.join(spans, rows["doc_id"] == spans["doc_id"], "left")
+        .drop(spans["doc_id"])
+        .withColumn("removed_spans", F.coalesce("removed_spans", F.array().cast(_SPANS)))
+        .withColumn("kept_bytes", _without(whole_text(), F.col("removed_spans")))
     )
 
 
@@ -80,24 +82,31 @@ def repeated_spans(docs: DataFrame, min_length: int = 50, layout: IndexLayout =
     texts = texts.where(F.col("doc_id").isNotNull() & (F.length("text") >= min_length))
     total_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 0
     shards = max(shuffle_partitions(docs.sparkSession), -(-total_bytes // layout.shard_bytes))
-    index = _ShardedIndex(min_length, layout, shards, _crowded_anchors(texts, min_length, layout))
-    reach = 1
-    while reach * layout.fan_out < shards:
-        reach *= layout.fan_out
-    parcels = texts.sortWithinPartitions("doc_id").mapInArrow(partial(index.send, reach=reach), _PARCELS)
-    while reach > 1:
-        reach //= layout.fan_out
+    # Short anchors make fewer segments, but it takes about one more byte of text to tell twice the shards apart.
+    anchor_length = min(max(min_length // 4, shards.bit_length()), (min_length + 1) // 2)
+    crowded = _crowded_anchors(texts, min_length, anchor_length, layout)
+    index = _ShardedIndex(min_length, anchor_length, layout, shards, crowded)
+    hops = next(hops for hops in count(1) if layout.fan_out**hops >= shards)
+    # Every hop writes the segments again. As many passes, each over a share of the shards, keep the peak of disk flat.
+    bounds = pairwise(shards * no // hops for no in range(hops + 1))
+    return _maximal_runs(reduce(DataFrame.union, [_matches(texts, index, range(*own), hops) for own in bounds]))
+
+
+def _matches(texts: DataFrame, index: "_ShardedIndex", shards: range, hops: int) -> DataFrame:
+    """Fill some of the shards and search them."""
+    first, *later = (index.layout.fan_out**remaining for remaining in reversed(range(hops)))
+    parcels = texts.sortWithinPartitions("doc_id").mapInArrow(partial(index.send, wanted=shards, reach=first), _PARCELS)
+    for reach in later:
         parcels = parcels.groupBy("shard", "lane").applyInArrow(index.relay(reach), _PARCELS)
-    matches = parcels.groupBy("shard").applyInArrow(lambda own: index.search(own), "doc_id long, start long, end long")
-    return _maximal_runs(matches)
+    return stored(parcels.groupBy("shard").applyInArrow(lambda own: index.search(own), _MATCHES))
 
 
-def _crowded_anchors(texts: DataFrame, length: int, layout: IndexLayout) -> np.ndarray:
+def _crowded_anchors(texts: DataFrame, length: int, anchor_length: int, layout: IndexLayout) -> np.ndarray:
     """Anchors, such as the end of a very common line, whose many different segments would overfill a shard."""
 
     def count_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for pieces in _loads(batches, length, layout.shard_bytes):
-            segments = cut(pieces, length, np.empty(0, np.uint32))
+            segments = cut(pieces, length, anchor_length, np.empty(0, np.uint32))
             is_first = _first_copies(segments, layout.batch_size) == np.arange(len(segments))
             yield pa.record_batch(list(np.unique_counts(segments.routes[is_first])), ["anchor", "segments"])
 
@@ -111,7 +120,7 @@ def _crowded_anchors(texts: DataFrame, length: int, layout: IndexLayout) -> np.n
 def _loads(batches: Iterator[pa.RecordBatch], length: int, size: int) -> Iterator[list[tuple[int, int, bytes]]]:
     """About ``size`` bytes of text at a time. A longer text comes in pieces that overlap, so no window is lost."""
     pieces, held = [], 0
-    for batch in batches:
+    for batch in read_ahead(batches):
         for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
             for offset in range(0, len(text) - length + 1, size):
                 pieces.append((doc_id, offset, piece := text[offset : offset + size + length - 1]))
@@ -137,15 +146,17 @@ class _ShardedIndex:
     """
 
     length: int
+    anchor_length: int
     layout: IndexLayout
     shards: int
     crowded: np.ndarray
 
-    def send(self, batches: Iterator[pa.RecordBatch], reach: int) -> Iterator[pa.RecordBatch]:
+    def send(self, batches: Iterator[pa.RecordBatch], wanted: range, reach: int) -> Iterator[pa.RecordBatch]:
         for pieces in _loads(batches, self.length, self.layout.shard_bytes):
-            segments = cut(pieces, self.length, self.crowded)
+            segments = cut(pieces, self.length, self.anchor_length, self.crowded)
             shards = (segments.routes ^ segments.routes >> 13) % self.shards
-            yield self._parcels(segments.routed(shards), np.empty((0, 3), np.int64), reach)
+            segments = segments.routed(shards).take(np.flatnonzero((shards >= wanted.start) & (shards < wanted.stop)))
+            yield self._parcels(segments, np.empty((0, 3), np.int64), reach)
 
     def relay(self, reach: int):
         def forward(parcels: pa.Table) -> pa.Table:
@@ -180,16 +191,16 @@ class _ShardedIndex:
     def _possible_repeats(self, segments: Segments) -> np.ndarray:
         """Offsets of all windows but those whose hash proves that they occur once, which need no place in the index."""
         width = segments.content.shape[1]
-        is_window, hashes = np.tri(width, k=-1, dtype=bool), []
+        is_window, hashes = np.tri(width, k=-1, dtype=bool), [np.empty(0, np.uint32)]
         for start in range(0, len(segments), _SEGMENTS_HASHED_AT_ONCE):
             content = segments.content[start : start + _SEGMENTS_HASHED_AT_ONCE]
             all_hashes = window_hashes(content.ravel(), self.length)
             hashes.append(all_hashes[is_window.take(content[:, -1], axis=0).ravel()[: len(all_hashes)]])
-        hashes = np.concatenate(hashes)
-        ordered = np.sort(hashes)
+        ordered = np.concatenate(hashes)
+        ordered.sort()
         sieve = np.zeros(1 << _SIEVE_BITS, bool)
         sieve[ordered[1:][ordered[1:] == ordered[:-1]] >> (32 - _SIEVE_BITS)] = True
-        numbers = np.flatnonzero(sieve[hashes >> (32 - _SIEVE_BITS)])
+        numbers = np.flatnonzero(np.concatenate([sieve[some >> (32 - _SIEVE_BITS)] for some in hashes]))
         before = np.cumsum(segments.windows, dtype=np.int64) - segments.windows
         row = np.searchsorted(before, numbers, side="right") - 1
         return row * width + numbers - before[row]
@@ -201,25 +212,23 @@ class _ShardedIndex:
     def _parcels(self, segments: Segments, settled: np.ndarray, reach: int) -> pa.RecordBatch:
         """Settle the copies among the segments at hand, so that a common passage is sent once, and address the rest.
 
-        Settled spans ride along, evenly spread. Lanes divide a parcel's address among as many tasks as it has shards.
+        Settled spans only pass through a shard, so any will do. Lanes divide an address among one task per shard.
         """
-        is_copy = segments.doc_ids[_first_copies(segments, len(segments))] < segments.doc_ids
+
+        def parcel(shard: int, own: Segments, spans: np.ndarray) -> dict:
+            packs = {"places": pack(own.places), "content": pack(own.content), "spans": pack(spans)}
+            return {"shard": shard, "lane": xxh32_intdigest(packs["places"] + packs["spans"]) % reach, **packs}
+
+        is_copy = segments.doc_ids[_first_copies(segments, len(segments) + 1)] < segments.doc_ids
         settled = np.concatenate([settled, self._whole_spans(segments)[is_copy]])
         rest = np.flatnonzero(~is_copy)
         addresses = segments.routes // reach * reach
         rest = rest[np.argsort(addresses[rest], kind="stable")]
         segments, addresses = segments.routed(segments.routes - addresses).take(rest), addresses[rest]
-        parts = run_slices(addresses)
-        parcels = [
-            {
-                "shard": addresses[part.start],
-                "lane": xxh32_intdigest(segments.places[part.start]) % reach,
-                "places": pack(segments.places[part]),
-                "content": pack(segments.content[part]),
-                "spans": pack(spans),
-            }
-            for part, spans in zip(parts, np.array_split(settled, len(parts)))
-        ]
+        parcels = [parcel(addresses[part.start], segments[part], settled[:0]) for part in run_slices(addresses)]
+        for start in range(0, len(settled), _SPANS_PER_PARCEL):
+            spans = settled[start : start + _SPANS_PER_PARCEL]
+            parcels.append(parcel(xxh32_intdigest(spans.tobytes()) % self.shards // reach * reach, segments[:0], spans))
         return pa.RecordBatch.from_pylist(parcels, _PARCEL)
 
     @staticmethod

@@ -6,10 +6,12 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from termwise.llm import queries
+from termwise.llm import queries, substring_dedup
 from termwise.llm.substring_dedup import IndexLayout, remove_repeated_passages
 from termwise.llm.suffix_levels import SuffixLevels, first_occurrences
+from termwise.session import setting
 from tests.llm.corpus import documents, odd_rows, prose, sample_table, unordered, with_clashing_columns
 
 
@@ -97,5 +99,19 @@ def test_relays_pieces_and_crowded_anchors_do_not_change_the_result(spark, lengt
     )
 
 
+def test_a_hot_group_of_copies_does_not_meet_in_one_shard(spark, monkeypatch):
+    def measured(matches):
+        per_task.extend(row["count"] for row in matches.groupBy(F.spark_partition_id()).count().collect())
+        return matches
+
+    per_task = []
+    monkeypatch.setattr(substring_dedup, "stored", measured)
+    docs = spark.range(0, 60_000, 1, 2).select(F.col("id").alias("doc_id"), F.lit(prose(1, 20)[:50]).alias("text"))
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        left = remove_repeated_passages(docs).where("length(kept_bytes) > 0")
+        assert [row.doc_id for row in left.collect()] == [0]
+    assert max(per_task) < sum(per_task) / 2
+
+
 def test_no_rows(spark):
     assert remove_repeated_passages(documents(spark, [])).count() == 0
