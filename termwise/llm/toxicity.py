@@ -49,6 +49,8 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from the whole texts of at most ``max_examples`` documents that ``labels`` (doc_id, toxic) covers.
 
+    The lexicon keeps the ``max_learned_words`` weightiest words and stems, since it is sent to every task.
+
     Labels with a null are ignored, and a document labelled both ways is toxic. Equal texts count once, as toxic if any
     is. Where the trees would not see both classes, the model is the share of toxic examples, or 0 without any.
     """
@@ -79,7 +81,8 @@ def fit_toxicity(
     unseen = _with_raw_score(rows.where(F.col("fold") == _CALIBRATION_FOLD), boosted).select("raw_score", "label")
     # The two ends keep the map rising even if the calibration fold lacks a class.
     ends = local_table(docs.sparkSession, [(0.0, 0), (1.0, 1)], "raw_score double, label int")
-    calibration = IsotonicRegression(featuresCol="raw_score", predictionCol="score").fit(unseen.union(ends))
+    points = unseen.union(ends).groupBy("raw_score").agg(F.avg("label").alias("label"), F.count("*").alias("texts"))
+    calibration = IsotonicRegression(featuresCol="raw_score", weightCol="texts", predictionCol="score").fit(points)
     return ToxicityModel(base_rate, lexicon, boosted, calibration)
 
 
