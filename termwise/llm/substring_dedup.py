@@ -33,6 +33,8 @@ _PARCEL = pa.schema(
 )
 _SEGMENTS_HASHED_AT_ONCE = 1024
 _SPANS_PER_PARCEL = 1024
+_SHARDS_PER_TASK = 4
+_MAX_TASKS = 100_000
 _SIEVE_BITS = 24
 
 
@@ -93,12 +95,14 @@ def repeated_spans(docs: DataFrame, min_length: int = 50, layout: IndexLayout =
 
 
 def _matches(texts: DataFrame, index: "_ShardedIndex", shards: range, hops: int) -> DataFrame:
-    """Fill some of the shards and search them."""
+    """Fill some of the shards and search them. They are dealt to the tasks in turn, which a hash would do unevenly."""
     first, *later = (index.layout.fan_out**remaining for remaining in reversed(range(hops)))
     parcels = texts.sortWithinPartitions("doc_id").mapInArrow(partial(index.send, wanted=shards, reach=first), _PARCELS)
     for reach in later:
         parcels = parcels.groupBy("shard", "lane").applyInArrow(index.relay(reach), _PARCELS)
-    return stored(parcels.groupBy("shard").applyInArrow(lambda own: index.search(own), _MATCHES))
+    tasks = max(shuffle_partitions(texts.sparkSession), min(-(-len(shards) // _SHARDS_PER_TASK), _MAX_TASKS))
+    dealt = parcels.withColumn("shard", F.col("shard").cast("int")).repartitionById(tasks, "shard")
+    return stored(dealt.groupBy("shard").applyInArrow(lambda own: index.search(own), _MATCHES))
 
 
 def _crowded_anchors(texts: DataFrame, length: int, anchor_length: int, layout: IndexLayout) -> np.ndarray:
