@@ -6,6 +6,7 @@ never searches the queue: entries that it makes stale are recognised and skipped
 
 import json
 import os
+import re
 from array import array
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -26,6 +27,14 @@ from termwise.llm.frames import packed, whole_text
 
 # How byte-level vocabularies split a text into the words within which symbols merge.
 WORD_PATTERN = r"'(?:s|t|re|ve|m|ll|d)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s+(?!\S)|\s+"
+# Letters and digits added after Unicode 16. The tokenizers library does not know them, and splits them as symbols.
+NEWER_CODE_POINTS = """
+    0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF 10940-10959
+    10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3
+    16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6
+    1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4
+    1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+""".split()
 MAX_REMEMBERED_BYTES = 96 << 20
 _ENTRY_OVERHEAD = 150
 _IDS = pa.list_(pa.int32())
@@ -117,13 +126,22 @@ def _byte_alphabet() -> list[str]:
     return [letter if letter.isprintable() and letter != " " else next(spare) for letter in map(chr, range(0x100))]
 
 
+def word_splitter() -> Callable[[str], list[str]]:
+    """Split by ``WORD_PATTERN`` as of Unicode 16. Only a text with a newer character pays for excluding those."""
+    newer = re.sub(r"\w+", lambda code: chr(int(code[0], 16)), " ".join(NEWER_CODE_POINTS)).replace(" ", "")
+    has_newer = re.compile(f"[{newer[0]}-{newer[-1]}](?<=[{newer}])").search
+    plain = regex.compile(WORD_PATTERN)
+    narrowed = regex.compile(re.sub(r"\\p\{[LN]\}", lambda kind: f"[{kind[0]}--[{newer}]]", WORD_PATTERN), regex.V1)
+    return lambda text: (narrowed if not text.isascii() and has_newer(text) else plain).findall(text, concurrent=False)
+
+
 class _Encoder(dict):
     """Encodes the texts of one task. As a mapping, it remembers the packed ids of words, within a bound."""
 
     def __init__(self, vocabulary: Vocabulary):
         super().__init__()
         self._vocabulary, self._remembered = vocabulary, 0
-        self._words = regex.compile(WORD_PATTERN).findall
+        self._words = word_splitter()
         longest_first = sorted(vocabulary.special, key=len, reverse=True)
         self._around_special = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})").split
 
@@ -141,7 +159,7 @@ class _Encoder(dict):
             if place % 2:
                 parts.append(array("i", [self._vocabulary.special[part]]).tobytes())
             else:
-                parts.extend(map(self.__getitem__, self._words(part, concurrent=False)))
+                parts.extend(map(self.__getitem__, self._words(part)))
         return np.frombuffer(b"".join(parts), np.int32)
 
 

@@ -28,6 +28,13 @@ def test_merging_matches_the_library(vocabulary, library, word):
     assert vocabulary.merge(word.encode()) == library.encode(word).ids
 
 
+def test_every_character_is_split_as_the_library_does(library):
+    split = bpe.word_splitter()
+    for first in [*range(0, 0xD800, 256), *range(0xE000, 0x40000, 256), 0xE0000, 0xE0100, 0x10FF00]:
+        text = "".join(f"a{chr(code)}1{chr(code)}!" for code in range(first, first + 256))
+        assert split(text) == [text[start:end] for _, (start, end) in library.pre_tokenizer.pre_tokenize_str(text)]
+
+
 def test_report_matches_the_library(spark, small_sample, library):
     def row(doc):
         ids = library.encode(doc["text"], add_special_tokens=False).ids
@@ -44,6 +51,7 @@ def test_odd_rows_and_clashing_columns_round_trip(spark, vocabulary, library):
         "a<|endoftext|><|endoftext|> b <|endoftext",
         "I'll  don't\n\n\n  X'S 12,345.6 \x1c\x1f\x85　 end  ",
         "a" * 20_001,
+        "\u088f's \U000323b0'll 1\U00011de0'd",
         "".join(f"{chr(code)}a {chr(code)}1" for code in range(0x800)),
     ]
     docs = with_clashing_columns(documents(spark, [*odd_rows(), *enumerate(texts, 20)]))
