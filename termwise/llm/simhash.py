@@ -4,7 +4,8 @@ Each fingerprint gets a row of Hamming distances to fixed pivots. By the triangl
 least as far apart as their rows differ in any coordinate, so that difference discards pairs and the rest are verified.
 
 Pivots alone would leave a fixed share of all pairs to look at, so fingerprints are first routed to cells by blocks of
-their bits, such that any two within the distance share a cell. Neither step loses a link.
+their bits, such that any two within the distance share a cell. A huge group of near copies still crowds its cells, but
+most of it is soon known to be connected, and is then not compared with itself any further. No step loses a link.
 """
 
 from collections.abc import Iterator
@@ -100,9 +101,19 @@ def near_links(prints: DataFrame, max_distance: int, pivots: int = 32) -> DataFr
     """Links among distinct values of ``fingerprint`` that connect exactly what all pairs within the distance would."""
     masks = cell_masks(prints.count(), max_distance)
     keys = [F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(mask)) for mask in masks]
-    tiles = _tiles(prints.select("fingerprint", F.explode(F.array(*keys)).alias("cell")))
-    search = partial(_search_tiles, pivots=walsh_pivots(pivots), max_distance=max_distance)
-    return tiles.repartition("tile").sortWithinPartitions("tile").mapInArrow(search, "node long, root long")
+    members = prints.select("fingerprint", F.explode(F.array(*keys)).alias("cell"))
+    crowded = lookup(members.groupBy("cell").agg(_parts_for(F.count("*")).alias("parts")).where("parts > 1"))
+    search_tiles = partial(_search_tiles, pivots=walsh_pivots(pivots), max_distance=max_distance)
+
+    def search(tiles: DataFrame) -> DataFrame:
+        return tiles.repartition("tile").sortWithinPartitions("tile").mapInArrow(search_tiles, "node long, root long")
+
+    own_tile = F.xxhash64("cell", _part_among(F.coalesce("parts", F.lit(1))))
+    links = search(members.join(crowded, "cell", "left").select(own_tile.alias("tile"), "fingerprint"))
+    if crowded.isEmpty():
+        return links
+    roots = connected_components(links)
+    return search(tiles_across_parts(members.join(crowded, "cell", "left_semi"), roots)).union(roots)
 
 
 def cell_masks(count: int, max_distance: int) -> list[int]:
@@ -124,18 +135,39 @@ def walsh_pivots(count: int) -> np.ndarray:
     return np.packbits(np.bitwise_count(positions[:count, None] & positions) & 1).view(np.uint64)
 
 
-def _tiles(members: DataFrame) -> DataFrame:
-    """A cell is one tile, unless it is crowded: then it is cut into parts, and every two parts meet in a tile."""
-    sizes = members.groupBy("cell").agg(F.ceil(F.count("*") / MAX_TILE_SIDE).alias("parts"))
-    parts = F.coalesce("parts", F.lit(1))
-    own = F.pmod(F.xxhash64("fingerprint"), parts)
+def tiles_across_parts(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """Tiles in which all members of a crowded cell meet that the ``roots`` found so far may not connect yet.
+
+    The cell's largest component is its core, and the other members are strays. Both are cut into parts. A part of
+    strays meets every part, but parts of the core have nothing to learn from each other.
+    """
+    rooted = members.join(roots.toDF("fingerprint", "root"), "fingerprint", "left")
+    rooted = stored(rooted.withColumn("root", F.coalesce("root", "fingerprint")))
+    components = rooted.groupBy("cell", "root").count()
+    cells = components.groupBy("cell").agg(
+        F.max(F.struct("count", "root"))["root"].alias("core"),
+        _parts_for(F.max("count")).alias("core_parts"),
+        _parts_for(F.sum("count") - F.max("count")).alias("stray_parts"),
+    )
+    in_core, core_parts, stray_parts = F.col("root") == F.col("core"), F.col("core_parts"), F.col("stray_parts")
+    own = F.when(in_core, stray_parts + _part_among(core_parts)).otherwise(_part_among(stray_parts))
+    partners = F.when(in_core, stray_parts).otherwise(stray_parts + core_parts)
     return (
-        members.join(lookup(sizes.where("parts > 1")), "cell", "left")
-        .withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
+        rooted.join(lookup(cells.where(stray_parts > 0)), "cell")
+        .withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
         .select(F.xxhash64("cell", F.least(own, "other"), F.greatest(own, "other")).alias("tile"), "fingerprint")
     )
 
 
+def _parts_for(count: Column) -> Column:
+    return F.ceil(count / MAX_TILE_SIDE)
+
+
+def _part_among(parts: Column) -> Column:
+    """Each cell deals its members differently, so that the parts of different cells overlap and connect."""
+    return F.pmod(F.xxhash64("cell", "fingerprint"), parts)
+
+
 def _search_tiles(batches: Iterator[pa.RecordBatch], pivots: np.ndarray, max_distance: int) -> Iterator[pa.RecordBatch]:
     """Search whole tiles as they stream by; the last tile of a batch waits for its rest."""
     tiles, prints = np.empty((2, 0), np.int64)

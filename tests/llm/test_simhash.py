@@ -1,3 +1,4 @@
+from collections import defaultdict
 from itertools import combinations
 from random import Random
 
@@ -71,6 +72,18 @@ def test_chains_and_crowded_cells_lose_no_link(spark, monkeypatch):
     assert unordered(connected_components(links)) == unordered(wanted)
 
 
+def test_a_connected_crowd_meets_only_the_strays(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "MAX_TILE_SIDE", 16)
+    core, strays = range(1600), range(1600, 1620)
+    members = local_table(spark, [(one, 0) for one in [*core, *strays]], "fingerprint long, cell long")
+    roots = local_table(spark, [(one, 0) for one in core[1:]], "node long, root long")
+    rows, tiles_of = simhash.tiles_across_parts(members, roots).collect(), defaultdict(set)
+    for tile, one in rows:
+        tiles_of[one].add(tile)
+    assert all(tiles_of[stray] & tiles_of[other] for stray in strays for other in [*core, *strays])
+    assert len(rows) < 4 * len(core)
+
+
 @pytest.mark.parametrize("count", [0, 10**7, 10**9, 10**11])
 def test_some_cell_avoids_any_four_bits(count):
     masks, draw = cell_masks(count, 4), Random(count)
