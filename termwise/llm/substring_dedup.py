@@ -6,9 +6,10 @@ A shard takes its suffixes in batches, in document order. Each batch gets a suff
 existing levels, and levels of equal size merge (see :mod:`termwise.llm.suffix_levels`).
 
 Hashes only route suffixes and rule out those that occur once. Every match is a comparison of bytes.
+For a corpus that arrives over time, :mod:`termwise.llm.passage_index` keeps the levels between runs.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import count, pairwise
@@ -26,7 +27,7 @@ from termwise.llm.suffix_levels import first_occurrences
 from termwise.session import shuffle_partitions
 
 _SPANS = "array<struct<start: long, end: long>>"
-_MATCHES = "doc_id long, start long, end long"
+MATCHES = "doc_id long, start long, end long"
 _PARCELS = "shard long, lane long, places binary, content binary, spans binary"
 _PARCEL = pa.schema(
     {"shard": pa.int64(), "lane": pa.int64(), "places": pa.binary(), "content": pa.binary(), "spans": pa.binary()}
@@ -66,7 +67,12 @@ def remove_repeated_passages(docs: DataFrame, min_length: int = 50, layout: Inde
     Null text is empty, and texts of any length count whole. Rows that share a ``doc_id`` are one document: they do not
     match each other and all lose the same spans. Rows without an id take no part and stay whole. No rows give no rows.
     """
-    spans, rows = lookup(repeated_spans(docs, min_length, layout)), docs.drop("removed_spans", "kept_bytes")
+    return without_spans(docs, repeated_spans(docs, min_length, layout))
+
+
+def without_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
+    """Give every document its ``removed_spans``, none if it is not listed, and the ``kept_bytes`` outside them."""
+    spans, rows = lookup(spans), docs.drop("removed_spans", "kept_bytes")
     return (
         rows.join(spans, rows["doc_id"] == spans["doc_id"], "left")
         .drop(spans["doc_id"])
@@ -77,32 +83,46 @@ def remove_repeated_passages(docs: DataFrame, min_length: int = 50, layout: Inde
 
 def repeated_spans(docs: DataFrame, min_length: int = 50, layout: IndexLayout = IndexLayout()) -> DataFrame:
     """``doc_id`` and ``removed_spans`` of the documents from which :func:`remove_repeated_passages` cuts something."""
-    if min_length < 1 or layout.fan_out < 2:
-        raise ValueError("min_length must be at least 1 and fan_out at least 2.")
+    texts = indexable_texts(docs, min_length)
+    index = plan_index(texts, texts.agg(F.sum(F.length("text"))).first()[0] or 0, min_length, layout)
+    # Every hop writes the segments again. As many passes, each over a share of the shards, keep the peak of disk flat.
+    bounds = pairwise(index.shards * no // index.hops for no in range(index.hops + 1))
+    return maximal_runs(reduce(DataFrame.union, [_matches(texts, index, range(*own)) for own in bounds]))
+
+
+def indexable_texts(docs: DataFrame, min_length: int) -> DataFrame:
+    """``doc_id`` and the bytes of ``text``, of the rows that have an id and are long enough to hold a passage."""
     bound_batches(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
-    texts = texts.where(F.col("doc_id").isNotNull() & (F.length("text") >= min_length))
-    total_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 0
-    shards = max(shuffle_partitions(docs.sparkSession), -(-total_bytes // layout.shard_bytes))
+    return texts.where(F.col("doc_id").isNotNull() & (F.length("text") >= min_length))
+
+
+def plan_index(texts: DataFrame, total_bytes: int, min_length: int, layout: IndexLayout) -> "ShardedIndex":
+    """Choose the shards and the routing for ``total_bytes`` of texts like these."""
+    if min_length < 1 or layout.fan_out < 2:
+        raise ValueError("min_length must be at least 1 and fan_out at least 2.")
+    shards = max(shuffle_partitions(texts.sparkSession), -(-total_bytes // layout.shard_bytes))
     # Short anchors make fewer segments, but it takes about one more byte of text to tell twice the shards apart.
     anchor_length = min(max(min_length // 4, shards.bit_length()), (min_length + 1) // 2)
     crowded = _crowded_anchors(texts, min_length, anchor_length, layout)
-    index = _ShardedIndex(min_length, anchor_length, layout, shards, crowded)
-    hops = next(hops for hops in count(1) if layout.fan_out**hops >= shards)
-    # Every hop writes the segments again. As many passes, each over a share of the shards, keep the peak of disk flat.
-    bounds = pairwise(shards * no // hops for no in range(hops + 1))
-    return _maximal_runs(reduce(DataFrame.union, [_matches(texts, index, range(*own), hops) for own in bounds]))
+    return ShardedIndex(min_length, anchor_length, layout, shards, crowded)
 
 
-def _matches(texts: DataFrame, index: "_ShardedIndex", shards: range, hops: int) -> DataFrame:
-    """Fill some of the shards and search them. They are dealt to the tasks in turn, which a hash would do unevenly."""
-    first, *later = (index.layout.fan_out**remaining for remaining in reversed(range(hops)))
+def addressed_parcels(texts: DataFrame, index: "ShardedIndex", shards: range) -> DataFrame:
+    """The segments that belong to some of the shards, in parcels that are one hop from their ``shard``."""
+    first, *later = (index.layout.fan_out**remaining for remaining in reversed(range(index.hops)))
     parcels = texts.sortWithinPartitions("doc_id").mapInArrow(partial(index.send, wanted=shards, reach=first), _PARCELS)
     for reach in later:
         parcels = parcels.groupBy("shard", "lane").applyInArrow(index.relay(reach), _PARCELS)
+    return parcels
+
+
+def _matches(texts: DataFrame, index: "ShardedIndex", shards: range) -> DataFrame:
+    """Fill some of the shards and search them. They are dealt to the tasks in turn, which a hash would do unevenly."""
     tasks = max(shuffle_partitions(texts.sparkSession), min(-(-len(shards) // _SHARDS_PER_TASK), _MAX_TASKS))
+    parcels = addressed_parcels(texts, index, shards)
     dealt = parcels.withColumn("shard", F.col("shard").cast("int")).repartitionById(tasks, "shard")
-    return stored(dealt.groupBy("shard").applyInArrow(lambda own: index.search(own), _MATCHES))
+    return stored(dealt.groupBy("shard").applyInArrow(lambda own: index.search(own, index.repeated_windows), MATCHES))
 
 
 def _crowded_anchors(texts: DataFrame, length: int, anchor_length: int, layout: IndexLayout) -> np.ndarray:
@@ -143,7 +163,7 @@ def _first_copies(segments: Segments, batch_size: int) -> np.ndarray:
 
 
 @dataclass(frozen=True)
-class _ShardedIndex:
+class ShardedIndex:
     """What the tasks do. Segments are always handled in document order; a span is a row of id, start and end.
 
     A parcel is addressed to ``reach`` consecutive shards, and its segments' routes count from the first of them.
@@ -155,6 +175,10 @@ class _ShardedIndex:
     shards: int
     crowded: np.ndarray
 
+    @property
+    def hops(self) -> int:
+        return next(hops for hops in count(1) if self.layout.fan_out**hops >= self.shards)
+
     def send(self, batches: Iterator[pa.RecordBatch], wanted: range, reach: int) -> Iterator[pa.RecordBatch]:
         for pieces in _loads(batches, self.length, self.layout.shard_bytes):
             segments = cut(pieces, self.length, self.anchor_length, self.crowded)
@@ -168,12 +192,13 @@ class _ShardedIndex:
 
         return forward
 
-    def search(self, parcels: pa.Table) -> pa.Table:
+    def search(self, parcels: pa.Table, repeated_windows: Callable[[Segments], np.ndarray]) -> pa.Table:
+        """The spans to remove that one shard finds. ``repeated_windows`` judges its distinct segments."""
         segments, settled = self._opened(parcels)
         first = _first_copies(segments, self.layout.batch_size)
         is_copy = segments.doc_ids[first] < segments.doc_ids
         is_first = first == np.arange(len(segments))
-        repeated = self._repeated_windows(segments.take(np.flatnonzero(is_first)))
+        repeated = repeated_windows(segments.take(np.flatnonzero(is_first)))
         # A segment that a document repeats within itself shares the fate of its first occurrence there.
         stand_in = (np.cumsum(is_first) - 1)[first]
         partly = np.flatnonzero(~is_copy & repeated.any(axis=1)[stand_in])
@@ -183,7 +208,7 @@ class _ShardedIndex:
         spans = np.concatenate([settled, self._whole_spans(segments)[is_copy], runs])
         return pa.table(list(spans.T), ["doc_id", "start", "end"])
 
-    def _repeated_windows(self, segments: Segments) -> np.ndarray:
+    def repeated_windows(self, segments: Segments) -> np.ndarray:
         """For every suffix of every segment, whether an earlier document has the same window."""
         width, offsets = segments.content.shape[1], self._possible_repeats(segments)
         first = first_occurrences(segments.content.ravel(), offsets, self.length, self.layout.batch_size)
@@ -243,7 +268,7 @@ class _ShardedIndex:
         return in_order, unpack(parcels["spans"].to_pylist(), np.int64)
 
 
-def _maximal_runs(spans: DataFrame) -> DataFrame:
+def maximal_runs(spans: DataFrame) -> DataFrame:
     """Join each document's spans where they overlap or touch."""
     in_order = Window.partitionBy("doc_id").orderBy("start", "end")
     covered = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))

@@ -1,5 +1,6 @@
 """A logarithmic family of suffix arrays (Bentley and Saxe, 1980) over the text that one task holds."""
 
+from collections.abc import Iterable
 from typing import NamedTuple
 
 import numpy as np
@@ -21,9 +22,9 @@ class SuffixLevels:
     a suffix is merged only a logarithmic number of times. A suffix that matched is not indexed: its match stands in.
     """
 
-    def __init__(self, text: np.ndarray, depth: int):
+    def __init__(self, text: np.ndarray, depth: int, levels: Iterable[Level] = ()):
         self._suffixes = np.ndarray((max(len(text) - depth + 1, 0),), f"S{depth}", text, strides=(1,))
-        self.levels: list[Level] = []
+        self.levels = list(levels)
 
     def add(self, offsets: np.ndarray) -> np.ndarray:
         """Index a batch, and return for each offset that of its first occurrence, which may be itself."""
