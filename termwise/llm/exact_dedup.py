@@ -124,16 +124,17 @@ def _reply(messages: pa.Table) -> pa.Table:
 def _verified(suspects: DataFrame) -> DataFrame:
     """Group suspects by their bytes: first within salted parts, then among the parts' leaders.
 
-    A huge group of copies is thus spread over all tasks, and only one row of each part meets the others.
+    A huge group of copies is thus spread over all tasks, and only one row of each part meets the others. The salt
+    includes the partition that a row came from, so this holds for copies with one id or none, too.
     """
     content, largest_first = whole_text("row.text").cast("binary"), F.desc_nulls_last("row.doc_id")
-    salt = F.pmod(F.xxhash64("row.doc_id"), F.lit(shuffle_partitions(suspects.sparkSession)))
-    within_part = Window.partitionBy(content, salt).orderBy(largest_first)
+    salt = F.pmod(F.xxhash64("row.doc_id", F.spark_partition_id()), F.lit(shuffle_partitions(suspects.sparkSession)))
+    within_part = Window.partitionBy(content, "salt").orderBy(largest_first)
     whole_part = within_part.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     members = stored(
-        suspects.select(
+        suspects.withColumn("salt", salt).select(
             "row",
-            F.struct(F.first("row.doc_id").over(whole_part), salt, F.xxhash64(content)).alias("part"),
+            F.struct(F.first("row.doc_id").over(whole_part), "salt", F.xxhash64(content)).alias("part"),
             F.count("*").over(whole_part).alias("part_size"),
             (F.row_number().over(within_part) == 1).alias("leads_part"),
         )

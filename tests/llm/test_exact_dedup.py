@@ -62,6 +62,16 @@ def test_colliding_fingerprints_and_a_hot_group_are_told_apart_by_bytes(spark):
     assert verdicts(mark_exact_copies(documents(spark, rows), false_suspect_rate=1)) == unordered(brute_force(rows))
 
 
+@pytest.mark.parametrize("doc_id", [None, 5])
+def test_a_hot_group_is_split_even_if_its_ids_do_not_differ(spark, monkeypatch, doc_id):
+    tables, stored = [], exact_dedup.stored
+    monkeypatch.setattr(exact_dedup, "stored", lambda rows: tables.append(stored(rows)) or tables[-1])
+    rows = [(doc_id, "hot", "aa", f"site {number}") for number in range(800)]
+    marked = mark_exact_copies(documents(spark, rows).repartition(16, "source"))
+    assert verdicts(marked) == unordered(brute_force(rows))
+    assert max(row.part_size for row in tables[-1].collect()) < len(rows) / 2
+
+
 def test_hardly_any_unique_text_is_a_suspect(spark):
     rows = [(number, f"text {number % 2990}") for number in range(3000)]
     suspects = {row.suspect_id for row in exact_dedup._suspect_ids(documents(spark, rows), 0.001).collect()}
