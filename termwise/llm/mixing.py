@@ -1,7 +1,8 @@
 """Mixing sources to target weights by Poisson replication, in DataFrame functions only.
 
 A source's repetition rate is its target size over its actual size. Every document draws its number of copies from the
-Poisson distribution with that mean, independently of all others, so no source is ever ranked or gathered.
+Poisson distribution with that mean, independently of all others, so no source is ever ranked or gathered. A small source
+with a large weight would swamp the few tasks that read it, so its documents are spread out before they are copied.
 """
 
 import math
@@ -11,8 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termwise.llm.frames import lookup, packed, stored, stored_size, uniform_draw
-from termwise.session import local_table
+from termwise.session import local_table, shuffle_partitions
 
+MAX_RATE_IN_PLACE = 8.0
+RUN_BYTES = 16 << 20
 _ADDED = ("repetition_rate", "copy_no", "shuffle_key")
 
 
@@ -35,17 +38,39 @@ def mix_sources(
     No rows give no rows.
     """
     rates = lookup(repetition_rates(docs, weights, temperature, epochs).select("source", "repetition_rate"))
-    identity = F.xxhash64(F.lit(seed), "row.doc_id", "row.source", "row.text")
-    copies = poisson_quantile(uniform_draw("identity"), F.col("repetition_rate"))
-    return (
+    drawn = (
         packed(docs, *(_ADDED if annotate else ()))
         .join(rates, F.col("row.source").eqNullSafe(F.col("source")))
-        .withColumn("identity", identity)
-        .select("*", F.posexplode(F.array_repeat(F.lit(True), copies)).alias("copy_no", "drawn"))
+        .withColumn("identity", F.xxhash64(F.lit(seed), "row.doc_id", "row.source", "row.text"))
+        .withColumn("copies", poisson_quantile(uniform_draw("identity"), F.col("repetition_rate")))
+    )
+    runs, is_steep = drawn.withColumn("first_copy", F.lit(0)), F.col("repetition_rate") > MAX_RATE_IN_PLACE
+    if not rates.where(is_steep).isEmpty():
+        runs = runs.where(~is_steep).unionByName(_spread_runs(drawn.where(is_steep)))
+    copied = (
+        runs.select("*", F.posexplode(F.array_repeat(F.lit(True), "copies")).alias("at", "drawn"))
+        .withColumn("copy_no", F.col("first_copy") + F.col("at"))
         .select("row", "repetition_rate", "copy_no", F.xxhash64("identity", "copy_no").alias("shuffle_key"))
-        .orderBy("shuffle_key")
-        .select("row.*", *(_ADDED if annotate else ()))
     )
+    return _in_key_order(copied).select("row.*", *(_ADDED if annotate else ()))
+
+
+def _spread_runs(drawn: DataFrame) -> DataFrame:
+    """Cut each document's copies into runs of about ``RUN_BYTES``, and deal the runs to all tasks."""
+    length = F.ceil(RUN_BYTES / stored_size("row.text")).cast("int")
+    starts = F.sequence(F.lit(0), F.greatest(F.col("copies") - 1, F.lit(0)), length)
+    return (
+        drawn.withColumn("first_copy", F.explode(starts))
+        .withColumn("copies", F.least(length, F.col("copies") - F.col("first_copy")))
+        .repartition(shuffle_partitions(drawn.sparkSession), "identity", "first_copy")
+    )
+
+
+def _in_key_order(copied: DataFrame) -> DataFrame:
+    """Sort globally. The keys are uniform, so equal ranges are equally full and no pass is spent on sampling them."""
+    partitions = shuffle_partitions(copied.sparkSession)
+    key_range = F.shiftright((F.shiftright("shuffle_key", 32) + (1 << 31)) * partitions, 32)
+    return copied.repartitionById(partitions, key_range.cast("int")).sortWithinPartitions("shuffle_key")
 
 
 def repetition_rates(

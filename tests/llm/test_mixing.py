@@ -4,10 +4,10 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from termwise.llm import queries
+from termwise.llm import mixing, queries
 from termwise.llm.mixing import mix_sources, poisson_quantile, repetition_rates
 from termwise.session import local_table
-from tests.llm.corpus import documents, odd_rows, sample_table, with_clashing_columns
+from tests.llm.corpus import documents, odd_rows, plan_of, sample_table, with_clashing_columns
 
 
 def plain_quantile(probability, mean):
@@ -53,6 +53,28 @@ def test_the_mix_depends_on_the_seed_and_not_on_partitions(spark):
     assert mix != mix_sources(documents(spark, rows), seed=1).collect()
 
 
+def test_the_order_is_global_and_even_without_a_sampling_pass(spark):
+    mix = mix_sources(documents(spark, skewed_rows()))
+    keys, tasks = zip(*mix.select("shuffle_key", F.spark_partition_id()).collect())
+    assert list(keys) == sorted(keys)
+    assert Counter(tasks) == pytest.approx(dict.fromkeys(range(8), len(keys) / 8), rel=0.2)
+    assert "rangepartitioning" not in plan_of(mix)
+
+
+def test_all_tasks_share_the_copying_of_a_small_source_with_a_large_weight(spark, monkeypatch):
+    docs, weights = documents(spark, [*skewed_rows(), (-1, "rare", "aa", "tiny")], 1), {"hot": 1, "tiny": 1}
+    monkeypatch.setattr(mixing, "RUN_BYTES", 200)
+    spread = mix_sources(docs, weights).collect()
+    with monkeypatch.context() as patched:
+        patched.setattr(mixing, "MAX_RATE_IN_PLACE", math.inf)
+        assert spread == mix_sources(docs, weights).collect()
+
+    monkeypatch.setattr(mixing, "_in_key_order", lambda copied: copied)
+    copied = mix_sources(docs, weights).select("source", F.spark_partition_id()).collect()
+    tasks = Counter(task for source, task in copied if source == "tiny")
+    assert max(tasks.values()) < tasks.total() / 4
+
+
 def test_report_has_numbered_copies_of_whole_documents(spark, small_sample):
     texts = {doc["doc_id"]: doc["text"] for doc in sample_table(small_sample)}
     mix = queries.source_mix(spark, small_sample).collect()
