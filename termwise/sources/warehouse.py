@@ -147,6 +147,7 @@ class Table:
     def replace_part(self, part: str, rows: DataFrame) -> None:
         """Make ``rows``, which all belong to it, the whole of one part."""
         if self.exists():
+            self._fold_upserts()
             rows = rows.unionByName(self._current([part]).where(f"{self._part} != {literal(part)}"))
         self._swap([part], rows)
 
@@ -154,13 +155,15 @@ class Table:
         """Add ``rows``, creating the table if need be. A replayed ``batch`` adds nothing."""
         if self.holds(batch):
             return
+        self._fold_upserts()
         # Streams follow the appended folders, so rows written just before a stop are adopted, not written twice.
         prefix = f"{batch.stream}-{batch.number}-{self.edition()}-" if batch else ""
         added = (batch and self._finished_append(prefix)) or self._write(rows, "appends", prefix)
         folders = self._state()["folders"] + added
         separate = [name for name in folders if name.startswith("appends/")]
-        if len(separate) >= MAX_SEPARATE_APPENDS:
-            folders[-len(separate) :] = self._write(self._read(separate, rows.schema), "snapshots")
+        if len({name.partition("/part=")[0] for name in separate}) >= MAX_SEPARATE_APPENDS:
+            merged = self._write(self._read(separate, rows.schema), "snapshots")
+            folders = [name for name in folders if not name.startswith("appends/")] + merged
         self._commit(folders, [], rows.schema, batch, notes)
 
     def upsert(self, rows: DataFrame, deleted: DataFrame | None = None, notes: Mapping | None = None) -> None:
@@ -184,7 +187,13 @@ class Table:
         upserts = [*state["upserts"], folder]
         self._commit(state["folders"], upserts, rows.schema, notes=notes)
         if len(upserts) >= MAX_PENDING_UPSERTS:
-            touched = self._parts_of(self._read(upserts, rows.schema))
+            self._fold_upserts()
+
+    def _fold_upserts(self) -> None:
+        """Rewrite the parts that the pending upserts touch, so that none are pending."""
+        state = self._state()
+        if state["upserts"]:
+            touched = self._parts_of(self._read(state["upserts"], StructType.fromJson(state["schema"])))
             self._swap(touched, self._current(touched))
 
     def _state(self) -> dict:

@@ -81,6 +81,31 @@ def test_replacing_a_part_keeps_the_rest_of_a_table_that_had_no_parts(store, pai
     assert values(store.table("t").read(), "k", "v") == [("a", 3), ("b", 1)]
 
 
+@pytest.mark.parametrize("add", [storage.Table.append, lambda table, rows: table.replace_part("c", rows)])
+def test_pending_upserts_outlast_other_writes(store, pairs, add):
+    table = store.table("t", ["k"], part="k")
+    table.replace(pairs(("a", 1), ("b", 1)))
+    table.upsert(pairs(("a", 2)), deleted=pairs(("b", None)))
+    add(table, pairs(("c", 3)))
+    assert values(table.read(), "k", "v") == [("a", 2), ("c", 3)]
+
+
+def test_merging_appends_keeps_a_part_that_was_replaced_between_them(store, pairs, monkeypatch):
+    monkeypatch.setattr(storage, "MAX_SEPARATE_APPENDS", 2)
+    table = store.table("t", part="k")
+    table.append(pairs(("a", 1)))
+    table.replace_part("b", pairs(("b", 2)))
+    table.append(pairs(("c", 3)))
+    assert values(table.read(), "k", "v") == [("a", 1), ("b", 2), ("c", 3)]
+
+
+def test_one_append_over_many_parts_is_written_once(store, pairs, monkeypatch):
+    monkeypatch.setattr(storage, "MAX_SEPARATE_APPENDS", 2)
+    table = store.table("t", part="k")
+    table.append(pairs(("a", 1), ("b", 2), ("c", 3)))
+    assert table.superseded_folders() == []
+
+
 def test_a_replayed_batch_is_appended_once(store, pairs):
     table = store.table("t")
     for batch in (Batch("s", 0), Batch("s", 1), Batch("s", 1), Batch("other", 0)):
