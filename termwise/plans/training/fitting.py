@@ -5,7 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from termwise.models.learners import DEFAULT_PARAMS, Params, TrainingSet, fit, soft_vote, with_probabilities
+from termwise.models.learners import DEFAULT_PARAMS, Params, TrainingSet, fit, held, soft_vote, with_probabilities
 from termwise.models.saved import BOOSTED, FOREST, LOGISTIC, MEMBER_COLUMNS
 from termwise.plans.campus import Campus
 from termwise.schema import ENROLLMENT_KEY, LABEL
@@ -45,6 +45,7 @@ def train_soft_vote(spark: SparkSession, source: Source, params: Mapping[str, Pa
     names = [MEMBER_COLUMNS[model_type] for model_type in chosen]
     vote = soft_vote(names)
     training = TrainingSet.of(Campus(spark, source).labelled())
-    fits = in_parallel(spark, [partial(fit, training, *member) for member in chosen.items()])
+    with held(training.layout):
+        fits = in_parallel(spark, [partial(fit, training, *member) for member in chosen.items()])
     scored = with_probabilities(training.split("validation", "test"), dict(zip(names, fits)))
     return scored.selectExpr(*_ROW, *names, f"{vote} AS probability")
