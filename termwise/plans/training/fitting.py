@@ -37,7 +37,7 @@ def train_boosted(spark: SparkSession, source: Source, params: Params | None = N
 
 
 def train_soft_vote(spark: SparkSession, source: Source, params: Mapping[str, Params] | None = None) -> DataFrame:
-    """Fit several model types side by side and average their probabilities.
+    """Fit several model types and average their probabilities.
 
     ``params`` maps the type of each member to its parameters; by default there is one member of every type.
     """
@@ -46,6 +46,6 @@ def train_soft_vote(spark: SparkSession, source: Source, params: Mapping[str, Pa
     vote = soft_vote(names)
     training = TrainingSet.of(Campus(spark, source).labelled())
     with held(training.layout):
-        fits = in_parallel(spark, [partial(fit, training, *member) for member in chosen.items()])
+        fits = in_parallel(spark, [partial(fit, training, *member) for member in chosen.items()], training.at_once)
     scored = with_probabilities(training.split("validation", "test"), dict(zip(names, fits)))
     return scored.selectExpr(*_ROW, *names, f"{vote} AS probability")
