@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from termwise.functions.expressions import columns, named, one_of, stack
 from termwise.operators import checks, constraints
-from termwise.operators.keys import top_per_group, with_figures
+from termwise.operators.keys import tasks_for, top_per_group, with_figures
 from termwise.plans.campus import Campus
 from termwise.schema import ENROLLMENT_FIELDS, ENROLLMENT_KEY, EXTRACT_TABLES, LABEL, STUDENT_FIELDS, TERM_FIELDS, ddl
 from termwise.session import collect_at_most, in_parallel, local_table, materialized
@@ -115,8 +115,9 @@ def schema_rule_counts(spark: SparkSession, source: Source) -> DataFrame:
 def duplicate_keys(spark: SparkSession, source: Source) -> DataFrame:
     """List repeated student-term keys and term numbers. One distinct line means redelivery, more mean rivals."""
     lines = Inputs(spark, source).table("enrollments")
-    by_term = checks.repeated_groups(lines, "term_id", "duplicate_enrollment_rows")
-    by_number = checks.repeated_groups(lines, "term_number", "duplicate_student_term_number")
+    tasks = tasks_for(lines)
+    by_term = checks.repeated_groups(lines, "term_id", "duplicate_enrollment_rows", tasks)
+    by_number = checks.repeated_groups(lines, "term_number", "duplicate_student_term_number", tasks)
     return by_term.unionByName(by_number, allowMissingColumns=True).select(
         "check_name", *ENROLLMENT_KEY, "term_number", "n_rows", "n_lines", "last_line_id"
     )
