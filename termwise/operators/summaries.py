@@ -7,7 +7,7 @@ from termwise.functions.expressions import code_of, literal, named, stack
 from termwise.functions.numeric import ratio
 from termwise.operators.distributions import histograms
 from termwise.operators.history import with_continuity
-from termwise.operators.keys import with_figures
+from termwise.operators.keys import dealt_out, with_figures
 from termwise.schema import ENTRY_TYPES, LABEL, PROGRAMS, RISK_CATEGORIES
 from termwise.session import local_table
 from termwise.sources.calendar import Calendar
@@ -39,22 +39,22 @@ def rate_by_continuity(features: DataFrame) -> DataFrame:
     )
 
 
-def cohort_progress(students: DataFrame, enrollments: DataFrame, calendar: Calendar) -> DataFrame:
+def cohort_progress(
+    students: DataFrame, enrollments: DataFrame, calendar: Calendar, tasks: int | None = None
+) -> DataFrame:
     """For each entry cohort and each term since, how many members are enrolled and how many have graduated."""
-    attendance = (
-        calendar.with_order(enrollments)
-        .repartition("student_id")
-        .groupBy("student_id")
-        .agg(
-            *named(
-                enrolled_in="collect_list(term_order)",
-                graduated_in="collect_list(if(is_graduating_term = 1, term_order, NULL))",
-            )
+    dated = calendar.with_order(enrollments)
+    by_student = dated.repartition(tasks, "student_id") if tasks else dated.repartition("student_id")
+    attendance = by_student.groupBy("student_id").agg(
+        *named(
+            enrolled_in="collect_list(term_order)",
+            graduated_in="collect_list(if(is_graduating_term = 1, term_order, NULL))",
         )
     )
     members = students.selectExpr("student_id", "entry_term_id", f"{calendar.order_of('entry_term_id')} AS entry")
     member_terms = (
-        members.hint("merge")
+        dealt_out(members, ["student_id"], tasks)
+        .hint("merge")
         .join(attendance, "student_id", "left")
         .selectExpr("*", "array_min(filter(graduated_in, term -> term >= entry)) AS graduation")
         .selectExpr("*", f"posexplode(sequence(entry, {calendar.last.term_order})) AS (terms_since_entry, term)")

@@ -25,7 +25,7 @@ def persistence_by_continuity(spark: SparkSession, source: Source) -> DataFrame:
 def entry_cohort_persistence(spark: SparkSession, source: Source) -> DataFrame:
     """Follow each entry cohort, those who never enroll included, through the calendar."""
     campus = Campus(spark, source)
-    return summaries.cohort_progress(campus.students, campus.enrollments, campus.calendar)
+    return summaries.cohort_progress(campus.students, campus.enrollments, campus.calendar, campus.tasks)
 
 
 def bottleneck_report(spark: SparkSession, source: Source) -> DataFrame:

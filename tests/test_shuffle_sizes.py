@@ -34,3 +34,7 @@ def sized_shuffles(spark, tmp_path, monkeypatch, capsys):
 
 def test_repeated_keys_are_found_in_tasks_of_bounded_size(sized_shuffles):
     assert sized_shuffles("duplicate_keys") == ["student_id, term_id, line_id", "student_id, term_number, line_id"]
+
+
+def test_cohorts_are_followed_in_tasks_of_bounded_size(sized_shuffles):
+    assert set(sized_shuffles("entry_cohort_persistence")) == {"student_id"}
