@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from termwise.functions.expressions import columns, named, one_of, stack
 from termwise.operators import checks, constraints
-from termwise.operators.keys import tasks_for, top_per_group, with_figures
+from termwise.operators.keys import dealt_out, tasks_for, top_per_group, with_figures
 from termwise.plans.campus import Campus
 from termwise.schema import ENROLLMENT_FIELDS, ENROLLMENT_KEY, EXTRACT_TABLES, LABEL, STUDENT_FIELDS, TERM_FIELDS, ddl
 from termwise.session import collect_at_most, in_parallel, local_table, materialized
@@ -150,8 +150,9 @@ def calendar_coverage(spark: SparkSession, source: Source) -> DataFrame:
     terms += [(*term, True) for term in campus.calendar.upcoming(len(SEASONS))]
     extended = local_table(spark, terms, f"{ddl(TERM_FIELDS)}, is_added boolean")
     lines = campus.inputs.table("enrollments").where(one_of("term_id", [term_id for term_id, *_ in terms]))
+    by_line = dealt_out(lines, [*ENROLLMENT_KEY, "line_id"], campus.tasks)
     # Copies of a line agree on the student, so distinct lines can be counted per student and added up.
-    per_student = lines.groupBy("term_id", "student_id").agg(*named(n="count(DISTINCT line_id)"))
+    per_student = by_line.groupBy("term_id", "student_id").agg(*named(n="count(DISTINCT line_id)"))
     counts = per_student.groupBy("term_id").agg(*named(n_lines="sum(n)", n_students="count(student_id)"))
     return with_figures(extended, counts, "term_id").fillna(0, ["n_lines", "n_students"])
 

@@ -38,3 +38,7 @@ def test_repeated_keys_are_found_in_tasks_of_bounded_size(sized_shuffles):
 
 def test_cohorts_are_followed_in_tasks_of_bounded_size(sized_shuffles):
     assert set(sized_shuffles("entry_cohort_persistence")) == {"student_id"}
+
+
+def test_lines_per_term_are_counted_in_tasks_of_bounded_size(sized_shuffles):
+    assert sized_shuffles("calendar_coverage") == ["student_id, term_id, line_id"]
