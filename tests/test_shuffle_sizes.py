@@ -42,3 +42,7 @@ def test_cohorts_are_followed_in_tasks_of_bounded_size(sized_shuffles):
 
 def test_lines_per_term_are_counted_in_tasks_of_bounded_size(sized_shuffles):
     assert sized_shuffles("calendar_coverage") == ["student_id, term_id, line_id"]
+
+
+def test_leaks_are_found_in_tasks_of_bounded_size(sized_shuffles):
+    assert sized_shuffles("leakage_audit") == ["student_id", "student_id"]
