@@ -46,3 +46,7 @@ def test_lines_per_term_are_counted_in_tasks_of_bounded_size(sized_shuffles):
 
 def test_leaks_are_found_in_tasks_of_bounded_size(sized_shuffles):
     assert sized_shuffles("leakage_audit") == ["student_id", "student_id"]
+
+
+def test_stalled_term_counts_are_found_in_tasks_of_bounded_size(sized_shuffles):
+    assert sized_shuffles("missing_next_term_number") == ["student_id", "student_id"]
