@@ -5,9 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from termwise.errors import MissingInputError
 from termwise.operators.constraints import load_enrollments, rejected_enrollments
 from termwise.operators.corrections import parse_lines, pending_changes
+from termwise.operators.keys import sieve_for
 from termwise.plans.campus import Campus
 from termwise.plans.loading.extract import store_loaded, stored_enrollments
-from termwise.schema import ENROLLMENT_FIELDS, EXTRACT_TABLES, TABLES
+from termwise.schema import ENROLLMENT_FIELDS, ENROLLMENT_KEY, EXTRACT_TABLES, TABLES
 from termwise.session import in_parallel, materialized
 from termwise.sources import csv_files, files
 from termwise.sources.inputs import Inputs, Source
@@ -70,7 +71,7 @@ def apply_corrections(parsed: DataFrame, stored: Campus, warehouse: Warehouse) -
 
     def merge() -> None:
         valid = materialized(load_enrollments(readable.selectExpr(*TABLES["enrollments"]), students, calendar))
-        table.upsert(pending_changes(valid, table.read_around(valid)))
+        table.upsert(pending_changes(valid, table.read_around(valid, sieve_for(valid.select(*ENROLLMENT_KEY)))))
 
     def quarantine() -> None:
         invalid = rejected_enrollments(readable, students, calendar).select(

@@ -6,8 +6,10 @@ import pytest
 
 from termwise.jobs import JOBS
 from termwise.operators import keys
+from termwise.plans.history import features
+from termwise.sources.warehouse import Warehouse
 from tests.support.compare import assert_same_rows, expected
-from tests.support.rows import TERMS, deliver, enrollment, student
+from tests.support.rows import TERMS, correction, csv_line, deliver, enrollment, student, values
 
 
 @pytest.fixture
@@ -50,3 +52,39 @@ def test_leaks_are_found_in_tasks_of_bounded_size(sized_shuffles):
 
 def test_stalled_term_counts_are_found_in_tasks_of_bounded_size(sized_shuffles):
     assert sized_shuffles("missing_next_term_number") == ["student_id", "student_id"]
+
+
+@pytest.fixture
+def one_regrade(tmp_path):
+    """Two hundred students of the last term, of whom only the first is corrected."""
+    names, order = [f"S{no}" for no in range(200)], len(TERMS)
+    return deliver(
+        tmp_path / "extract",
+        terms=TERMS,
+        students=list(map(student, names)),
+        enrollments=[enrollment(name, order, term_number=1) for name in names],
+        correction_lines=[correction(csv_line(enrollment("S0", order, term_number=1, term_gpa=0.5)))],
+    )
+
+
+@pytest.mark.parametrize("is_tight", [True, False])
+def test_a_refresh_compares_only_sifted_rows_and_loses_none(spark, one_regrade, tmp_path, monkeypatch, is_tight):
+    compare, sizes, store = features.compared_with, [], Warehouse(spark, str(tmp_path / "warehouse"))
+
+    def counted(new, old, fields):
+        sizes.append(old.count())
+        return compare(new, old, fields)
+
+    monkeypatch.setattr(features, "compared_with", counted)
+    monkeypatch.setattr(features, "sieve_for", keys.sieve_for if is_tight else lambda _: lambda rows: rows)
+    changed = features.refresh_changed_features(spark, one_regrade, store.root)
+    assert (values(changed, "student_id", "term_gpa"), sizes) == ([("S0", 0.5)], [1 if is_tight else 200])
+    assert values(store.table("features").read(), "term_gpa") == [0.5] + [3.0] * 199
+
+
+def test_a_crowded_sieve_loses_no_key_and_shuffles_nothing(spark, monkeypatch, capsys):
+    monkeypatch.setattr(keys, "SIEVE_WORDS", 8)
+    sifted = keys.sieve_for(spark.range(0, 1_000, 10))(spark.range(1_000))
+    assert set(range(0, 1_000, 10)) < set(values(sifted, "id")) < set(range(1_000))
+    sifted.explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
