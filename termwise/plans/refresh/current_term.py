@@ -6,6 +6,7 @@ from termwise.functions.expressions import columns, names_where
 from termwise.models.saved import SavedModel
 from termwise.models.scoring import with_scores
 from termwise.operators.history import build_features
+from termwise.operators.keys import sieve_for
 from termwise.operators.requests import FIELD_FAULTS, RECORD_FIELDS
 from termwise.plans.campus import Campus
 from termwise.plans.history.features import refresh_changed_features
@@ -42,7 +43,7 @@ def score_current_term(
     the same records and the same model as an earlier one logs nothing.
     """
     campus, store = Campus(spark, source), Warehouse(spark, warehouse)
-    model, uncorrected = campus.serving, campus.enrollments
+    model, uncorrected = campus.serving, campus.open_enrollments()
     refresh_changed_features(spark, source, store.root, csv_folder)
     stored = Campus(spark, store.root)
     current = materialized(_judged(stored.features.where(stored.is_current), model))
@@ -56,8 +57,10 @@ def score_current_term(
     )
 
     corrected = stored_enrollments(store).read().where("origin != 'kept'").select("student_id").distinct()
-    histories = stored.calendar.with_order(uncorrected.join(corrected, "student_id", "left_semi"))
-    before = _judged(build_features(histories, stored.students).where(stored.is_current), model)
+    corrected = materialized(corrected.join(current, "student_id", "left_semi"))
+    sieve = sieve_for(corrected)
+    histories = stored.calendar.with_order(uncorrected(sieve))
+    before = _judged(build_features(histories, sieve(stored.students), campus.tasks).where(stored.is_current), model)
     previous = corrected.join(before, "student_id", "left").selectExpr("student_id", "struct(risk_category) AS before")
     return current.join(previous, "student_id", "left").selectExpr(
         "student_id",

@@ -7,6 +7,7 @@ import pytest
 from termwise.jobs import JOBS
 from termwise.operators import keys
 from termwise.plans.history import features
+from termwise.plans.refresh import current_term
 from termwise.sources.warehouse import Warehouse
 from tests.support.compare import assert_same_rows, expected
 from tests.support.rows import TERMS, correction, csv_line, deliver, enrollment, student, values
@@ -88,3 +89,18 @@ def test_a_crowded_sieve_loses_no_key_and_shuffles_nothing(spark, monkeypatch, c
     assert set(range(0, 1_000, 10)) < set(values(sifted, "id")) < set(range(1_000))
     sifted.explain()
     assert "hashpartitioning" not in capsys.readouterr().out
+
+
+def test_only_corrected_current_students_are_scored_as_before(spark, one_regrade, small_sample, tmp_path, monkeypatch):
+    build, rebuilt = current_term.build_features, []
+
+    def noted(histories, *others):
+        rebuilt.extend(values(histories, "student_id"))
+        return build(histories, *others)
+
+    fixes = [correction(csv_line(enrollment("left", 1, term_gpa=1.0)))]
+    former = {"students": [student("left")], "enrollments": [enrollment("left", 1)], "correction_lines": fixes}
+    deliver(tmp_path / "extract", **former)
+    monkeypatch.setattr(current_term, "build_features", noted)
+    assert current_term.score_current_term(spark, [one_regrade, small_sample]).count() == 200
+    assert rebuilt == ["S0"]
