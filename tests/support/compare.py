@@ -8,7 +8,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from termwise import plain_sql
-from termwise.schema import TABLES
 
 TOLERANCE = 1e-9
 
@@ -16,10 +15,8 @@ TOLERANCE = 1e-9
 def duck_rows(folder: str | Path, statement: str) -> pa.Table:
     """Run SQL in DuckDB with the folder's Parquet tables as views."""
     with duckdb.connect() as connection:
-        for name in TABLES:
-            path = Path(folder) / f"{name}.parquet"
-            if path.exists():
-                connection.read_parquet(f"{path}/*.parquet" if path.is_dir() else str(path)).create_view(name)
+        for path in Path(folder).glob("*.parquet"):
+            connection.read_parquet(f"{path}/*.parquet" if path.is_dir() else str(path)).create_view(path.stem)
         return connection.sql(statement).to_arrow_table()
 
 

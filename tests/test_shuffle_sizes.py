@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from termwise import plain_sql
 from termwise.jobs import JOBS
 from termwise.operators import keys
 from termwise.plans.history import features
@@ -104,3 +105,12 @@ def test_only_corrected_current_students_are_scored_as_before(spark, one_regrade
     monkeypatch.setattr(current_term, "build_features", noted)
     assert current_term.score_current_term(spark, [one_regrade, small_sample]).count() == 200
     assert rebuilt == ["S0"]
+
+
+@pytest.mark.parametrize("name", ["ingest_tables", "validate_tables", "score_current_term"])
+def test_the_steps_for_large_tables_give_the_same_rows_on_awkward_input(spark, awkward_sample, monkeypatch, name):
+    has_sql = name in plain_sql.names()
+    wanted = expected(name, awkward_sample) if has_sql else JOBS[name](spark, awkward_sample).toArrow()
+    n_lines = spark.read.parquet(f"{awkward_sample}/enrollments.parquet").count()
+    monkeypatch.setattr(keys, "ROWS_PER_TASK", n_lines // (spark.sparkContext.defaultParallelism + 1))
+    assert_same_rows(JOBS[name](spark, awkward_sample), wanted)
