@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from termwise.errors import MissingInputError
 from termwise.operators.constraints import load_enrollments, rejected_enrollments
 from termwise.operators.corrections import parse_lines, pending_changes
-from termwise.operators.keys import sieve_for
+from termwise.operators.keys import sieve_for, tasks_for
 from termwise.plans.campus import Campus
 from termwise.plans.loading.extract import store_loaded, stored_enrollments
 from termwise.schema import ENROLLMENT_FIELDS, ENROLLMENT_KEY, EXTRACT_TABLES, TABLES
@@ -70,7 +70,8 @@ def apply_corrections(parsed: DataFrame, stored: Campus, warehouse: Warehouse) -
     readable = parsed.where("NOT is_malformed")
 
     def merge() -> None:
-        valid = materialized(load_enrollments(readable.selectExpr(*TABLES["enrollments"]), students, calendar))
+        lines = readable.selectExpr(*TABLES["enrollments"])
+        valid = materialized(load_enrollments(lines, students, calendar, tasks_for(lines)))
         table.upsert(pending_changes(valid, table.read_around(valid, sieve_for(valid.select(*ENROLLMENT_KEY)))))
 
     def quarantine() -> None:

@@ -8,6 +8,7 @@ from termwise.operators.checks import ROW_CHECKS
 from termwise.operators.constraints import latest_histories, load_enrollments, rejected_enrollments
 from termwise.operators.corrections import as_uncorrected
 from termwise.operators.history import current_standing
+from termwise.operators.keys import tasks_for
 from termwise.plans.campus import Campus
 from termwise.plans.loading.extract import stored_enrollments
 from termwise.schema import ENROLLMENT_KEY, LABEL
@@ -56,7 +57,7 @@ def stream_enrollment_upsert(
         in_parallel(
             spark,
             [
-                lambda: table.upsert(as_uncorrected(load_enrollments(lines, students, calendar))),
+                lambda: table.upsert(as_uncorrected(load_enrollments(lines, students, calendar, tasks_for(lines)))),
                 lambda: quarantine.upsert(rejected_enrollments(lines, students, calendar).drop("n_copies")),
             ],
         )

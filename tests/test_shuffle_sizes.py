@@ -1,12 +1,14 @@
 """Sorts and groupings get more tasks as the enrollments grow, and give the same rows."""
 
 import re
+from collections import Counter
 
 import pytest
 
 from termwise import plain_sql
 from termwise.jobs import JOBS
 from termwise.operators import keys
+from termwise.plans.campus import Campus
 from termwise.plans.history import features
 from termwise.plans.refresh import current_term
 from termwise.sources.warehouse import Warehouse
@@ -56,6 +58,34 @@ def test_stalled_term_counts_are_found_in_tasks_of_bounded_size(sized_shuffles):
     assert sized_shuffles("missing_next_term_number") == ["student_id", "student_id"]
 
 
+def shuffled_rows(plan):
+    """The rows that went through the shuffles of a finished plan, by what chose the shuffle's width."""
+    counts = sum((shuffled_rows(plan.children().apply(no)) for no in range(plan.children().size())), Counter())
+    if plan.nodeName() == "Exchange":
+        counts[plan.shuffleOrigin().toString()] += plan.metrics().apply("shuffleRecordsWritten").value()
+    return counts
+
+
+@pytest.mark.parametrize(
+    ("job", "rows_per_student"),
+    [(JOBS["missing_next_term_number"], 1), (lambda spark, source: Campus(spark, source).enrollments, 2)],
+    ids=["audit", "load"],
+)
+def test_latest_lines_are_chosen_in_tasks_of_bounded_size(spark, tmp_path, monkeypatch, job, rows_per_student):
+    monkeypatch.setattr(keys, "ROWS_PER_TASK", 200)
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    names = [f"S{no}" for no in range(200 * (spark.sparkContext.defaultParallelism + 1))]
+    redelivered = ["S0"] * len(names)
+    lines = [enrollment(name, order, persisted_next_term=1) for name in names + redelivered for order in (1, 2)]
+    result = job(session, deliver(tmp_path, terms=TERMS, students=list(map(student, names)), enrollments=lines))
+    assert Counter(row.student_id for row in result.collect()) == dict.fromkeys(names, rows_per_student)
+    shuffled = shuffled_rows(result._jdf.queryExecution().executedPlan())
+    assert shuffled["ENSURE_REQUIREMENTS"] < len(names) / 10
+    # A student's two enrollments move once and the student twice; the redelivered lines do not move at all.
+    assert shuffled["REPARTITION_BY_NUM"] == 4 * len(names)
+
+
 @pytest.fixture
 def one_regrade(tmp_path):
     """Two hundred students of the last term, of whom only the first is corrected."""
@@ -114,3 +144,13 @@ def test_the_steps_for_large_tables_give_the_same_rows_on_awkward_input(spark, a
     n_lines = spark.read.parquet(f"{awkward_sample}/enrollments.parquet").count()
     monkeypatch.setattr(keys, "ROWS_PER_TASK", n_lines // (spark.sparkContext.defaultParallelism + 1))
     assert_same_rows(JOBS[name](spark, awkward_sample), wanted)
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["missing_next_term_number", "feature_table", "features_as_of", "merge_corrections", "stream_enrollment_upsert"],
+)
+def test_dealing_out_every_table_loads_the_same_lines_from_awkward_input(spark, awkward_sample, monkeypatch, name):
+    for module in ("plans.campus", "plans.loading.corrections", "streaming.enrollments"):
+        monkeypatch.setattr(f"termwise.{module}.tasks_for", lambda _: 3)
+    assert_same_rows(JOBS[name](spark, awkward_sample), expected(name, awkward_sample))
